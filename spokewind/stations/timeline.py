@@ -1,0 +1,129 @@
+"""What state each station was in, and for how long."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spokewind.functions.times import ceil_time, in_seconds, just_before, midnight, minutes
+from spokewind.operators.sequences import runs, with_next
+from spokewind.sources import tables
+from spokewind.sources.outputs import write_table
+from spokewind.sources.scratch import output_folder
+from spokewind.stations.readings import (
+    FRESH_MINUTES,
+    POLL_ORDER,
+    STATION,
+    is_empty,
+    is_placed,
+    polls,
+    readings,
+)
+
+TRACKED_ATTRIBUTES = ("name", "banking", "bonus", "bike_stands", "lat", "lng")
+OUTAGE_STATES = ("closed", "empty", "full")
+
+
+def service_state() -> Column:
+    """Whether a poll found the station ``closed``, ``empty``, ``full`` or ``ok``, in that order."""
+    return (
+        F.when(F.col("status") == "CLOSED", "closed")
+        .when(is_empty(), "empty")
+        .when(F.col("available_bike_stands") == 0, "full")
+        .otherwise("ok")
+        .alias("state")
+    )
+
+
+def station_attribute_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Build the station table with a version for every change of name, flags, size or position.
+
+    A version is valid until the next one begins; values that come back make a new version. Polls
+    that lack an attribute do not count as a change. Writes ``station_history``.
+    """
+    complete = (
+        tables.station_snapshots(spark, data_dir)
+        .where(is_placed() & (F.col("bike_stands") > 0))
+        .dropna(subset=TRACKED_ATTRIBUTES)
+    )
+    versions = runs(polls(complete, *TRACKED_ATTRIBUTES), STATION, POLL_ORDER, TRACKED_ATTRIBUTES)
+    history = versions.select(
+        *STATION,
+        F.col("run").alias("version"),
+        *TRACKED_ATTRIBUTES,
+        F.col("first_time").alias("valid_from"),
+        F.col("next_time").alias("valid_to"),
+        "row_count",
+    )
+    return write_table(history, f"{output_folder(spark, out_dir)}/station_history")
+
+
+def station_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the episodes in which a station was closed, empty or full, numbered per station.
+
+    An episode ends when the state changes or the station is not polled for over 90 minutes.
+    """
+    states = polls(tables.station_snapshots(spark, data_dir), service_state())
+    is_outage = F.col("state").isin(*OUTAGE_STATES)
+    return runs(states, STATION, POLL_ORDER, ["state"], FRESH_MINUTES, keep=is_outage).select(
+        *STATION,
+        F.col("run").alias("episode"),
+        "state",
+        F.col("first_time").alias("first_seen"),
+        F.col("last_time").alias("last_seen"),
+        "row_count",
+    )
+
+
+def contract_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total per contract and day the station time observed, and that spent closed, empty or full.
+
+    A state holds until the station's next poll, for 90 minutes at most. Weighing by time keeps
+    the extra polls of the rush hours from counting more than the night's.
+    """
+    states = polls(tables.station_snapshots(spark, data_dir), service_state())
+    start, end, day_end = F.col("timestamp"), F.col("end"), F.col("day_end")
+
+    def share(since: Column, until: Column) -> Column:
+        return F.struct(since.cast("date").alias("date"), (until - since).alias("held"))
+
+    def seconds(counted: Column) -> Column:
+        return F.coalesce(in_seconds(F.sum(F.when(counted, F.col("held")))), F.lit(0.0))
+
+    shares = F.array(share(start, F.least(end, day_end)), share(day_end, end))
+    return (
+        with_next(states, STATION, POLL_ORDER, [], FRESH_MINUTES)
+        .withColumn("end", F.coalesce("next.timestamp", start + minutes(FRESH_MINUTES)))
+        .withColumn("day_end", midnight(F.date_add(start.cast("date"), 1)))
+        .select("contract_name", "state", F.inline(shares))
+        .where(F.col("held") > minutes(0))
+        .groupBy("contract_name", "date")
+        .agg(
+            in_seconds(F.sum("held")).alias("observed_seconds"),
+            *(seconds(F.col("state") == each).alias(f"{each}_seconds") for each in OUTAGE_STATES),
+        )
+    )
+
+
+def station_regular_series(spark: SparkSession, data_dir: str, step_minutes: int = 30) -> DataFrame:
+    """Resample the irregular polls to one value of docked bikes per station and half hour.
+
+    A mark takes the latest reading at or before it. Marks whose latest reading is more than 90
+    minutes old are left out rather than guessed.
+    """
+    seen = readings(tables.station_snapshots(spark, data_dir), "bike_stands")
+    time = F.col("timestamp")
+    until = F.coalesce(just_before(F.col("next.timestamp")), time + minutes(FRESH_MINUTES))
+    return (
+        with_next(seen, STATION, POLL_ORDER, [], FRESH_MINUTES)
+        .withColumns({"first_mark": ceil_time(time, step_minutes), "until": until})
+        .where(F.col("first_mark") <= F.col("until"))
+        .withColumn("mark", F.explode(F.sequence("first_mark", "until", minutes(step_minutes))))
+        .select(
+            *STATION,
+            "mark",
+            "available_bikes",
+            "bike_stands",
+            in_seconds(F.col("mark") - time).alias("age_seconds"),
+        )
+    )
