@@ -1 +1 @@
-"""Column expressions. All of them are built-ins, so they run inside the JVM."""
+"""Column expressions. All but the HTML selection are built-ins that run inside the JVM."""

@@ -2,6 +2,9 @@
 
 Clocks are UTC and stored without zone. Nothing here passes through a zoned timestamp (as
 ``date_trunc`` and ``unix_timestamp`` do), so results do not depend on the session's time zone.
+
+Parsers give null for text in any other layout and for impossible moments. Those with a ``strict``
+option then fail the job instead.
 """
 
 import datetime
@@ -9,8 +12,6 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINUTES_PER_DAY = 24 * 60
-
 # English weekday names, Monday first.
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -20,25 +21,27 @@ _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _COMPACT_TIME = r"\A(?!0000)(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\z"
 
 
-def parse_fractional_time(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss.f`` with one to six fraction digits; null for anything else."""
+def parse_fractional_time(text: Column, strict: bool = False) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.f`` with one to six fraction digits."""
     well_formed = text.rlike(rf"\A{_ISO_DATE} \d\d:\d\d:\d\d\.\d{{1,6}}\z")
-    return F.when(well_formed, text.try_cast("timestamp_ntz"))
+    time = F.when(well_formed, text.try_cast("timestamp_ntz"))
+    return _or_fail(time, text) if strict else time
 
 
-def parse_compact_time(text: Column) -> Column:
-    """``yyyyMMddHHmmss``; null for anything else."""
+def parse_compact_time(text: Column, strict: bool = False) -> Column:
+    """``yyyyMMddHHmmss``."""
     spelled_out = F.regexp_replace(text, _COMPACT_TIME, "$1-$2-$3 $4:$5:$6")
-    return F.when(text.rlike(_COMPACT_TIME), spelled_out.try_cast("timestamp_ntz"))
+    time = F.when(text.rlike(_COMPACT_TIME), spelled_out.try_cast("timestamp_ntz"))
+    return _or_fail(time, text) if strict else time
 
 
 def parse_iso_date(text: Column) -> Column:
-    """``yyyy-MM-dd``; null for anything else."""
+    """``yyyy-MM-dd``."""
     return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))
 
 
 def parse_epoch_millis(text: Column) -> Column:
-    """One to thirteen digits as milliseconds since 1970; null for anything else."""
+    """One to thirteen digits as milliseconds since 1970."""
     millis = F.when(text.rlike(r"\A\d{1,13}\z"), text.try_cast("bigint"))
     return F.expr(_EPOCH) + F.expr("INTERVAL 0.001 SECOND") * millis
 
@@ -58,11 +61,6 @@ def midnight(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz")
 
 
-def minute_of_day(time: Column) -> Column:
-    """Whole minutes since midnight."""
-    return F.hour(time) * 60 + F.minute(time)
-
-
 def period_number(time: Column, period_minutes: int) -> Column:
     """Which period of that length the time lies in. Periods that divide a day start at midnight."""
     return F.call_function("div", time - F.expr(_FIRST_MIDNIGHT), minutes(period_minutes))
@@ -108,3 +106,7 @@ def date_series(start: datetime.date, end: datetime.date) -> Column:
     if start >= end:
         return F.array().cast("array<date>")
     return F.sequence(F.lit(start), F.lit(end - datetime.timedelta(days=1)))
+
+
+def _or_fail(time: Column, text: Column) -> Column:
+    return F.coalesce(time, F.raise_error(F.concat_ws(": ", F.lit("unreadable time"), text)))

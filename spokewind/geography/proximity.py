@@ -49,7 +49,7 @@ def station_grid_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_nearest_site(
     spark: SparkSession, data_dir: str, radius_m: float = SITE_REACH_M
 ) -> DataFrame:
-    """Assign every station its nearest weather site, in whichever town; null if none is in reach."""
+    """Assign every station its nearest weather site, in any town; null if none is in reach."""
     stations = materialize(placed_stations(tables.station_snapshots(spark, data_dir)))
     sites = (
         tables.weather_sites(spark, data_dir)

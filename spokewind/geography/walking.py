@@ -32,7 +32,9 @@ def station_walk_clusters(spark: SparkSession, data_dir: str, link_m: float = WA
     )
 
 
-def station_walk_to_banking(spark: SparkSession, data_dir: str, link_m: float = WALK_M) -> DataFrame:
+def station_walk_to_banking(
+    spark: SparkSession, data_dir: str, link_m: float = WALK_M
+) -> DataFrame:
     """Find how far, from station to station, each one is from a payment terminal.
 
     ``walk_m`` is the shortest chain of links and ``hops`` the fewest links, which may be another

@@ -88,12 +88,12 @@ def availability_forecast(
 
     A ridge regression of the change on the station's habits, fitted on the earlier days only.
     """
+    bikes, stands, drift = F.col("previous_bikes"), F.col("stands"), F.col("drift")
     rows, found = materialize_observing(
         examples(tables.station_snapshots(spark, data_dir), holdout_start),
-        changes=F.count_if(F.col("is_training") & (F.col("available_bikes") != F.col("previous_bikes"))),
+        changes=F.count_if(F.col("is_training") & (F.col("available_bikes") != bikes)),
     )
     rows = with_habits(rows)
-    bikes, stands, drift = F.col("previous_bikes"), F.col("stands"), F.col("drift")
     # Returns need free stands and pickups need bikes.
     room = F.when(drift > 0, stands - bikes).otherwise(bikes) / stands
     features = [drift, drift * room, F.col("pull")]
@@ -127,8 +127,8 @@ def empty_station_risk(
         empties=F.count_if(is_training & is_empty()),
     )
     rows = with_habits(rows)
-    margin = (bikes + F.col("drift")) / F.col("noise")
-    features = [F.asinh(margin), F.log(bikes), F.log("noise"), F.sqrt("empty_rate"), F.asinh("pull")]
+    margin = F.asinh((bikes + F.col("drift")) / F.col("noise"))
+    features = [margin, F.log(bikes), F.log("noise"), F.sqrt("empty_rate"), F.asinh("pull")]
 
     # With one outcome alone there is nothing to fit, and the smoothed share has to do.
     risk = F.lit((found["empties"] + 0.5) / (found["pairs"] + 1))

@@ -24,9 +24,9 @@ MISSING = -1_000.0
 def day_features(reports: DataFrame) -> DataFrame:
     """An array of ``measures`` per site and date: levels and extremes of air, wind and rain."""
     summaries = [
-        *(summary(name) for name in ("temperature", "humidite") for summary in (F.avg, F.min, F.max)),
+        *(each(name) for name in ("temperature", "humidite") for each in (F.avg, F.min, F.max)),
         F.max("temperature") - F.min("temperature"),
-        *(summary(name) for name in ("ff", "rr1", "rr3") for summary in (F.avg, F.max)),
+        *(each(name) for name in ("ff", "rr1", "rr3") for each in (F.avg, F.max)),
         F.avg((F.col("rr3") > 0).cast("int")),
     ]
     known = (F.when(F.abs(each) < math.inf, each).otherwise(MISSING) for each in summaries)

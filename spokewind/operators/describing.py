@@ -1,6 +1,7 @@
 """Describing any table: its schema, its columns' values and its counts at several levels."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,24 +44,30 @@ def roll_up_counts(counts: DataFrame, levels: Sequence[Sequence[str]]) -> DataFr
     return sum_counts(expanded.select(level, *map(where_key, keys), "count"))
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
+def profile_columns(rows: DataFrame, related: Sequence[Sequence[str]] = ()) -> DataFrame:
     """Exact counts of rows, nulls, distinct values and the commonest value of every column.
 
-    ``top_text`` is the commonest value of a text column, the least one on ties. One scan counts
-    each (column, value), so a value that fills much of a column is summed before the shuffle.
+    ``top_text`` is the commonest value of a text column, the least one on ties. Every column is
+    read once and its values are counted before the shuffle. Each list of ``related`` columns is
+    counted in combination first, which is cheaper where they have few combinations.
     """
     slots = {"text": "string", "whole": "bigint", "real": "double", "other": "string"}
+    vacant = {slot: F.lit(None).cast(kind).alias(slot) for slot, kind in slots.items()}
 
-    def cell(place: int) -> Column:
-        field = rows.schema[place]
-        values = {slot: F.lit(None) for slot in slots} | {_slot(field.dataType): rows[field.name]}
-        typed = (values[slot].cast(kind).alias(slot) for slot, kind in slots.items())
-        return F.struct(F.lit(place).alias("place"), *typed)
+    def cell(name: str) -> Column:
+        slot = _slot(rows.schema[name].dataType)
+        values = vacant | {slot: F.col(name).cast(slots[slot]).alias(slot)}
+        return F.struct(F.lit(rows.columns.index(name)).alias("place"), *values.values())
 
-    places = range(len(rows.columns))
-    frequencies = rows.select(F.inline(F.array(*map(cell, places)))).groupBy("place", *slots).count()
+    def frequencies_of(names: Sequence[str]) -> DataFrame:
+        cells = rows.groupBy(*names).agg(F.count("*").alias("_count"))
+        cells = cells.select(F.inline(F.array(*map(cell, names))), F.col("_count").alias("count"))
+        return sum_counts(cells) if len(names) > 1 else cells
+
+    alone = ([name] for name in rows.columns if not any(name in names for names in related))
+    frequencies = reduce(lambda a, b: a.unionByName(b), map(frequencies_of, [*related, *alone]))
     # A row of no weight for each column gives an empty table a profile as well.
-    every_column = rows.sparkSession.range(len(places), numPartitions=1).select(
+    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).select(
         F.col("id").cast("int").alias("place"), F.lit(0).cast("bigint").alias("count")
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from spokewind.operators.skew import shuffle_partitions
 from spokewind.sources.scratch import materialize_observing
 
 ROWS_PER_TASK = 2_000_000
@@ -88,7 +89,7 @@ def salted_join(
     shares = F.coalesce("_shares", F.lit(1))
     salted_keys = [*on, "_salt"]
     # A stated number of partitions keeps shares apart that are small in bytes but heavy in matches.
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(facts)
     dealt = salted(facts, F.pmod(F.xxhash64(*facts.columns), shares))
     replicated = salted(other, F.explode(F.sequence(F.lit(0), shares - 1)))
     joined = _join(dealt.repartition(tasks, *salted_keys), replicated, salted_keys, how, condition)

@@ -1,126 +1,182 @@
 """Operators over each key's rows in time order.
 
-A window over a whole key would send that key's entire history to one task. These operators cut
-each history into slices of time, work on the slices in parallel and mend the cuts exactly. Rows
-need a ``timestamp`` column; ``order`` starts with it and breaks its ties.
+A window over a whole key would send that key's entire history to one task. A :class:`Timeline`
+cuts each history into slices, works on the slices in parallel and mends the cuts exactly.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokewind.functions.times import MINUTES_PER_DAY, just_before, minutes, period_number
+from spokewind.functions.times import just_before, minutes, period_number
 from spokewind.operators.joins import lookup_join
+from spokewind.operators.ranking import first_per, last_per
+from spokewind.operators.skew import has_hot_group, shuffle_partitions
 from spokewind.sources.scratch import materialize
 
-# Session setting for the length of a slice; one day unless set. Lower it for very busy keys.
-SLICE_SETTING = "spark.spokewind.sliceMinutes"
-
 ASOF_PERIOD_MINUTES = 60
 
-
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    within_minutes: int,
-) -> DataFrame:
-    """Add ``previous``: time and ``columns`` of the key's row before, null if too long ago."""
-    return _with_adjacent(rows, keys, order, columns, within_minutes, "previous", -1)
-
-
-def with_next(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    within_minutes: int,
-) -> DataFrame:
-    """Add ``next``: time and ``columns`` of the key's row after, null if too far ahead."""
-    return _with_adjacent(rows, keys, order, columns, within_minutes, "next", 1)
+_BACK, _AHEAD = -1, 1
 
 
-def runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    max_pause_minutes: int | None = None,
-    keep: Column | None = None,
-) -> DataFrame:
-    """One row per longest run of a key's consecutive rows that agree in ``values``.
+@dataclass(frozen=True)
+class Timeline:
+    """Rows with a ``timestamp``, ordered per key. Build one with :func:`timeline`.
 
-    A pause longer than ``max_pause_minutes`` also ends a run. Runs whose values fail ``keep`` are
-    left out, and ``run`` numbers the others from 1 per key. Each comes with ``first_time``,
-    ``last_time``, ``row_count`` and ``next_time``, at which the following run of any kind begins.
+    ``order`` starts with the timestamp and breaks its ties. Rows of a key that are equal in it
+    are copies, and count once.
     """
 
-    def carries_on(state: Column, time: Column, last_state: Column, last_time: Column) -> Column:
-        same = state.eqNullSafe(last_state)
-        if max_pause_minutes is None:
-            return same
-        return same & (time <= last_time + minutes(max_pause_minutes))
-
-    time, state = F.col("timestamp"), F.struct(*values)
-    slice_keys = [*keys, "_slice"]
-
-    # A piece is the part of a run that lies within one slice.
-    by_row = Window.partitionBy(slice_keys).orderBy(*order)
-    by_piece = Window.partitionBy(slice_keys).orderBy("_piece")
-    opens = ~carries_on(state, time, F.lag(state).over(by_row), F.lag(time).over(by_row))
-    pieces = materialize(
-        rows.withColumn("_slice", _slice_number(rows, time))
-        .withColumn("_opens", opens.cast("int"))
-        .withColumn("_piece", F.sum("_opens").over(_so_far(by_row)))
-        .groupBy(*slice_keys, "_piece", *values)
-        .agg(
-            F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
-            F.count("*").alias("row_count"),
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    by_day: bool
+
+    def with_previous(self, within_minutes: int, *columns: str) -> DataFrame:
+        """Add ``previous``: time and ``columns`` of the key's row before, null if too long ago."""
+        return self._with_adjacent("previous", _BACK, within_minutes, columns)
+
+    def with_next(self, within_minutes: int, *columns: str) -> DataFrame:
+        """Add ``next``: time and ``columns`` of the key's row after, null if too far ahead."""
+        return self._with_adjacent("next", _AHEAD, within_minutes, columns)
+
+    def runs(
+        self,
+        values: Sequence[str],
+        max_pause_minutes: int | None = None,
+        keep: Column | None = None,
+    ) -> DataFrame:
+        """One row per longest run of a key's consecutive rows that agree in ``values``.
+
+        A pause longer than ``max_pause_minutes`` also ends a run. Runs whose values fail ``keep``
+        are left out, and ``run`` numbers the others from 1 per key. Each has a ``first_time``,
+        ``last_time``, ``row_count`` and ``next_time``, when the following run of any kind begins.
+        """
+        pieces = materialize(self._pieces(values, max_pause_minutes, keep))
+        run = (F.col("_runs_before") + F.col("_kept_so_far")).cast("int")
+        return (
+            pieces.where(F.col("_kept") == 1)
+            .join(self._seams(pieces, values, max_pause_minutes), self._slice_keys)
+            .groupBy(*self.keys, run.alias("run"), *values)
+            .agg(
+                F.min("first_time").alias("first_time"),
+                F.max("last_time").alias("last_time"),
+                F.sum("row_count").alias("row_count"),
+                F.max_by(F.coalesce("next_time", "_next_slice_time"), "_slice").alias("next_time"),
+            )
         )
-        .withColumn("_kept", (F.lit(True) if keep is None else keep).cast("int"))
-        .withColumn("_kept_so_far", F.sum("_kept").over(_so_far(by_piece)))
-        .withColumn("next_time", F.lead("first_time").over(by_piece))
-    )
 
-    # One row per slice tells how many runs began before it, so the window spans no single rows.
-    by_slice = Window.partitionBy(*keys).orderBy("_slice")
-    continued = F.col("_head_kept") * carries_on(
-        F.col("_head"), F.col("_from"), F.lag("_tail").over(by_slice), F.lag("_to").over(by_slice)
-    ).cast("int")
-    begun = F.sum(F.col("_pieces") - F.col("_continued")).over(_so_far(by_slice))
-    seams = (
-        pieces.groupBy(slice_keys)
-        .agg(
-            F.min_by(state, "_piece").alias("_head"),
-            F.min_by("_kept", "_piece").alias("_head_kept"),
-            F.max_by(state, "_piece").alias("_tail"),
-            F.min("first_time").alias("_from"),
-            F.max("last_time").alias("_to"),
-            F.sum("_kept").alias("_pieces"),
+    @property
+    def _slice_keys(self) -> list[str]:
+        return [*self.keys, "_slice"]
+
+    def _with_adjacent(
+        self, name: str, step: int, within_minutes: int, columns: Sequence[str]
+    ) -> DataFrame:
+        time, reach, adjacent = F.col("timestamp"), minutes(within_minutes), F.col(name)
+        horizon = time + reach if step == _AHEAD else time - reach
+        close = adjacent.timestamp <= horizon if step == _AHEAD else adjacent.timestamp >= horizon
+        is_copy = F.lit(True)
+        for column in self.order:
+            is_copy &= adjacent[column].eqNullSafe(F.col(column))
+        in_slice = Window.partitionBy(self._slice_keys).orderBy(*self.order)
+        return (
+            self._with_guests(step, reach)
+            .withColumn(name, F.lead(F.struct(*self.order, *columns), step).over(in_slice))
+            .where(~F.col("_guest") & ~is_copy)
+            .withColumn(name, F.when(close, adjacent))
+            .drop("_slice", "_guest")
         )
-        .withColumn("_continued", continued)
-        .select(
-            *slice_keys,
-            (begun - F.col("_pieces")).alias("_runs_before"),
-            F.lead("_from").over(by_slice).alias("_next_slice_time"),
+
+    def _with_guests(self, step: int, reach: Column) -> DataFrame:
+        """The rows, with those at a cut repeated as a ``_guest`` of the slice that looks across."""
+        own, time = F.col("_slice"), F.col("timestamp")
+        if self.by_day:
+            farthest = _day_number(time - reach if step == _AHEAD else time + reach)
+            shown = F.posexplode(F.sequence(own, farthest)).alias("_away", "_slice")
+            rows = self.rows.select(*self.rows.drop("_slice").columns, shown)
+            return rows.withColumn("_guest", F.col("_away") > 0).drop("_away")
+        outermost = first_per if step == _AHEAD else last_per
+        at_cut = outermost(self.rows, self._slice_keys, self.order)
+        host = F.lag(own, step).over(Window.partitionBy(*self.keys).orderBy(own))
+        guests = at_cut.withColumns({"_slice": host, "_guest": F.lit(True)})
+        return self.rows.withColumn("_guest", F.lit(False)).unionByName(guests)
+
+    def _pieces(
+        self, values: Sequence[str], max_pause_minutes: int | None, keep: Column | None
+    ) -> DataFrame:
+        """One row per piece, which is the part of a run that lies within one slice."""
+        by_row = Window.partitionBy(self._slice_keys).orderBy(*self.order)
+        by_piece = Window.partitionBy(self._slice_keys).orderBy("_piece")
+        time, state, place = F.col("timestamp"), F.struct(*values), F.struct(*self.order)
+        continues = _continues(
+            state, time, F.lag(state).over(by_row), F.lag(time).over(by_row), max_pause_minutes
+        )
+        is_copy = place.eqNullSafe(F.lag(place).over(by_row))
+        return (
+            self.rows.withColumns({"_opens": (~continues).cast("int"), "_counts": ~is_copy})
+            .withColumn("_piece", F.sum("_opens").over(_so_far(by_row)))
+            .groupBy(*self._slice_keys, "_piece", *values)
+            .agg(
+                F.min(time).alias("first_time"),
+                F.max(time).alias("last_time"),
+                F.count_if("_counts").alias("row_count"),
+            )
+            .withColumn("_kept", (F.lit(True) if keep is None else keep).cast("int"))
+            .withColumn("_kept_so_far", F.sum("_kept").over(_so_far(by_piece)))
+            .withColumn("next_time", F.lead("first_time").over(by_piece))
         )
-    )
 
-    run = (F.col("_runs_before") + F.col("_kept_so_far")).cast("int")
-    return (
-        pieces.where(F.col("_kept") == 1)
-        .join(seams, slice_keys)
-        .groupBy(*keys, run.alias("run"), *values)
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.sum("row_count").alias("row_count"),
-            F.max_by(F.coalesce("next_time", "_next_slice_time"), "_slice").alias("next_time"),
+    def _seams(
+        self, pieces: DataFrame, values: Sequence[str], max_pause_minutes: int | None
+    ) -> DataFrame:
+        """One row per slice: how many kept runs ended before it, and when the next slice begins."""
+        state, by_slice = F.struct(*values), Window.partitionBy(*self.keys).orderBy("_slice")
+        before = (F.lag(name).over(by_slice) for name in ("_tail", "_to"))
+        continues = _continues(F.col("_head"), F.col("_from"), *before, max_pause_minutes)
+        begun = F.sum(F.col("_pieces") - F.col("_continued")).over(_so_far(by_slice))
+        return (
+            pieces.groupBy(self._slice_keys)
+            .agg(
+                F.min_by(state, "_piece").alias("_head"),
+                F.min_by("_kept", "_piece").alias("_head_kept"),
+                F.max_by(state, "_piece").alias("_tail"),
+                F.min("first_time").alias("_from"),
+                F.max("last_time").alias("_to"),
+                F.sum("_kept").alias("_pieces"),
+            )
+            .withColumn("_continued", F.col("_head_kept") * continues.cast("int"))
+            .select(
+                *self._slice_keys,
+                (begun - F.col("_pieces")).alias("_runs_before"),
+                F.lead("_from").over(by_slice).alias("_next_slice_time"),
+            )
         )
-    )
+
+
+def timeline(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], key_days: DataFrame | None = None
+) -> Timeline:
+    """Slice each key's rows as coarsely as their skew allows.
+
+    As a rule a slice is one day, and a single shuffle both orders the rows and drops copies. If
+    one day of one key would overload a task, copies are dropped where they are read. If it still
+    would, the rows are cut into equal ranges of their order, which splits any group.
+
+    ``key_days`` can stand in for the rows in the first check, where key and day of each row (or
+    of more rows) are cheaper to come by than the rows themselves.
+    """
+    day = _day_number(F.col("timestamp")).alias("_slice")
+    key_days = rows.select(*keys, day) if key_days is None else key_days
+    if has_hot_group(key_days, *key_days.columns):
+        rows = materialize(rows.distinct())
+        if has_hot_group(rows, *keys, day):
+            ranges = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
+            sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+            return Timeline(sliced, keys, order, by_day=False)
+    return Timeline(rows.select("*", day), keys, order, by_day=True)
 
 
 def asof_join(
@@ -135,7 +191,8 @@ def asof_join(
     time = F.col("timestamp")
     superseded = just_before(F.col("next.timestamp"))
     spans = (
-        with_next(states, keys, ["timestamp"], [], within_minutes)
+        timeline(materialize(states), keys, ["timestamp"])
+        .with_next(within_minutes)
         .withColumn("_until", F.coalesce(superseded, time + minutes(within_minutes)))
         .withColumnRenamed("timestamp", since)
         .drop("next")
@@ -151,32 +208,15 @@ def asof_join(
     return joined.drop("_period", "_until")
 
 
-def _with_adjacent(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    within_minutes: int,
-    name: str,
-    step: int,
-) -> DataFrame:
-    """Rows near a cut are also shown to the slices across it, and dropped there afterwards."""
-    time, reach = F.col("timestamp"), minutes(within_minutes)
-    own_slice = _slice_number(rows, time)
-    shown_in = F.sequence(own_slice, _slice_number(rows, time - reach * step))
-    window = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    close = F.abs(F.col(name).timestamp - time) <= reach
-    return (
-        rows.withColumn("_slice", F.explode(shown_in))
-        .withColumn(name, F.lead(F.struct("timestamp", *columns), step).over(window))
-        .where(F.col("_slice") == own_slice)
-        .select(*rows.columns, F.when(close, F.col(name)).alias(name))
-    )
+def _continues(
+    state: Column, time: Column, last_state: Column, last_time: Column, max_pause: int | None
+) -> Column:
+    same = state.eqNullSafe(last_state)
+    return same if max_pause is None else same & (time <= last_time + minutes(max_pause))
 
 
-def _slice_number(rows: DataFrame, time: Column) -> Column:
-    slice_minutes = int(rows.sparkSession.conf.get(SLICE_SETTING, str(MINUTES_PER_DAY)))
-    return period_number(time, slice_minutes)
+def _day_number(time: Column) -> Column:
+    return F.unix_date(time.cast("date"))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

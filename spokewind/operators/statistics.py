@@ -14,7 +14,7 @@ _SINGULAR = 1e-12
 
 
 def with_median(histogram: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add each group's exact median to a histogram, whose rows say in ``count`` how often they occur.
+    """Add each group's exact median to a histogram, whose ``count`` says how often a row occurs.
 
     The window spans a group's distinct values, however many rows they stand for.
     """

@@ -57,7 +57,7 @@ class Versions:
     def notes(self) -> dict | None:
         """What the writer of the current version noted when finishing it."""
         folder = self.current()
-        return folder and json.loads(files.read_text(self.spark, f"{folder}/{_FINISHED}"))
+        return folder and self._notes_in(folder)
 
     def begin(self) -> str:
         """The folder for the next version; readers ignore it until it is finished."""
@@ -78,6 +78,22 @@ class Versions:
         """The current folder, written first unless a run with the same settings has finished it."""
         return self.current() if self.notes() == settings else self.replace(write, **settings)
 
+    def superseded(self) -> list[str]:
+        """The older folders that the output does without, for its owner to clear out.
+
+        A version that still needs older ones lists their names in its note ``builds_on``.
+        """
+        current = self.current()
+        if current is None:
+            return []
+        folders = [self._folder(number) for number in sorted(self._numbers())]
+        needed = self._notes_in(current).get("builds_on", [])
+        older = folders[: folders.index(current)]
+        return [folder for folder in older if version_name(folder) not in needed]
+
+    def _notes_in(self, folder: str) -> dict:
+        return json.loads(files.read_text(self.spark, f"{folder}/{_FINISHED}"))
+
     def _numbers(self) -> list[int]:
         names = files.child_names(self.spark, self.root)
         return [int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name)]
@@ -86,9 +102,14 @@ class Versions:
         return f"{self.root}/v{number:06d}"
 
 
+def version_name(folder: str) -> str:
+    """The name of a version's folder within its output."""
+    return folder.rpartition("/")[2]
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, refusing a path that exists, and return the stored rows."""
-    clustered(rows, partition_by).write.partitionBy(*partition_by).parquet(path, "errorifexists")
+    rows.write.partitionBy(*partition_by).parquet(path, "errorifexists")
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -117,7 +138,7 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Unlike ``repartition``, rebalancing splits a partition that is too large for one task.
     """
-    return rows.hint("rebalance", *columns) if columns else rows
+    return rows.hint("rebalance", *columns)
 
 
 def write_delimited(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:

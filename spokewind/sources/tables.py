@@ -12,6 +12,7 @@ SNAPSHOT_SCHEMA = """
     contract_name string, country string, last_update string, name string, number bigint,
     lat double, lng double, status string
 """
+SNAPSHOT_COLUMNS = tuple(field.split()[0] for field in SNAPSHOT_SCHEMA.split(","))
 FILE_LINE_SCHEMA = "file_name string, line_no bigint, line string"
 SITE_LINE_SCHEMA = "numer_sta string, line_no bigint, line string"
 SITE_SCHEMA = """

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewind.functions.times import floor_time, is_weekend, weekday_name
-from spokewind.operators.joins import lookup_join
+from spokewind.operators.joins import lookup_join, measure
 from spokewind.operators.ranking import last_per
 from spokewind.operators.statistics import with_median
 from spokewind.sources import tables
@@ -31,7 +31,7 @@ def hourly_readings(snapshots: DataFrame, *columns: str) -> DataFrame:
 
 
 def station_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each station's usual bikes, fill and chance of being empty or full by weekday and hour."""
+    """Give each station's usual bikes, fill and odds of being empty or full by weekday and hour."""
     snapshots = tables.station_snapshots(spark, data_dir)
     date = F.col("timestamp").cast("date")
     return (
@@ -112,15 +112,17 @@ def station_level_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = seen.distinct().withColumns(slots).groupBy(*group, bikes).count()
     levels = levels.withColumn("readings", F.sum("count").over(Window.partitionBy(group)))
     distance = F.abs(bikes - F.col("usual_bikes"))
+    levels = levels.where(F.col("readings") >= ANOMALY_LEAST_READINGS)
     levels = with_median(levels, group, bikes, "usual_bikes")
     levels = with_median(levels, group, distance, "spread")
-    unusual = levels.where(
-        (F.col("readings") >= ANOMALY_LEAST_READINGS)
-        & (distance > ANOMALY_SPREADS * F.greatest("spread", F.lit(1)))
-    )
+    unusual = measure(levels.where(distance > ANOMALY_SPREADS * F.greatest("spread", F.lit(1))))
+
+    # Copies need dropping first only if the readings have to be shuffled to meet their level.
+    candidates = seen if unusual.fits_broadcast else seen.distinct()
     return (
-        lookup_join(seen.distinct().withColumns(slots), unusual, [*group, "available_bikes"])
+        lookup_join(candidates.withColumns(slots), unusual, [*group, "available_bikes"])
         .select("oid", *STATION, "timestamp", "available_bikes", "usual_bikes", "spread")
+        .distinct()
     )
 
 

@@ -36,14 +36,14 @@ def repair_company(company: Column) -> Column:
     return F.when(garbled, replace_each(company, COMPANY_REPAIRS)).otherwise(company)
 
 
-def format_snapshots(landed: DataFrame) -> DataFrame:
+def format_snapshots(landed: DataFrame, strict: bool = False) -> DataFrame:
     """Repair ``company`` and add ``timestamp``, ``date``, ``day_dig`` (Monday 0) and ``day``.
 
-    A row whose ``collect_time`` cannot be read stays, with those four null.
+    A row whose ``collect_time`` cannot be read stays, with those four null, unless ``strict``.
     """
-    date = F.col("date")
+    time, date = parse_fractional_time(F.col("collect_time"), strict), F.col("date")
     return (
-        landed.withColumn("timestamp", evaluated_once(parse_fractional_time(F.col("collect_time"))))
+        landed.withColumn("timestamp", evaluated_once(time))
         .withColumn("date", F.col("timestamp").cast("date"))
         .withColumns(
             {
@@ -56,9 +56,12 @@ def format_snapshots(landed: DataFrame) -> DataFrame:
     )
 
 
-def store_formatted(landed: DataFrame, path: str) -> DataFrame:
-    """Write the formatted table, partitioned by date so that extracts read only their own days."""
-    stored = write_table(format_snapshots(landed), path, partition_by=["date"])
+def store_formatted(landed: DataFrame, path: str, strict: bool = False) -> DataFrame:
+    """Write the formatted table, partitioned by date so that extracts read only their own days.
+
+    Rows are landed in order of arrival, so a task holds few dates and nothing needs shuffling.
+    """
+    stored = write_table(format_snapshots(landed, strict), path, partition_by=["date"])
     report(
         landed.sparkSession,
         path,
@@ -69,13 +72,16 @@ def store_formatted(landed: DataFrame, path: str) -> DataFrame:
     return stored
 
 
-def station_format(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def station_format(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Give every landed snapshot its time, date and weekday, and repair its company name.
 
-    Writes ``formatted`` and refuses to overwrite it.
+    Writes ``formatted`` and refuses to overwrite it. With ``strict``, a snapshot without a readable
+    time fails the job instead of staying undated.
     """
     landed = tables.station_snapshots(spark, data_dir)
-    return store_formatted(landed, f"{output_folder(spark, out_dir)}/formatted")
+    return store_formatted(landed, f"{output_folder(spark, out_dir)}/formatted", strict)
 
 
 def station_schema_report(

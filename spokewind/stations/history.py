@@ -4,18 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewind.functions.times import ceil_time, in_seconds, just_before, midnight, minutes
-from spokewind.operators.sequences import runs, with_next
 from spokewind.sources import tables
 from spokewind.sources.outputs import write_table
 from spokewind.sources.scratch import output_folder
 from spokewind.stations.readings import (
     FRESH_MINUTES,
-    POLL_ORDER,
     STATION,
     is_empty,
     is_placed,
-    polls,
-    readings,
+    is_reading,
+    poll_timeline,
 )
 
 TRACKED_ATTRIBUTES = ("name", "banking", "bonus", "bike_stands", "lat", "lng")
@@ -46,7 +44,7 @@ def station_attribute_history(
         .where(is_placed() & (F.col("bike_stands") > 0))
         .dropna(subset=TRACKED_ATTRIBUTES)
     )
-    versions = runs(polls(complete, *TRACKED_ATTRIBUTES), STATION, POLL_ORDER, TRACKED_ATTRIBUTES)
+    versions = poll_timeline(complete, *TRACKED_ATTRIBUTES).runs(TRACKED_ATTRIBUTES)
     history = versions.select(
         *STATION,
         F.col("run").alias("version"),
@@ -63,9 +61,9 @@ def station_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An episode ends when the state changes or the station is not polled for over 90 minutes.
     """
-    states = polls(tables.station_snapshots(spark, data_dir), service_state())
+    states = poll_timeline(tables.station_snapshots(spark, data_dir), service_state())
     is_outage = F.col("state").isin(*OUTAGE_STATES)
-    return runs(states, STATION, POLL_ORDER, ["state"], FRESH_MINUTES, keep=is_outage).select(
+    return states.runs(["state"], FRESH_MINUTES, keep=is_outage).select(
         *STATION,
         F.col("run").alias("episode"),
         "state",
@@ -81,7 +79,7 @@ def contract_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
     A state holds until the station's next poll, for 90 minutes at most. Weighing by time keeps
     the extra polls of the rush hours from counting more than the night's.
     """
-    states = polls(tables.station_snapshots(spark, data_dir), service_state())
+    states = poll_timeline(tables.station_snapshots(spark, data_dir), service_state())
     start, end, day_end = F.col("timestamp"), F.col("end"), F.col("day_end")
 
     def share(since: Column, until: Column) -> Column:
@@ -92,7 +90,7 @@ def contract_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
     shares = F.array(share(start, F.least(end, day_end)), share(day_end, end))
     return (
-        with_next(states, STATION, POLL_ORDER, [], FRESH_MINUTES)
+        states.with_next(FRESH_MINUTES)
         .withColumn("end", F.coalesce("next.timestamp", start + minutes(FRESH_MINUTES)))
         .withColumn("day_end", midnight(F.date_add(start.cast("date"), 1)))
         .select("contract_name", "state", F.inline(shares))
@@ -111,11 +109,12 @@ def station_regular_series(spark: SparkSession, data_dir: str, step_minutes: int
     A mark takes the latest reading at or before it. Marks whose latest reading is more than 90
     minutes old are left out rather than guessed.
     """
-    seen = readings(tables.station_snapshots(spark, data_dir), "bike_stands")
+    snapshots = tables.station_snapshots(spark, data_dir).where(is_reading())
     time = F.col("timestamp")
     until = F.coalesce(just_before(F.col("next.timestamp")), time + minutes(FRESH_MINUTES))
     return (
-        with_next(seen, STATION, POLL_ORDER, [], FRESH_MINUTES)
+        poll_timeline(snapshots, "available_bikes", "bike_stands")
+        .with_next(FRESH_MINUTES)
         .withColumns({"first_mark": ceil_time(time, step_minutes), "until": until})
         .where(F.col("first_mark") <= F.col("until"))
         .withColumn("mark", F.explode(F.sequence("first_mark", "until", minutes(step_minutes))))

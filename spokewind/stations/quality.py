@@ -19,6 +19,7 @@ from spokewind.operators.joins import lookup_join
 from spokewind.sources import tables
 from spokewind.sources.outputs import report, together, write_table
 from spokewind.sources.scratch import materialize, output_folder
+from spokewind.stations.extracts import LOCATION_COLUMNS
 from spokewind.stations.formatting import GARBLING_MARK, repair_company
 from spokewind.stations.readings import (
     FRESH_MINUTES,
@@ -32,9 +33,15 @@ from spokewind.stations.readings import (
 # One sweep over a contract's stations takes less than this.
 SWEEP_MINUTES = 5
 
+# Landed columns with few combinations: what describes a station, and what a poll finds there.
+RELATED_COLUMNS = (
+    (*LOCATION_COLUMNS, "address", "company"),
+    ("status", "available_bikes", "available_bike_stands"),
+)
+
 
 def broken_rules() -> Column:
-    """The names of the rules that a landed snapshot breaks; an unknown value breaks its rule."""
+    """The rules that a landed snapshot breaks, between commas; an unknown value breaks its rule."""
     stands, bikes, free = map(F.col, ("bike_stands", "available_bikes", "available_bike_stands"))
     sound = {
         "bad_time": parse_fractional_time(F.col("collect_time")).isNotNull(),
@@ -45,7 +52,7 @@ def broken_rules() -> Column:
         "bad_counts": (stands > 0) & (bikes >= 0) & free.between(0, F.try_subtract(stands, bikes)),
     }
     broken = (F.when(~holds.eqNullSafe(True), rule) for rule, holds in sound.items())
-    return F.array_compact(F.array(*broken))
+    return F.concat_ws(",", *broken)
 
 
 def station_snapshot_validation(
@@ -60,11 +67,12 @@ def station_snapshot_validation(
     checked = tables.station_snapshots(spark, data_dir).withColumn(
         "rules", evaluated_once(broken_rules())
     )
-    sound = F.size("rules") == 0
+    sound = F.col("rules") == ""
+    faulty = checked.where(~sound).withColumn("rules", F.split("rules", ","))
     _, rejected = together(
         spark,
         partial(write_table, checked.where(sound).drop("rules"), f"{out_dir}/accepted"),
-        partial(write_table, checked.where(~sound), f"{out_dir}/rejected"),
+        partial(write_table, faulty, f"{out_dir}/rejected"),
     )
     breaches = rejected.select(F.col("_id").alias("oid"), F.explode("rules").alias("rule"))
     report(spark, f"{out_dir}/rejected", **dict(breaches.groupBy("rule").count().collect()))
@@ -73,7 +81,7 @@ def station_snapshot_validation(
 
 def station_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every landed column exactly: its nulls, distinct values and commonest value."""
-    return profile_columns(tables.station_snapshots(spark, data_dir))
+    return profile_columns(tables.station_snapshots(spark, data_dir), RELATED_COLUMNS)
 
 
 def company_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from spokewind.functions.evaluation import evaluated_once
 from spokewind.functions.geo import is_usable_position
 from spokewind.functions.times import parse_fractional_time
 from spokewind.operators.ranking import last_per
-from spokewind.operators.sequences import with_previous
+from spokewind.operators.sequences import Timeline, timeline
 
 STATION = ("contract_name", "number")
 POLL_ORDER = ("timestamp", "oid")
@@ -70,6 +70,13 @@ def readings(snapshots: DataFrame, *columns: str | Column) -> DataFrame:
     return polls(snapshots.where(is_reading()), "available_bikes", *columns)
 
 
+def poll_timeline(snapshots: DataFrame, *columns: str | Column) -> Timeline:
+    """Each station's polls, with ``columns``, in order of time and then arrival."""
+    # A readable time starts with its date, so skew can be judged without parsing any.
+    station_days = snapshots.select(*STATION, F.substring("collect_time", 1, 10).alias("day"))
+    return timeline(polls_with_copies(snapshots, *columns), STATION, POLL_ORDER, station_days)
+
+
 def pairs(snapshots: DataFrame, *columns: str) -> DataFrame:
     """The later reading of each pair, with the earlier one as the struct ``previous``.
 
@@ -79,7 +86,8 @@ def pairs(snapshots: DataFrame, *columns: str) -> DataFrame:
     compared = ("available_bikes", *columns)
     change = F.col("available_bikes") - F.col("previous.available_bikes")
     return (
-        with_previous(readings(snapshots, *columns), STATION, POLL_ORDER, compared, FRESH_MINUTES)
+        poll_timeline(snapshots.where(is_reading()), *compared)
+        .with_previous(FRESH_MINUTES, *compared)
         .where(F.col("previous").isNotNull())
         .withColumns(
             {
@@ -93,6 +101,6 @@ def pairs(snapshots: DataFrame, *columns: str) -> DataFrame:
 
 
 def placed_stations(snapshots: DataFrame, *columns: str) -> DataFrame:
-    """Each station's ``lat``, ``lng`` and ``columns`` as of its last poll with a usable position."""
+    """Each station's ``lat``, ``lng`` and ``columns`` at its last poll with a usable position."""
     placed = polls_with_copies(snapshots.where(is_placed()), "lat", "lng", *columns)
     return last_per(placed, STATION, POLL_ORDER).drop(*POLL_ORDER)

@@ -1,16 +1,15 @@
 """Landing and formatting the JSON export continuously."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokewind.plans.loads import LOAD_COUNT, loads_by_key
+from spokewind.plans.loads import LOAD_COUNT
 from spokewind.sources import tables
 from spokewind.sources.outputs import read_table
 from spokewind.sources.scratch import output_folder
 from spokewind.stations.formatting import format_snapshots
-from spokewind.stations.landing import LINE_ID, is_unreadable, parse_records
-from spokewind.streaming.running import Writers, backfill, checkpoint_of
+from spokewind.stations.landing import LINE_ID, parse_records, unreadable_lines
+from spokewind.streaming.running import Writers, backfill, checkpoint_of, file_history
 
 
 def formatted_records(lines: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def keep_formatted(lines: DataFrame, out_dir: str) -> Writers:
 
     return [
         sink(formatted_records(lines), "live_formatted").partitionBy("date"),
-        sink(lines.where(is_unreadable(F.col("line"))), "live_quarantine"),
+        sink(unreadable_lines(lines), "live_quarantine"),
     ]
 
 
@@ -40,5 +39,5 @@ def stream_dump_format(
     """Stream the export files through :func:`keep_formatted` and give the formatted table."""
     out_dir = output_folder(spark, out_dir)
     lines = tables.station_dump_lines(spark, data_dir)
-    backfill(keep_formatted, {"lines": loads_by_key(lines, "file_name", loads)}, out_dir)
+    backfill(spark, keep_formatted, [file_history(lines, loads)], out_dir)
     return read_table(spark, f"{out_dir}/live_formatted", formatted_records(lines).schema)

@@ -4,7 +4,6 @@ Each ``keep_`` function is a streaming job. Its ``stream_`` companion backfills
 snapshots and returns the resulting table, which does not depend on how they were cut into batches.
 """
 
-from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,7 @@ from pyspark.sql import functions as F
 from spokewind.functions.evaluation import evaluated_once
 from spokewind.functions.times import parse_epoch_millis
 from spokewind.operators.ranking import first_per, last_per
-from spokewind.plans.loads import LOAD_COUNT, loads_by_arrival
-from spokewind.sources import tables
+from spokewind.plans.loads import LOAD_COUNT
 from spokewind.sources.incremental import (
     IncrementalTable,
     Load,
@@ -30,33 +28,23 @@ from spokewind.stations.readings import (
     STATION,
     fill,
     is_empty,
+    is_reading,
     names_station,
     polls_with_copies,
-    readings,
 )
-from spokewind.streaming.running import Writers, backfill, checkpoint_of, for_each_load
+from spokewind.streaming.running import (
+    Writers,
+    backfill,
+    checkpoint_of,
+    for_each_load,
+    snapshot_history,
+)
 
 POLL_COLUMNS = ("_id", *STATION, "collect_time")
 READING_COLUMNS = (*POLL_COLUMNS, "status", "available_bikes", "bike_stands")
 BOARD_VALUES = ("name", "status", "bike_stands", "available_bikes", "available_bike_stands")
 
 
-def backfill_snapshots(
-    job: Callable[[DataFrame, str], Writers],
-    columns: Sequence[str],
-    table: str,
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    loads: int,
-) -> DataFrame:
-    """Feed the stored snapshots' ``columns`` to a job in order of arrival, and read its table."""
-    out_dir = output_folder(spark, out_dir)
-    history = loads_by_arrival(tables.station_snapshots(spark, data_dir), loads)
-    backfill(job, {"snapshots": [load.select(*columns) for load in history]}, out_dir)
-    return read_incremental(spark, f"{out_dir}/{table}")
-
-
 def keep_counts(snapshots: DataFrame, out_dir: str) -> Writers:
     """Maintain ``live_counts``, the finest table of the count ladder, in the state store."""
     repaired = snapshots.withColumn("company", repair_company(F.col("company")))
@@ -77,7 +65,9 @@ def stream_station_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOAD_COUNT
 ) -> DataFrame:
     """Keep the count of snapshots per station description and status current over a stream."""
-    return backfill_snapshots(keep_counts, FINEST_KEYS, "live_counts", spark, data_dir, out_dir, loads)
+    out_dir = output_folder(spark, out_dir)
+    backfill(spark, keep_counts, [snapshot_history(spark, data_dir, FINEST_KEYS, loads)], out_dir)
+    return read_incremental(spark, f"{out_dir}/live_counts")
 
 
 def keep_board(snapshots: DataFrame, out_dir: str) -> Writers:
@@ -97,8 +87,10 @@ def stream_station_board(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOAD_COUNT
 ) -> DataFrame:
     """Keep a live table of every station's latest state, as polled, implausible or not."""
+    out_dir = output_folder(spark, out_dir)
     columns = (*POLL_COLUMNS, *BOARD_VALUES)
-    return backfill_snapshots(keep_board, columns, "board", spark, data_dir, out_dir, loads)
+    backfill(spark, keep_board, [snapshot_history(spark, data_dir, columns, loads)], out_dir)
+    return read_incremental(spark, f"{out_dir}/board")
 
 
 def keep_updates(snapshots: DataFrame, out_dir: str) -> Writers:
@@ -123,8 +115,10 @@ def stream_update_dedup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOAD_COUNT
 ) -> DataFrame:
     """Thin the stream to one row per real station update, without copies and unchanged polls."""
+    out_dir = output_folder(spark, out_dir)
     columns = ("_id", *STATION, "last_update", "status", "available_bikes")
-    return backfill_snapshots(keep_updates, columns, "updates", spark, data_dir, out_dir, loads)
+    backfill(spark, keep_updates, [snapshot_history(spark, data_dir, columns, loads)], out_dir)
+    return read_incremental(spark, f"{out_dir}/updates")
 
 
 def keep_windows(snapshots: DataFrame, out_dir: str) -> Writers:
@@ -139,25 +133,24 @@ def keep_windows(snapshots: DataFrame, out_dir: str) -> Writers:
         return rows.groupBy(keys).agg(*(F.sum(name).alias(name) for name in sums))
 
     def revise(batch: DataFrame, load: Load) -> None:
-        spark, arrived = batch.sparkSession, readings(batch, "bike_stands")
-        remembered = arrived.select(*POLL_ORDER).schema
-        counted = IncrementalTable(
-            spark, f"{out_dir}/windows_counted", remembered, by_date("timestamp")
-        )
-        fresh = materialize(counted.unseen(arrived, ["oid"]))
-        windowed = fresh.withColumn("window", F.window("timestamp", "2 hours", "1 hour"))
-        added = add_up(windowed.withColumns({"window_start": F.col("window.start"), **sums}))
+        spark, date = batch.sparkSession, by_date("timestamp")
+        counted = IncrementalTable(spark, f"{out_dir}/windows_counted", batch.schema, date)
+        counted.append(counted.unseen(batch.distinct(), ["oid"]), load)
+        fresh = counted.read_newest().select("*", F.window("timestamp", "2 hours", "1 hour"))
+        added = add_up(fresh.withColumns({"window_start": F.col("window.start"), **sums}))
         windows = IncrementalTable(spark, f"{out_dir}/windows", added.schema, by_month(keys[1]))
-        # The sums go first: after a stop between the two, the same readings are still unseen.
         windows.merge(added, add_up, load)
-        counted.append(fresh.select(*POLL_ORDER), load)
 
-    return [for_each_load(snapshots, checkpoint_of(out_dir, "windows"), revise)]
+    seen = polls_with_copies(snapshots.where(is_reading()), "available_bikes", "bike_stands")
+    return [for_each_load(seen.drop("number"), checkpoint_of(out_dir, "windows"), revise)]
 
 
 def stream_contract_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOAD_COUNT
 ) -> DataFrame:
     """Monitor each contract's fill and empty stations in two-hour windows that start every hour."""
-    sums = backfill_snapshots(keep_windows, READING_COLUMNS, "windows", spark, data_dir, out_dir, loads)
+    out_dir = output_folder(spark, out_dir)
+    history = snapshot_history(spark, data_dir, READING_COLUMNS, loads)
+    backfill(spark, keep_windows, [history], out_dir)
+    sums = read_incremental(spark, f"{out_dir}/windows")
     return sums.withColumn("mean_fill", F.col("fill_sum") / F.col("reading_count")).drop("fill_sum")

@@ -8,21 +8,35 @@ on the next date on which the station was polled. Three tables keep that local:
 * ``status_changes`` is published from the outline, from the batch's earliest date on.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewind.plans.loads import LOAD_COUNT
-from spokewind.sources.incremental import IncrementalTable, Load, by_date, by_month, month_of
-from spokewind.sources.outputs import together
+from spokewind.sources.incremental import (
+    IncrementalTable,
+    Load,
+    by_date,
+    by_month,
+    month_of,
+    read_incremental,
+)
+from spokewind.sources.scratch import output_folder
 from spokewind.stations.readings import POLL_ORDER, STATION, polls_with_copies
-from spokewind.streaming.running import Writers, checkpoint_of, for_each_load
-from spokewind.streaming.stations import POLL_COLUMNS, backfill_snapshots
+from spokewind.streaming.running import (
+    Writers,
+    backfill,
+    checkpoint_of,
+    for_each_load,
+    snapshot_history,
+)
+from spokewind.streaming.stations import POLL_COLUMNS
 
 
 def outline_days(polls: DataFrame) -> DataFrame:
-    """The polls that open or close a station's day or change its status, with the one before."""
+    """The polls that open or close a station's day or change its status, with the one before.
+
+    A copy follows its original with the same status, so it never counts as a change.
+    """
     day = Window.partitionBy(*STATION, F.col("timestamp").cast("date")).orderBy(*POLL_ORDER)
     previous = F.col("previous")
     return (
@@ -54,14 +68,12 @@ def keep_status_changes(snapshots: DataFrame, out_dir: str) -> Writers:
     def revise(batch: DataFrame, load: Load) -> None:
         spark = batch.sparkSession
         history = IncrementalTable(spark, f"{out_dir}/status_polls", batch.schema, date)
-        arrived, dates = history.stage(batch)
-        redrawn = outline_days(history.read(dates).unionByName(arrived).distinct())
+        history.append(batch.distinct(), load)
+        dates = history.newest_parts()
+
+        redrawn = outline_days(history.read(dates))
         outline = IncrementalTable(spark, f"{out_dir}/status_outline", redrawn.schema, date)
-        together(
-            spark,
-            partial(history.append, arrived, load),
-            partial(outline.replace, redrawn, dates, load),
-        )
+        outline.replace(outline.by_part(redrawn), dates, load)
 
         changes = changes_in(outline.read())
         published = IncrementalTable(spark, f"{out_dir}/status_changes", changes.schema, month)
@@ -75,12 +87,7 @@ def stream_status_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOAD_COUNT
 ) -> DataFrame:
     """Report each poll whose status differs from its station's poll before, over a stream."""
-    return backfill_snapshots(
-        keep_status_changes,
-        (*POLL_COLUMNS, "status"),
-        "status_changes",
-        spark,
-        data_dir,
-        out_dir,
-        loads,
-    )
+    out_dir = output_folder(spark, out_dir)
+    history = snapshot_history(spark, data_dir, (*POLL_COLUMNS, "status"), loads)
+    backfill(spark, keep_status_changes, [history], out_dir)
+    return read_incremental(spark, f"{out_dir}/status_changes")

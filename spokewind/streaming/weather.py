@@ -1,13 +1,11 @@
 """Live tables over the stream of observation files, each of which arrives whole in one batch."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewind.functions.times import floor_time, minutes
 from spokewind.operators.joins import lookup_join, measure
-from spokewind.plans.loads import LOAD_COUNT, loads_by_arrival, loads_by_key
+from spokewind.plans.loads import LOAD_COUNT
 from spokewind.sources import tables
 from spokewind.sources.incremental import (
     IncrementalTable,
@@ -19,7 +17,14 @@ from spokewind.sources.incremental import (
 from spokewind.sources.outputs import together
 from spokewind.sources.scratch import output_folder
 from spokewind.stations.readings import STATION, readings
-from spokewind.streaming.running import Writers, backfill, checkpoint_of, for_each_load
+from spokewind.streaming.running import (
+    Writers,
+    backfill,
+    checkpoint_of,
+    file_history,
+    for_each_load,
+    snapshot_history,
+)
 from spokewind.streaming.stations import READING_COLUMNS
 from spokewind.study.sites import contract_sites
 from spokewind.weather.observations import daily_means, last_sent, usable_reports
@@ -41,11 +46,10 @@ def keep_daily_means(lines: DataFrame, out_dir: str) -> Writers:
         reports = IncrementalTable(
             spark, f"{out_dir}/live_reports", sent.schema, by_month("timestamp")
         )
-        arrived, months = reports.stage(sent)
-        reports.replace(last_sent(reports.read(months).unionByName(arrived)), months, load)
-        means = daily_means(reports.read(months))
-        daily = IncrementalTable(spark, f"{out_dir}/live_daily_means", means.schema, by_month("date"))
-        daily.replace(means, months, load)
+        reports.merge(sent, last_sent, load)
+        means, month = daily_means(reports.read_newest()), by_month("date")
+        daily = IncrementalTable(spark, f"{out_dir}/live_daily_means", means.schema, month)
+        daily.replace(means, reports.newest_parts(), load)
 
     return [for_each_load(lines, checkpoint_of(out_dir, "live_daily_means"), revise)]
 
@@ -55,8 +59,8 @@ def stream_weather_daily(
 ) -> DataFrame:
     """Keep each site's daily means current as files arrive, with corrections replacing reports."""
     out_dir = output_folder(spark, out_dir)
-    files = loads_by_key(tables.weather_lines(spark, data_dir), "file_name", loads)
-    backfill(keep_daily_means, {"lines": files}, out_dir)
+    history = file_history(tables.weather_lines(spark, data_dir), loads)
+    backfill(spark, keep_daily_means, [history], out_dir)
     return read_incremental(spark, f"{out_dir}/live_daily_means")
 
 
@@ -87,9 +91,9 @@ def keep_rain_readings(
 ) -> Writers:
     """Append to ``rain_readings`` as the two streams meet, whichever side comes first.
 
-    A batch joins its new readings to all rain of their dates, and its new rain to the readings
-    stored before, which gives every match once. A stream-stream join would have to hold both
-    sides in the state store for ever, since either may be late by any amount.
+    Both sides are stored by date. A batch joins its readings to all rain of their dates and its
+    rain to all readings of its dates. A stream-stream join would have to hold both sides in the
+    state store for ever, since either may be late by any amount.
     """
     site_of = measure(contract_sites(sites))
     both = snapshots.select(*READING_COLUMNS).unionByName(lines, allowMissingColumns=True)
@@ -97,30 +101,27 @@ def keep_rain_readings(
     def match(batch: DataFrame, load: Load) -> None:
         spark = batch.sparkSession
 
-        def news(name: str, rows: DataFrame, key: list[str]):
+        def stored(name: str, rows: DataFrame) -> IncrementalTable:
             table = IncrementalTable(spark, f"{out_dir}/{name}", rows.schema, by_date("hour"))
-            return table, *table.stage(table.unseen(rows, key))
+            table.append(rows, load)
+            return table
 
         sited = lookup_join(readings(batch), site_of, ["contract_name"])
         sited = sited.withColumn("hour", floor_time(F.col("timestamp"), 60))
         files = batch.select(*lines.columns).where(F.col("file_name").isNotNull())
-        (seen, new_readings, reading_dates), (rain, new_rain, rain_dates) = together(
+        seen, rain = together(
             spark,
-            lambda: news("sited_readings", sited, ["oid"]),
-            lambda: news("rain_hours", rain_hours(files), [*_SITE_HOUR, "report_time"]),
+            lambda: stored("sited_readings", sited),
+            lambda: stored("rain_hours", rain_hours(files)),
         )
         for_new_readings, for_new_rain = together(
             spark,
-            lambda: readings_in_rain(new_readings, rain.read(reading_dates).unionByName(new_rain)),
-            lambda: readings_in_rain(seen.read(rain_dates), new_rain),
-        )
-        found = for_new_readings.unionByName(for_new_rain)
-        matches = IncrementalTable(
-            spark, f"{out_dir}/rain_readings", found.schema, by_date("timestamp")
+            lambda: readings_in_rain(seen.read_newest(), rain.read(seen.newest_parts())),
+            lambda: readings_in_rain(seen.read(rain.newest_parts()), rain.read_newest()),
         )
-        # The matches go first: after a stop in between, the same rows are still new.
-        matches.append(found, load)
-        together(spark, partial(seen.append, new_readings, load), partial(rain.append, new_rain, load))
+        found, date = for_new_readings.unionByName(for_new_rain).distinct(), by_date("timestamp")
+        matches = IncrementalTable(spark, f"{out_dir}/rain_readings", found.schema, date)
+        matches.append(matches.unseen(found, ["oid", "report_time"]), load)
 
     return [for_each_load(both, checkpoint_of(out_dir, "rain_readings"), match)]
 
@@ -133,10 +134,10 @@ def stream_rain_readings(
     A report of rain counts even if it is corrected later, so matches are only ever added.
     """
     out_dir = output_folder(spark, out_dir)
-    snapshots = tables.station_snapshots(spark, data_dir).select(*READING_COLUMNS)
-    inputs = {
-        "snapshots": loads_by_arrival(snapshots, loads),
-        "lines": loads_by_key(tables.weather_lines(spark, data_dir), "file_name", loads),
-    }
-    backfill(keep_rain_readings, inputs, out_dir, sites=tables.weather_sites(spark, data_dir))
+    inputs = [
+        snapshot_history(spark, data_dir, READING_COLUMNS, loads),
+        file_history(tables.weather_lines(spark, data_dir), loads),
+    ]
+    sites = tables.weather_sites(spark, data_dir)
+    backfill(spark, keep_rain_readings, inputs, out_dir, sites=sites)
     return read_incremental(spark, f"{out_dir}/rain_readings")

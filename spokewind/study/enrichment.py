@@ -69,7 +69,9 @@ def snapshot_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def usage_weather_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def usage_weather_daily(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Build the study table: each contract's daily pickups beside that day's weather.
 
     Writes ``usage_weather_daily``.

@@ -31,11 +31,12 @@ def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_step = Window.partitionBy("numer_sta").orderBy("step")
     step, chunk = F.col("step"), F.col("chunk")
+    chunk_end = F.least(chunk + _MARKS_PER_ARRAY - 1, step)
     marks = (
         steps.withColumn("before", F.lag("last").over(by_step))
         .withColumn("first_step", F.coalesce(F.lag(step).over(by_step) + 1, step))
         .withColumn("chunk", F.explode(F.sequence("first_step", step, F.lit(_MARKS_PER_ARRAY))))
-        .withColumn("each", F.explode(F.sequence(chunk, F.least(chunk + _MARKS_PER_ARRAY - 1, step))))
+        .withColumn("each", F.explode(F.sequence(chunk, chunk_end)))
         .withColumn("mark", period_start(F.col("each"), REPORT_STEP_MINUTES))
     )
 

@@ -10,7 +10,14 @@ from pyspark.sql.types import StructType
 from spokewind import defaults
 from spokewind.functions.text import folder_name
 from spokewind.sources import tables
-from spokewind.sources.outputs import Versions, ensure_table, read_folders, together, write_table
+from spokewind.sources.outputs import (
+    Versions,
+    ensure_table,
+    read_folders,
+    together,
+    version_name,
+    write_table,
+)
 from spokewind.sources.scratch import materialize, materialize_observing, output_folder
 from spokewind.weather.observations import MEASURES, RAIN_FIELDS, means, typed_reports
 
@@ -34,16 +41,18 @@ _SCHEMAS = {
 class SiteArchive:
     """A site's cleaned reports and their daily means, in one Parquet folder per input file."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, site: str):
+    def __init__(self, spark: SparkSession, out_dir: str, site: str, strict: bool = False):
         self._spark = spark
         self._site = site
+        self._strict = strict
         self._root = f"{out_dir}/monthly/{quote(site, safe='')}"
         self._commits = Versions(spark, f"{self._root}/files")
 
     def load(self, lines: DataFrame) -> None:
         """Load the files that no earlier run has finished, many at a time."""
+        names = lines.select("file_name").distinct()
         while True:
-            unfinished = lines.select("file_name").distinct().join(self.files(), "file_name", "anti")
+            unfinished = names.join(self.files(), "file_name", "anti")
             chosen, found = materialize_observing(
                 unfinished.orderBy("file_name").limit(FILES_PER_COMMIT),
                 count=F.count("*"),
@@ -52,7 +61,8 @@ class SiteArchive:
             )
             if found["count"]:
                 in_range = lines.where(F.col("file_name").between(found["first"], found["last"]))
-                self._commits.replace(partial(self._write, in_range, chosen))
+                earlier = [version_name(commit) for commit in self._commits.finished()]
+                self._commits.replace(partial(self._write, in_range, chosen), builds_on=earlier)
             if found["count"] < FILES_PER_COMMIT:
                 return
 
@@ -79,7 +89,8 @@ class SiteArchive:
     def _write(self, lines: DataFrame, chosen: DataFrame, folder: str) -> None:
         # At most FILES_PER_COMMIT names are broadcast.
         wanted = lines.join(F.broadcast(chosen), "file_name", "semi")
-        detail = materialize(typed_reports(wanted, self._site).select(_schema("detail").names))
+        reports = typed_reports(wanted, self._site, self._strict)
+        detail = materialize(reports.select(_schema("detail").names))
         daily = detail.groupBy("file_name", "date").agg(*means())
 
         def write_per_file(rows: DataFrame, name: str) -> None:
@@ -99,14 +110,19 @@ class SiteArchive:
 
 
 def weather_monthly_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, site: str = defaults.SITE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    site: str = defaults.SITE,
+    strict: bool = False,
 ) -> DataFrame:
     """Load one site's reports from the monthly files, in °C and with humidity as a fraction.
 
     Stores the reports and their daily means per input file under ``monthly``. Run again, it loads
-    only the files that are new or were not finished.
+    only the files that are new or were not finished. With ``strict``, a report without a readable
+    time fails the load instead of staying undated.
     """
-    archive = SiteArchive(spark, output_folder(spark, out_dir), site)
+    archive = SiteArchive(spark, output_folder(spark, out_dir), site, strict)
     archive.load(tables.weather_lines(spark, data_dir))
     return archive.detail()
 

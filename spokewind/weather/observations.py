@@ -37,13 +37,14 @@ def raw_reports(lines: DataFrame, site: str | None = None) -> DataFrame:
     return likely.where(F.col("numer_sta") == site)
 
 
-def typed_reports(lines: DataFrame, site: str | None = None) -> DataFrame:
+def typed_reports(lines: DataFrame, site: str | None = None, strict: bool = False) -> DataFrame:
     """Reports with their time parsed, ``temperature`` in °C and ``humidite`` as a fraction.
 
-    Whatever is missing or unreadable is null, and the report stays.
+    Whatever is missing or unreadable is null, and the report stays. With ``strict``, an
+    unreadable time fails the job instead.
     """
     timed = raw_reports(lines, site).withColumn(
-        "timestamp", evaluated_once(parse_compact_time(F.col("date")))
+        "timestamp", evaluated_once(parse_compact_time(F.col("date"), strict))
     )
     return timed.select(
         *SENDING_ORDER,
@@ -89,7 +90,7 @@ def daily_means(reports: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
 
 
 def weather_reports_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all observation files, whatever their layout, into one table of untouched text fields."""
+    """Read all observation files, whatever their layout, into one table of raw text fields."""
     return raw_reports(tables.weather_lines(spark, data_dir)).drop("line")
 
 

@@ -68,7 +68,8 @@ def weather_day_coverage(
         .groupBy(*SITE_DAY)
         .agg(F.count("*").alias("entry_count"))
     )
-    return grid.join(reported, list(SITE_DAY), "left").join(listed, list(SITE_DAY), "left").fillna(0)
+    site_day = list(SITE_DAY)
+    return grid.join(reported, site_day, "left").join(listed, site_day, "left").fillna(0)
 
 
 def weather_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
