@@ -43,7 +43,8 @@ def nightly_needs(snapshots: DataFrame) -> DataFrame:
 
     A station's usual fall and rise from its morning level, on days of the coming kind up to that
     ``night`` and none later, leave a band of safe stocks. One outside the band by ``urgency``
-    ``gives`` or wants the ``amount`` that brings it to the band's middle.
+    ``gives`` or wants the ``amount`` that brings it to the band's middle. It never gives bikes
+    that it would have needed on its worst day so far.
     """
     bikes, night = F.col("available_bikes"), F.col("night")
     seen = polls_with_copies(
@@ -56,8 +57,9 @@ def nightly_needs(snapshots: DataFrame) -> DataFrame:
         F.max(F.struct(*POLL_ORDER, bikes, "bike_stands", "lat", "lng")).alias("evening"),
     )
 
+    so_far = Window.partitionBy(*STATION).orderBy(night)
+
     def usual(swing: str) -> Column:
-        so_far = Window.partitionBy(*STATION).orderBy(night)
         on_weekends = F.avg(F.when(is_weekend(night), F.col(swing))).over(so_far)
         on_weekdays = F.avg(F.when(~is_weekend(night), F.col(swing))).over(so_far)
         alike = F.when(is_weekend(F.date_add(night, 1)), on_weekends).otherwise(on_weekdays)
@@ -67,9 +69,11 @@ def nightly_needs(snapshots: DataFrame) -> DataFrame:
     # A station too small for both swings shares its stands between them in proportion.
     room = F.least(stands / (F.col("fall") + F.col("rise")), F.lit(1.0))
     low, high = F.col("fall") * room, stands - F.col("rise") * room
-    excess = stock - F.round((low + high) / 2).cast("bigint")
+    spare = F.greatest(stock - F.col("worst_fall") - RESERVE, F.lit(0))
+    excess = F.least(stock - F.round((low + high) / 2).cast("bigint"), spare)
     return (
-        days.withColumns({"fall": usual("fall"), "rise": usual("rise")})
+        days.withColumn("worst_fall", F.max("fall").over(so_far))
+        .withColumns({"fall": usual("fall"), "rise": usual("rise")})
         .select(
             *STATION,
             night,
@@ -81,7 +85,7 @@ def nightly_needs(snapshots: DataFrame) -> DataFrame:
             F.abs(excess).alias("amount"),
             F.floor(F.greatest(low - stock, stock - high)).alias("urgency"),
         )
-        .where(F.col("urgency") > 0)
+        .where((F.col("urgency") > 0) & (F.col("amount") > 0))
     )
 
 

@@ -1,6 +1,5 @@
 """Kinds of station, told apart by how their fill moves through a working day."""
 
-import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -9,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewind.functions.times import is_weekend
+from spokewind.models.layout import FEATURE_DIGITS, in_fixed_order
 from spokewind.operators.joins import measure
 from spokewind.sources import tables
 from spokewind.sources.outputs import together
-from spokewind.sources.scratch import materialize
 from spokewind.stations.readings import STATION, fill, readings
 
 SLOT_HOURS = 4
@@ -20,7 +19,6 @@ SLOTS = {f"fill_{hour:02d}": hour for hour in range(0, 24, SLOT_HOURS)}
 
 # k-means can end in a poor local optimum, so the best of several starts is kept.
 STARTS = 4
-PROFILES_PER_TASK = 100_000
 
 
 def fill_profiles(snapshots: DataFrame) -> DataFrame:
@@ -37,20 +35,19 @@ def fill_profiles(snapshots: DataFrame) -> DataFrame:
 def station_profile_clusters(spark: SparkSession, data_dir: str, kinds: int = 4) -> DataFrame:
     """Sort the stations of all contracts into kinds, such as home and office districts, by k-means.
 
-    Equal input gives equal clusters however it is partitioned: the profiles are rounded below any
-    summation noise and laid out in an order that depends on them alone.
+    There are fewer ``kinds`` only if fewer profiles differ. Equal input gives equal clusters,
+    however it is partitioned.
     """
     profiles = measure(fill_profiles(tables.station_snapshots(spark, data_dir)))
-    if profiles.row_count == 0:
+    features = F.array(*(F.round(name, FEATURE_DIGITS) for name in SLOTS))
+    possible = len(profiles.rows.select(features).distinct().take(kinds))
+    if possible < 2:
         return profiles.rows.withColumn("cluster", F.lit(0))
-    features = array_to_vector(F.array(*(F.round(name, 9) for name in SLOTS)))
-    points = materialize(
-        profiles.rows.repartition(math.ceil(profiles.row_count / PROFILES_PER_TASK), *STATION)
-        .sortWithinPartitions(*STATION)
-        .withColumn("features", features)
-    )
+
+    points = profiles.rows.withColumn("features", array_to_vector(features))
+    points = in_fixed_order(points, STATION, profiles.row_count)
     learners = [
-        KMeans(k=kinds, seed=seed, initSteps=kinds, maxIter=100, predictionCol="cluster")
+        KMeans(k=possible, seed=seed, initSteps=possible, maxIter=100, predictionCol="cluster")
         for seed in range(STARTS)
     ]
     models = together(spark, *(partial(learner.fit, points) for learner in learners))

@@ -3,12 +3,14 @@
 import datetime
 import math
 
+from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewind import defaults
+from spokewind.models.layout import FEATURE_DIGITS, in_fixed_order
 from spokewind.sources import tables
 from spokewind.sources.scratch import materialize
 from spokewind.weather.calendar_files import day_labels
@@ -29,7 +31,8 @@ def day_features(reports: DataFrame) -> DataFrame:
         *(each(name) for name in ("ff", "rr1", "rr3") for each in (F.avg, F.max)),
         F.avg((F.col("rr3") > 0).cast("int")),
     ]
-    known = (F.when(F.abs(each) < math.inf, each).otherwise(MISSING) for each in summaries)
+    rounded = (F.round(each, FEATURE_DIGITS) for each in summaries)
+    known = (F.when(F.abs(each) < math.inf, each).otherwise(MISSING) for each in rounded)
     return reports.groupBy(*SITE_DAY).agg(F.array(*known).alias("measures"))
 
 
@@ -49,13 +52,21 @@ def weather_label_model(
     is_past = F.col("date") < datetime.date.fromisoformat(holdout_start)
     labelled = days.where(is_past & F.col("weather").isNotNull())
     commonest = labelled.groupBy("weather").count().orderBy(F.desc("count"), "weather")
-    labels = [row.weather for row in commonest.take(MOST_LABELS)]
+    day_counts = dict(commonest.take(MOST_LABELS))
 
     scored, predicted = days.where(~is_past), F.lit(None).cast("string")
-    if labels:
-        place = F.array_position(F.lit(labels), F.col("weather")) - 1
-        forest = RandomForestClassifier(numTrees=20, maxDepth=7, minInstancesPerNode=3, seed=0)
-        model = forest.fit(labelled.withColumn("label", place).where(F.col("label") >= 0))
-        scored = model.transform(scored)
-        predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
+    if day_counts:
+        labels = F.lit(list(day_counts))
+        training = labelled.withColumn("label", F.array_position(labels, F.col("weather")) - 1)
+        training = training.where(F.col("label") >= 0)
+        model = _grow_forest(training, len(day_counts), sum(day_counts.values()))
+        scored, predicted = model.transform(scored), F.get(labels, F.col("prediction").cast("int"))
     return scored.select(*SITE_DAY, "weather", predicted.alias("predicted_weather"))
+
+
+def _grow_forest(training: DataFrame, classes: int, row_count: int) -> Model:
+    # A forest of two classes holds on to its session, and then cannot be sent to the executors.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 3)}}
+    examples = in_fixed_order(training, SITE_DAY, row_count).withMetadata("label", nominal)
+    forest = RandomForestClassifier(numTrees=20, maxDepth=7, minInstancesPerNode=3, seed=0)
+    return forest.fit(examples)
