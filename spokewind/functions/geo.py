@@ -34,7 +34,7 @@ def cartesian_m(lat: Column, lng: Column) -> tuple[Column, Column, Column]:
 def curve_index(lat: Column, lng: Column) -> Column:
     """The place of a position on a Hilbert curve: sorting by it keeps neighbours together.
 
-    The curve visits ``4 ** CURVE_BITS`` squares of about 40 metres.
+    Its squares have sides of ``360 / 2 ** CURVE_BITS`` degrees, which is about 40 metres.
     """
     side = 1 << CURVE_BITS
 

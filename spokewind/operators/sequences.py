@@ -11,19 +11,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokewind.functions.times import just_before, minutes, period_number
-from spokewind.operators.joins import lookup_join
+from spokewind.operators.joins import lookup_join, measure
 from spokewind.operators.ranking import first_per, last_per
 from spokewind.operators.skew import has_hot_group, shuffle_partitions
 from spokewind.sources.scratch import materialize
 
-ASOF_PERIOD_MINUTES = 60
+# In an as-of join, a state that holds less long is looked up by the minute, not by the hour.
+BRIEF_STATE_MINUTES = 5
 
 _BACK, _AHEAD = -1, 1
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows with a ``timestamp``, ordered per key. Build one with :func:`timeline`.
+    """Rows with a ``timestamp``, ordered per key. :func:`timeline` builds one for any rows.
 
     ``order`` starts with the timestamp and breaks its ties. Rows of a key that are equal in it
     are copies, and count once.
@@ -34,6 +35,11 @@ class Timeline:
     order: Sequence[str]
     by_day: bool
 
+    @classmethod
+    def of_days(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+        """Slice by day unchecked, for rows of which a key can have only so many on one day."""
+        return cls(rows.withColumn("_slice", _day_number(F.col("timestamp"))), keys, order, True)
+
     def with_previous(self, within_minutes: int, *columns: str) -> DataFrame:
         """Add ``previous``: time and ``columns`` of the key's row before, null if too long ago."""
         return self._with_adjacent("previous", _BACK, within_minutes, columns)
@@ -124,7 +130,7 @@ class Timeline:
                 F.max(time).alias("last_time"),
                 F.count_if("_counts").alias("row_count"),
             )
-            .withColumn("_kept", (F.lit(True) if keep is None else keep).cast("int"))
+            .withColumn("_kept", F.lit(1) if keep is None else F.when(keep, 1).otherwise(0))
             .withColumn("_kept_so_far", F.sum("_kept").over(_so_far(by_piece)))
             .withColumn("next_time", F.lead("first_time").over(by_piece))
         )
@@ -168,7 +174,7 @@ def timeline(
     ``key_days`` can stand in for the rows in the first check, where key and day of each row (or
     of more rows) are cheaper to come by than the rows themselves.
     """
-    day = _day_number(F.col("timestamp")).alias("_slice")
+    day = F.col("timestamp").cast("date").alias("_day")
     key_days = rows.select(*keys, day) if key_days is None else key_days
     if has_hot_group(key_days, *key_days.columns):
         rows = materialize(rows.distinct())
@@ -176,7 +182,7 @@ def timeline(
             ranges = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
             sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
             return Timeline(sliced, keys, order, by_day=False)
-    return Timeline(rows.select("*", day), keys, order, by_day=True)
+    return Timeline.of_days(rows, keys, order)
 
 
 def asof_join(
@@ -184,28 +190,32 @@ def asof_join(
 ) -> DataFrame:
     """Add to each event its key's latest state, at or before it and recent enough, or nulls.
 
-    ``states`` has at most one row per key and ``timestamp``, which is returned as ``since``. Each
-    state is listed under the periods in which it holds, so an event meets only the states of its
-    own period instead of its key's whole history.
+    ``states`` has at most one row per key and second of ``timestamp``, which is returned as
+    ``since``. Each state is listed under the hours, or if it is brief the minutes, in which it
+    holds. An event therefore meets only a few states, however many its key has.
     """
-    time = F.col("timestamp")
-    superseded = just_before(F.col("next.timestamp"))
-    spans = (
-        timeline(materialize(states), keys, ["timestamp"])
+    time, until = F.col("timestamp"), F.col("_until")
+    values = [name for name in states.columns if name not in (*keys, "timestamp")]
+    holds_until = F.coalesce(just_before(F.col("next.timestamp")), time + minutes(within_minutes))
+    spans = materialize(
+        Timeline.of_days(states, keys, ["timestamp"])
         .with_next(within_minutes)
-        .withColumn("_until", F.coalesce(superseded, time + minutes(within_minutes)))
-        .withColumnRenamed("timestamp", since)
-        .drop("next")
-    )
-    first, last = (period_number(F.col(end), ASOF_PERIOD_MINUTES) for end in (since, "_until"))
-    joined = lookup_join(
-        events.withColumn("_period", period_number(time, ASOF_PERIOD_MINUTES)),
-        spans.withColumn("_period", F.explode(F.sequence(first, last))),
-        [*keys, "_period"],
-        "left",
-        condition=time.between(F.col(since), F.col("_until")),
+        .withColumns({"_state": F.struct(time.alias(since), *values), "_until": holds_until})
+        .select(*keys, "_state", "_until")
     )
-    return joined.drop("_period", "_until")
+    begins = F.col("_state")[since]
+    is_brief = until < begins + minutes(BRIEF_STATE_MINUTES)
+
+    joined = events.withColumn("_found", F.lit(None).cast(spans.schema["_state"].dataType))
+    for period, some in ((60, spans.where(~is_brief)), (1, spans.where(is_brief))):
+        periods = F.sequence(period_number(begins, period), period_number(until, period))
+        listed = measure(some.withColumn("_period", F.explode(periods)))
+        if listed.row_count:
+            seeking = joined.withColumn("_period", period_number(time, period))
+            joined = lookup_join(
+                seeking, listed, [*keys, "_period"], "left", condition=time.between(begins, until)
+            ).select(*events.columns, F.coalesce("_found", "_state").alias("_found"))
+    return joined.select(*events.columns, "_found.*")
 
 
 def _continues(

@@ -7,11 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spokewind import defaults
 from spokewind.sources import tables
-from spokewind.sources.outputs import PREVIEW_ROWS, Versions, read_table, together, write_table
+from spokewind.sources.outputs import PREVIEW_ROWS, Versions, together, write_counted
 from spokewind.sources.scratch import output_folder
 from spokewind.stations import counts, extracts, formatting, landing
 
@@ -44,14 +43,13 @@ class StationFlow:
 
         def write(folder: str) -> int:
             lines = tables.station_dump_lines(self.spark, self.data_dir)
-            return landing.land(lines, f"{folder}/table", f"{folder}/quarantine").count()
+            return landing.land(lines, f"{folder}/table", f"{folder}/quarantine")
 
         return self._produce("landed", write)
 
     def format(self) -> dict[str, int]:
         """Format the landed records."""
-        landed = self._landed()
-        return self._produce("formatted", lambda to: formatting.store_formatted(landed, to).count())
+        return self._produce("formatted", partial(formatting.store_formatted, self._landed()))
 
     def count(self) -> dict[str, int]:
         """Export the nine count tables."""
@@ -67,17 +65,15 @@ class StationFlow:
     def preview(self) -> dict[str, int]:
         """Store ten landed rows."""
         rows = self._landed().limit(PREVIEW_ROWS)
-        return self._produce("preview", lambda to: write_table(rows, to).count())
+        return self._produce("preview", partial(write_counted, rows))
 
     def cut_subsets(self) -> dict[str, int]:
         """Cut the chosen subsets: the contract as a table, days as delimited text."""
         formatted = self._formatted()
 
         def write(option: str, folder: str) -> int:
-            rows = formatted.where(self._condition(option))
-            if option == "contract":
-                return extracts.store_subset(rows, folder).count()
-            return extracts.write_extract(rows, folder)
+            store = extracts.store_subset if option == "contract" else extracts.write_extract
+            return store(formatted.where(self._condition(option)), folder)
 
         return self._at_once(
             partial(self._produce, option, partial(write, option), self._values(option))
@@ -128,12 +124,10 @@ class StationFlow:
         return self._output(name).current()
 
     def _landed(self) -> DataFrame:
-        schema = StructType.fromDDL(tables.SNAPSHOT_SCHEMA)
-        return read_table(self.spark, f"{self._folder('landed')}/table", schema)
+        return landing.read_landed(self.spark, f"{self._folder('landed')}/table")
 
     def _formatted(self, name: str = "formatted", settings: Sequence[str] = ()) -> DataFrame:
-        schema = formatting.format_snapshots(self._landed()).schema
-        return read_table(self.spark, self._folder(name, settings), schema)
+        return formatting.read_formatted(self.spark, self._folder(name, settings))
 
 
 class Step(NamedTuple):

@@ -31,10 +31,7 @@ def write_site_calendar(fetched: DataFrame, site: str, start: str, end: str, fol
     Each month comes from its latest page that gives exactly one row per day.
     """
     first, after_last = map(datetime.date.fromisoformat, (start, end))
-    month = F.col("month_start")
-    wanted = pages.with_site_and_month(fetched).where(
-        (F.col("numer_sta") == site) & (month >= first.replace(day=1)) & (month < after_last)
-    )
+    wanted = pages.pages_of_period(fetched, start, end).where(F.col("numer_sta") == site)
     parsed = materialize(pages.parse_pages(wanted))
     chosen = last_per(parsed.where(pages.fills_month()), ["month_start"], pages.FETCH_ORDER)
     days = pages.page_days(chosen).where((F.col("date") >= first) & (F.col("date") < after_last))

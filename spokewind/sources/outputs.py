@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -113,6 +113,11 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def write_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Write a Parquet table, refusing a path that exists; return the row count."""
+    return _counting(rows, lambda to: to.partitionBy(*partition_by).parquet(path))
+
+
 def ensure_table(rows: DataFrame, root: str, **settings) -> DataFrame:
     """The rows as a stored table, which a finished run with the same settings spares writing."""
     spark = rows.sparkSession
@@ -143,10 +148,9 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def write_delimited(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Write delimited text in parallel, refusing a path that exists; return the row count."""
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.options(**DELIMITED_FORMAT).partitionBy(*partition_by).csv(path, "errorifexists")
-    return written.get["rows"]
+    return _counting(
+        rows, lambda to: to.options(**DELIMITED_FORMAT).partitionBy(*partition_by).csv(path)
+    )
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -176,3 +180,9 @@ def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [each.result() for each in running]
+
+
+def _counting(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
+    written = Observation()
+    save(rows.observe(written, F.count("*").alias("rows")).write.mode("errorifexists"))
+    return written.get["rows"]

@@ -13,13 +13,12 @@ from spokewind.sources.outputs import (
     Versions,
     preview,
     read_delimited,
-    read_table,
     report,
+    write_counted,
     write_delimited,
-    write_table,
 )
 from spokewind.sources.scratch import materialize, output_folder
-from spokewind.stations.formatting import format_snapshots
+from spokewind.stations.formatting import format_snapshots, read_formatted
 
 # What describes a station on a map.
 LOCATION_COLUMNS = (
@@ -66,11 +65,12 @@ def locations(landed: DataFrame) -> DataFrame:
     return landed.select(*LOCATION_COLUMNS).distinct()
 
 
-def store_subset(rows: DataFrame, path: str) -> DataFrame:
+def store_subset(rows: DataFrame, path: str) -> int:
     """Write formatted rows as a new Parquet table, and report their number and a preview."""
-    stored = write_table(rows, path, partition_by=["date"])
-    report(rows.sparkSession, path, row_count=stored.count(), preview=preview(stored))
-    return stored
+    spark = rows.sparkSession
+    row_count = write_counted(rows, path, partition_by=["date"])
+    report(spark, path, row_count=row_count, preview=preview(read_formatted(spark, path)))
+    return row_count
 
 
 def write_extract(rows: DataFrame, folder: str) -> int:
@@ -111,7 +111,9 @@ def station_subset_contract(
     Writes ``contract`` and refuses to overwrite it.
     """
     rows = format_snapshots(tables.station_snapshots(spark, data_dir)).where(of_contract(contract))
-    return store_subset(rows, f"{output_folder(spark, out_dir)}/contract")
+    path = f"{output_folder(spark, out_dir)}/contract"
+    store_subset(rows, path)
+    return read_formatted(spark, path)
 
 
 def station_subset_one_day(
@@ -152,8 +154,7 @@ def station_contract_week(
     out_dir = output_folder(spark, out_dir)
     rows = format_snapshots(tables.station_snapshots(spark, data_dir)).where(of_contract(contract))
     subset = Versions(spark, f"{out_dir}/contract_subset")
-    folder = subset.ensure(partial(store_subset, rows), contract=contract)
-    stored = read_table(spark, folder, rows.schema)
+    stored = read_formatted(spark, subset.ensure(partial(store_subset, rows), contract=contract))
     return _export(stored.where(between_days(after, before)), out_dir, "contract_week")
 
 

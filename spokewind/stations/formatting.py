@@ -4,13 +4,22 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokewind.functions.evaluation import evaluated_once
 from spokewind.functions.text import replace_each
 from spokewind.functions.times import parse_fractional_time, weekday_name
 from spokewind.operators.describing import schema_rows
 from spokewind.sources import tables
-from spokewind.sources.outputs import PREVIEW_ROWS, Versions, report, together, write_table
+from spokewind.sources.outputs import (
+    PREVIEW_ROWS,
+    Versions,
+    read_table,
+    report,
+    together,
+    write_counted,
+    write_table,
+)
 from spokewind.sources.scratch import output_folder
 
 # Brand names as they arrive (UTF-8 misread as Latin-1) and as they are spelled, in repair order.
@@ -29,6 +38,13 @@ GARBLING_MARK = "Ã"
 # Landed columns that the formatted table does without.
 DROPPED_COLUMNS = ("_id", "lat", "lng", "last_update", "collect_time")
 
+FORMATTED_SCHEMA = """
+    address string, available_bike_stands bigint, available_bikes bigint, banking boolean,
+    bike_stands bigint, bonus boolean, company string, contract_name string, country string,
+    name string, number bigint, status string, timestamp timestamp_ntz, date date, day_dig int,
+    day string
+"""
+
 
 def repair_company(company: Column) -> Column:
     """Restore the known garbled brand names; other text, garbled or not, stays as it is."""
@@ -56,20 +72,28 @@ def format_snapshots(landed: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def store_formatted(landed: DataFrame, path: str, strict: bool = False) -> DataFrame:
-    """Write the formatted table, partitioned by date so that extracts read only their own days.
+def store_formatted(landed: DataFrame, path: str, strict: bool = False) -> int:
+    """Write the formatted table, report its shape and return its row count.
 
-    Rows are landed in order of arrival, so a task holds few dates and nothing needs shuffling.
+    It is partitioned by date, so that extracts read only their own days. Rows are landed in order
+    of arrival, so a task holds few dates and nothing needs shuffling.
     """
-    stored = write_table(format_snapshots(landed, strict), path, partition_by=["date"])
+    formatted = format_snapshots(landed, strict)
+    row_count = write_counted(formatted, path, partition_by=["date"])
     report(
         landed.sparkSession,
         path,
-        schema=stored.schema.simpleString(),
+        schema=formatted.schema.simpleString(),
         columns_before=len(landed.columns),
-        columns_after=len(stored.columns),
+        columns_after=len(formatted.columns),
+        row_count=row_count,
     )
-    return stored
+    return row_count
+
+
+def read_formatted(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table of formatted snapshots."""
+    return read_table(spark, path, StructType.fromDDL(FORMATTED_SCHEMA))
 
 
 def station_format(
@@ -80,8 +104,9 @@ def station_format(
     Writes ``formatted`` and refuses to overwrite it. With ``strict``, a snapshot without a readable
     time fails the job instead of staying undated.
     """
-    landed = tables.station_snapshots(spark, data_dir)
-    return store_formatted(landed, f"{output_folder(spark, out_dir)}/formatted", strict)
+    path = f"{output_folder(spark, out_dir)}/formatted"
+    store_formatted(tables.station_snapshots(spark, data_dir), path, strict)
+    return read_formatted(spark, path)
 
 
 def station_schema_report(

@@ -8,19 +8,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewind.functions.times import is_weekend
+from spokewind.functions.times import ceil_time, is_weekend, minutes
 from spokewind.operators.joins import lookup_join
 from spokewind.operators.statistics import correlation, least_squares
 from spokewind.sources import tables
-from spokewind.stations.readings import STATION
+from spokewind.stations.readings import STATION, pairs
 from spokewind.stations.usage import daily_pickups
-from spokewind.study.sites import CONTRACT_DAY, per_contract
+from spokewind.study.sites import CONTRACT_DAY, contract_sites, per_contract
 from spokewind.weather.calendar_files import day_labels
-from spokewind.weather.observations import daily_means, usable_reports
+from spokewind.weather.observations import (
+    REPORT_STEP_MINUTES,
+    daily_means,
+    last_sent,
+    usable_reports,
+)
 
 LEAST_DAYS_FOR_CORRELATION = 3
 LEAST_DAYS_FOR_REGRESSION = 8
 
+# The most millimetres in three hours for each class of rain; more than that is heavy.
+RAIN_CLASSES = {"dry": 0.0, "light": 1.0, "moderate": 5.0}
+
 
 def usage_by_weather_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each contract's use between rainy, clear and other days, weekends apart.
@@ -47,6 +55,43 @@ def usage_by_weather_label(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def usage_rain_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how each contract's use changes while it rains, by how hard it rains.
+
+    Daily totals blur a shower, so this compares the three-hour periods between regular reports.
+    ``dry_pickups`` is what the periods would have seen at the use of dry ones at the same hour and
+    kind of day. Periods without a rain report, or without a dry one like them, are left out.
+    """
+    end = F.col("timestamp")
+    reports = last_sent(usable_reports(tables.weather_lines(spark, data_dir)), ["rr3"])
+    classes = (F.when(F.col("rr3") <= most, name) for name, most in RAIN_CLASSES.items())
+    periods = (
+        pairs(tables.station_snapshots(spark, data_dir))
+        .groupBy("contract_name", ceil_time(end, REPORT_STEP_MINUTES).alias("timestamp"))
+        .agg(F.count("*").alias("pair_count"), F.sum("pickups").alias("pickups"))
+        .join(contract_sites(tables.weather_sites(spark, data_dir)), "contract_name")
+        .join(reports.where(F.isnotnull("rr3")), ["numer_sta", "timestamp"])
+        .withColumn("rain", F.coalesce(*classes, F.lit("heavy")))
+    )
+    start = end - minutes(REPORT_STEP_MINUTES)
+    alike = Window.partitionBy("contract_name", is_weekend(start), F.hour(start))
+    dry_pickups, dry_pairs = (
+        F.sum(F.when(F.col("rain") == "dry", F.col(name))).over(alike)
+        for name in ("pickups", "pair_count")
+    )
+    return (
+        periods.withColumn("dry_pickups", F.col("pair_count") * (dry_pickups / dry_pairs))
+        .where(F.isnotnull("dry_pickups"))
+        .groupBy("contract_name", "rain")
+        .agg(
+            F.count("*").alias("period_count"),
+            F.sum("pickups").alias("pickups"),
+            F.sum("dry_pickups").alias("dry_pickups"),
+        )
+        .withColumn("relative_use", F.try_divide("pickups", "dry_pickups"))
+    )
+
+
 def station_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each station's daily use with the day's mean temperature and humidity."""
     return (

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from spokewind.functions.times import floor_time, in_seconds, minutes, period_number, period_start
 from spokewind.sources import tables
-from spokewind.weather.observations import last_sent, usable_reports
+from spokewind.weather.observations import REPORT_STEP_MINUTES, last_sent, usable_reports
 
-REPORT_STEP_MINUTES = 3 * 60
 LONGEST_BRIDGE_MINUTES = 12 * 60
 
 # A mistyped year opens a gap of millions of marks, which are listed this many at a time.

@@ -16,6 +16,9 @@ from spokewind.sources.scratch import output_folder
 
 ZERO_CELSIUS_IN_KELVIN = 273.15
 
+# Regular reports are made at midnight and then at this interval.
+REPORT_STEP_MINUTES = 3 * 60
+
 # Fields of a report: site, time, wind in m/s, kelvin, percent humidity, and mm of rain over the
 # past 1 to 24 hours.
 RAIN_FIELDS = ("rr1", "rr3", "rr6", "rr12", "rr24")

@@ -1,16 +1,28 @@
 """Checks on the weather sources, alone and against each other."""
 
 import datetime
+import itertools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewind import defaults
 from spokewind.functions.times import date_series, parse_compact_time
+from spokewind.operators.sequences import Timeline
 from spokewind.sources import tables
 from spokewind.sources.delimited import file_layouts, split_lines
 from spokewind.weather.calendar_files import entries, final_entries
-from spokewind.weather.observations import SITE_DAY, last_sent, names_site, usable_reports
+from spokewind.weather.observations import (
+    RAIN_FIELDS,
+    REPORT_STEP_MINUTES,
+    SITE_DAY,
+    last_sent,
+    names_site,
+    usable_reports,
+)
+
+# What can be measured near the ground: °C, a fraction and m/s.
+PLAUSIBLE_RANGES = {"temperature": (-90, 60), "humidite": (0, 1), "ff": (0, 75)}
 
 
 def weather_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +57,33 @@ def weather_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weather_site_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per site and month the reports whose numbers are missing or cannot be true.
+
+    A rain conflict is more rain in some hours than in a longer span that contains them.
+    ``largest_step`` is the greatest change in °C between reports at most three hours apart, which
+    gives away a faulty sensor. Reports that a correction has replaced do not count.
+    """
+    missing = (F.isnull(measure) for measure in PLAUSIBLE_RANGES)
+    outside = (~F.col(measure).between(*ends) for measure, ends in PLAUSIBLE_RANGES.items())
+    spans = itertools.combinations(map(F.col, RAIN_FIELDS), 2)
+    conflicts = ((shorter > 0) & (shorter > longer) for shorter, longer in spans)
+    step = F.abs(F.col("temperature") - F.col("previous.temperature"))
+    reports = last_sent(usable_reports(tables.weather_lines(spark, data_dir)))
+    return (
+        Timeline.of_days(reports, ["numer_sta"], ["timestamp"])
+        .with_previous(REPORT_STEP_MINUTES, "temperature")
+        .groupBy("numer_sta", F.trunc(F.col("timestamp").cast("date"), "MM").alias("month_start"))
+        .agg(
+            F.count("*").alias("report_count"),
+            F.count_if(F.greatest(*missing)).alias("incomplete_count"),
+            F.count_if(F.greatest(*outside)).alias("out_of_range_count"),
+            F.count_if(F.greatest(*conflicts)).alias("rain_conflict_count"),
+            F.max(step).alias("largest_step"),
+        )
+    )
+
+
 def weather_day_coverage(
     spark: SparkSession,
     data_dir: str,
