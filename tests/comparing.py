@@ -1,10 +1,14 @@
-"""Comparing a DataFrame with what DuckDB computes from the same tables."""
+"""Looking into DataFrames, and comparing them with what DuckDB computes from the same tables."""
+
+import contextlib
+import io
+from collections.abc import Callable, Iterable
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from spokewind.sources import tables
 from spokewind.statements import with_views
@@ -47,6 +51,22 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(x is None, x) for x in row])
 
 
+def values_of(
+    spark: SparkSession, function: Callable[[Column], Column], inputs: Iterable, kind="string"
+) -> list:
+    """What a column function gives for each input, in order."""
+    frame = spark.createDataFrame(list(enumerate(inputs)), f"place int, value {kind}")
+    return [value for _, value in sorted(frame.select("place", function(frame.value)).collect())]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text, with nothing cut short."""
+    frame.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def _in_order(table: pa.Table, exact: list[str], inexact: list[str]) -> pa.Table:
     keys = {name: table[name] for name in exact}
     keys |= {name: np.round(table[name].to_numpy() + np.pi, 6) for name in inexact}
