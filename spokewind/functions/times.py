@@ -17,6 +17,7 @@ WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _FIRST_MIDNIGHT = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL 0.000001 SECOND"
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _COMPACT_TIME = r"\A(?!0000)(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\z"
 
@@ -53,7 +54,7 @@ def minutes(count: int) -> Column:
 
 def in_seconds(interval: Column) -> Column:
     """The length of an interval in seconds, fraction included."""
-    return interval.cast("decimal(20, 6)").cast("double")
+    return F.call_function("div", interval, F.expr(_MICROSECOND)) / 1e6
 
 
 def midnight(time: Column) -> Column:
@@ -83,7 +84,7 @@ def ceil_time(time: Column, step_minutes: int) -> Column:
 
 def just_before(time: Column) -> Column:
     """The last moment before the time that a timestamp can hold."""
-    return time - F.expr("INTERVAL 0.000001 SECOND")
+    return time - F.expr(_MICROSECOND)
 
 
 def weekday_name(date: Column) -> Column:

@@ -48,6 +48,25 @@ class Timeline:
         """Add ``next``: time and ``columns`` of the key's row after, null if too far ahead."""
         return self._with_adjacent("next", _AHEAD, within_minutes, columns)
 
+    def outline(self, column: str) -> DataFrame:
+        """The rows that change ``column`` or are ``at_edge`` of a slice; no slice spans two dates.
+
+        ``previous`` has the time and ``column`` of the row before within the slice. For a slice's
+        first row it is null, and the row before is the key's preceding one that is at an edge. A
+        copy may be listed after its original, but never as a change.
+        """
+        date, previous = F.col("timestamp").cast("date"), F.col("previous")
+        in_slice = Window.partitionBy(*self._slice_keys, date).orderBy(*self.order)
+        is_last = F.lead("timestamp").over(in_slice).isNull()
+        return (
+            self.rows.withColumns(
+                {"previous": F.lag(F.struct("timestamp", column)).over(in_slice), "_last": is_last}
+            )
+            .withColumn("at_edge", previous.isNull() | F.col("_last"))
+            .where(F.col("at_edge") | ~F.col(column).eqNullSafe(previous[column]))
+            .drop("_slice", "_last")
+        )
+
     def runs(
         self,
         values: Sequence[str],

@@ -12,14 +12,13 @@ _BUCKETS = 1024
 def has_hot_group(rows: DataFrame, *key: str | Column) -> bool:
     """Whether one value of the key has more rows than a whole shuffle partition should get.
 
-    All rows are counted into a fixed number of hash buckets, so a task sends on only that many
-    counts. Ordinary groups fill the buckets evenly; a hot one lifts its bucket by its own size.
+    All rows are counted into a fixed number of hash buckets, so no more than that many counts
+    leave a task. Ordinary groups fill the buckets evenly; a hot one lifts its bucket by its size.
     """
     buckets = rows.groupBy(F.pmod(F.xxhash64(*key), F.lit(_BUCKETS))).count()
-    fullest, total = buckets.agg(F.max("count"), F.sum("count")).first()
-    if total is None:
-        return False
-    return fullest - total / _BUCKETS > max(total / shuffle_partitions(rows), SMALL_GROUP_ROWS)
+    counts = [count for _, count in buckets.collect()]
+    lift = max(counts, default=0) - sum(counts) / _BUCKETS
+    return lift > max(sum(counts) / shuffle_partitions(rows), SMALL_GROUP_ROWS)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

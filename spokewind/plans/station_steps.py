@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokewind import defaults
 from spokewind.sources import tables
-from spokewind.sources.outputs import PREVIEW_ROWS, Versions, together, write_counted
+from spokewind.sources.outputs import PREVIEW_ROWS, Versions, report, together, write_counted
 from spokewind.sources.scratch import output_folder
 from spokewind.stations import counts, extracts, formatting, landing
 
@@ -63,9 +63,15 @@ class StationFlow:
         )
 
     def preview(self) -> dict[str, int]:
-        """Store ten landed rows."""
+        """Store ten landed rows and report their schema."""
         rows = self._landed().limit(PREVIEW_ROWS)
-        return self._produce("preview", partial(write_counted, rows))
+
+        def write(folder: str) -> int:
+            row_count = write_counted(rows, folder)
+            report(self.spark, folder, schema=rows.schema.simpleString())
+            return row_count
+
+        return self._produce("preview", write)
 
     def cut_subsets(self) -> dict[str, int]:
         """Cut the chosen subsets: the contract as a table, days as delimited text."""

@@ -27,6 +27,7 @@ DELIMITED_FORMAT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

@@ -83,10 +83,10 @@ def contract_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end, day_end = F.col("timestamp"), F.col("end"), F.col("day_end")
 
     def share(since: Column, until: Column) -> Column:
-        return F.struct(since.cast("date").alias("date"), (until - since).alias("held"))
+        return F.struct(since.cast("date").alias("date"), in_seconds(until - since).alias("held"))
 
     def seconds(counted: Column) -> Column:
-        return F.coalesce(in_seconds(F.sum(F.when(counted, F.col("held")))), F.lit(0.0))
+        return F.sum(F.when(counted, F.col("held")).otherwise(0))
 
     shares = F.array(share(start, F.least(end, day_end)), share(day_end, end))
     return (
@@ -94,10 +94,10 @@ def contract_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("end", F.coalesce("next.timestamp", start + minutes(FRESH_MINUTES)))
         .withColumn("day_end", midnight(F.date_add(start.cast("date"), 1)))
         .select("contract_name", "state", F.inline(shares))
-        .where(F.col("held") > minutes(0))
+        .where(F.col("held") > 0)
         .groupBy("contract_name", "date")
         .agg(
-            in_seconds(F.sum("held")).alias("observed_seconds"),
+            F.sum("held").alias("observed_seconds"),
             *(seconds(F.col("state") == each).alias(f"{each}_seconds") for each in OUTAGE_STATES),
         )
     )

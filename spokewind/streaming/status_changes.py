@@ -11,6 +11,7 @@ on the next date on which the station was polled. Three tables keep that local:
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokewind.operators.sequences import timeline
 from spokewind.plans.loads import LOAD_COUNT
 from spokewind.sources.incremental import (
     IncrementalTable,
@@ -32,20 +33,6 @@ from spokewind.streaming.running import (
 from spokewind.streaming.stations import POLL_COLUMNS
 
 
-def outline_days(polls: DataFrame) -> DataFrame:
-    """The polls that open or close a station's day or change its status, with the one before.
-
-    A copy follows its original with the same status, so it never counts as a change.
-    """
-    day = Window.partitionBy(*STATION, F.col("timestamp").cast("date")).orderBy(*POLL_ORDER)
-    previous = F.col("previous")
-    return (
-        polls.withColumn("previous", F.lag(F.struct("timestamp", "status")).over(day))
-        .withColumn("at_edge", previous.isNull() | F.lead("oid").over(day).isNull())
-        .where(F.col("at_edge") | (F.col("status") != previous.status))
-    )
-
-
 def changes_in(outline: DataFrame) -> DataFrame:
     """The status changes, where the poll before a day's first is the last of an earlier day."""
     station = Window.partitionBy(*STATION).orderBy(*POLL_ORDER)
@@ -68,10 +55,10 @@ def keep_status_changes(snapshots: DataFrame, out_dir: str) -> Writers:
     def revise(batch: DataFrame, load: Load) -> None:
         spark = batch.sparkSession
         history = IncrementalTable(spark, f"{out_dir}/status_polls", batch.schema, date)
-        history.append(batch.distinct(), load)
+        history.append(batch, load)
         dates = history.newest_parts()
 
-        redrawn = outline_days(history.read(dates))
+        redrawn = timeline(history.read(dates), STATION, POLL_ORDER).outline("status")
         outline = IncrementalTable(spark, f"{out_dir}/status_outline", redrawn.schema, date)
         outline.replace(outline.by_part(redrawn), dates, load)
 

@@ -1,18 +1,25 @@
 """The session and the data folders that tests share."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import SparkSession
 
 from spokewind.session import build_session
 from tests.awkward import awkward_tables
-from tests.samples import write_tables
+from tests.samples import write_table_folders, write_tables
+
+# The tests' time goes into compiling plans, so compile cheaply and share the code between sessions.
+FOR_MANY_SMALL_PLANS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.sql.codegen.cache.maxEntries": "10000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         {
             "spark.master": "local[*]",
@@ -20,12 +27,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # Tests run many small plans, for which the optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            **FOR_MANY_SMALL_PLANS,
         }
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    return session
 
 
 @pytest.fixture
@@ -51,6 +57,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def scattered_dir(tmp_path_factory) -> str:
+    return write_table_folders(tmp_path_factory.mktemp("scattered"), **awkward_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

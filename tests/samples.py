@@ -124,6 +124,15 @@ def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
 
+def write_table_folders(folder: Path, **rows: Sequence[Mapping]) -> str:
+    """Write each table as a folder of three files, with its rows dealt over them."""
+    for name, table_rows in rows.items():
+        (table := Path(tables.table_path(str(folder), name))).mkdir()
+        for part in range(3):
+            pq.write_table(arrow_table(name, table_rows[part::3]), table / f"{part}.parquet")
+    return str(folder)
+
+
 def write_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
     """Write all six input tables into a folder; those without rows are empty."""
     for name in tables.SCHEMAS:

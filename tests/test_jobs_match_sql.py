@@ -27,8 +27,8 @@ class Setting(NamedTuple):
 
 SETTINGS = {
     "generated tables": Setting("medium_dir"),
-    "awkward tables in another time zone": Setting(
-        "awkward_dir", {"spark.sql.session.timeZone": "Europe/Paris"}
+    "awkward tables in many files and another time zone": Setting(
+        "scattered_dir", {"spark.sql.session.timeZone": "Europe/Paris"}
     ),
     "awkward tables as if huge and skewed": Setting(
         "awkward_dir",
