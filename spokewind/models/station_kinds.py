@@ -11,8 +11,8 @@ from spokewind.functions.times import is_weekend
 from spokewind.models.layout import FEATURE_DIGITS, in_fixed_order
 from spokewind.operators.joins import measure
 from spokewind.sources import tables
-from spokewind.sources.outputs import together
 from spokewind.stations.readings import STATION, fill, readings
+from spokewind.threads import together
 
 SLOT_HOURS = 4
 SLOTS = {f"fill_{hour:02d}": hour for hour in range(0, 24, SLOT_HOURS)}

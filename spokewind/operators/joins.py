@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from spokewind.operators.skew import shuffle_partitions
+from spokewind.operators.skew import shuffle_partitions, skew_of
 from spokewind.sources.scratch import materialize_observing
 
-ROWS_PER_TASK = 2_000_000
+# A list of hot keys up to this size is broadcast whatever the session's threshold.
+HOT_KEYS_BYTES = 1 << 20
+
+# Shares reach tasks by hash, and only many small ones even out.
+SHARES_PER_TASK = 8
 
 _FIELD_BYTES = 8
 _ROW_BYTES = 16
@@ -55,9 +59,11 @@ def lookup_join(
     sides are shuffled, with the facts of hot keys split over several tasks.
     """
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
-    if measured.fits_broadcast:
-        return _join(facts, measured.for_join(), on, how, condition)
-    return salted_join(facts, measured.for_join(), on, how, condition, ROWS_PER_TASK)
+    other = measured.for_join()
+    if not measured.fits_broadcast and (skew := skew_of(facts, *on)).is_hot:
+        share = skew.fair_share / SHARES_PER_TASK
+        return salted_join(facts, other, on, how, condition, rows_per_share=share)
+    return _join(facts, other, on, how, condition)
 
 
 def salted_join(
@@ -66,25 +72,27 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
-    rows_per_task: int = ROWS_PER_TASK,
+    *,
+    rows_per_share: float,
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals a hot key's facts over several tasks.
 
-    Keys are counted first. Only those with more than ``rows_per_task`` facts are split, and only
+    Keys are counted first. Only those with more than ``rows_per_share`` facts are split, and only
     their rows of ``other`` are replicated. The salt is a hash of the whole row, so a task that is
     run again sends each row to the same place; drop whole copies beforehand if they can be many.
     """
     hot = measure(
         facts.groupBy(*(F.col(key).alias(f"_hot_{key}") for key in on))
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_shares"))
+        .agg(F.ceil(F.count("*") / rows_per_share).alias("_shares"))
         .where(F.col("_shares") > 1)
     )
     if hot.row_count == 0:
         return _join(facts, other, on, how, condition)
+    listed = F.broadcast(hot.rows) if hot.size_bytes <= HOT_KEYS_BYTES else hot.for_join()
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in on]
-        return rows.join(hot.for_join(), is_hot, "left").select(*rows.columns, salt.alias("_salt"))
+        return rows.join(listed, is_hot, "left").select(*rows.columns, salt.alias("_salt"))
 
     shares = F.coalesce("_shares", F.lit(1))
     salted_keys = [*on, "_salt"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spokewind.functions.times import just_before, minutes, period_number
 from spokewind.operators.joins import lookup_join, measure
 from spokewind.operators.ranking import first_per, last_per
-from spokewind.operators.skew import has_hot_group, shuffle_partitions
+from spokewind.operators.skew import shuffle_partitions, skew_of
 from spokewind.sources.scratch import materialize
 
 # In an as-of join, a state that holds less long is looked up by the minute, not by the hour.
@@ -195,9 +195,9 @@ def timeline(
     """
     day = F.col("timestamp").cast("date").alias("_day")
     key_days = rows.select(*keys, day) if key_days is None else key_days
-    if has_hot_group(key_days, *key_days.columns):
+    if skew_of(key_days, *key_days.columns).is_hot:
         rows = materialize(rows.distinct())
-        if has_hot_group(rows, *keys, day):
+        if skew_of(rows, *keys, day).is_hot:
             ranges = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
             sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
             return Timeline(sliced, keys, order, by_day=False)

@@ -1,5 +1,8 @@
 """Finding out whether a shuffle would be lopsided, before it is made."""
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +12,30 @@ SMALL_GROUP_ROWS = 50_000
 _BUCKETS = 1024
 
 
-def has_hot_group(rows: DataFrame, *key: str | Column) -> bool:
-    """Whether one value of the key has more rows than a whole shuffle partition should get.
+class Skew(NamedTuple):
+    """About how many rows a key's largest group has, and how many one task should get."""
+
+    largest_group: int
+    fair_share: int
+
+    @property
+    def is_hot(self) -> bool:
+        """Whether the largest group alone would overload its task."""
+        return self.largest_group > self.fair_share
+
+
+def skew_of(rows: DataFrame, *key: str | Column) -> Skew:
+    """Gauge a key's largest group without grouping by the key.
 
     All rows are counted into a fixed number of hash buckets, so no more than that many counts
     leave a task. Ordinary groups fill the buckets evenly; a hot one lifts its bucket by its size.
     """
     buckets = rows.groupBy(F.pmod(F.xxhash64(*key), F.lit(_BUCKETS))).count()
     counts = [count for _, count in buckets.collect()]
-    lift = max(counts, default=0) - sum(counts) / _BUCKETS
-    return lift > max(sum(counts) / shuffle_partitions(rows), SMALL_GROUP_ROWS)
+    return Skew(
+        largest_group=max(counts, default=0) - sum(counts) // _BUCKETS,
+        fair_share=max(math.ceil(sum(counts) / shuffle_partitions(rows)), SMALL_GROUP_ROWS),
+    )
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -125,7 +125,7 @@ def _match(
     distance = distance_m(F.col("lat"), F.col("lng"), F.col("other_lat"), F.col("other_lng"))
     in_reach = distance <= radius_m
     matches = in_reach if condition is None else condition & in_reach
-    joined = salted_join(probes, homes, [*keys, *_CUBE], condition=matches, rows_per_task=CROWD)
+    joined = salted_join(probes, homes, [*keys, *_CUBE], condition=matches, rows_per_share=CROWD)
     return joined.drop(*_CUBE).withColumn("distance_m", distance)
 
 

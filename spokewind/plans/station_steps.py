@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from spokewind import defaults
 from spokewind.sources import tables
-from spokewind.sources.outputs import PREVIEW_ROWS, Versions, report, together, write_counted
+from spokewind.sources.outputs import PREVIEW_ROWS, Versions, report, write_counted
 from spokewind.sources.scratch import output_folder
 from spokewind.stations import counts, extracts, formatting, landing
+from spokewind.threads import together
 
 DEFAULT_SUBSETS = ("between_dates", "contract")
 

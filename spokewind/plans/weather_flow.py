@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 from spokewind import defaults
 from spokewind.operators.ranking import last_per
 from spokewind.sources import tables
-from spokewind.sources.outputs import (
-    Versions,
-    ensure_table,
-    read_delimited,
-    together,
-    write_delimited,
-)
+from spokewind.sources.outputs import Versions, ensure_table, read_delimited, write_delimited
 from spokewind.sources.scratch import materialize, output_folder
+from spokewind.threads import together
 from spokewind.weather import calendar_pages as pages
 from spokewind.weather.calendar_files import CALENDAR_FIELDS
 from spokewind.weather.mix import mix_summaries

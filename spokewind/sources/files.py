@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -49,6 +49,12 @@ def is_smaller_than(spark: SparkSession, path: str, limit_bytes: int) -> bool:
     return total < limit_bytes
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is still free."""
     system, location = _locate(spark, target)

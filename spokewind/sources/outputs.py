@@ -9,10 +9,8 @@ import json
 import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -176,13 +174,6 @@ def preview(rows: DataFrame) -> list[dict]:
     return [row.asDict() for row in rows.take(PREVIEW_ROWS)]
 
 
-def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run independent Spark actions at once, so that one's last tasks do not idle the cluster."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [each.result() for each in running]
-
-
 def _counting(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
     written = Observation()
     save(rows.observe(written, F.count("*").alias("rows")).write.mode("errorifexists"))

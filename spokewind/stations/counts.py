@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from spokewind.operators.describing import roll_up_counts, sum_counts
 from spokewind.sources import tables
-from spokewind.sources.outputs import Versions, together, write_delimited
+from spokewind.sources.outputs import Versions, write_delimited
 from spokewind.sources.scratch import materialize, output_folder
 from spokewind.stations.formatting import repair_company
+from spokewind.threads import together
 
 # The keys of the nine count tables, each in the order of its columns.
 LADDER = (

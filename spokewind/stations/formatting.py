@@ -16,11 +16,11 @@ from spokewind.sources.outputs import (
     Versions,
     read_table,
     report,
-    together,
     write_counted,
     write_table,
 )
 from spokewind.sources.scratch import output_folder
+from spokewind.threads import together
 
 # Brand names as they arrive (UTF-8 misread as Latin-1) and as they are spelled, in repair order.
 COMPANY_REPAIRS = (

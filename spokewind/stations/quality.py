@@ -17,7 +17,7 @@ from spokewind.functions.times import (
 from spokewind.operators.describing import profile_columns
 from spokewind.operators.joins import lookup_join
 from spokewind.sources import tables
-from spokewind.sources.outputs import report, together, write_table
+from spokewind.sources.outputs import report, write_table
 from spokewind.sources.scratch import materialize, output_folder
 from spokewind.stations.extracts import LOCATION_COLUMNS
 from spokewind.stations.formatting import GARBLING_MARK, repair_company
@@ -29,6 +29,7 @@ from spokewind.stations.readings import (
     polls,
     polls_with_copies,
 )
+from spokewind.threads import together
 
 # One sweep over a contract's stations takes less than this.
 SWEEP_MINUTES = 5

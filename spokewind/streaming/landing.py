@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from spokewind.plans.loads import LOAD_COUNT
-from spokewind.sources import tables
 from spokewind.sources.outputs import read_table
 from spokewind.sources.scratch import output_folder
 from spokewind.stations.formatting import format_snapshots
 from spokewind.stations.landing import LINE_ID, parse_records, unreadable_lines
-from spokewind.streaming.running import Writers, backfill, checkpoint_of, file_history
+from spokewind.streaming.feeds import catch_up, export_feed
+from spokewind.streaming.running import Writers, checkpoint_of
 
 
 def formatted_records(lines: DataFrame) -> DataFrame:
@@ -38,6 +38,6 @@ def stream_dump_format(
 ) -> DataFrame:
     """Stream the export files through :func:`keep_formatted` and give the formatted table."""
     out_dir = output_folder(spark, out_dir)
-    lines = tables.station_dump_lines(spark, data_dir)
-    backfill(spark, keep_formatted, [file_history(lines, loads)], out_dir)
-    return read_table(spark, f"{out_dir}/live_formatted", formatted_records(lines).schema)
+    feed = export_feed(spark, data_dir, f"{out_dir}/inbox/live_formatted", loads)
+    catch_up(keep_formatted(feed.stream, out_dir), feed)
+    return read_table(spark, f"{out_dir}/live_formatted", formatted_records(feed.stream).schema)

@@ -1,34 +1,20 @@
-"""Running streaming jobs: until caught up, continuously, or over stored history.
+"""Running streaming jobs: until they have caught up, or continuously.
 
 A *streaming job* is a function of one stream per input and an output folder. It returns its
 writers unstarted, so the caller chooses the trigger.
 """
 
-import math
-import uuid
-from collections.abc import Callable, Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from spokewind.plans.loads import loads_by_arrival, loads_by_key
-from spokewind.sources import files, tables
 from spokewind.sources.incremental import Load
-from spokewind.sources.outputs import together
 
 Writers = list[DataStreamWriter]
 
 
-class History(NamedTuple):
-    """Stored rows for one input of a job: a stream of their own files, or loads to deliver."""
-
-    in_place: DataFrame | None = None
-    loads: Sequence[DataFrame] = ()
-
-
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that appear anywhere below a folder, as a stream."""
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
@@ -62,66 +48,3 @@ def run(writers: Writers, every: str | None = None) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def snapshot_history(
-    spark: SparkSession, data_dir: str, columns: Sequence[str], loads: int
-) -> History:
-    """The stored snapshots' ``columns``, to be streamed in about that many ``loads``.
-
-    A folder of files is streamed where it lies, so nothing is copied and a later run takes in the
-    files added since. A table that is a single file is cut in order of arrival.
-    """
-    path = tables.table_path(data_dir, "station_snapshots")
-    if files.is_folder(spark, path):
-        batch_bytes = max(math.ceil(files.size_bytes(spark, path) / loads), 1)
-        reader = spark.readStream.schema(tables.SNAPSHOT_SCHEMA)
-        stream = reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
-        return History(in_place=stream.select(*columns))
-    cut = loads_by_arrival(tables.station_snapshots(spark, data_dir), loads)
-    return History(loads=[load.select(*columns) for load in cut])
-
-
-def file_history(lines: DataFrame, loads: int) -> History:
-    """Stored lines in that many ``loads``, with each of their files whole in one."""
-    return History(loads=loads_by_key(lines, "file_name", loads))
-
-
-def backfill(
-    spark: SparkSession,
-    job: Callable[..., Writers],
-    inputs: Sequence[History],
-    out_dir: str,
-    **settings,
-) -> None:
-    """Feed stored history to a job, one load of each input at a time.
-
-    Each load appears at once in its input's folder under ``inbox``, and the job is started from
-    its checkpoint to take it in. Running again after a stop delivers only the missing loads.
-    """
-    inboxes = [f"{out_dir}/inbox/{job.__name__}/{place}" for place in range(len(inputs))]
-
-    def prepare(load: DataFrame) -> str:
-        draft = f"{out_dir}/outbox/{uuid.uuid4().hex}"
-        load.write.parquet(draft)
-        return draft
-
-    def stream_of(history: History, inbox: str) -> DataFrame:
-        if history.loads:
-            return read_inbox(spark, inbox, history.loads[0].schema)
-        return history.in_place
-
-    due = {
-        (turn, target): load
-        for history, inbox in zip(inputs, inboxes)
-        for turn, load in enumerate(history.loads)
-        if not files.exists(spark, target := f"{inbox}/load-{turn}")
-    }
-    drafts = dict(zip(due, together(spark, *(partial(prepare, load) for load in due.values()))))
-    writers = None
-    for turn in range(max(1, *(len(history.loads) for history in inputs))):
-        for (due_turn, target), draft in drafts.items():
-            if due_turn == turn:
-                files.move(spark, draft, target)
-        writers = writers or job(*map(stream_of, inputs, inboxes), out_dir, **settings)
-        run(writers)

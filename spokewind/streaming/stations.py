@@ -1,7 +1,7 @@
 """Live tables over the stream of station snapshots.
 
-Each ``keep_`` function is a streaming job. Its ``stream_`` companion backfills it from the stored
-snapshots and returns the resulting table, which does not depend on how they were cut into batches.
+Each ``keep_`` function is a streaming job. Its ``stream_`` companion feeds it the stored snapshots
+and returns the resulting table, which does not depend on how they were cut into batches.
 """
 
 from functools import partial
@@ -32,13 +32,8 @@ from spokewind.stations.readings import (
     names_station,
     polls_with_copies,
 )
-from spokewind.streaming.running import (
-    Writers,
-    backfill,
-    checkpoint_of,
-    for_each_load,
-    snapshot_history,
-)
+from spokewind.streaming.feeds import catch_up, snapshot_feed
+from spokewind.streaming.running import Writers, checkpoint_of, for_each_load
 
 POLL_COLUMNS = ("_id", *STATION, "collect_time")
 READING_COLUMNS = (*POLL_COLUMNS, "status", "available_bikes", "bike_stands")
@@ -66,7 +61,8 @@ def stream_station_counts(
 ) -> DataFrame:
     """Keep the count of snapshots per station description and status current over a stream."""
     out_dir = output_folder(spark, out_dir)
-    backfill(spark, keep_counts, [snapshot_history(spark, data_dir, FINEST_KEYS, loads)], out_dir)
+    feed = snapshot_feed(spark, data_dir, FINEST_KEYS, f"{out_dir}/inbox/live_counts", loads)
+    catch_up(keep_counts(feed.stream, out_dir), feed)
     return read_incremental(spark, f"{out_dir}/live_counts")
 
 
@@ -89,7 +85,8 @@ def stream_station_board(
     """Keep a live table of every station's latest state, as polled, implausible or not."""
     out_dir = output_folder(spark, out_dir)
     columns = (*POLL_COLUMNS, *BOARD_VALUES)
-    backfill(spark, keep_board, [snapshot_history(spark, data_dir, columns, loads)], out_dir)
+    feed = snapshot_feed(spark, data_dir, columns, f"{out_dir}/inbox/board", loads)
+    catch_up(keep_board(feed.stream, out_dir), feed)
     return read_incremental(spark, f"{out_dir}/board")
 
 
@@ -117,7 +114,8 @@ def stream_update_dedup(
     """Thin the stream to one row per real station update, without copies and unchanged polls."""
     out_dir = output_folder(spark, out_dir)
     columns = ("_id", *STATION, "last_update", "status", "available_bikes")
-    backfill(spark, keep_updates, [snapshot_history(spark, data_dir, columns, loads)], out_dir)
+    feed = snapshot_feed(spark, data_dir, columns, f"{out_dir}/inbox/updates", loads)
+    catch_up(keep_updates(feed.stream, out_dir), feed)
     return read_incremental(spark, f"{out_dir}/updates")
 
 
@@ -150,7 +148,7 @@ def stream_contract_windows(
 ) -> DataFrame:
     """Monitor each contract's fill and empty stations in two-hour windows that start every hour."""
     out_dir = output_folder(spark, out_dir)
-    history = snapshot_history(spark, data_dir, READING_COLUMNS, loads)
-    backfill(spark, keep_windows, [history], out_dir)
+    feed = snapshot_feed(spark, data_dir, READING_COLUMNS, f"{out_dir}/inbox/windows", loads)
+    catch_up(keep_windows(feed.stream, out_dir), feed)
     sums = read_incremental(spark, f"{out_dir}/windows")
     return sums.withColumn("mean_fill", F.col("fill_sum") / F.col("reading_count")).drop("fill_sum")

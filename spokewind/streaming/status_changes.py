@@ -23,13 +23,8 @@ from spokewind.sources.incremental import (
 )
 from spokewind.sources.scratch import output_folder
 from spokewind.stations.readings import POLL_ORDER, STATION, polls_with_copies
-from spokewind.streaming.running import (
-    Writers,
-    backfill,
-    checkpoint_of,
-    for_each_load,
-    snapshot_history,
-)
+from spokewind.streaming.feeds import catch_up, snapshot_feed
+from spokewind.streaming.running import Writers, checkpoint_of, for_each_load
 from spokewind.streaming.stations import POLL_COLUMNS
 
 
@@ -75,6 +70,7 @@ def stream_status_changes(
 ) -> DataFrame:
     """Report each poll whose status differs from its station's poll before, over a stream."""
     out_dir = output_folder(spark, out_dir)
-    history = snapshot_history(spark, data_dir, (*POLL_COLUMNS, "status"), loads)
-    backfill(spark, keep_status_changes, [history], out_dir)
+    columns = (*POLL_COLUMNS, "status")
+    feed = snapshot_feed(spark, data_dir, columns, f"{out_dir}/inbox/status_changes", loads)
+    catch_up(keep_status_changes(feed.stream, out_dir), feed)
     return read_incremental(spark, f"{out_dir}/status_changes")

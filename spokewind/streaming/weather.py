@@ -14,19 +14,13 @@ from spokewind.sources.incremental import (
     by_month,
     read_incremental,
 )
-from spokewind.sources.outputs import together
 from spokewind.sources.scratch import output_folder
 from spokewind.stations.readings import STATION, readings
-from spokewind.streaming.running import (
-    Writers,
-    backfill,
-    checkpoint_of,
-    file_history,
-    for_each_load,
-    snapshot_history,
-)
+from spokewind.streaming.feeds import catch_up, snapshot_feed, whole_file_feed
+from spokewind.streaming.running import Writers, checkpoint_of, for_each_load
 from spokewind.streaming.stations import READING_COLUMNS
 from spokewind.study.sites import contract_sites
+from spokewind.threads import together
 from spokewind.weather.observations import daily_means, last_sent, usable_reports
 
 # The field rr3 is the rain of the three hours up to its report.
@@ -59,8 +53,9 @@ def stream_weather_daily(
 ) -> DataFrame:
     """Keep each site's daily means current as files arrive, with corrections replacing reports."""
     out_dir = output_folder(spark, out_dir)
-    history = file_history(tables.weather_lines(spark, data_dir), loads)
-    backfill(spark, keep_daily_means, [history], out_dir)
+    lines = tables.weather_lines(spark, data_dir)
+    feed = whole_file_feed(lines, f"{out_dir}/inbox/live_daily_means", loads)
+    catch_up(keep_daily_means(feed.stream, out_dir), feed)
     return read_incremental(spark, f"{out_dir}/live_daily_means")
 
 
@@ -134,10 +129,8 @@ def stream_rain_readings(
     A report of rain counts even if it is corrected later, so matches are only ever added.
     """
     out_dir = output_folder(spark, out_dir)
-    inputs = [
-        snapshot_history(spark, data_dir, READING_COLUMNS, loads),
-        file_history(tables.weather_lines(spark, data_dir), loads),
-    ]
-    sites = tables.weather_sites(spark, data_dir)
-    backfill(spark, keep_rain_readings, inputs, out_dir, sites=sites)
+    inbox, sites = f"{out_dir}/inbox/rain_readings", tables.weather_sites(spark, data_dir)
+    snapshots = snapshot_feed(spark, data_dir, READING_COLUMNS, f"{inbox}/snapshots", loads)
+    lines = whole_file_feed(tables.weather_lines(spark, data_dir), f"{inbox}/lines", loads)
+    catch_up(keep_rain_readings(snapshots.stream, lines.stream, out_dir, sites), snapshots, lines)
     return read_incremental(spark, f"{out_dir}/rain_readings")

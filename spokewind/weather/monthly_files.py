@@ -14,11 +14,11 @@ from spokewind.sources.outputs import (
     Versions,
     ensure_table,
     read_folders,
-    together,
     version_name,
     write_table,
 )
 from spokewind.sources.scratch import materialize, materialize_observing, output_folder
+from spokewind.threads import together
 from spokewind.weather.observations import MEASURES, RAIN_FIELDS, means, typed_reports
 
 # How many files are loaded and recorded as finished together; a stop loses at most their work.

@@ -8,16 +8,7 @@ import calendar
 import datetime
 import random
 
-from tests.samples import (
-    CALENDAR_HEADER,
-    at,
-    day_cells,
-    lines_of,
-    oid,
-    page,
-    record,
-    snapshot,
-)
+from tests.samples import CALENDAR_HEADER, at, day_cells, lines_of, oid, page, record, snapshot
 
 # Contract, country, company and centre of each town.
 TOWNS = (

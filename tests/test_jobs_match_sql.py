@@ -7,7 +7,7 @@ from typing import NamedTuple
 import pytest
 
 from spokewind.catalog import jobs
-from spokewind.operators import graph, joins, sequences, spatial
+from spokewind.operators import graph, skew, spatial
 from spokewind.statements import has_statement, statement_of
 from tests.comparing import ask, assert_same_rows
 
@@ -34,10 +34,10 @@ SETTINGS = {
         "awkward_dir",
         {"spark.sql.autoBroadcastJoinThreshold": "-1"},
         (
-            (joins, "ROWS_PER_TASK", 40),
+            (skew, "SMALL_GROUP_ROWS", 1),
+            (skew.Skew, "is_hot", True),
             (spatial, "CROWD", 3),
             (graph, "EDGES_PER_BLOCK", 5),
-            (sequences, "has_hot_group", lambda *_: True),
         ),
     ),
     "empty tables": Setting("empty_dir"),

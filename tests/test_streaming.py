@@ -93,6 +93,18 @@ def test_a_growing_folder_is_streamed_in_place_in_any_order(
     assert not Path(out_dir, "inbox").exists()
 
 
+def test_a_later_run_takes_in_only_what_was_added(spark, data_with, out_dir):
+    rows, files = [], {}
+    for count in (1, 2, 2):
+        if len(rows) < count:
+            rows.append(snapshot())
+            files[f"{count}.csv"] = [REPORT_HEADER, report(f"2016-08-01 0{count}")]
+        data_dir = data_with(station_snapshots=rows, weather_lines=lines_of(files))
+        assert stations.stream_station_counts(spark, data_dir, out_dir, 1).first()["count"] == count
+        assert weather.stream_weather_daily(spark, data_dir, out_dir, 1).first()[2] == count
+        assert len(list(Path(out_dir).glob("inbox/*/*"))) == 2 * count
+
+
 def test_each_update_is_kept_once_and_whole(spark, awkward_dir, out_dir):
     with stop_before_finishing("updates", occasion=2), pytest.raises(StreamingQueryException):
         stations.stream_update_dedup(spark, awkward_dir, out_dir)
