@@ -65,7 +65,7 @@ def station_walk_to_banking(
         F.lit(1).alias("hops"),
     )
     starts = spots.where(settled).withColumn("hops", F.lit(1))
-    paths = cheapest_paths(links, starts, IN_CONTRACT, ["walk_m", "hops"], locality="place")
+    paths = cheapest_paths(links, starts, IN_CONTRACT, ["walk_m", "hops"])
 
     answers = spots.select(*spot, "node").join(paths, [*IN_CONTRACT, "node"])
     walked = lookup_join(others, answers, spot, "left")

@@ -1,81 +1,68 @@
 """Components and cheapest paths in graphs too large for one machine.
 
-A node is an integer that is unique within its ``keys``. An edge has the keys, a ``source`` and a
-``target``. Every pass ends in a reliable checkpoint, which keeps plans short and lets a lost
-executor be replaced without starting over.
+A node is an integer that is unique within its ``keys``. An edge has the keys, a ``source``, a
+``target`` and a ``place``. Edges are sorted by place and cut into blocks of bounded size. A pass
+solves each block in a task and then lets the blocks exchange what they found. Any places give the
+same result, but the better they keep neighbours together, the fewer passes it takes.
+
+Every pass ends in a reliable checkpoint, which keeps plans short and lets a lost executor be
+replaced without starting over.
 """
 
+import itertools
 from collections.abc import Sequence
+from dataclasses import replace
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewind.operators.joins import lookup_join, measure
+from spokewind.operators.blocks import local_costs, local_heads
+from spokewind.operators.joins import Measured, lookup_join, measure
 from spokewind.sources.scratch import materialize, materialize_observing
 
 EDGES_PER_BLOCK = 250_000
 
 
 def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each ``node`` that has an edge to another, with a ``component`` that is one of its nodes.
+    """Each ``node`` that has an edge, with a ``component`` that is one of its nodes.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of
-    itself and its neighbours hashes lowest. That shrinks any graph, long chains too, by a constant
-    share per pass, so the number of passes grows only with the logarithm of its size.
+    Randomised contraction (after Bögeholz, Brand and Todor, 2020): every node merges into the
+    node of lowest draw that it is connected to within a block. Each pass removes a share of the
+    nodes of any graph, long chains included.
     """
-    is_loop = F.col("source") == F.col("target")
-    remaining = measure(edges.select(*keys, "source", "target").where(~is_loop).distinct())
-    labels = _both_ways(remaining.rows, keys).select(*keys, "source").distinct()
-    labels = labels.withColumn("node", F.col("source"))
-
-    passes = 0
-    while remaining.row_count:
-        passes += 1
-        drawn = [
-            F.struct(F.xxhash64(F.lit(passes), end).alias("draw"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        ]
-        heads = measure(
-            _both_ways(remaining.rows, keys)
-            .groupBy(*keys, "source")
-            .agg(F.min(F.least(*drawn)).node.alias("head"))
-        )
-        merged = remaining.rows
-        for _end in ("source", "target"):
-            merged = lookup_join(merged, heads, [*keys, "source"]).select(
-                *keys, F.col("target").alias("source"), F.col("head").alias("target")
-            )
-        remaining = measure(merged.where(~is_loop).distinct())
-        labels = lookup_join(labels, heads, [*keys, "source"], "left").select(
-            *keys, "node", F.coalesce("head", "source").alias("source")
+    labels = None
+    for seed in itertools.count():
+        blocks = _in_blocks(edges, keys)
+        heads = _heads(blocks, keys, seed)
+        if labels is None:
+            labels = heads.rows.withColumnRenamed("head", "component")
+        else:
+            labels = materialize(_merged(labels, "component", heads, keys))
+        remaining = measure(
+            _merged(_merged(blocks, "source", heads, keys), "target", heads, keys)
+            .where(F.col("source") != F.col("target"))
+            .groupBy(*keys, "source", "target")
+            .agg(F.min("place").alias("place"))
         )
-        if not heads.fits_broadcast:
-            labels = materialize(labels)
-    return labels.select(*keys, "node", F.col("source").alias("component"))
+        if remaining.row_count == 0:
+            return labels
+        edges = remaining.rows
 
 
 def cheapest_paths(
-    edges: DataFrame, starts: DataFrame, keys: Sequence[str], costs: Sequence[str], locality: str
+    edges: DataFrame, starts: DataFrame, keys: Sequence[str], costs: Sequence[str]
 ) -> DataFrame:
     """The least total of each cost from any start to each ``node`` that can be reached.
 
     ``starts`` has a ``node`` and the costs it begins with. Edges are directed and their costs not
-    negative; each cost is minimised on its own. Edges are sorted by ``locality`` and cut into
-    blocks of bounded size. A pass settles each block that has news, and then the blocks exchange
-    what they found, so it takes one pass per block that a path crosses rather than one per edge.
+    negative; each cost is minimised on its own. A pass settles each block that has news, so it
+    takes one pass per block that a path crosses rather than one per edge.
     """
-    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(EDGES_PER_BLOCK))
     steps = [F.col(cost).cast("double").alias(f"step_{cost}") for cost in costs]
-    blocks = materialize(
-        edges.orderBy(*keys, locality, "source").select(
-            block.alias("block"), *keys, "source", "target", *steps
-        )
-    )
+    blocks = _in_blocks(edges.select(*keys, "source", "target", "place", *steps), keys)
 
     best = starts.select(*keys, "node", *(F.col(cost).cast("double") for cost in costs))
-    settle, found_schema = _block_settler(list(keys), list(costs)), best.schema.toNullable()
+    found_schema = best.schema.toNullable()
     best, news = _keep_cheapest(best.limit(0), best, keys, costs)
     while news:
         sources = best.withColumnRenamed("node", "source")
@@ -84,15 +71,26 @@ def cheapest_paths(
         found = (
             offers.join(active, "block", "semi")
             .groupBy("block")
-            .applyInPandas(settle, found_schema)
+            .applyInPandas(lambda block: local_costs(block, keys, costs), found_schema)
         )
         best, news = _keep_cheapest(best.drop("improved"), found, keys, costs)
     return best.drop("improved")
 
 
-def _both_ways(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    back = edges.select(*keys, F.col("target").alias("source"), F.col("source").alias("target"))
-    return edges.unionByName(back)
+def _heads(blocks: DataFrame, keys: Sequence[str], seed: int) -> Measured:
+    """The ``head`` into which each ``node`` merges."""
+    numbers = (F.lit(None).cast("bigint").alias(name) for name in ("node", "head", "draw"))
+    offered = blocks.groupBy("block").applyInPandas(
+        lambda block: local_heads(block, keys, seed), blocks.select(*keys, *numbers).schema
+    )
+    return measure(offered.groupBy(*keys, "node").agg(F.min_by("head", "draw").alias("head")))
+
+
+def _merged(rows: DataFrame, column: str, heads: Measured, keys: Sequence[str]) -> DataFrame:
+    """The rows with the node in ``column`` replaced by its head, unless it has no edges left."""
+    lookup = replace(heads, rows=heads.rows.withColumnRenamed("node", column))
+    joined = lookup_join(rows, lookup, [*keys, column], "left")
+    return joined.withColumn(column, F.coalesce("head", column)).select(*rows.columns)
 
 
 def _keep_cheapest(
@@ -112,24 +110,7 @@ def _keep_cheapest(
     return stored, counted["news"]
 
 
-def _block_settler(keys: list[str], costs: list[str]):
-    """The task for one block. It is a closure, so executors need not have this package."""
-
-    def settle(block: pd.DataFrame) -> pd.DataFrame:
-        ends = pd.concat([block[keys].assign(node=block[end]) for end in ("source", "target")])
-        nodes = ends.drop_duplicates().reset_index(drop=True)
-        codes = ends.groupby([*keys, "node"], sort=False, dropna=False).ngroup().to_numpy()
-        source, target = np.split(codes, 2)
-        for cost in costs:
-            step = block[f"step_{cost}"].to_numpy()
-            least = np.full(len(nodes), np.inf)
-            least[source] = block[cost].fillna(np.inf)
-            changed = np.isfinite(least)
-            while changed.any():
-                before, live = least.copy(), changed[source]
-                np.minimum.at(least, target[live], before[source[live]] + step[live])
-                changed = least < before
-            nodes[cost] = least
-        return nodes[np.isfinite(nodes[costs[0]])]
-
-    return settle
+def _in_blocks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``block``. The numbers depend on a sampled sort, so they are stored before any use."""
+    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(EDGES_PER_BLOCK))
+    return materialize(edges.orderBy(*keys, "place", "source").withColumn("block", block))

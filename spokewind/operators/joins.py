@@ -23,7 +23,7 @@ _ROW_BYTES = 16
 
 @dataclass(frozen=True)
 class Measured:
-    """Materialized rows with their counted, not estimated, size."""
+    """Rows that are cheap to read, with their counted, not estimated, size."""
 
     rows: DataFrame
     row_count: int
@@ -41,11 +41,15 @@ class Measured:
 
 def measure(rows: DataFrame) -> Measured:
     """Materialize rows, adding up their size on the way."""
-    row_bytes = sum(map(_field_bytes, rows.schema), F.lit(_ROW_BYTES).cast("bigint"))
-    stored, found = materialize_observing(rows, count=F.count("*"), size=F.sum(row_bytes))
+    stored, found = materialize_observing(rows, count=F.count("*"), size=F.sum(row_bytes(rows)))
     return Measured(stored, found["count"], found["size"] or 0)
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row takes."""
+    return sum(map(_field_bytes, rows.schema), F.lit(_ROW_BYTES).cast("bigint"))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame | Measured,

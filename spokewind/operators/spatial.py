@@ -11,13 +11,14 @@ agree in ``keys`` are compared. Both sides are read more than once, so pass mate
 import itertools
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewind.functions.geo import cartesian_m, distance_m
 from spokewind.operators.graph import connected_components
-from spokewind.operators.joins import lookup_join, salted_join
+from spokewind.operators.joins import Measured, lookup_join, row_bytes, salted_join
 from spokewind.operators.ranking import first_per
 from spokewind.sources.scratch import materialize
 
@@ -29,6 +30,14 @@ _ROUNDING_MARGIN = 1 + 1e-6
 _SMALLEST_RADIUS_M = 0.1
 
 
+class _Grid(NamedTuple):
+    """Targets in the cubes for one radius, and whether any cube is crowded."""
+
+    homes: Measured
+    radius_m: float
+    is_crowded: bool
+
+
 def as_targets(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The points with ``other_`` before the name of every column but the keys."""
     return points.toDF(*(name if name in keys else f"other_{name}" for name in points.columns))
@@ -54,24 +63,21 @@ def nearest_within(
     radius and widens only for the points still without an answer, so a dense area is not compared
     all against all.
     """
-    distinct_targets = materialize(first_per(targets, [*keys, "other_lat", "other_lng"], [tie]))
-
-    def search(radius: float) -> DataFrame:
-        homes = _homes(distinct_targets, radius)
-        if radius <= _SMALLEST_RADIUS_M or not _is_crowded(homes, keys):
-            return nearest(points, radius)
-        nearby = materialize(search(radius / 4))
-        answered = F.col("distance_m").isNotNull()
-        remaining = nearby.where(~answered).select(*points.columns)
-        return nearby.where(answered).unionByName(nearest(remaining, radius))
-
-    def nearest(seeking: DataFrame, radius: float) -> DataFrame:
-        found = pairs_within(seeking, distinct_targets, keys, radius)
-        offers = found.unionByName(seeking, allowMissingColumns=True)
-        ranked = offers.withColumn("_none", F.col("distance_m").isNull())
-        return first_per(ranked, seeking.columns, ["_none", "distance_m", tie]).drop("_none")
-
-    return search(radius_m)
+    grids = [_grid(targets, keys, radius_m)]
+    if grids[0].is_crowded:
+        # No radius separates targets in one spot, of which only one can win anyway.
+        targets = materialize(first_per(targets, [*keys, "other_lat", "other_lng"], [tie]))
+        grids = [_grid(targets, keys, radius_m)]
+    while grids[-1].is_crowded and grids[-1].radius_m > _SMALLEST_RADIUS_M:
+        grids.append(_grid(targets, keys, grids[-1].radius_m / 4))
+
+    answered = F.col("distance_m").isNotNull()
+    found = _nearest(points, grids.pop(), keys, tie)
+    for grid in reversed(grids):
+        found = materialize(found)
+        remaining = found.where(~answered).select(*points.columns)
+        found = found.where(answered).unionByName(_nearest(remaining, grid, keys, tie))
+    return found
 
 
 def linked_groups(points: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
@@ -86,7 +92,7 @@ def linked_groups(points: DataFrame, keys: Sequence[str], radius_m: float) -> Da
     founders = placed.groupBy(*keys, *_CUBE).agg(F.min("number").alias("group"))
     grouped = materialize(lookup_join(placed, founders, [*keys, *_CUBE]).drop(*_CUBE))
 
-    if _is_crowded(_homes(as_targets(points, keys), radius_m), keys):
+    if _grid(as_targets(points, keys), keys, radius_m).is_crowded:
         delegates = grouped.where(F.col("number") == F.col("group"))
         grouped = materialize(_join_groups(grouped, delegates, keys, radius_m))
     return _join_groups(grouped, grouped, keys, radius_m)
@@ -98,14 +104,13 @@ def _join_groups(
     """Give one label to groups that have ``members`` in reach of each other."""
     places = members.select(*keys, "group", "lat", "lng").distinct()
     homes = _homes(as_targets(places, keys), radius_m)
-    probes = lookup_join(
-        _probes(places, radius_m),
-        homes.select(*keys, *_CUBE, "other_group").distinct(),
-        [*keys, *_CUBE],
-        condition=F.col("group") < F.col("other_group"),
-    )
-    links = _match(probes, homes, [*keys, "other_group"], radius_m, None).select(
-        *keys, F.col("group").alias("source"), F.col("other_group").alias("target")
+    residents = homes.select(*keys, *_CUBE, "other_group").distinct()
+    once = F.col("group") < F.col("other_group")
+    probes = lookup_join(_probes(places, radius_m), residents, [*keys, *_CUBE], condition=once)
+    links = (
+        _match(probes, homes, [*keys, "other_group"], radius_m, None)
+        .groupBy(*keys, F.col("group").alias("source"), F.col("other_group").alias("target"))
+        .agg(F.min("lat").alias("place"))
     )
     joined = connected_components(links, keys).withColumnRenamed("node", "group")
     return (
@@ -122,13 +127,42 @@ def _match(
     radius_m: float,
     condition: Column | None,
 ) -> DataFrame:
-    distance = distance_m(F.col("lat"), F.col("lng"), F.col("other_lat"), F.col("other_lng"))
+    distance = _distance()
     in_reach = distance <= radius_m
     matches = in_reach if condition is None else condition & in_reach
     joined = salted_join(probes, homes, [*keys, *_CUBE], condition=matches, rows_per_share=CROWD)
     return joined.drop(*_CUBE).withColumn("distance_m", distance)
 
 
+def _grid(targets: DataFrame, keys: Sequence[str], radius_m: float) -> _Grid:
+    homes = _homes(targets, radius_m)
+    fullest, count, size = (
+        homes.groupBy(*keys, *_CUBE)
+        .agg(F.count("*").alias("count"), F.sum(row_bytes(homes)).alias("size"))
+        .agg(F.max("count"), F.sum("count"), F.sum("size"))
+        .fillna(0)
+        .first()
+    )
+    return _Grid(Measured(homes, count, size), radius_m, fullest > CROWD)
+
+
+def _nearest(points: DataFrame, grid: _Grid, keys: Sequence[str], tie: str) -> DataFrame:
+    """Each point is also offered no target at all, which is its answer if none is in reach."""
+    probes, in_reach = _probes(points, grid.radius_m), _distance() <= grid.radius_m
+    offers = (
+        lookup_join(probes, grid.homes, [*keys, *_CUBE], condition=in_reach)
+        .withColumn("distance_m", _distance())
+        .drop(*_CUBE)
+        .unionByName(points, allowMissingColumns=True)
+        .withColumn("_none", F.col("distance_m").isNull())
+    )
+    return first_per(offers, points.columns, ["_none", "distance_m", tie]).drop("_none")
+
+
+def _distance() -> Column:
+    return distance_m(F.col("lat"), F.col("lng"), F.col("other_lat"), F.col("other_lng"))
+
+
 def _cube_side(radius_m: float) -> float:
     return 2 * max(radius_m, _SMALLEST_RADIUS_M) * _ROUNDING_MARGIN
 
@@ -152,7 +186,3 @@ def _probes(points: DataFrame, radius_m: float) -> DataFrame:
         .withColumns({name: F.col(name) + F.col("_corner")[i] for i, name in enumerate(_CUBE)})
         .drop("_corner")
     )
-
-
-def _is_crowded(homes: DataFrame, keys: Sequence[str]) -> bool:
-    return not homes.groupBy(*keys, *_CUBE).count().where(F.col("count") > CROWD).isEmpty()

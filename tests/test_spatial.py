@@ -90,11 +90,13 @@ def test_linked_groups_are_the_components_of_all_close_pairs(points):
     assert grouped(found.collect()) == components(pair[:2] for pair in close_pairs())
 
 
-@pytest.mark.parametrize("session", ["spark", "unbroadcast"])
-def test_components_of_a_long_chain_a_star_and_a_cycle(request, session):
+@pytest.mark.parametrize("session, edges_per_block", [("spark", 1), ("unbroadcast", 150)])
+def test_components_of_a_chain_a_star_and_a_cycle(request, monkeypatch, session, edges_per_block):
+    monkeypatch.setattr(graph, "EDGES_PER_BLOCK", edges_per_block)
     links = [(node, node + 1) for node in range(300)]
     links += [(-1, -leaf) for leaf in range(2, 100)] + [(500, 501), (501, 502), (502, 500)] * 2
-    edges = request.getfixturevalue(session).createDataFrame(links, "source int, target int")
+    edges = request.getfixturevalue(session).createDataFrame(links, "source long, target long")
+    edges = edges.withColumn("place", F.xxhash64("source", "target"))
     found = graph.connected_components(edges, []).select("node", "component")
     assert grouped(found.collect()) == components(links)
 
@@ -116,12 +118,12 @@ def test_cheapest_paths_minimise_each_cost_on_its_own(spark, monkeypatch, edges_
                     heapq.heappush(queue, (total + edge[cost], edge[1]))
         return least
 
+    placed = spark.createDataFrame(edges, "source int, target int, length double, hops double")
     found = graph.cheapest_paths(
-        spark.createDataFrame(edges, "source int, target int, length double, hops double"),
+        placed.withColumn("place", F.col("source")),
         spark.createDataFrame([(0, 0, 0), (40, 0, 0)], "node int, length int, hops int"),
         [],
         ["length", "hops"],
-        locality="source",
     )
     lengths, hops = dijkstra(2), dijkstra(3)
     assert rows_of(found) == [(node, lengths[node], hops[node]) for node in sorted(lengths)]
