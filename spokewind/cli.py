@@ -36,7 +36,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("spokewind").setLevel(logging.INFO)
-    options.pop("command")(build_session(), **options)
+    try:
+        options.pop("command")(build_session(), **options)
+    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
+        raise SystemExit(f"spokewind: {refusal}") from refusal
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -84,7 +87,7 @@ def list_versions(spark: SparkSession, output: str) -> None:
     versions = Versions(spark, output.rstrip("/"))
     current = versions.current()
     if current is None:
-        raise SystemExit(f"no finished version in {output}")
+        raise FileNotFoundError(f"no finished version in {output}")
     print("current", current)
     for folder in versions.superseded():
         print("superseded", folder)

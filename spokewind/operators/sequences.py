@@ -6,6 +6,8 @@ cuts each history into slices, works on the slices in parallel and mends the cut
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -41,30 +43,28 @@ class Timeline:
         return cls(rows.withColumn("_slice", _day_number(F.col("timestamp"))), keys, order, True)
 
     def with_previous(self, within_minutes: int, *columns: str) -> DataFrame:
-        """Add ``previous``: time and ``columns`` of the key's row before, null if too long ago."""
+        """Add ``previous``: order and ``columns`` of the key's row before, null if too long ago."""
         return self._with_adjacent("previous", _BACK, within_minutes, columns)
 
     def with_next(self, within_minutes: int, *columns: str) -> DataFrame:
-        """Add ``next``: time and ``columns`` of the key's row after, null if too far ahead."""
+        """Add ``next``: order and ``columns`` of the key's row after, null if too far ahead."""
         return self._with_adjacent("next", _AHEAD, within_minutes, columns)
 
     def outline(self, column: str) -> DataFrame:
         """The rows that change ``column`` or are ``at_edge`` of a slice; no slice spans two dates.
 
-        ``previous`` has the time and ``column`` of the row before within the slice. For a slice's
-        first row it is null, and the row before is the key's preceding one that is at an edge. A
-        copy may be listed after its original, but never as a change.
+        ``previous`` has the order and ``column`` of the row before within the slice. For a slice's
+        first row it is null, and the row before is the key's preceding one that is at an edge.
         """
         date, previous = F.col("timestamp").cast("date"), F.col("previous")
-        in_slice = Window.partitionBy(*self._slice_keys, date).orderBy(*self.order)
-        is_last = F.lead("timestamp").over(in_slice).isNull()
+        in_slice = Window.partitionBy(*self._slice_keys, "_date").orderBy(*self.order)
         return (
-            self.rows.withColumns(
-                {"previous": F.lag(F.struct("timestamp", column)).over(in_slice), "_last": is_last}
-            )
-            .withColumn("at_edge", previous.isNull() | F.col("_last"))
+            self.rows.withColumn("_date", date)
+            .withColumn("previous", F.lag(F.struct(*self.order, column)).over(in_slice))
+            .where(~self._is_copy_of(previous))
+            .withColumn("at_edge", previous.isNull() | F.lead("timestamp").over(in_slice).isNull())
             .where(F.col("at_edge") | ~F.col(column).eqNullSafe(previous[column]))
-            .drop("_slice", "_last")
+            .drop("_slice", "_date")
         )
 
     def runs(
@@ -97,20 +97,20 @@ class Timeline:
     def _slice_keys(self) -> list[str]:
         return [*self.keys, "_slice"]
 
+    def _is_copy_of(self, other: Column) -> Column:
+        return reduce(and_, (other[name].eqNullSafe(F.col(name)) for name in self.order))
+
     def _with_adjacent(
         self, name: str, step: int, within_minutes: int, columns: Sequence[str]
     ) -> DataFrame:
         time, reach, adjacent = F.col("timestamp"), minutes(within_minutes), F.col(name)
         horizon = time + reach if step == _AHEAD else time - reach
         close = adjacent.timestamp <= horizon if step == _AHEAD else adjacent.timestamp >= horizon
-        is_copy = F.lit(True)
-        for column in self.order:
-            is_copy &= adjacent[column].eqNullSafe(F.col(column))
         in_slice = Window.partitionBy(self._slice_keys).orderBy(*self.order)
         return (
             self._with_guests(step, reach)
             .withColumn(name, F.lead(F.struct(*self.order, *columns), step).over(in_slice))
-            .where(~F.col("_guest") & ~is_copy)
+            .where(~F.col("_guest") & ~self._is_copy_of(adjacent))
             .withColumn(name, F.when(close, adjacent))
             .drop("_slice", "_guest")
         )
@@ -135,11 +135,11 @@ class Timeline:
         """One row per piece, which is the part of a run that lies within one slice."""
         by_row = Window.partitionBy(self._slice_keys).orderBy(*self.order)
         by_piece = Window.partitionBy(self._slice_keys).orderBy("_piece")
-        time, state, place = F.col("timestamp"), F.struct(*values), F.struct(*self.order)
+        time, state = F.col("timestamp"), F.struct(*values)
         continues = _continues(
             state, time, F.lag(state).over(by_row), F.lag(time).over(by_row), max_pause_minutes
         )
-        is_copy = place.eqNullSafe(F.lag(place).over(by_row))
+        is_copy = self._is_copy_of(F.lag(F.struct(*self.order)).over(by_row))
         return (
             self.rows.withColumns({"_opens": (~continues).cast("int"), "_counts": ~is_copy})
             .withColumn("_piece", F.sum("_opens").over(_so_far(by_row)))

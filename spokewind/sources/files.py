@@ -59,7 +59,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is still free."""
     system, location = _locate(spark, target)
     if system.exists(location):
-        raise FileExistsError(target)
+        raise FileExistsError(f"{target} already exists")
     system.mkdirs(location.getParent())
     if not system.rename(_locate(spark, source)[1], location):
         raise OSError(f"could not move {source} to {target}")

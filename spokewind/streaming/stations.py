@@ -20,7 +20,7 @@ from spokewind.sources.incremental import (
     by_month,
     read_incremental,
 )
-from spokewind.sources.scratch import materialize, output_folder
+from spokewind.sources.scratch import output_folder
 from spokewind.stations.counts import FINEST_KEYS
 from spokewind.stations.formatting import repair_company
 from spokewind.stations.readings import (
@@ -41,19 +41,18 @@ BOARD_VALUES = ("name", "status", "bike_stands", "available_bikes", "available_b
 
 
 def keep_counts(snapshots: DataFrame, out_dir: str) -> Writers:
-    """Maintain ``live_counts``, the finest table of the count ladder, in the state store."""
+    """Publish ``live_counts``, the finest table of the count ladder, after every batch.
+
+    Its groups grow with the stations and not with time, so they are kept in the state store.
+    """
     repaired = snapshots.withColumn("company", repair_company(F.col("company")))
     counts = repaired.groupBy(*FINEST_KEYS).count()
-    # Counts only grow, so the greater of a group's two is the newer.
-    newest = partial(last_per, keys=FINEST_KEYS, order=["count"])
 
-    def publish(changed: DataFrame, load: Load) -> None:
-        table = IncrementalTable(snapshots.sparkSession, f"{out_dir}/live_counts", counts.schema)
-        # The state store commits only if the batch is computed, also where the table has it.
-        table.merge(materialize(changed), newest, load)
+    def publish(whole: DataFrame, _: Load) -> None:
+        IncrementalTable(whole.sparkSession, f"{out_dir}/live_counts", whole.schema).publish(whole)
 
     writer = for_each_load(counts, checkpoint_of(out_dir, "live_counts"), publish)
-    return [writer.outputMode("update")]
+    return [writer.outputMode("complete")]
 
 
 def stream_station_counts(

@@ -31,7 +31,7 @@ from spokewind.streaming.stations import POLL_COLUMNS
 def changes_in(outline: DataFrame) -> DataFrame:
     """The status changes, where the poll before a day's first is the last of an earlier day."""
     station = Window.partitionBy(*STATION).orderBy(*POLL_ORDER)
-    across_days = F.coalesce("previous", F.lag(F.struct("timestamp", "status")).over(station))
+    across_days = F.coalesce("previous", F.lag(F.struct(*POLL_ORDER, "status")).over(station))
     return (
         outline.where("at_edge")
         .withColumn("previous", across_days)

@@ -23,6 +23,11 @@ def test_an_unknown_command_is_answered_with_the_known_ones(capsys):
     assert "station_format" in capsys.readouterr().err
 
 
+def test_an_unknown_step_is_answered_with_the_known_ones(spark):
+    with pytest.raises(SystemExit, match=r"known: 1 \(land\)"):
+        main(["station_steps_run", "data", "--steps", "9"])
+
+
 def test_options_reach_the_job_and_its_result_is_saved(spark, data_with, out_dir, capsys):
     data_dir = data_with(station_dump_lines=lines_of({"w1.json": [record(snapshot())]}))
     saved = f"{out_dir}/summary"

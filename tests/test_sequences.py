@@ -62,6 +62,21 @@ def test_next_row(sliced):
     assert found == [(each, expected.get(each)) for each in all_ids()]
 
 
+def test_outline_holds_every_change_once(sliced):
+    outline = sliced.outline("state").orderBy("id").collect()
+    assert len({row.id for row in outline}) == len(outline) < len(all_ids()) / 2
+
+    changes, last_edge = [], {}
+    for row in outline:
+        before = row.previous or last_edge.get(row.key)
+        if before and before.state != row.state:
+            changes.append((before.id, row.id))
+        if row.at_edge:
+            last_edge[row.key] = row
+    pairs = (pair for history in histories().values() for pair in itertools.pairwise(history))
+    assert changes == [(before[2], after[2]) for before, after in pairs if before[3] != after[3]]
+
+
 @pytest.mark.parametrize("max_pause, only", [(None, None), (90, None), (90, "a")])
 def test_runs(sliced, max_pause, only):
     expected = []

@@ -87,6 +87,17 @@ def test_pages_are_exported_per_site_and_misfits_listed(spark, data_with, out_di
     assert misfits == [["2", pages[1]["url"], "29", "30"]]
 
 
+def test_a_later_fetch_of_a_day_is_exported_after_the_earlier_one(spark, data_with, out_dir):
+    pages = [
+        page(n, "2016/9", [day_cells(f"Fetch {9 - n}")] * 30, fetched=f"2016-10-0{9 - n}")
+        for n in range(6)
+    ]
+    calendar_extract(spark, data_with(calendar_pages=pages), out_dir)
+    (file,) = Path(out_dir, "calendar").rglob("*.csv")
+    days = file.read_text().splitlines()[1:]
+    assert len(days) == 180 and days == sorted(days)
+
+
 def test_fetch_status_says_why_a_month_needs_a_page(spark, data_with):
     pages = [
         page(1, "2016/8", [day_cells()] * 31),
