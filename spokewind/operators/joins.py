@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from spokewind.operators.skew import shuffle_partitions, skew_of
 from spokewind.sources.scratch import materialize_observing
@@ -47,7 +47,8 @@ def measure(rows: DataFrame) -> Measured:
 
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory each row takes."""
-    return sum(map(_field_bytes, rows.schema), F.lit(_ROW_BYTES).cast("bigint"))
+    fields = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return sum(fields, F.lit(_ROW_BYTES).cast("bigint"))
 
 
 def lookup_join(
@@ -120,14 +121,15 @@ def _join(
     return joined.drop(*renamed.values())
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        content = F.col(field.name)
-    elif isinstance(field.dataType, AtomicType):
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        inner = (_value_bytes(value[field.name], field.dataType) for field in kind)
+        return sum(inner, F.lit(2 * _FIELD_BYTES))
+    if not isinstance(kind, AtomicType):
+        value = F.to_json(value)
+    elif not isinstance(kind, (StringType, BinaryType)):
         return F.lit(_FIELD_BYTES)
-    else:
-        content = F.to_json(field.name)
-    return F.coalesce(F.octet_length(content), F.lit(0)) + 2 * _FIELD_BYTES
+    return F.coalesce(F.octet_length(value), F.lit(0)) + 2 * _FIELD_BYTES
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -18,8 +18,9 @@ from spokewind.operators.ranking import first_per, last_per
 from spokewind.operators.skew import shuffle_partitions, skew_of
 from spokewind.sources.scratch import materialize
 
-# In an as-of join, a state that holds less long is looked up by the minute, not by the hour.
-BRIEF_STATE_MINUTES = 5
+# An as-of join looks states up by period, and those that hold only briefly by the minute.
+STATE_PERIOD_MINUTES = 180
+BRIEF_STATE_MINUTES = 10
 
 _BACK, _AHEAD = -1, 1
 
@@ -210,7 +211,7 @@ def asof_join(
     """Add to each event its key's latest state, at or before it and recent enough, or nulls.
 
     ``states`` has at most one row per key and second of ``timestamp``, which is returned as
-    ``since``. Each state is listed under the hours, or if it is brief the minutes, in which it
+    ``since``. Each state is listed under the periods, or if it is brief the minutes, in which it
     holds. An event therefore meets only a few states, however many its key has.
     """
     time, until = F.col("timestamp"), F.col("_until")
@@ -226,9 +227,9 @@ def asof_join(
     is_brief = until < begins + minutes(BRIEF_STATE_MINUTES)
 
     joined = events.withColumn("_found", F.lit(None).cast(spans.schema["_state"].dataType))
-    for period, some in ((60, spans.where(~is_brief)), (1, spans.where(is_brief))):
+    for period, chosen in ((STATE_PERIOD_MINUTES, ~is_brief), (1, is_brief)):
         periods = F.sequence(period_number(begins, period), period_number(until, period))
-        listed = measure(some.withColumn("_period", F.explode(periods)))
+        listed = measure(spans.where(chosen).withColumn("_period", F.explode(periods)))
         if listed.row_count:
             seeking = joined.withColumn("_period", period_number(time, period))
             joined = lookup_join(

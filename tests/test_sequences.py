@@ -119,7 +119,8 @@ def test_a_mass_of_copies_is_dropped_before_slicing(spark):
 def test_asof_join_takes_the_latest_recent_state(request, session):
     spark = request.getfixturevalue(session)
     chance, start = random.Random(2), at("2016-08-01 22:00")
-    seconds = itertools.accumulate(chance.choices((1, 7, 299, 300, 5400, 5401, 9000), k=120))
+    pauses = (1, 7, 299, 300, 600, 601, 5400, 5401, 9000)
+    seconds = itertools.accumulate(chance.choices(pauses, k=120))
     states = [("a", start + datetime.timedelta(seconds=s), s % 3 or None) for s in seconds]
     offsets = [datetime.timedelta(seconds=s) for s in (-1e-6, 0, 0.5, 5400, 5400.000001)]
     moments = sorted({time + offset for _, time, _ in states for offset in offsets})
