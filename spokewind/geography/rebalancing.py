@@ -173,6 +173,10 @@ def station_rebalancing_plan(
     A tour starts and ends empty, never carries more than ``truck_bikes`` and moves at most
     ``tour_bikes``; a night has as many tours as its bikes need. A plan uses nothing that was
     polled after its night.
+
+    At each ``stop`` the ``action`` is to ``collect`` or ``deliver`` so many ``bikes``.
+    ``evening_bikes`` is the station's stock before any truck came, ``truck_load`` the load on
+    leaving, and ``leg_m`` the distance from the stop before.
     """
     if min(truck_bikes, tour_bikes) < 1:
         raise ValueError("a truck and a tour must each take at least one bike")
