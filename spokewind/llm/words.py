@@ -44,8 +44,9 @@ class Words:
         pieces = (np.diff(self.edges) + 7) >> 3
         word, place = unfolded(pieces)
         start = self.edges[word] + 8 * place
-        piece = eight_bytes_at[start] & _LOW_BYTES[np.minimum(self.edges[word + 1] - start, 8)]
-        placed = scrambled(piece + (place + 1).astype(np.uint64) * ODD_MULTIPLIER)
+        remaining = self.edges[word + 1] - start
+        piece = eight_bytes_at[start] & _LOW_BYTES[np.minimum(remaining, 8)]
+        placed = scrambled(piece + remaining.astype(np.uint64) * ODD_MULTIPLIER)
         return np.diff(starts_of(placed)[starts_of(pieces)])
 
 
