@@ -41,4 +41,4 @@ def with_views(query: str) -> str:
 
 
 def _statement_file(job: Callable):
-    return files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    return files(job.__module__) / "sql" / f"{job.__name__}.sql"
