@@ -4,7 +4,7 @@ import itertools
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spokewind.llm.words import slices
@@ -33,9 +33,9 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def stored_lookup(rows: DataFrame) -> Measured:
     """Store the smaller side of a join and count its size, which decides on a broadcast."""
-    table = stored(rows)
-    count, size = table.agg(F.count("*"), F.sum(row_bytes(table))).first()
-    return Measured(table, count, size or 0)
+    seen, size = Observation(), F.coalesce(F.sum(row_bytes(rows)), F.lit(0))
+    table = stored(rows.observe(seen, F.count("*").alias("row_count"), size.alias("size_bytes")))
+    return Measured(table, **seen.get)
 
 
 def digest(text: Column) -> Column:
