@@ -19,9 +19,9 @@ from tokenizers.models import BPE
 
 from spokewind.llm.words import slices, split_words, starts_of
 
-# How many merged pre-tokens a task remembers, and how much text shares one list of distinct words.
-REMEMBERED_MERGES = 1 << 18
-_SLICE_BYTES = 16 << 20
+# How many words and merges a task remembers, and how much text shares one list of distinct words.
+REMEMBERED = 1 << 17
+_SLICE_BYTES = 4 << 20
 
 
 def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -67,7 +67,8 @@ class TokenCounter:
         self.whole = whole
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         merge = tokenizer.model.tokenize
-        self.merged = functools.lru_cache(REMEMBERED_MERGES)(lambda piece: len(merge(piece)))
+        self.merged = functools.lru_cache(REMEMBERED)(lambda piece: len(merge(piece)))
+        self.counted: dict[str, int] = {}
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         longest_first = sorted(added, key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
@@ -82,8 +83,8 @@ class TokenCounter:
         words = split_words(texts)
         encoded = words.strings().dictionary_encode()
         distinct = encoded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        counts = np.fromiter(map(self.count, distinct), np.int64)[encoded.indices.to_numpy()]
-        return np.diff(starts_of(counts)[words.bounds])
+        counts = np.fromiter(map(self._count_word, distinct), np.int64)
+        return np.diff(starts_of(counts[encoded.indices.to_numpy()])[words.bounds])
 
     def count(self, text: str) -> int:
         """The count of one text."""
@@ -94,6 +95,14 @@ class TokenCounter:
                 total += 1 if piece in self.whole else self.merged(piece)
         return total
 
+    def _count_word(self, word: str) -> int:
+        """The words that a task meets first include the frequent ones, so those are remembered."""
+        if (count := self.counted.get(word)) is None:
+            count = self.count(word)
+            if len(self.counted) < REMEMBERED:
+                self.counted[word] = count
+        return count
+
     def _pre_tokens(self, text: str) -> list[str]:
         if text and self.normalizer is not None:
             text = self.normalizer.normalize_str(text)
