@@ -1,6 +1,6 @@
 """A log-frequency Bloom filter (Talbot and Osborne, 2007): approximate counts without their keys.
 
-A count ``c`` is quantised to ``1 + floor(log2 c)``, and its key is entered once for each level up to
+A count ``c`` is quantised to ``1 + floor(log2 c)``, and its key is entered for each level up to
 that. A count is read back by probing level after level until one is absent. The level found is
 never too low, and too high by one about once in a hundred times.
 """

@@ -46,7 +46,8 @@ WEAK_KINDS = (
     Kind(
         "user",
         "identifier",
-        rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|uid|account|(?:user|client|key)_?id){_GETS}{_VALUE}",
+        r"(?i)(?<![a-z])(?:user(?:_?name)?|login|uid|account|(?:user|client|key)_?id)"
+        rf"{_GETS}{_VALUE}",
     ),
     Kind("url_user", "identifier", r"://([^\s:/@]{1,128})(?=:[^\s/@]{1,128}@)"),
     Kind(
@@ -82,7 +83,7 @@ def with_secrets(docs: DataFrame, reach: int = REACH_CHARS) -> DataFrame:
 def redact_secrets(
     docs: DataFrame, reach: int = REACH_CHARS, placeholder: str = PLACEHOLDER
 ) -> DataFrame:
-    """Replace the spans of :func:`with_secrets` in ``text``. Other texts, null too, are unchanged."""
+    """Replace the spans of :func:`with_secrets` in ``text``. Other texts and nulls stay."""
     name = spare_name(docs, "secrets")
     found = with_findings(docs, _secrets(docs, reach).withColumnRenamed("secrets", name))
     spans = F.col(name)
@@ -102,7 +103,8 @@ def redact_secrets(
 
     # Going through an array of one element splits the text once, not once for every gap.
     text = F.transform(F.array(F.split("text", "")), redacted)[0]
-    return found.withColumn("text", F.when(spans.isNull(), F.col("text")).otherwise(text)).drop(name)
+    cleaned = F.when(spans.isNull(), F.col("text")).otherwise(text)
+    return found.withColumn("text", cleaned).drop(name)
 
 
 def _secrets(docs: DataFrame, reach: int) -> DataFrame:

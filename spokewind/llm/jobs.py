@@ -38,7 +38,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: str | Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     return with_secrets(tables.documents(spark, data_dir)).select(
         "doc_id",
@@ -78,7 +79,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k)
 
 
-def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Each document's bytes and tokens. The default tokenizer lies in ``$TOKENIZER_DIR``."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return with_token_counts(tables.documents(spark, data_dir), path).select(

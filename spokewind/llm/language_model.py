@@ -72,7 +72,9 @@ def fit_ngram_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
                 keys, counts = np.unique(_all_keys(block, order), return_counts=True)
                 yield _by_shard(shards, keys, counts=counts.astype(np.uint32))
 
-    def fill(key: tuple[pa.Scalar, ...], sent: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill(
+        key: tuple[pa.Scalar, ...], sent: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0)
         for batch in sent:
             keys, place = np.unique(np.append(keys, _unpacked(batch["keys"])), return_inverse=True)
@@ -86,7 +88,7 @@ def fit_ngram_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
         docs.select(F.col("text").cast("string"))
         .mapInArrow(count, "shard bigint, keys binary, counts binary")
         .groupBy("shard")
-        .applyInArrow(fill, "shard bigint, cells binary, size bigint, tokens bigint, distinct bigint")
+        .applyInArrow(fill, "shard long, cells binary, size long, tokens long, distinct long")
     )
     totals = table.agg(F.sum("size"), F.sum("tokens"), F.sum("distinct")).first()
     return NgramModel(table.select("shard", "cells"), shards, order, *(n or 0 for n in totals))
@@ -145,7 +147,9 @@ def _score_by_broadcast(model: NgramModel, probability: _Interpolation) -> Colum
     return per_text(score, "double", "text")
 
 
-def _scores_by_shuffle(docs: DataFrame, model: NgramModel, probability: _Interpolation) -> DataFrame:
+def _scores_by_shuffle(
+    docs: DataFrame, model: NgramModel, probability: _Interpolation
+) -> DataFrame:
     """Each block of texts asks the shards about its distinct keys, and gets one byte for each."""
     shards, order = model.shards, model.order
     blocks = max(math.ceil(_text_bytes(docs) / TEXT_BYTES_PER_BLOCK), shuffle_partitions(docs))
@@ -215,7 +219,7 @@ def _distinct_keys(texts: pa.Array, order: int) -> np.ndarray:
 
 
 def _by_shard(shards: int, keys: np.ndarray, **beside: np.ndarray) -> pa.RecordBatch:
-    """One row per shard, with its run of the sorted keys, and of the arrays beside them, as bytes."""
+    """One row per shard, with its run of the sorted keys and of the arrays beside them."""
     shard, sizes = np.unique(shard_of(keys, shards), return_counts=True)
 
     def packed(values: np.ndarray) -> pa.Array:

@@ -208,11 +208,12 @@ class _LineReader(HTMLParser):
         is_furniture = tag in FURNITURE or is_header or not FURNITURE_WORDS.isdisjoint(words)
         is_main = tag == "main" or attributes.get("role") == "main"
         style = (attributes.get("style") or "").replace(" ", "")
+        is_hidden = "hidden" in attributes or "display:none" in style
         opens_region = tag in CONTAINERS and not in_article
         return _Element(
             tag,
             block=tag if tag in BLOCKS else outer.block,
-            unseen=outer.unseen or tag in UNSEEN or "hidden" in attributes or "display:none" in style,
+            unseen=outer.unseen or tag in UNSEEN or is_hidden,
             furniture=not is_main and (outer.furniture or is_furniture),
             link=outer.link or tag == "a" and "href" in attributes,
             region=_Region(len(self.lines), tag == "article") if opens_region else outer.region,
@@ -242,7 +243,8 @@ class _LineReader(HTMLParser):
         if text or self.has_furniture:
             element, mostly_links = self.open[-1], 2 * self.link_chars > len(text)
             ratio = 0.0 if mostly_links else (len(text) - self.link_chars) / max(self.tags, 1)
-            self.lines.append(_Line(text, ratio, mostly_links, element.block == "li", element.region))
+            in_list = element.block == "li"
+            self.lines.append(_Line(text, ratio, mostly_links, in_list, element.region))
         self.pieces, self.link_chars, self.tags, self.has_furniture = [], 0, 0, False
 
 

@@ -1,6 +1,6 @@
 """Interleaving sources so that every prefix of the training order has the target weights.
 
-This is proportionate-fair scheduling (Baruah, Cohen, Plaxton and Varvel, 1996). Block ``j``, from 0,
+This is proportionate-fair scheduling (Baruah, Cohen, Plaxton, Varvel, 1996). Block ``j``, from 0,
 of a source with weight ``w`` is released at slot ``floor(j / w)`` and due before ``ceil((j + 1) /
 w)``. Each slot takes the released block with the earliest deadline. After any ``t`` slots, a source
 has then had ``w * t`` blocks, give or take less than one.
@@ -46,7 +46,11 @@ def tempered_weights(docs: DataFrame, exponent: float) -> Weights:
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, block_docs: int = BLOCK_DOCS, repeat: bool = True, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    block_docs: int = BLOCK_DOCS,
+    repeat: bool = True,
+    seed: int = 0,
 ) -> DataFrame:
     """The documents with their ``position``, from 0 without gaps, in a mix of the given weights.
 
@@ -56,7 +60,7 @@ def mix_sources(
     a positive weight are left out, and weights of absent sources go to the others. Null is a source
     like any other, and rows that are repeated or lack an id or text are all placed.
 
-    Also added are the block's ``slot``, ``release`` and ``deadline``, and the ``target_weight``: the
+    Also added are the block's ``slot``, ``release`` and ``deadline``, and ``target_weight``: the
     weight as a share of all, rounded if it needs a period longer than ``LONGEST_PERIOD``.
     """
     sizes = {name: n for name, n in source_sizes(docs).items() if weights.get(name, 0) > 0}
@@ -100,7 +104,7 @@ def mix_sources(
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive whole numbers in the ratio of the weights: exactly, if a bounded period allows it."""
+    """Positive whole numbers in the ratio of the weights, exactly if a bounded period allows."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
     period = 1
@@ -144,12 +148,13 @@ def _documents_needed(
 
 
 def _ranked(docs: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Each needed ``row`` with its ``rank`` in its source, which is numbered a section at a time."""
+    """Each needed ``row`` with its ``rank`` in its source, numbered a section at a time."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
     packed = docs.select(
         F.struct("*").alias("row"), F.col("source").cast("string"), draw.alias("draw"), "doc_id"
     )
-    known = packed.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn("one", F.lit(1))
+    is_source = F.col("source").eqNullSafe(F.col("name"))
+    known = packed.join(sources, is_source).withColumn("one", F.lit(1))
     section = _div(F.col("draw"), (2**63 - 1) // (4 * shuffle_partitions(docs)))
     ranked = with_total_before(known, ["source_no"], section, ["draw", "doc_id"], "one")
     return ranked.withColumnRenamed("total_before", "rank").where(F.col("rank") < F.col("needed"))

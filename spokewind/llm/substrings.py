@@ -72,7 +72,8 @@ def remove_repeated_passages(
     )
     found = intervals.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     returns = f"repeats {SPANS}, n_words bigint, n_removed bigint, kept_text string"
-    return with_fields(with_findings(docs, found), per_text(_cut, returns, "text", F.col("repeats")))
+    cut = per_text(_cut, returns, "text", F.col("repeats"))
+    return with_fields(with_findings(docs, found), cut)
 
 
 def _repeats(texts: DataFrame, window: int, anchor_words: int, most_passages: int) -> DataFrame:
@@ -183,7 +184,8 @@ def _repeated_intervals(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     at = np.flatnonzero((lengths >= window) & (np.append(0, lengths[:-1]) <= lengths))
     row = np.searchsorted(words.bounds, at, "right") - 1
     start = (at - words.bounds[row]).astype(np.int32)
-    return pa.record_batch({"key": shard["key"].take(row), "start": start, "end": start + lengths[at]})
+    intervals = {"key": shard["key"].take(row), "start": start, "end": start + lengths[at]}
+    return pa.record_batch(intervals)
 
 
 def _cut(texts: pa.Array, intervals: pa.Array) -> pa.Array:

@@ -3,7 +3,7 @@
 Every block of queries meets every block of candidates in one task. There the candidates are taken
 by descending length, and a query stops once the product of the lengths cannot reach its k-th score.
 Vectors are rotated onto the candidates' singular vectors, which moves most of a product into the
-first components. That partial sum, plus the product of the lengths of what remains, bounds the score
+first components. That partial sum, plus the product of the remaining lengths, bounds the score
 (Cauchy-Schwarz). Only pairs whose bound reaches the k-th score are multiplied out, unrotated.
 
 Queries first meet the longest candidates of all, so each block starts with a score to beat.
@@ -38,7 +38,7 @@ _CANDIDATES_AT_ONCE = 256
 def top_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS
 ) -> DataFrame:
-    """Each query's ``k`` best candidates as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+    """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and ``vector``; other columns are ignored. Scores are exact integers
     if both hold integers. Ties go to the smaller id, and a query never finds its own id. Rows with
@@ -95,7 +95,8 @@ class _Search:
         asking = self._prepared(queries)
         offered = self._prepared(candidates.sort_by([("length", "descending")]))
         bars = queries["bar"].to_numpy().copy()
-        groups = np.split(np.arange(len(bars)), range(_QUERIES_AT_ONCE, len(bars), _QUERIES_AT_ONCE))
+        cuts = range(_QUERIES_AT_ONCE, len(bars), _QUERIES_AT_ONCE)
+        groups = np.split(np.arange(len(bars)), cuts)
         found = [self._scan(group, asking, offered, bars) for group in groups]
         query, vec_id, score = map(np.concatenate, zip(*found))
         return pa.table({"query_id": asking.ids[query], "vec_id": vec_id, "score": score}), bars

@@ -59,7 +59,7 @@ MAX_ENTRIES = 20_000
 STEM_LENGTHS = (4, 5, 6)
 LONGEST_WORD = 40
 
-# A learnt entry needs this log-likelihood ratio against the base rate, and this share of toxic texts.
+# A learnt entry needs this log-likelihood ratio against the base rate, and this toxic share.
 LEAST_EVIDENCE = 10.0
 LEAST_PRECISION = 0.6
 
@@ -71,7 +71,7 @@ FAINT_DENSITY = 0.002
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon and its logistic curve. The default curve reaches 0.7 at 0.6 weight per 100 words."""
+    """A lexicon and its logistic curve, which by default is 0.7 at 0.6 weight per 100 words."""
 
     lexicon: Lexicon
     intercept: float = -4.0
@@ -106,7 +106,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
-    At most ``max_examples`` of them are used, chosen by a hash of their ids, and the ``max_entries``
+    At most ``max_examples`` are used, chosen by a hash of their ids, and the ``max_entries``
     best supported words and stems are added. Null ids and labels are ignored, and an id with both
     labels is toxic. Without examples of both kinds the starting lexicon is used as it is.
     """
@@ -131,7 +131,7 @@ def _matches(lexicon: Lexicon) -> Column:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Labelled texts, one per family of near copies, which would make all their words look guilty."""
+    """Labelled texts, one per family of near copies, which would make all their words suspect."""
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
         .groupBy("doc_id")
@@ -185,7 +185,7 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for part in slices(batch["text"], 4 << 20):
             texts, toxic = Counter(), Counter()
             for row in batch[part].to_pylist():
-                words = {word for word in set(folded_words(row["text"])) if len(word) <= LONGEST_WORD}
+                words = {w for w in set(folded_words(row["text"])) if len(w) <= LONGEST_WORD}
                 entries = words.union(
                     *({w[:n] + STEM_MARK for w in words if len(w) >= n} for n in STEM_LENGTHS)
                 )

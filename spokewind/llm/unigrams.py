@@ -35,7 +35,8 @@ def count_words(docs: DataFrame) -> Vocabulary:
             counted = pa.chunked_array(words).value_counts()
             yield pa.record_batch(counted.flatten(), ["word", "count"])
 
-    partial = docs.select(F.col("text").cast("string")).mapInArrow(count, "word binary, count bigint")
+    texts = docs.select(F.col("text").cast("string"))
+    partial = texts.mapInArrow(count, "word binary, count bigint")
     counts = stored_lookup(partial.groupBy("word").agg(F.sum("count").alias("count")))
     return Vocabulary(counts, docs.count(), counts.rows.agg(F.sum("count")).first()[0] or 0)
 
@@ -46,10 +47,12 @@ def with_unigram_score(
     """Add ``base_score``, the sum of ``log10((c + 1) / (N + V + 1))`` over the words and one end.
 
     Of the training tokens, ``c`` are this one, ``V`` distinct and ``N`` all, which is added as
-    ``train_tokens``. ``n_tokens`` counts the text's own tokens and ``n_known`` those with ``c > 0``.
+    ``train_tokens``. ``n_tokens`` counts the text's tokens and ``n_known`` those with ``c > 0``.
     """
-    partly = stored(_scored_but_for_rare_words(docs, vocabulary, common_words).dropDuplicates(["key"]))
-    rare = lookup_join(partly.select("key", F.explode("rare").alias("word")), vocabulary.counts, ["word"])
+    scored = _scored_but_for_rare_words(docs, vocabulary, common_words)
+    partly = stored(scored.dropDuplicates(["key"]))
+    rare_words = partly.select("key", F.explode("rare").alias("word"))
+    rare = lookup_join(rare_words, vocabulary.counts, ["word"])
     sums = (
         partly.drop("rare")
         .union(rare.select("key", F.lit(0), F.lit(1), F.log10(F.col("count") + 1)))

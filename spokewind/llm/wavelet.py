@@ -8,7 +8,7 @@ _LOW_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 
 
 class WaveletTree:
-    """A wavelet tree shaped by symbol frequency, so that it takes at most entropy plus one bit each.
+    """A wavelet tree shaped by frequency, so that a symbol takes at most its entropy plus one bit.
 
     The nodes of a level share one bit vector, in the order of the wavelet matrix (Claude, Navarro
     and Ordóñez, 2015), and need no pointers. Every symbol up to the greatest must occur.

@@ -100,7 +100,7 @@ def unfolded(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def listed_by(owners: np.ndarray, count: int, values: pa.Array) -> pa.ListArray:
-    """One list for each of ``count`` rows, from values that are sorted by the row that owns them."""
+    """One list for each of ``count`` rows, from values sorted by the row that owns them."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)), values)
 
 

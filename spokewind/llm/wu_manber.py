@@ -1,4 +1,4 @@
-"""Wu and Manber's multi-pattern search (1994) over word numbers, at many places of a text at once."""
+"""Wu and Manber's multi-pattern search (1994) over word numbers, at many places at once."""
 
 import numpy as np
 

@@ -12,7 +12,8 @@ def prose(words: int, seed: int, vocabulary: int = 5000) -> str:
     """Random words; texts of different seeds have no passage in common."""
     draw = random.Random(seed)
     numbers = (draw.randrange(vocabulary) for _ in range(words))
-    return " ".join("w" + str(n).translate(str.maketrans("0123456789", "ghjkmnpqrv")) for n in numbers)
+    as_letters = str.maketrans("0123456789", "ghjkmnpqrv")
+    return " ".join(f"w{number}".translate(as_letters) for number in numbers)
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -9,7 +9,9 @@ from spokewind.statements import statement_of
 from tests.comparing import assert_same_rows
 
 
-@pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.nearest_vectors, jobs.benchmark_overlap])
+@pytest.mark.parametrize(
+    "job", [jobs.repeated_passages, jobs.nearest_vectors, jobs.benchmark_overlap]
+)
 def test_job_matches_its_statement(unbroadcast, medium_dir, job):
     with duckdb.connect() as database:
         for name in ("documents", "embeddings", "benchmark"):

@@ -32,7 +32,7 @@ def score_by_brute_force(text: str | None, order: int) -> float:
     def ngrams(tokens: list[bytes]) -> list[list[tuple]]:
         padded = [END, *tokens]
         ends = range(2, len(padded) + 1)
-        return [[tuple(padded[end - n : end]) for n in range(1, min(order, end) + 1)] for end in ends]
+        return [[tuple(padded[e - n : e]) for n in range(1, min(order, e) + 1)] for e in ends]
 
     counts = Counter(g for each in TRAINING for at in ngrams(tokens_of(each)) for g in at)
     total = sum(count + 1 for gram, count in counts.items() if len(gram) == 1) + 1
@@ -62,7 +62,7 @@ def test_the_filter_errs_rarely_and_only_upwards():
 
 
 @pytest.mark.parametrize("order", [2, 3])
-def test_scores_follow_the_formula_whether_the_filter_or_the_probes_travel(spark, monkeypatch, order):
+def test_scores_follow_the_formula_whether_filter_or_probes_travel(spark, monkeypatch, order):
     monkeypatch.setattr(bloom, "BITS_PER_ENTRY", 4000)
     monkeypatch.setattr(language_model, "TEXT_BYTES_PER_SHARD", 500)
     model, docs = fit_ngram_model(documents(spark, TRAINING), order), documents(spark, SCORED)

@@ -20,14 +20,14 @@ from tests.llm.corpus import ODD_TEXTS, prose, table
 
 # The credential is made up for the test.
 TEXTS = [*ODD_TEXTS, f"{prose(50, 1)} token=madeup123", prose(30_000, 2)]
-ROWS = [(doc_id, text, source) for text in TEXTS for doc_id, source in [(1, "a"), (1, "a"), (None,) * 2]]
+ROWS = [row for text in TEXTS for row in [(1, text, "a"), (1, text, "a"), (None, text, None)]]
 WORKING_NAMES = ("key", "_key", "_found", "_record", "row", "copies", "rank", "count", "a.b")
 
 # Each operator, by one of the columns that it adds.
 OPERATORS = {
     "n_removed": remove_repeated_passages,
     "secrets": with_secrets,
-    "matched": lambda d: with_toxicity(d, fit_toxicity(d, d.select("doc_id", F.lit(1).alias("toxic")))),
+    "matched": lambda d: with_toxicity(d, fit_toxicity(d, d.withColumn("toxic", F.lit(1)))),
     "score": lambda d: with_log_probability(d, fit_ngram_model(d), broadcast_bytes=-1),
     "base_score": lambda d: with_unigram_score(d, count_words(d)),
     "n_tokens": lambda d: with_token_counts(d, f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"),

@@ -8,7 +8,12 @@ import xxhash
 
 from spokewind.llm import tables
 from spokewind.llm.jobs import near_duplicate_groups
-from spokewind.llm.simhash import close_pairs, drop_near_duplicates, fingerprint
+from spokewind.llm.simhash import (
+    close_pairs,
+    drop_near_duplicates,
+    fingerprint,
+    with_near_duplicate_groups,
+)
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, table
 
@@ -39,18 +44,24 @@ def test_every_code_finds_exactly_the_close_pairs(spark, parity_bits, distance):
     assert rows_of(close_pairs(prints, distance, parity_bits)) == expected
 
 
-def test_groups_are_the_components_of_all_close_pairs(unbroadcast, medium_dir):
-    texts = dict(tables.documents(unbroadcast, medium_dir).select("doc_id", "text").collect())
-    found = rows_of(near_duplicate_groups(unbroadcast, medium_dir))
-    bits = {doc_id: int(in_hex, 16) for doc_id, in_hex, _ in found}
-    assert all(row[1] == f"{plain_fingerprint(texts[row[0]]):016x}" for row in found[:40])
+def test_groups_are_the_components_of_all_close_pairs(unbroadcast):
+    words = prose(3000, 1).split()
+    texts = [" ".join(words[start:][:2000]) for start in (*range(0, 200, 2), 500, 1000)]
+    found = rows_of(with_near_duplicate_groups(documents(unbroadcast, texts)).drop("text"))
+    bits = [printed % 2**64 for _, printed, _ in found]
 
-    groups = {doc_id: {doc_id} for doc_id in texts}
-    for a, b in itertools.combinations(texts, 2):
+    groups = {doc_id: {doc_id} for doc_id in range(len(texts))}
+    for a, b in itertools.combinations(range(len(texts)), 2):
         if (bits[a] ^ bits[b]).bit_count() <= 2:
             groups.update(dict.fromkeys(both := groups[a] | groups[b], both))
-    assert [row[2] for row in found] == [min(groups[doc_id]) for doc_id in sorted(texts)]
-    assert any(len({bits[member] for member in group}) > 1 for group in groups.values())
+    assert [row[2] for row in found] == list(map(min, groups.values()))
+    assert any((bits[doc_id] ^ bits[least]).bit_count() > 2 for doc_id, _, least in found)
+
+
+def test_the_job_prints_fingerprints_as_sixteen_digits(spark, small_dir):
+    found = near_duplicate_groups(spark, small_dir)
+    for row in found.join(tables.documents(spark, small_dir), "doc_id").collect():
+        assert row.fingerprint == f"{plain_fingerprint(row.text):016x}"
 
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark):

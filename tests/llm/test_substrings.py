@@ -12,6 +12,7 @@ from spokewind.llm.fm_index import FMIndex
 from spokewind.llm.substrings import remove_repeated_passages
 from spokewind.llm.wavelet import WaveletTree
 from spokewind.llm.words import starts_of
+from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, table
 
 RUNS = st.lists(st.text("abc", max_size=25), min_size=1, max_size=6)
@@ -71,7 +72,7 @@ def test_only_passages_of_a_whole_window_go(spark):
         *[(6, prose(40, 4))] * 2,
     ]
     cut = remove_repeated_passages(table(spark, rows, "doc_id bigint, text string"))
-    found = sorted((r.doc_id, r.n_words, r.n_removed, list(map(tuple, r.repeats))) for r in cut.collect())
+    found = rows_of(cut.select("doc_id", "n_words", "n_removed", "repeats"))
     assert found == [
         (0, 71, 35, [(1, 36)]),
         (1, 70, 35, [(35, 70)]),
