@@ -98,7 +98,8 @@ def mix_sources(
         "deadline": _div((block + 1) * period + share - 1, share),
         "target_weight": share / period,
     }
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in results]
+    own_names = zip(_stand_ins(docs), docs.columns)
+    kept = [F.col(held).alias(name) for held, name in own_names if name.lower() not in results]
     scheduled = drawn.withColumn("turn", block % share).join(schedule, ["source_no", "turn"])
     return scheduled.select(*kept, *(value.alias(name) for name, value in results.items()))
 
@@ -148,11 +149,10 @@ def _documents_needed(
 
 
 def _ranked(docs: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Each needed ``row`` with its ``rank`` in its source, numbered a section at a time."""
+    """Each needed document with its ``rank`` in its source, numbered a section at a time."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
-    packed = docs.select(
-        F.struct("*").alias("row"), F.col("source").cast("string"), draw.alias("draw"), "doc_id"
-    )
+    keyed = docs.select("*", F.col("source").cast("string"), draw, "doc_id")
+    packed = keyed.toDF(*_stand_ins(docs), "source", "draw", "doc_id")
     is_source = F.col("source").eqNullSafe(F.col("name"))
     known = packed.join(sources, is_source).withColumn("one", F.lit(1))
     section = _div(F.col("draw"), (2**63 - 1) // (4 * shuffle_partitions(docs)))
@@ -160,6 +160,11 @@ def _ranked(docs: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     return ranked.withColumnRenamed("total_before", "rank").where(F.col("rank") < F.col("needed"))
 
 
+def _stand_ins(docs: DataFrame) -> list[str]:
+    """Names for the documents' own columns that no working column has."""
+    return [f"own_{place}" for place in range(len(docs.columns))]
+
+
 def _with_epochs(ranked: DataFrame, spread: bool) -> DataFrame:
     last = _div(F.col("needed") - 1 - F.col("rank"), F.col("size"))
     runs = ranked.withColumn("run", F.explode(F.sequence(F.lit(0), last, F.lit(EPOCHS_PER_TASK))))
