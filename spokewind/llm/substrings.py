@@ -108,9 +108,10 @@ def _passages(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
                 owners = {name: batch[name][part].take(row) for name in ("key", "copies")}
                 yield pa.record_batch(owners | found)
 
-    schema = "key binary, copies bigint, anchor bigint, first int, length int"
+    schema = "key binary, copies bigint, anchor bigint, first int, length int, recurs boolean"
     stretches = stored(texts.mapInArrow(locate, schema))
-    shared = stretches.groupBy("anchor").agg(F.sum("copies").alias("n")).where(F.col("n") > 1)
+    occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int"))
+    shared = stretches.groupBy("anchor").agg(occurrences.alias("n")).where(F.col("n") > 1)
     wanted = stored_lookup(
         lookup_join(stretches, stored_lookup(shared.select("anchor")), ["anchor"], "semi")
         .groupBy("key")
@@ -133,26 +134,39 @@ def _passages(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
 
 
 def _anchored_stretches(texts: pa.Array, window: int, anchor_words: int) -> tuple[np.ndarray, dict]:
-    """The row of each stretch of windows with one anchor, and its anchor, first word and length."""
+    """The row of each stretch of windows with one anchor, and its anchor, first word and length.
+
+    A stretch in which the anchor ``recurs`` may repeat itself, even if no other has that anchor.
+    """
     words = split_words(texts)
-    least = gram_hashes(words.hashes(), anchor_words)
-    runs_per_window, covered = window - anchor_words + 1, 1
-    while step := min(covered, runs_per_window - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    runs_per_window = window - anchor_words + 1
+    least, least_at = _sliding_minimum(gram_hashes(words.hashes(), anchor_words), runs_per_window)
 
     row, place = unfolded(np.maximum(words.counts - window + 1, 0))
-    anchors = least[words.bounds[row] + place]
+    windows = words.bounds[row] + place
+    anchors = least[windows]
     changes = np.flatnonzero((place == 0) | (anchors != np.roll(anchors, 1)))
     # A periodic text keeps one anchor throughout, and is cut so that all passages stay short.
     change, piece = unfolded(-(-np.diff(changes, append=len(row)) // runs_per_window))
     begins = changes[change] + piece * runs_per_window
+    sizes = np.diff(begins, append=len(row))
     return row[begins], {
         "anchor": anchors[begins].view(np.int64),
         "first": place[begins].astype(np.int32),
-        "length": (np.diff(begins, append=len(row)) + window - 1).astype(np.int32),
+        "length": (sizes + window - 1).astype(np.int32),
+        "recurs": least_at[windows[begins]] != least_at[windows[begins] + sizes - 1],
     }
 
 
+def _sliding_minimum(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least of every ``width`` consecutive values, and where it first occurs among them."""
+    places, covered = np.arange(len(values), dtype=np.int32), 1
+    while step := min(covered, width - covered):
+        places = np.where(values[step:] < values[:-step], places[step:], places[:-step])
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values, places
+
+
 def _search(passages: DataFrame, window: int) -> DataFrame:
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_repeated_intervals(shard, window) for shard in _shards(batches))

@@ -70,6 +70,7 @@ def test_only_passages_of_a_whole_window_go(spark):
         (4, "la " * 35),
         (5, "di " * 20_000),
         *[(6, prose(40, 4))] * 2,
+        (7, "do " * 36 + "re mi " * 19),
     ]
     cut = remove_repeated_passages(table(spark, rows, "doc_id bigint, text string"))
     found = rows_of(cut.select("doc_id", "n_words", "n_removed", "repeats"))
@@ -81,6 +82,7 @@ def test_only_passages_of_a_whole_window_go(spark):
         (4, 35, 0, []),
         (5, 20_000, 20_000, [(0, 20_000)]),
         *[(6, 40, 40, [(0, 40)])] * 2,
+        (7, 74, 74, [(0, 74)]),
     ]
 
 
