@@ -14,6 +14,6 @@ SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with ``settings``; master, memory and parallelism come from ``spark-submit``."""
+    """A session with ``settings``; master, resources and parallelism come from ``spark-submit``."""
     builder = SparkSession.builder.appName("spokewind")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

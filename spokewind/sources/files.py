@@ -49,10 +49,10 @@ def is_smaller_than(spark: SparkSession, path: str, limit_bytes: int) -> bool:
     return total < limit_bytes
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless it is there."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and fail if one is there."""
     system, location = _locate(spark, path)
-    system.mkdirs(location)
+    system.create(location, False).close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -5,6 +5,8 @@ numbered versions, of which the newest finished one counts. A run that stops hal
 never damages what was there, and a mistyped path cannot wipe anything out.
 """
 
+import bisect
+import itertools
 import json
 import logging
 import re
@@ -33,20 +35,25 @@ DELIMITED_FORMAT = {
 
 _FINISHED = "_FINISHED.json"
 _REPORT = "_REPORT.json"
+_BEGUN = "_begun"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Versions:
-    """The numbered versions of one output. It expects one writer at a time."""
+    """The numbered versions of one output. It expects one writer at a time.
+
+    Each version that is begun leaves an empty marker, which stays when its folder is cleared out.
+    The markers have no gaps, so the newest is found by bisection and nothing needs listing.
+    """
 
     spark: SparkSession
     root: str
 
     def finished(self) -> Iterator[str]:
         """The folders of the finished versions, newest first."""
-        folders = map(self._folder, sorted(self._numbers(), reverse=True))
+        folders = map(self._folder, range(self._newest_number(), 0, -1))
         return (each for each in folders if files.exists(self.spark, f"{each}/{_FINISHED}"))
 
     def current(self) -> str | None:
@@ -60,7 +67,9 @@ class Versions:
 
     def begin(self) -> str:
         """The folder for the next version; readers ignore it until it is finished."""
-        return self._folder(max(self._numbers(), default=0) + 1)
+        number = self._newest_number() + 1
+        files.touch(self.spark, f"{self.root}/{_BEGUN}/{number}")
+        return self._folder(number)
 
     def finish(self, folder: str, **notes) -> None:
         """Make a written version the current one."""
@@ -93,6 +102,15 @@ class Versions:
     def _notes_in(self, folder: str) -> dict:
         return json.loads(files.read_text(self.spark, f"{folder}/{_FINISHED}"))
 
+    def _newest_number(self) -> int:
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, f"{self.root}/{_BEGUN}/{number}")
+
+        if is_free(1):
+            return max(self._numbers(), default=0)
+        free = next(2**power for power in itertools.count(1) if is_free(2**power))
+        return bisect.bisect_left(range(free), True, free // 2 + 1, key=is_free) - 1
+
     def _numbers(self) -> list[int]:
         names = files.child_names(self.spark, self.root)
         return [int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name)]

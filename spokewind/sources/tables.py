@@ -1,4 +1,4 @@
-"""The six input tables of a data folder."""
+"""The input tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ SITE_SCHEMA = """
     numer_sta string, site_name string, city string, lat double, lng double, altitude int
 """
 PAGE_SCHEMA = "page_id bigint, url string, html string, fetched_at timestamp_ntz"
+TRIP_SCHEMA = """
+    trip_id bigint, contract_name string, origin_number bigint, destination_number bigint,
+    started_at timestamp_ntz, ended_at timestamp_ntz
+"""
 
 SCHEMAS = {
     "station_snapshots": SNAPSHOT_SCHEMA,
@@ -27,6 +31,7 @@ SCHEMAS = {
     "weather_lines": FILE_LINE_SCHEMA,
     "calendar_lines": SITE_LINE_SCHEMA,
     "calendar_pages": PAGE_SCHEMA,
+    "station_trips": TRIP_SCHEMA,
 }
 
 # Spark does not cut a file into splits smaller than this.
@@ -38,6 +43,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A table's Parquet path or, where there is none, the folder of plain files in its place."""
+    path, folder = table_path(data_dir, name), f"{data_dir}/{name}"
+    return folder if not files.exists(spark, path) and files.is_folder(spark, folder) else path
+
+
 def station_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per station and poll, as landed."""
     return _read(spark, data_dir, "station_snapshots")
@@ -48,6 +59,11 @@ def station_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _file_lines(spark, data_dir, "station_dump_lines")
 
 
+def station_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rental log that some stations keep."""
+    return _read(spark, data_dir, "station_trips")
+
+
 def weather_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of weather observation sites."""
     return _read(spark, data_dir, "weather_sites")
@@ -86,7 +102,6 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _file_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table of lines or, where there is none, the plain files in a folder of its name."""
-    if files.exists(spark, table_path(data_dir, name)):
-        return _read(spark, data_dir, name)
-    return read_lines(spark, f"{data_dir}/{name}")
+    path = location(spark, data_dir, name)
+    is_parquet = path == table_path(data_dir, name)
+    return _read(spark, data_dir, name) if is_parquet else read_lines(spark, path)

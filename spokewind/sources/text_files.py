@@ -1,6 +1,6 @@
 """Folders of text files as tables of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewind.operators.joins import lookup_join
@@ -23,8 +23,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    path = F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B")))
-    below_folder = rf"(?s)\Q{files.absolute_path(spark, folder)}\E/(.*)"
     lines_before = F.sum("lines").over(Window.partitionBy("url").orderBy("split")) - F.col("lines")
     splits = (
         lines.groupBy("url", "split")
@@ -32,10 +30,27 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .select(
             "url",
             "split",
-            F.regexp_extract(path, below_folder, 1).alias("file_name"),
+            _file_name(spark, F.col("url"), folder),
             (lines_before + 1 - F.col("first_place")).alias("shift"),
         )
     )
     return lookup_join(lines, splits, ["url", "split"]).select(
         "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line"
     )
+
+
+def stream_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The same columns as a stream, in which each file is read as one value and must fit a task."""
+    reader = spark.readStream.options(**options)
+    texts = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    lines = F.split(F.regexp_replace("value", r"(\r\n?|\n)\z", ""), r"\r\n?|\n")
+    name = _file_name(spark, F.col("_metadata.file_path"), folder)
+    numbered = texts.select(name, F.posexplode(lines).alias("place", "line"))
+    line_no = (F.col("place").cast("bigint") + 1).alias("line_no")
+    return numbered.select("file_name", line_no, "line")
+
+
+def _file_name(spark: SparkSession, url: Column, folder: str) -> Column:
+    path = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+    below_folder = rf"(?s)\Q{files.absolute_path(spark, folder)}\E/(.*)"
+    return F.regexp_extract(path, below_folder, 1).alias("file_name")

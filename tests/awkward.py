@@ -8,7 +8,17 @@ import calendar
 import datetime
 import random
 
-from tests.samples import CALENDAR_HEADER, at, day_cells, lines_of, oid, page, record, snapshot
+from tests.samples import (
+    CALENDAR_HEADER,
+    at,
+    day_cells,
+    lines_of,
+    oid,
+    page,
+    record,
+    snapshot,
+    trip,
+)
 
 # Contract, country, company and centre of each town.
 TOWNS = (
@@ -55,7 +65,7 @@ BAD_NUMBERS = ("mq", "", "1,5", '"2.0"', " 3.5 ", "1e1", "+.5", "NaN", "1d", "-"
 
 
 def awkward_tables() -> dict[str, list[dict]]:
-    """The rows of all six tables, the same on every call."""
+    """The rows of all tables, the same on every call."""
     chance = random.Random(7)
     snapshots = _snapshots(chance)
     return {
@@ -65,6 +75,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "weather_lines": _weather_lines(chance),
         "calendar_lines": _calendar_lines(chance),
         "calendar_pages": _calendar_pages(chance),
+        "station_trips": _trips(chance),
     }
 
 
@@ -230,3 +241,14 @@ def _calendar_pages(chance: random.Random) -> list[dict]:
         ]
         pages.append(row | (chance.choice(faults) if chance.random() < 0.4 else {}))
     return pages
+
+
+def _trips(chance: random.Random) -> list[dict]:
+    numbers, contracts = (None, *range(1, 11)), (None, *(town[0] for town in TOWNS))
+    faults = ({}, {}, {}, {"started_at": None}, {"ended_at": None})
+    trips = [
+        trip(n, *chance.choices(numbers, k=2), contract_name=chance.choice(contracts))
+        | chance.choice(faults)
+        for n in range(400)
+    ]
+    return trips + trips[:50]

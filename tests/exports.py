@@ -23,3 +23,8 @@ def exported(folder: str) -> tuple[list[str], list[list[str]]]:
         rows += lines
     (header,) = headers
     return list(header), sorted(rows)
+
+
+def written_parts(spark, table: str) -> list[str]:
+    """The parts of an incremental table that its last load wrote."""
+    return sorted(path.name for path in Path(current(spark, table)).glob("part=*"))

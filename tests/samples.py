@@ -75,6 +75,18 @@ def record(row: Mapping, **dumping) -> str:
     return json.dumps(flat | nested, **dumping)
 
 
+def trip(trip_id: int, origin: int | None, destination: int | None, **changes) -> dict:
+    """A row of the rental log."""
+    return {
+        "trip_id": 2**40 + trip_id,
+        "contract_name": "Paris",
+        "origin_number": origin,
+        "destination_number": destination,
+        "started_at": at("2016-08-24 10:10"),
+        "ended_at": at("2016-08-24 10:25"),
+    } | changes
+
+
 def report(time: str, site: str = "07149", t="283.15", u="50", rr3="0.0") -> str:
     """A line of an observation file with ``REPORT_HEADER``."""
     return f"{site};{at(time):%Y%m%d%H%M%S};2.0;{t};{u};0.0;{rr3};0.0;0.0;0.0;"
@@ -133,9 +145,14 @@ def write_table_folders(folder: Path, **rows: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def write_table_file(folder: Path | str, name: str, rows: Sequence[Mapping]) -> None:
+    """Write a table as one file, over any that is there."""
+    pq.write_table(arrow_table(name, rows), tables.table_path(str(folder), name))
+
+
 def write_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
-    """Write all six input tables into a folder; those without rows are empty."""
+    """Write all input tables into a folder; those without rows are empty."""
     for name in tables.SCHEMAS:
-        pq.write_table(arrow_table(name, rows.pop(name, [])), tables.table_path(str(folder), name))
+        write_table_file(folder, name, rows.pop(name, []))
     assert not rows, f"no such tables: {list(rows)}"
     return str(folder)

@@ -7,18 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from spokewind.operators.describing import sum_counts
 from spokewind.sources import files, incremental, tables
+from spokewind.sources.changes import fingerprint
 from spokewind.sources.delimited import read_records
-from spokewind.sources.incremental import (
-    IncrementalTable,
-    Load,
-    by_date,
-    read_incremental,
-    take_delivery,
-)
+from spokewind.sources.incremental import IncrementalTable, Load, by_date, read_incremental
 from spokewind.sources.outputs import Versions, read_delimited, write_delimited, write_table
 from spokewind.sources.scratch import materialize, output_folder, shared_folder
 from spokewind.sources.text_files import read_lines
@@ -89,6 +83,15 @@ def test_only_a_finished_version_replaces_the_current_one(spark, out_dir):
     assert versions.superseded() == [first, unfinished]
 
 
+def test_the_current_version_is_found_without_listing_history(spark, out_dir, monkeypatch):
+    versions = Versions(spark, out_dir)
+    versions.begin()
+    monkeypatch.delattr(files, "child_names")
+    for number in range(2, 20):
+        versions.finish(versions.begin())
+        assert versions.current() == f"{out_dir}/v{number:06d}"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))
@@ -150,9 +153,9 @@ class TestIncrementalTable:
             read_incremental(spark, out_dir)
 
 
-def test_a_delivery_is_named_by_its_rows_in_any_order(spark):
+def test_a_fingerprint_names_rows_in_any_order(spark):
     def name(*rows):
-        return take_delivery(spark.createDataFrame(list(rows), "a int, b int"), F.lit("all")).load
+        return fingerprint(spark.createDataFrame(list(rows), "a int, b int"))
 
     assert name((1, None), (2, 3)) == name((2, 3), (1, None))
     assert name((1, None), (2, 3)) != name((None, 1), (2, 3))
