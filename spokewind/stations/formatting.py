@@ -14,6 +14,7 @@ from spokewind.sources import tables
 from spokewind.sources.outputs import (
     PREVIEW_ROWS,
     Versions,
+    clustered,
     read_table,
     report,
     write_counted,
@@ -72,13 +73,17 @@ def format_snapshots(landed: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def store_formatted(landed: DataFrame, path: str, strict: bool = False) -> int:
+def store_formatted(
+    landed: DataFrame, path: str, strict: bool = False, unordered: bool = False
+) -> int:
     """Write the formatted table, report its shape and return its row count.
 
     It is partitioned by date, so that extracts read only their own days. Rows are landed in order
-    of arrival, so a task holds few dates and nothing needs shuffling.
+    of arrival, so a task holds few dates and only ``unordered`` ones need shuffling.
     """
     formatted = format_snapshots(landed, strict)
+    if unordered:
+        formatted = clustered(formatted, ["date"])
     row_count = write_counted(formatted, path, partition_by=["date"])
     report(
         landed.sparkSession,
@@ -97,15 +102,20 @@ def read_formatted(spark: SparkSession, path: str) -> DataFrame:
 
 
 def station_format(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    unordered: bool = False,
 ) -> DataFrame:
     """Give every landed snapshot its time, date and weekday, and repair its company name.
 
     Writes ``formatted`` and refuses to overwrite it. With ``strict``, a snapshot without a readable
-    time fails the job instead of staying undated.
+    time fails the job instead of staying undated. Pass ``unordered`` for a table that is not in
+    order of arrival; each date's rows are then brought together, so that it gets few files.
     """
     path = f"{output_folder(spark, out_dir)}/formatted"
-    store_formatted(tables.station_snapshots(spark, data_dir), path, strict)
+    store_formatted(tables.station_snapshots(spark, data_dir), path, strict, unordered)
     return read_formatted(spark, path)
 
 

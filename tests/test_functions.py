@@ -144,6 +144,7 @@ def test_a_record_is_exactly_one_json_object(spark):
         '{"\\u0061": 1.5, "b": "2"}': (None, None),
     }
     others = ['{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "[{}]", "{'a': 1}", "3", "null", ""]
+    others.append('{"a": 1},{"end of text":true}] junk')
     lines = spark.createDataFrame([(line,) for line in [*records, *others]], "line string")
     parsed = json_text.with_object(lines, "line", "found", "a bigint, b bigint").collect()
     assert {line: found and found[:2] for line, found in parsed} == records | dict.fromkeys(others)
