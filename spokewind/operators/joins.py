@@ -1,14 +1,14 @@
 """Equi-joins that hold up when one key has a large share of the rows."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
-from spokewind.operators.skew import shuffle_partitions, skew_of
+from spokewind.operators.skew import fair_share, shuffle_partitions, skew_of
 from spokewind.sources.scratch import materialize_observing
 
 # A list of hot keys up to this size is broadcast whatever the session's threshold.
@@ -46,28 +46,51 @@ def measure(rows: DataFrame) -> Measured:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """About how much memory each row takes."""
+    """About how many bytes each row takes."""
     fields = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
     return sum(fields, F.lit(_ROW_BYTES).cast("bigint"))
 
 
+@dataclass(frozen=True)
+class Dealt:
+    """Facts shuffled by key and ``_salt``, and the number of shares of each ``hot`` key."""
+
+    rows: DataFrame
+    on: Sequence[str]
+    hot: Measured
+
+    def join(
+        self, other: DataFrame, how: str = "inner", condition: Column | None = None
+    ) -> DataFrame:
+        """An inner, left, semi or anti join for which only ``other`` is shuffled."""
+        replicated = _salted(
+            other, self.on, self.hot, lambda shares: F.explode(F.sequence(F.lit(0), shares - 1))
+        )
+        return _join(self.rows, replicated, [*self.on, "_salt"], how, condition).drop("_salt")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame | Measured,
     on: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a table that has few rows per key but may have very many keys.
 
     A lookup measured to be small is broadcast and the facts stay where they are. Otherwise both
-    sides are shuffled, with the facts of hot keys split over several tasks.
+    sides are shuffled, with the facts of hot keys split over several tasks. To find those keys the
+    facts are read once more, unless :func:`deal` can be given cheaper ``key_counts``.
     """
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
     other = measured.for_join()
-    if not measured.fits_broadcast and (skew := skew_of(facts, *on)).is_hot:
-        share = skew.fair_share / SHARES_PER_TASK
-        return salted_join(facts, other, on, how, condition, rows_per_share=share)
+    if not measured.fits_broadcast:
+        if key_counts is not None:
+            return deal(facts, on, key_counts).join(other, how, condition)
+        if (skew := skew_of(facts, *on)).is_hot:
+            share = skew.fair_share / SHARES_PER_TASK
+            return salted_join(facts, other, on, how, condition, rows_per_share=share)
     return _join(facts, other, on, how, condition)
 
 
@@ -80,33 +103,46 @@ def salted_join(
     *,
     rows_per_share: float,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that deals a hot key's facts over several tasks.
+    """An inner, left, semi or anti join that deals a hot key's facts over several tasks."""
+    return deal(facts, on, rows_per_share=rows_per_share).join(other, how, condition)
 
-    Keys are counted first. Only those with more than ``rows_per_share`` facts are split, and only
-    their rows of ``other`` are replicated. The salt is a hash of the whole row, so a task that is
-    run again sends each row to the same place; drop whole copies beforehand if they can be many.
+
+def deal(
+    facts: DataFrame,
+    on: Sequence[str],
+    key_counts: DataFrame | None = None,
+    rows_per_share: float | None = None,
+) -> Dealt:
+    """Shuffle facts for joins, splitting the keys that have more than a fair share of them.
+
+    ``key_counts`` has about each key's number of facts as ``count``; by default they are counted.
+    The salt is a hash of the whole row, so a task that is run again sends each row to the same
+    place, and copies meet; drop them beforehand if they can be many.
     """
-    hot = measure(
-        facts.groupBy(*(F.col(key).alias(f"_hot_{key}") for key in on))
-        .agg(F.ceil(F.count("*") / rows_per_share).alias("_shares"))
-        .where(F.col("_shares") > 1)
-    )
-    if hot.row_count == 0:
-        return _join(facts, other, on, how, condition)
-    listed = F.broadcast(hot.rows) if hot.size_bytes <= HOT_KEYS_BYTES else hot.for_join()
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in on]
-        return rows.join(listed, is_hot, "left").select(*rows.columns, salt.alias("_salt"))
+    counts = facts.groupBy(*on).count() if key_counts is None else key_counts
+    if rows_per_share is None:
+        counts, found = materialize_observing(counts, total=F.sum("count"))
+        rows_per_share = fair_share(facts, found["total"] or 0) / SHARES_PER_TASK
+    names = (F.col(key).alias(f"_hot_{key}") for key in on)
+    shares = counts.select(*names, F.ceil(F.col("count") / rows_per_share).alias("_shares"))
+    hot = measure(shares.where(F.col("_shares") > 1))
+    salted = _salted(facts, on, hot, lambda n: F.pmod(F.xxhash64(*facts.columns), n))
+    # A stated number of partitions keeps shares apart that are small in bytes but heavy in matches.
+    return Dealt(salted.repartition(shuffle_partitions(facts), *on, "_salt"), on, hot)
+
+
+def short_list(keys: Measured) -> DataFrame:
+    """A list of exceptional keys, marked for broadcast if it is within ``HOT_KEYS_BYTES``."""
+    return F.broadcast(keys.rows) if keys.size_bytes <= HOT_KEYS_BYTES else keys.for_join()
 
+
+def _salted(
+    rows: DataFrame, on: Sequence[str], hot: Measured, salt: Callable[[Column], Column]
+) -> DataFrame:
+    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in on]
     shares = F.coalesce("_shares", F.lit(1))
-    salted_keys = [*on, "_salt"]
-    # A stated number of partitions keeps shares apart that are small in bytes but heavy in matches.
-    tasks = shuffle_partitions(facts)
-    dealt = salted(facts, F.pmod(F.xxhash64(*facts.columns), shares))
-    replicated = salted(other, F.explode(F.sequence(F.lit(0), shares - 1)))
-    joined = _join(dealt.repartition(tasks, *salted_keys), replicated, salted_keys, how, condition)
-    return joined.drop("_salt")
+    marked = rows.join(short_list(hot), is_hot, "left")
+    return marked.select(*rows.columns, salt(shares).alias("_salt"))
 
 
 def _join(

@@ -1,12 +1,13 @@
 """Scaling a sparse matrix towards given row and column totals."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewind.operators.joins import Measured, lookup_join, measure
+from spokewind.operators.joins import Measured, deal, lookup_join, measure
 from spokewind.sources.scratch import materialize
 
 
@@ -23,23 +24,39 @@ def fit_margins(
     """Iterative proportional fitting: each pass scales ``value`` to the first, then the second.
 
     A fitted cell is its starting value times one factor per side. Only those two vectors change,
-    so the cells are stored once and every step is a map-side sum over them.
+    so the cells are stored once and stay where they are. Factors that are too many to broadcast are
+    sent to a cached copy of the cells, which is shuffled by their keys once.
     """
     if passes < 1:
         raise ValueError("fitting takes at least one pass")
-    stored = materialize(cells)
+    stored, dealt = materialize(cells), {}
 
-    def scaled(rows: DataFrame, margin: Margin, factors: Measured) -> DataFrame:
-        joined = lookup_join(rows, factors, margin.keys)
+    def scaled(joined: DataFrame) -> DataFrame:
         return joined.withColumn(value, F.col(value) * F.col("_factor")).drop("_factor")
 
+    def cells_times(factors: Measured, margin: Margin) -> DataFrame:
+        if factors.fits_broadcast:
+            return scaled(lookup_join(stored, factors, margin.keys))
+        if margin.total not in dealt:
+            shuffled = deal(stored, margin.keys)
+            cached = shuffled.rows.sortWithinPartitions(*margin.keys, "_salt").persist()
+            # Spark relies on the partitioning of a cache only once it has been filled.
+            cached.count()
+            dealt[margin.total] = replace(shuffled, rows=cached)
+        return scaled(dealt[margin.total].join(factors.rows))
+
     def factors_for(rows: DataFrame, margin: Margin) -> Measured:
         factor = F.max(margin.total) / F.sum(value)
         return measure(rows.groupBy(*margin.keys).agg(factor.alias("_factor")))
 
     by_second = stored
-    for _ in range(passes):
-        first_factors = factors_for(by_second, first)
-        second_factors = factors_for(scaled(stored, first, first_factors), second)
-        by_second = scaled(stored, second, second_factors)
-    return scaled(by_second, first, first_factors).select(*cells.columns)
+    try:
+        for _ in range(passes):
+            first_factors = factors_for(by_second, first)
+            by_second = cells_times(factors_for(cells_times(first_factors, first), second), second)
+    finally:
+        for copy in dealt.values():
+            copy.rows.unpersist()
+    counts = stored.groupBy(*first.keys).count()
+    fitted = scaled(lookup_join(by_second, first_factors, first.keys, key_counts=counts))
+    return fitted.select(*cells.columns)

@@ -6,21 +6,21 @@ cuts each history into slices, works on the slices in parallel and mends the cut
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokewind.functions.times import just_before, minutes, period_number
-from spokewind.operators.joins import lookup_join, measure
+from spokewind.operators.joins import lookup_join, measure, short_list
 from spokewind.operators.ranking import first_per, last_per
 from spokewind.operators.skew import shuffle_partitions, skew_of
 from spokewind.sources.scratch import materialize
 
-# An as-of join looks states up by period, and those that hold only briefly by the minute.
+# An as-of join looks states up by period, and by the minute in a period with over so many of them.
 STATE_PERIOD_MINUTES = 180
-BRIEF_STATE_MINUTES = 10
+CROWDED_STATES = 8
 
 _BACK, _AHEAD = -1, 1
 
@@ -206,36 +206,59 @@ def timeline(
 
 
 def asof_join(
-    events: DataFrame, states: DataFrame, keys: Sequence[str], since: str, within_minutes: int
+    events: DataFrame,
+    states: DataFrame,
+    keys: Sequence[str],
+    since: str,
+    within_minutes: int,
+    event_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each event its key's latest state, at or before it and recent enough, or nulls.
 
     ``states`` has at most one row per key and second of ``timestamp``, which is returned as
-    ``since``. Each state is listed under the periods, or if it is brief the minutes, in which it
-    holds. An event therefore meets only a few states, however many its key has.
+    ``since``. Each state is listed under the periods in which it holds, and in a crowded period
+    under the minutes. One join thus shows an event only a few states, however many its key has.
+
+    ``event_counts``, a rough ``count`` of events per key and ``timestamp``, spares computing the
+    events a second time to find hot keys.
     """
     time, until = F.col("timestamp"), F.col("_until")
     values = [name for name in states.columns if name not in (*keys, "timestamp")]
     holds_until = F.coalesce(just_before(F.col("next.timestamp")), time + minutes(within_minutes))
-    spans = materialize(
+    begins = F.col("_state")[since]
+    period = partial(period_number, period_minutes=STATE_PERIOD_MINUTES)
+    listed = measure(
         Timeline.of_days(states, keys, ["timestamp"])
         .with_next(within_minutes)
         .withColumns({"_state": F.struct(time.alias(since), *values), "_until": holds_until})
         .select(*keys, "_state", "_until")
+        .withColumn("_period", F.explode(F.sequence(period(begins), period(until))))
     )
-    begins = F.col("_state")[since]
-    is_brief = until < begins + minutes(BRIEF_STATE_MINUTES)
-
-    joined = events.withColumn("_found", F.lit(None).cast(spans.schema["_state"].dataType))
-    for period, chosen in ((STATE_PERIOD_MINUTES, ~is_brief), (1, is_brief)):
-        periods = F.sequence(period_number(begins, period), period_number(until, period))
-        listed = measure(spans.where(chosen).withColumn("_period", F.explode(periods)))
-        if listed.row_count:
-            seeking = joined.withColumn("_period", period_number(time, period))
-            joined = lookup_join(
-                seeking, listed, [*keys, "_period"], "left", condition=time.between(begins, until)
-            ).select(*events.columns, F.coalesce("_found", "_state").alias("_found"))
-    return joined.select(*events.columns, "_found.*")
+    by_period = [*keys, "_period"]
+    sizes = listed.rows.groupBy(by_period).agg((F.count("*") > CROWDED_STATES).alias("_crowded"))
+    crowded = measure(sizes.where("_crowded"))
+
+    def with_minute(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        if not crowded.row_count:
+            return rows
+        start = F.col("_period") * STATE_PERIOD_MINUTES
+        low, high = (period_number(each, 1) - start for each in (first, last))
+        own = F.sequence(F.greatest(low, F.lit(0)), F.least(high, F.lit(STATE_PERIOD_MINUTES - 1)))
+        minute = F.explode(F.when(F.col("_crowded"), own).otherwise(F.array(F.lit(-1))))
+        marked = rows.join(short_list(crowded), by_period, "left")
+        return marked.withColumn("_minute", minute).drop("_crowded")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return with_minute(rows.withColumn("_period", period(time)), time, time)
+
+    on = by_period
+    if crowded.row_count:
+        on, listed = [*by_period, "_minute"], measure(with_minute(listed.rows, begins, until))
+    if event_counts is not None:
+        event_counts = placed(event_counts).groupBy(on).agg(F.sum("count").alias("count"))
+    holds = time.between(begins, until)
+    joined = lookup_join(placed(events), listed, on, "left", holds, event_counts)
+    return joined.select(*events.columns, "_state.*")
 
 
 def _continues(

@@ -34,10 +34,15 @@ def skew_of(rows: DataFrame, *key: str | Column) -> Skew:
     counts = [count for _, count in buckets.collect()]
     return Skew(
         largest_group=max(counts, default=0) - sum(counts) // _BUCKETS,
-        fair_share=max(math.ceil(sum(counts) / shuffle_partitions(rows)), SMALL_GROUP_ROWS),
+        fair_share=fair_share(rows, sum(counts)),
     )
 
 
+def fair_share(rows: DataFrame, row_count: int) -> int:
+    """How many of so many rows one task should get at most."""
+    return max(math.ceil(row_count / shuffle_partitions(rows)), SMALL_GROUP_ROWS)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
