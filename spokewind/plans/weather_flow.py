@@ -9,29 +9,27 @@ from pyspark.sql import functions as F
 from spokewind import defaults
 from spokewind.operators.ranking import last_per
 from spokewind.sources import tables
+from spokewind.sources.changes import fingerprint
 from spokewind.sources.outputs import Versions, ensure_table, read_delimited, write_delimited
 from spokewind.sources.scratch import materialize, output_folder
 from spokewind.threads import together
 from spokewind.weather import calendar_pages as pages
-from spokewind.weather.calendar_files import CALENDAR_FIELDS
+from spokewind.weather.calendar_files import CALENDAR_FIELDS, CALENDAR_SCHEMA
 from spokewind.weather.mix import mix_summaries
 from spokewind.weather.monthly_files import SiteArchive
 
-CALENDAR_SCHEMA = "date date, weather string, tempMax double, tempMin double, precipitation double"
 
-
-def write_site_calendar(fetched: DataFrame, site: str, start: str, end: str, folder: str) -> None:
+def write_site_calendar(wanted: DataFrame, start: str, end: str, folder: str) -> None:
     """Export a site's ``days`` in a period, and the ``misfit_pages`` that were passed over.
 
     Each month comes from its latest page that gives exactly one row per day.
     """
     first, after_last = map(datetime.date.fromisoformat, (start, end))
-    wanted = pages.pages_of_period(fetched, start, end).where(F.col("numer_sta") == site)
     parsed = materialize(pages.parse_pages(wanted))
     chosen = last_per(parsed.where(pages.fills_month()), ["month_start"], pages.FETCH_ORDER)
     days = pages.page_days(chosen).where((F.col("date") >= first) & (F.col("date") < after_last))
     together(
-        fetched.sparkSession,
+        wanted.sparkSession,
         partial(write_delimited, days.select(*CALENDAR_FIELDS), f"{folder}/days"),
         partial(write_delimited, pages.misfit_pages(parsed), f"{folder}/misfit_pages"),
     )
@@ -48,15 +46,17 @@ def weather_end_to_end(
     """Run one site's whole weather flow: pages to calendar, files to summaries, and their join.
 
     ``end`` is excluded. Writes ``site_calendar``, ``monthly`` and ``site_weather``. Running again
-    with the same ``out_dir`` keeps what is finished and redoes the rest.
+    with the same ``out_dir`` redoes what is unfinished or what new files and pages affect.
     """
     out_dir = output_folder(spark, out_dir)
-    period = {"site": site, "start": start, "end": end}
+    fetched = tables.calendar_pages(spark, data_dir)
+    wanted = pages.pages_of_period(fetched, start, end).where(F.col("numer_sta") == site)
+    fetches = fingerprint(wanted.select("url", *pages.FETCH_ORDER))
+    period = {"site": site, "start": start, "end": end, "fetches": fetches}
     archive = SiteArchive(spark, out_dir, site)
 
     def export_calendar() -> str:
-        fetched = tables.calendar_pages(spark, data_dir)
-        write = partial(write_site_calendar, fetched, site, start, end)
+        write = partial(write_site_calendar, wanted, start, end)
         return Versions(spark, f"{out_dir}/site_calendar").ensure(write, **period)
 
     def summarise_observations() -> DataFrame:

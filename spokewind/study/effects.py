@@ -15,7 +15,7 @@ from spokewind.sources import tables
 from spokewind.stations.readings import STATION, pairs
 from spokewind.stations.usage import daily_pickups
 from spokewind.study.sites import CONTRACT_DAY, contract_sites, per_contract
-from spokewind.weather.calendar_files import day_labels
+from spokewind.weather.calendar_files import calendar_entries, day_labels
 from spokewind.weather.observations import (
     REPORT_STEP_MINUTES,
     daily_means,
@@ -36,7 +36,7 @@ def usage_by_weather_label(spark: SparkSession, data_dir: str) -> DataFrame:
     ``relative_use`` is 1 for a label whose days are as busy as all labelled days of that kind.
     """
     labels = per_contract(
-        day_labels(tables.calendar_lines(spark, data_dir)), tables.weather_sites(spark, data_dir)
+        day_labels(calendar_entries(spark, data_dir)), tables.weather_sites(spark, data_dir)
     )
     kind_of_day = Window.partitionBy("contract_name", "weekend")
     use = F.col("pickups") / F.col("pair_count")

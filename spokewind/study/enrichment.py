@@ -1,20 +1,24 @@
 """Snapshots and bike use with the weather attached. Weather never drops or multiplies a row."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewind import defaults
-from spokewind.operators.joins import lookup_join, measure
+from spokewind.functions.times import parse_fractional_time
+from spokewind.operators.joins import Measured, deal, lookup_join, measure
 from spokewind.operators.sequences import asof_join
+from spokewind.operators.skew import skew_of
 from spokewind.sources import tables
 from spokewind.sources.outputs import write_table
 from spokewind.sources.scratch import output_folder
 from spokewind.stations.extracts import between_days, formatted_between, of_contract
-from spokewind.stations.readings import STATION, readings
+from spokewind.stations.readings import STATION, is_reading, polls_with_copies
 from spokewind.stations.usage import daily_pickups
-from spokewind.study.sites import CONTRACT_DAY, contract_sites, per_contract
+from spokewind.study.sites import CONTRACT_DAY, contract_sites
 from spokewind.weather.mix import MIX_VALUES, daily_weather
-from spokewind.weather.observations import SENDING_ORDER, last_sent, usable_reports
+from spokewind.weather.observations import SENDING_ORDER, SITE_DAY, last_sent, usable_reports
 
 # A report no longer describes the weather after two missed ones.
 REPORT_FRESH_MINUTES = 6 * 60
@@ -39,9 +43,7 @@ def contract_week_weather(
         .select("oid", "number", "timestamp", "date", "day_dig", "status", "available_bikes")
         .distinct()
     )
-    weather = daily_weather(
-        tables.weather_lines(spark, data_dir), tables.calendar_lines(spark, data_dir), site
-    )
+    weather = daily_weather(spark, data_dir, site)
     joined = lookup_join(week, weather.where(between_days(after, before)), ["date"], "left")
     path = f"{output_folder(spark, out_dir)}/contract_week_weather"
     return write_table(joined.select(*week.columns, *MIX_VALUES), path)
@@ -54,15 +56,20 @@ def snapshot_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     measures = ["temperature", "ff", "rr3"]
     sites = measure(contract_sites(tables.weather_sites(spark, data_dir)))
-    seen = readings(tables.station_snapshots(spark, data_dir))
+    snapshots = tables.station_snapshots(spark, data_dir).where(is_reading())
+    # A readable time starts with its hour, so hot keys are found without parsing every time.
+    hour = F.substring("collect_time", 1, len("yyyy-MM-dd HH")).alias("hour")
+    per_hour = snapshots.groupBy("contract_name", hour).count()
+    hours = per_hour.join(sites.for_join(), "contract_name", "left")
     reports = usable_reports(tables.weather_lines(spark, data_dir))
     relevant = lookup_join(reports, sites, ["numer_sta"], "semi")
     joined = asof_join(
-        lookup_join(seen, sites, ["contract_name"], "left"),
+        _sited_readings(snapshots, sites),
         last_sent(relevant, measures).drop(*SENDING_ORDER),
         ["numer_sta"],
         "report_time",
         REPORT_FRESH_MINUTES,
+        hours.withColumn("timestamp", parse_fractional_time(F.concat("hour", F.lit(":00:00.0")))),
     )
     return joined.select(
         "oid", *STATION, "timestamp", "available_bikes", "numer_sta", "report_time", *measures
@@ -76,14 +83,20 @@ def usage_weather_daily(
 
     Writes ``usage_weather_daily``.
     """
-    weather = daily_weather(
-        tables.weather_lines(spark, data_dir), tables.calendar_lines(spark, data_dir)
-    )
-    sites = tables.weather_sites(spark, data_dir)
     study = (
         daily_pickups(tables.station_snapshots(spark, data_dir), ["contract_name"])
-        .join(per_contract(weather, sites), list(CONTRACT_DAY), "left")
-        .join(contract_sites(sites), "contract_name", "left")
+        .join(contract_sites(tables.weather_sites(spark, data_dir)), "contract_name", "left")
+        .join(daily_weather(spark, data_dir), list(SITE_DAY), "left")
         .select(*CONTRACT_DAY, "pair_count", "pickups", "numer_sta", *MIX_VALUES)
     )
     return write_table(study, f"{output_folder(spark, out_dir)}/usage_weather_daily")
+
+
+def _sited_readings(snapshots: DataFrame, sites: Measured) -> DataFrame:
+    """Each reading once, with its site. If that join needs a shuffle, it also drops the copies."""
+    seen = polls_with_copies(snapshots, "available_bikes")
+    counts = snapshots.groupBy("contract_name").count()
+    if sites.fits_broadcast or skew_of(snapshots, "_id").is_hot:
+        return lookup_join(seen.distinct(), sites, ["contract_name"], "left", key_counts=counts)
+    dealt = deal(seen, ["contract_name"], counts)
+    return replace(dealt, rows=dealt.rows.distinct()).join(sites.for_join(), "left")

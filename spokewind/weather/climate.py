@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewind.functions.times import floor_time, in_seconds, minutes, period_number, period_start
+from spokewind.operators.skew import shuffle_partitions
 from spokewind.sources import tables
 from spokewind.weather.observations import REPORT_STEP_MINUTES, last_sent, usable_reports
 
 LONGEST_BRIDGE_MINUTES = 12 * 60
 
-# A mistyped year opens a gap of millions of marks, which are listed this many at a time.
+# A mistyped year opens a gap of millions of marks, which tasks list this many at a time.
 _MARKS_PER_ARRAY = 10_000
 
 
@@ -35,6 +36,7 @@ def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         steps.withColumn("before", F.lag("last").over(by_step))
         .withColumn("first_step", F.coalesce(F.lag(step).over(by_step) + 1, step))
         .withColumn("chunk", F.explode(F.sequence("first_step", step, F.lit(_MARKS_PER_ARRAY))))
+        .repartition(shuffle_partitions(steps), "numer_sta", chunk)
         .withColumn("each", F.explode(F.sequence(chunk, chunk_end)))
         .withColumn("mark", period_start(F.col("each"), REPORT_STEP_MINUTES))
     )

@@ -8,7 +8,8 @@ from spokewind.operators.joins import lookup_join
 from spokewind.sources import tables
 from spokewind.sources.outputs import write_table
 from spokewind.sources.scratch import output_folder
-from spokewind.weather.calendar_files import CALENDAR_VALUES, entries, final_entries
+from spokewind.weather.calendar_files import CALENDAR_VALUES, calendar_entries, final_entries
+from spokewind.weather.calendar_pages import calendar_extract
 from spokewind.weather.monthly_files import SiteArchive
 from spokewind.weather.observations import AIR_MEASURES, SITE_DAY, daily_means, usable_reports
 
@@ -24,11 +25,13 @@ def mix_summaries(summaries: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def daily_weather(
-    weather_lines: DataFrame, calendar_lines: DataFrame, site: str | None = None
+    spark: SparkSession, data_dir: str, site: str | None = None, calendar: str | None = None
 ) -> DataFrame:
     """One row per site and date that either source knows; ``sources`` says which do."""
-    observed = daily_means(usable_reports(weather_lines, site), AIR_MEASURES)
-    listed = final_entries(calendar_lines, site).withColumn("listed", F.lit(True))
+    reports = usable_reports(tables.weather_lines(spark, data_dir), site)
+    observed = daily_means(reports, AIR_MEASURES)
+    entries = calendar_entries(spark, data_dir, site, calendar)
+    listed = final_entries(entries).withColumn("listed", F.lit(True))
     sources = (
         F.when(F.col("listed").isNull(), "reports")
         .when(F.col("report_count").isNull(), "calendar")
@@ -40,28 +43,48 @@ def daily_weather(
 
 
 def weather_mix(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, site: str = defaults.SITE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    site: str = defaults.SITE,
+    calendar: str | None = None,
 ) -> DataFrame:
     """Join one site's stored daily summaries with its calendar file into the short weather table.
 
     Only dates on both sides appear, and one that a side repeats appears once per pairing; see
     ``weather_day_coverage`` for which those are. Writes ``weather_mix`` and refuses to overwrite.
+    ``calendar`` names an export of ``calendar_extract`` to read in place of the calendar file.
     """
     out_dir = output_folder(spark, out_dir)
     archive = SiteArchive(spark, out_dir, site)
     archive.load(tables.weather_lines(spark, data_dir))
-    mixed = mix_summaries(archive.combined(), entries(tables.calendar_lines(spark, data_dir), site))
+    mixed = mix_summaries(archive.combined(), calendar_entries(spark, data_dir, site, calendar))
     return write_table(mixed.drop("file_name"), f"{out_dir}/weather_mix")
 
 
 def weather_mix_all_sites(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, calendar: str | None = None
 ) -> DataFrame:
     """Build one row of weather per site and day, keeping the days that only one source has.
 
-    Writes ``daily_weather``.
+    Writes ``daily_weather``. ``calendar`` names an export of ``calendar_extract`` to read in place
+    of the calendar files; of several fetches of a day the latest then counts.
     """
-    daily = daily_weather(
-        tables.weather_lines(spark, data_dir), tables.calendar_lines(spark, data_dir)
-    )
+    daily = daily_weather(spark, data_dir, calendar=calendar)
     return write_table(daily, f"{output_folder(spark, out_dir)}/daily_weather")
+
+
+def calendar_export_join(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export the fetched calendars of all sites, and join the files with the daily observations.
+
+    Only days on both sides appear, once for every fetch. Writes what ``calendar_extract`` does, and
+    then ``calendar_weather``, which it refuses to overwrite.
+    """
+    out_dir = output_folder(spark, out_dir)
+    calendar_extract(spark, data_dir, out_dir)
+    entries = calendar_entries(spark, data_dir, export=f"{out_dir}/calendar").drop("line_no")
+    observed = daily_means(usable_reports(tables.weather_lines(spark, data_dir)), AIR_MEASURES)
+    joined = lookup_join(entries, observed, SITE_DAY).select(*SITE_DAY, *MIX_VALUES)
+    return write_table(joined, f"{out_dir}/calendar_weather")

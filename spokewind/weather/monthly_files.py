@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from spokewind import defaults
 from spokewind.functions.text import folder_name
+from spokewind.operators.joins import lookup_join
 from spokewind.sources import tables
 from spokewind.sources.outputs import (
     Versions,
@@ -24,6 +25,9 @@ from spokewind.weather.observations import MEASURES, RAIN_FIELDS, means, typed_r
 # How many files are loaded and recorded as finished together; a stop loses at most their work.
 FILES_PER_COMMIT = 10_000
 
+# A file that has grown is loaded again, and its editions are told apart by their number of lines.
+_EDITION = "line_count"
+
 _SCHEMAS = {
     "files": ["file_name string"],
     "detail": [
@@ -49,10 +53,15 @@ class SiteArchive:
         self._commits = Versions(spark, f"{self._root}/files")
 
     def load(self, lines: DataFrame) -> None:
-        """Load the files that no earlier run has finished, many at a time."""
-        names = lines.select("file_name").distinct()
+        """Load the files that no earlier run has finished or that have grown, many at a time."""
+        present = lines.groupBy("file_name").agg(F.count("*").alias(_EDITION))
         while True:
-            unfinished = names.join(self.files(), "file_name", "anti")
+            loaded = self.files().withColumnRenamed(_EDITION, "loaded")
+            unfinished = (
+                present.join(loaded, "file_name", "left")
+                .where(F.col(_EDITION) > F.coalesce("loaded", F.lit(0)))
+                .drop("loaded")
+            )
             chosen, found = materialize_observing(
                 unfinished.orderBy("file_name").limit(FILES_PER_COMMIT),
                 count=F.count("*"),
@@ -67,16 +76,16 @@ class SiteArchive:
                 return
 
     def files(self) -> DataFrame:
-        """The names of the finished files, also of those without a report of the site."""
-        return self._read("files")
+        """The finished files and their line counts, also those without a report of the site."""
+        return self._read("files").groupBy("file_name").agg(F.max(_EDITION).alias(_EDITION))
 
     def detail(self) -> DataFrame:
         """The stored reports."""
-        return self._read("detail")
+        return self._latest("detail")
 
     def daily(self) -> DataFrame:
         """The stored means per file and date."""
-        return self._read("daily")
+        return self._latest("daily")
 
     def combined(self) -> DataFrame:
         """The daily summaries as one stored table, written anew if files have been added."""
@@ -90,8 +99,9 @@ class SiteArchive:
         # At most FILES_PER_COMMIT names are broadcast.
         wanted = lines.join(F.broadcast(chosen), "file_name", "semi")
         reports = typed_reports(wanted, self._site, self._strict)
+        reports = reports.join(F.broadcast(chosen), "file_name")
         detail = materialize(reports.select(_schema("detail").names))
-        daily = detail.groupBy("file_name", "date").agg(*means())
+        daily = detail.groupBy("file_name", "date", _EDITION).agg(*means())
 
         def write_per_file(rows: DataFrame, name: str) -> None:
             labelled = rows.withColumn("file", folder_name(F.col("file_name")))
@@ -104,6 +114,12 @@ class SiteArchive:
             partial(write_table, chosen, f"{folder}/files"),
         )
 
+    def _latest(self, name: str) -> DataFrame:
+        rows = self._read(name)
+        if self.commit_count() > 1:
+            rows = lookup_join(rows, self.files(), ["file_name", _EDITION], "semi")
+        return rows.drop(_EDITION)
+
     def _read(self, name: str) -> DataFrame:
         folders = [f"{commit}/{name}" for commit in self._commits.finished()]
         return read_folders(self._spark, folders, _schema(name))
@@ -119,7 +135,7 @@ def weather_monthly_load(
     """Load one site's reports from the monthly files, in °C and with humidity as a fraction.
 
     Stores the reports and their daily means per input file under ``monthly``. Run again, it loads
-    only the files that are new or were not finished. With ``strict``, a report without a readable
+    only the files that are new, grown or unfinished. With ``strict``, a report without a readable
     time fails the load instead of staying undated.
     """
     archive = SiteArchive(spark, output_folder(spark, out_dir), site, strict)
@@ -142,4 +158,4 @@ def weather_months_combine(
 
 
 def _schema(name: str) -> StructType:
-    return StructType.fromDDL(", ".join(_SCHEMAS[name]))
+    return StructType.fromDDL(", ".join([*_SCHEMAS[name], f"{_EDITION} bigint"]))

@@ -11,7 +11,7 @@ from spokewind.functions.times import date_series, parse_compact_time
 from spokewind.operators.sequences import Timeline
 from spokewind.sources import tables
 from spokewind.sources.delimited import file_layouts, split_lines
-from spokewind.weather.calendar_files import entries, final_entries
+from spokewind.weather.calendar_files import calendar_entries, final_entries
 from spokewind.weather.observations import (
     RAIN_FIELDS,
     REPORT_STEP_MINUTES,
@@ -103,7 +103,7 @@ def weather_day_coverage(
         .agg(F.count("*").alias("report_count"), F.count_distinct("file_name").alias("file_count"))
     )
     listed = (
-        entries(tables.calendar_lines(spark, data_dir))
+        calendar_entries(spark, data_dir)
         .groupBy(*SITE_DAY)
         .agg(F.count("*").alias("entry_count"))
     )
@@ -120,7 +120,7 @@ def weather_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     high_error = F.abs(F.col("tempMax") - F.col("high"))
     low_error = F.abs(F.col("tempMin") - F.col("low"))
     return (
-        observed.join(final_entries(tables.calendar_lines(spark, data_dir)), list(SITE_DAY))
+        observed.join(final_entries(calendar_entries(spark, data_dir)), list(SITE_DAY))
         .dropna(subset=["high", "tempMax", "tempMin"])
         .groupBy("numer_sta", F.trunc("date", "month").alias("month_start"))
         .agg(

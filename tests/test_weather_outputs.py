@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from spokewind.plans.weather_flow import weather_end_to_end
 from spokewind.weather import monthly_files
 from spokewind.weather.calendar_pages import calendar_extract, calendar_fetch_status
 from spokewind.weather.climate import weather_gap_fill
-from spokewind.weather.mix import weather_mix
+from spokewind.weather.mix import weather_mix, weather_mix_all_sites
 from spokewind.weather.monthly_files import weather_monthly_load, weather_months_combine
 from tests.comparing import rows_of
 from tests.exports import current, exported
@@ -129,6 +130,44 @@ def test_the_flow_resumes_and_takes_the_latest_whole_page(spark, data_with, out_
     assert [path.parent.name for path in Path(out_dir).rglob("v000002")] == [output]
 
 
+def test_a_rerun_of_the_flow_takes_in_new_pages_files_and_lines(spark, data_with, out_dir):
+    pages = [page(1, "2016/8", [day_cells("Rain")] * 31), page(2, "2016/9", [day_cells()] * 30)]
+    begun = lines_of({"net/08.csv": FILES["net/08.csv"][:2]})
+    weather_end_to_end(spark, data_with(weather_lines=begun, calendar_pages=pages[:1]), out_dir)
+
+    grown = data_with(weather_lines=lines_of(FILES), calendar_pages=pages)
+    joined = weather_end_to_end(spark, grown, out_dir).select("avg_temperature", "weather")
+    assert rows_of(joined) == [(10.0, "Clear"), (10.0, "Rain"), (18.0, "Rain")]
+
+
+def test_the_exported_calendar_feeds_both_joins(spark, data_with, out_dir):
+    label = ' Rain; "Fog"\n'
+    pages = [
+        page(1, "2016/9", [day_cells(label)] * 30, fetched="2016-10-02"),
+        page(2, "2016/9", [day_cells("Earlier")] * 30, fetched="2016-10-01"),
+        page(3, "2016/9", [day_cells("", high="-")] * 30, site="00042"),
+    ]
+    data_dir = data_with(weather_lines=lines_of(FILES), calendar_pages=pages)
+    calendar_extract(spark, data_dir, out_dir)
+    one_site = weather_mix(spark, data_dir, calendar=f"{out_dir}/calendar")
+    assert rows_of(one_site.select("weather")) == [(label,), ("Earlier",)]
+
+    Path(data_dir, "calendar_lines.parquet").unlink()
+    Path(data_dir, "calendar_lines").symlink_to(current(spark, f"{out_dir}/calendar"))
+    all_sites = weather_mix_all_sites(spark, data_dir).where("sources = 'both'")
+    assert rows_of(all_sites.select("numer_sta", "weather", "tempMax")) == [
+        ("00042", "", None),
+        ("07149", label, 21.0),
+    ]
+
+
+def test_a_long_gap_is_filled_by_several_tasks(spark, data_with):
+    reports = [REPORT_HEADER, report("1916-08-01"), report("2016-08-01")]
+    filled = weather_gap_fill(spark, data_with(weather_lines=lines_of({"08.csv": reports})))
+    per_task = [count for _, count in filled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 36_525 * 8 + 1 and max(per_task) < sum(per_task) / 3
+
+
 def test_only_gaps_of_up_to_twelve_hours_are_bridged(spark, data_with):
     kelvins = {"01 01:30": "273.15", "01 13:30": "281.15", "02 03:00": "283.15"}
     reports = [report(f"2016-08-{time}", t=kelvin) for time, kelvin in kelvins.items()]
