@@ -13,15 +13,15 @@ from spokewind import defaults
 from spokewind.models.layout import FEATURE_DIGITS, in_fixed_order
 from spokewind.sources import tables
 from spokewind.sources.scratch import materialize
-from spokewind.weather.calendar_files import day_labels
+from spokewind.weather.calendar_files import calendar_entries, day_labels
 from spokewind.weather.observations import SITE_DAY, usable_reports
 
-# The model chooses among this many of the commonest labels; rarer ones are slips of spelling.
-MOST_LABELS = 32
-
 # Below every real measure, so that a tree can split off the days that lack one.
 MISSING = -1_000.0
 
+# Spark grows no deeper trees.
+_GREATEST_DEPTH = 30
+
 
 def day_features(reports: DataFrame) -> DataFrame:
     """An array of ``measures`` per site and date: levels and extremes of air, wind and rain."""
@@ -41,24 +41,23 @@ def weather_label_model(
 ) -> DataFrame:
     """Label every observed day from ``holdout_start`` on, also those that the calendar lacks.
 
-    A random forest learns from the labelled days before. ``weather`` is the calendar's own label,
+    A random forest learns from all labelled days before. ``weather`` is the calendar's own label,
     for comparison. Without a single labelled day to learn from, nothing is predicted.
     """
     days = materialize(
         day_features(usable_reports(tables.weather_lines(spark, data_dir)))
-        .join(day_labels(tables.calendar_lines(spark, data_dir)), list(SITE_DAY), "left")
+        .join(day_labels(calendar_entries(spark, data_dir)), list(SITE_DAY), "left")
         .select(*SITE_DAY, "weather", array_to_vector("measures").alias("features"))
     )
     is_past = F.col("date") < datetime.date.fromisoformat(holdout_start)
     labelled = days.where(is_past & F.col("weather").isNotNull())
     commonest = labelled.groupBy("weather").count().orderBy(F.desc("count"), "weather")
-    day_counts = dict(commonest.take(MOST_LABELS))
+    day_counts = dict(commonest.collect())
 
     scored, predicted = days.where(~is_past), F.lit(None).cast("string")
     if day_counts:
         labels = F.lit(list(day_counts))
         training = labelled.withColumn("label", F.array_position(labels, F.col("weather")) - 1)
-        training = training.where(F.col("label") >= 0)
         model = _grow_forest(training, len(day_counts), sum(day_counts.values()))
         scored, predicted = model.transform(scored), F.get(labels, F.col("prediction").cast("int"))
     return scored.select(*SITE_DAY, "weather", predicted.alias("predicted_weather"))
@@ -68,5 +67,9 @@ def _grow_forest(training: DataFrame, classes: int, row_count: int) -> Model:
     # A forest of two classes holds on to its session, and then cannot be sent to the executors.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 3)}}
     examples = in_fixed_order(training, SITE_DAY, row_count).withMetadata("label", nominal)
-    forest = RandomForestClassifier(numTrees=20, maxDepth=7, minInstancesPerNode=3, seed=0)
+    # With many labels, trees need more thresholds and depth for each to get a leaf.
+    depth, bins = min(max(7, classes // 2), _GREATEST_DEPTH), max(32, 2 * classes)
+    forest = RandomForestClassifier(
+        numTrees=20, maxDepth=depth, maxBins=bins, minInstancesPerNode=3, seed=0
+    )
     return forest.fit(examples)
