@@ -1,9 +1,10 @@
-"""Trips between stations, which the feed does not record."""
+"""Trips between stations, which the feed does not record and only some stations log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewind.geography.proximity import IN_CONTRACT
+from spokewind.operators.joins import lookup_join
 from spokewind.operators.margins import Margin, fit_margins
 from spokewind.operators.spatial import as_targets, pairs_within
 from spokewind.sources import tables
@@ -50,3 +51,38 @@ def station_trip_matrix(spark: SparkSession, data_dir: str, radius_m: float = RI
         FITTING_PASSES,
     )
     return fitted.drop("pickups", "other_returns")
+
+
+def trip_matrix_score(spark: SparkSession, data_dir: str, radius_m: float = RIDE_M) -> DataFrame:
+    """Score the estimated trips against the recorded ones, for each station that keeps a log.
+
+    Only trips that ended at another station count. ``covered_share`` of them went where the matrix
+    has a row. ``overlap`` is how much the two distributions over destinations have in common: 1 if
+    they are equal, and null for a station that the matrix lacks.
+    """
+    origin = [*IN_CONTRACT, "origin_number"]
+    route = [*origin, "destination_number"]
+    recorded = (
+        tables.station_trips(spark, data_dir)
+        .dropna(subset=[*route, "started_at"])
+        .where(F.col("origin_number") != F.col("destination_number"))
+        .groupBy(route)
+        .agg(F.count_distinct("trip_id").alias("ridden"))
+    )
+    estimated = station_trip_matrix(spark, data_dir, radius_m)
+    routes = materialize(recorded.join(estimated, route, "full"))
+    totals = routes.groupBy(origin).agg(
+        F.sum("ridden").alias("recorded_trips"),
+        F.coalesce(F.sum("trips"), F.lit(0.0)).alias("estimated_trips"),
+    )
+    in_matrix = F.col("trips").isNotNull()
+    share = F.coalesce("ridden", F.lit(0)) / F.col("recorded_trips")
+    common = F.least(share, F.col("trips") / F.col("estimated_trips"))
+    return (
+        lookup_join(routes, totals.where(F.col("recorded_trips") > 0), origin)
+        .groupBy(totals.columns)
+        .agg(
+            F.sum(F.when(in_matrix, share).otherwise(0.0)).alias("covered_share"),
+            F.sum(F.when(in_matrix, common)).alias("overlap"),
+        )
+    )

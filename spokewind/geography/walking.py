@@ -1,6 +1,6 @@
 """The network of short walks, in which stations of a contract are linked if they lie close."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewind.functions.geo import curve_index
@@ -55,8 +55,10 @@ def station_walk_to_banking(
     spots = materialize(nearest.select(*spot, "node", place, F.col("distance_m").alias("walk_m")))
 
     settled = F.col("walk_m").isNotNull()
-    remote = as_targets(spots.where(~settled).select(*spot, "node"), IN_CONTRACT)
-    links = pairs_within(spots, remote, IN_CONTRACT, link_m).select(
+    reachable = _linked_to(spots, settled, link_m)
+    remote = as_targets(reachable.where(~settled).select(*spot, "node"), IN_CONTRACT)
+    elsewhere = F.col("node") != F.col("other_node")
+    links = pairs_within(reachable, remote, IN_CONTRACT, link_m, elsewhere).select(
         *IN_CONTRACT,
         "place",
         F.col("node").alias("source"),
@@ -72,3 +74,12 @@ def station_walk_to_banking(
     return walked.select(*STATION, "walk_m", F.col("hops").cast("int")).unionByName(
         terminals.select(*STATION, F.lit(0.0).alias("walk_m"), F.lit(0).alias("hops"))
     )
+
+
+def _linked_to(spots: DataFrame, is_goal: Column, link_m: float) -> DataFrame:
+    """The spots of the districts that hold a goal, which are found without listing all links."""
+    numbered = spots.withColumn("number", F.col("node"))
+    grouped = materialize(linked_groups(numbered, IN_CONTRACT, link_m))
+    district = [*IN_CONTRACT, "group"]
+    served = grouped.where(is_goal).select(district).distinct()
+    return materialize(lookup_join(grouped, served, district, "semi").select(*spots.columns))

@@ -4,6 +4,10 @@ import re
 
 import pytest
 
+from spokewind.geography import walking
+from spokewind.operators import margins
+from spokewind.operators.graph import cheapest_paths
+from spokewind.operators.joins import measure
 from spokewind.sources import tables
 from spokewind.stations import extracts, history, usage
 from spokewind.stations.counts import FINEST_KEYS, count_landed
@@ -11,9 +15,11 @@ from spokewind.stations.formatting import format_snapshots
 from spokewind.stations.landing import parse_records
 from spokewind.stations.quality import station_column_profile
 from spokewind.stations.readings import placed_stations
+from spokewind.study.enrichment import snapshot_weather_asof
 from spokewind.weather.calendar_pages import page_days, pages_of_period, parse_pages
 from spokewind.weather.observations import usable_reports
 from tests.comparing import plan_of
+from tests.samples import snapshot
 
 
 def listed(plan: str, heading: str) -> str:
@@ -84,3 +90,38 @@ def test_a_page_goes_to_python_once_and_only_if_it_is_wanted(spark, small_dir):
     wanted = pages_of_period(tables.calendar_pages(spark, small_dir), "2016-08-01", "2016-09-01")
     _, below = plan_of(page_days(parse_pages(wanted).where("complete"))).split("ArrowEvalPython")
     assert "2016-09-01" in below
+
+
+def test_the_asof_join_shuffles_the_readings_twice_without_broadcasts(unbroadcast, small_dir):
+    plan = plan_of(snapshot_weather_asof(unbroadcast, small_dir))
+    assert len(shuffles(plan.partition("FileScan")[0])) == 2 and plan.count("FileScan") == 1
+
+
+def test_fitting_margins_moves_only_the_factors(unbroadcast, monkeypatch):
+    plans = []
+
+    def noting(rows):
+        plans.append(plan_of(rows))
+        return measure(rows)
+
+    monkeypatch.setattr(margins, "measure", noting)
+    cells = unbroadcast.range(12).selectExpr("id % 3 a", "id % 4 b", "1D x", "8 by_a", "6 by_b")
+    sides = margins.Margin(["a"], "by_a"), margins.Margin(["b"], "by_b")
+    assert {row.x for row in margins.fit_margins(cells, "x", *sides, 2).collect()} == {2.0}
+    for plan in plans[1:]:
+        below_join = plan.partition("SortMergeJoin")[2]
+        assert "InMemoryTableScan" in below_join
+        assert not shuffles(below_join.partition("InMemoryTableScan")[0])
+
+
+def test_a_crowd_without_terminal_gets_no_walking_links(spark, data_with, monkeypatch):
+    link_counts = []
+
+    def counting(links, *rest):
+        link_counts.append(links.count())
+        return cheapest_paths(links, *rest)
+
+    monkeypatch.setattr(walking, "cheapest_paths", counting)
+    crowd = [snapshot(number=n, lat=48.85 + n / 1e5, banking=False) for n in range(300)]
+    walks = walking.station_walk_to_banking(spark, data_with(station_snapshots=crowd))
+    assert walks.where("hops IS NULL").count() == 300 and link_counts == [0]
