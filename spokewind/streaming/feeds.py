@@ -1,103 +1,77 @@
-"""Stored tables as streams, so that a live table can catch up with them.
+"""Input tables as streams, read where they lie, so that a live table can catch up with them.
 
-A table that is a folder of files is streamed where it lies. Where that will not do, its rows are
-copied to an inbox in several loads. Either way, a later run takes in only what has been added.
+Spark's file source remembers the files it has read, and takes in those that are added. It does not
+notice when one is rewritten or removed. So every run takes stock of the files, and after such a
+change the query begins a new pass, from which its tables are rebuilt.
 """
 
-import itertools
 import math
-import uuid
-from collections.abc import Mapping, Sequence
-from functools import partial
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokewind.operators.joins import lookup_join
-from spokewind.plans.loads import loads_by_arrival, loads_by_key
+from spokewind.operators.joins import lookup_join, measure
+from spokewind.operators.ranking import first_per
 from spokewind.sources import files, tables
-from spokewind.sources.outputs import read_folders
-from spokewind.streaming.running import Writers, read_inbox, run
-from spokewind.threads import together
-
-_THROUGH = "through-"
-
-
-class Feed(NamedTuple):
-    """The stream of one input, and the loads still ``due`` to it, by the folder that each gets."""
-
-    stream: DataFrame
-    due: Mapping[str, DataFrame]
-
-
-def snapshot_feed(
-    spark: SparkSession, data_dir: str, columns: Sequence[str], inbox: str, loads: int
-) -> Feed:
-    """The snapshots' ``columns``. A table that is a single file is cut in order of arrival."""
-    if _is_folder(spark, data_dir, "station_snapshots"):
-        return Feed(_in_place(spark, data_dir, "station_snapshots", loads).select(*columns), {})
-    snapshots = tables.station_snapshots(spark, data_dir)
-    delivered = (unquote(name.removeprefix(_THROUGH)) for name in files.child_names(spark, inbox))
-    due = {
-        f"{inbox}/{_THROUGH}{quote(last_oid, safe='')}": load.select(*columns)
-        for last_oid, load in loads_by_arrival(snapshots, loads, max(delivered, default=None))
-    }
-    return Feed(_open_inbox(inbox, snapshots.select(*columns)), due)
-
-
-def export_feed(spark: SparkSession, data_dir: str, inbox: str, loads: int) -> Feed:
-    """The lines of the JSON exports, each of which stands for itself."""
-    if _is_folder(spark, data_dir, "station_dump_lines"):
-        return Feed(_in_place(spark, data_dir, "station_dump_lines", loads), {})
-    return whole_file_feed(tables.station_dump_lines(spark, data_dir), inbox, loads)
-
-
-def whole_file_feed(lines: DataFrame, inbox: str, loads: int) -> Feed:
-    """Lines of files, with each file whole in one batch so that it comes with its header."""
-    spark = lines.sparkSession
-    stream = _open_inbox(inbox, lines)
-    if files.child_names(spark, inbox):
-        delivered = read_folders(spark, [inbox], lines.schema).select("file_name").distinct()
-        lines = lookup_join(lines, delivered, ["file_name"], "anti")
-        if lines.isEmpty():
-            return Feed(stream, {})
-    cut = loads_by_key(lines, "file_name", loads)
-    return Feed(stream, {f"{inbox}/{uuid.uuid4().hex}": load for load in cut})
-
-
-def catch_up(writers: Writers, *feeds: Feed) -> None:
-    """Deliver one due load of each feed at a time, and run the job from its checkpoint after each.
-
-    Loads are written beside their inbox and moved in while the job is not running, so it never
-    sees half of one.
+from spokewind.sources.changes import Stock, take_stock
+from spokewind.sources.text_files import stream_lines
+from spokewind.streaming.running import passes_of
+
+
+def follow(
+    spark: SparkSession,
+    data_dir: str,
+    inputs: Sequence[str],
+    out_dir: str,
+    table: str,
+    batches: int,
+    lookups: Sequence[str] = (),
+) -> list[DataFrame]:
+    """A stream of each input for the query that maintains ``table``; call this before building it.
+
+    Files are read whole, about ``1 / batches`` of the input at a time. The query also reads the
+    tables ``lookups``, and any change to those rebuilds what it maintains.
     """
-    spark = feeds[0].stream.sparkSession
-
-    def draft(target: str, load: DataFrame) -> str:
-        folder = f"{target.rpartition('/')[0]}-drafts/{uuid.uuid4().hex}"
-        load.write.parquet(folder)
-        return folder
-
-    due = {target: load for feed in feeds for target, load in feed.due.items()}
-    drafts = dict(zip(due, together(spark, *(partial(draft, *each) for each in due.items()))))
-    for targets in list(itertools.zip_longest(*(feed.due for feed in feeds))) or [()]:
-        for target in filter(None, targets):
-            files.move(spark, drafts[target], target)
-        run(writers)
-
-
-def _is_folder(spark: SparkSession, data_dir: str, table: str) -> bool:
-    return files.is_folder(spark, tables.table_path(data_dir, table))
-
-
-def _in_place(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:
-    path = tables.table_path(data_dir, table)
-    batch_bytes = max(math.ceil(files.size_bytes(spark, path) / batches), 1)
-    reader = spark.readStream.schema(tables.SCHEMAS[table])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
-
-
-def _open_inbox(inbox: str, like: DataFrame) -> DataFrame:
-    files.make_folder(like.sparkSession, inbox)
-    return read_inbox(like.sparkSession, inbox, like.schema)
+    if batches < 1:
+        raise ValueError("there must be at least one load")
+    passes = passes_of(spark, out_dir, table)
+    noted = passes.notes() or {"number": 1, "stocks": {}}
+    stocks, goes_on = {}, True
+    for name in (*inputs, *lookups):
+        earlier = Stock(*noted["stocks"].get(name, ()))
+        stock, has_only_grown = take_stock(spark, tables.location(spark, data_dir, name), earlier)
+        stocks[name] = list(stock)
+        goes_on &= has_only_grown if name in inputs else earlier in (stock, Stock())
+    if stocks != noted["stocks"]:
+        passes.finish(passes.begin(), number=noted["number"] + (not goes_on), stocks=stocks)
+    return [_stream(spark, data_dir, name, batches) for name in inputs]
+
+
+def with_headers(batch: DataFrame, stored_lines: DataFrame | None) -> DataFrame:
+    """Lines of files, and the stored first line of each file that began in another batch."""
+    if stored_lines is None:
+        return batch
+    firsts = batch.groupBy("file_name").agg(F.min("line_no").alias("first"))
+    continued = measure(firsts.where(F.col("first") != 1).select("file_name"))
+    if not continued.row_count:
+        return batch
+    names = F.col("file_name")
+    first, last = continued.rows.agg(F.min(names), F.max(names)).first()
+    nearby = stored_lines.where(names.between(first, last))
+    own = lookup_join(nearby, continued, ["file_name"], "semi")
+    return batch.unionByName(first_per(own, ["file_name"], ["line_no"]))
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
+    path = tables.location(spark, data_dir, name)
+    options = {
+        "maxBytesPerTrigger": max(math.ceil(files.size_bytes(spark, path) / batches), 1),
+        # By default the source skips files that are a week older than the newest.
+        "maxFileAge": "100000d",
+    }
+    if path != tables.table_path(data_dir, name):
+        return stream_lines(spark, path, **options)
+    # The source takes a plain path for a folder, but a pattern also matches a single file.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.options(**options).schema(tables.SCHEMAS[name]).parquet(pattern)

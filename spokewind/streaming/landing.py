@@ -1,36 +1,32 @@
 """Landing and formatting the JSON export continuously."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from spokewind.plans.loads import LOAD_COUNT
-from spokewind.sources.outputs import read_table
+from spokewind.sources.incremental import Load, by_date, read_incremental
 from spokewind.sources.scratch import output_folder
 from spokewind.stations.formatting import format_snapshots
-from spokewind.stations.landing import LINE_ID, parse_records, unreadable_lines
-from spokewind.streaming.feeds import catch_up, export_feed
-from spokewind.streaming.running import Writers, checkpoint_of
-
-
-def formatted_records(lines: DataFrame) -> DataFrame:
-    """The formatted records of an export, each with the line that it came from."""
-    return format_snapshots(parse_records(lines, keep=LINE_ID))
+from spokewind.stations.landing import LINE_ID, sorted_lines
+from spokewind.streaming.feeds import follow
+from spokewind.streaming.running import Writers, for_each_load, live_table, run
+from spokewind.threads import together
 
 
 def keep_formatted(lines: DataFrame, out_dir: str) -> Writers:
-    """Append arriving records to ``live_formatted`` and unreadable lines to ``live_quarantine``.
-
-    Spark's file sink logs each batch's files, so a retried batch is neither lost nor doubled.
-    """
+    """Append arriving records to ``live_formatted`` and unreadable lines to ``live_quarantine``."""
 
-    def sink(rows: DataFrame, name: str) -> DataStreamWriter:
-        options = {"path": f"{out_dir}/{name}", "checkpointLocation": checkpoint_of(out_dir, name)}
-        return rows.writeStream.format("parquet").options(**options)
+    def append(batch: DataFrame, load: Load) -> None:
+        with sorted_lines(batch, keep=LINE_ID) as (records, unreadable):
+            formatted = format_snapshots(records)
+            table = live_table(f"{out_dir}/live_formatted", formatted, load, by_date("date"))
+            quarantine = live_table(f"{out_dir}/live_quarantine", unreadable, load)
+            together(
+                batch.sparkSession,
+                lambda: table.append(formatted, load),
+                lambda: quarantine.append(unreadable, load),
+            )
 
-    return [
-        sink(formatted_records(lines), "live_formatted").partitionBy("date"),
-        sink(unreadable_lines(lines), "live_quarantine"),
-    ]
+    return [for_each_load(lines, out_dir, "live_formatted", append)]
 
 
 def stream_dump_format(
@@ -38,6 +34,6 @@ def stream_dump_format(
 ) -> DataFrame:
     """Stream the export files through :func:`keep_formatted` and give the formatted table."""
     out_dir = output_folder(spark, out_dir)
-    feed = export_feed(spark, data_dir, f"{out_dir}/inbox/live_formatted", loads)
-    catch_up(keep_formatted(feed.stream, out_dir), feed)
-    return read_table(spark, f"{out_dir}/live_formatted", formatted_records(feed.stream).schema)
+    (lines,) = follow(spark, data_dir, ["station_dump_lines"], out_dir, "live_formatted", loads)
+    run(keep_formatted(lines, out_dir))
+    return read_incremental(spark, f"{out_dir}/live_formatted")

@@ -6,11 +6,12 @@ writers unstarted, so the caller chooses the trigger.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from spokewind.sources.incremental import Load
+from spokewind.sources.incremental import IncrementalTable, Load
+from spokewind.sources.outputs import Versions
 
 Writers = list[DataStreamWriter]
 
@@ -20,17 +21,27 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> Da
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
-def checkpoint_of(out_dir: str, table: str) -> str:
-    """Where the query that maintains a table keeps its progress."""
-    return f"{out_dir}/checkpoints/{table}"
+def passes_of(spark: SparkSession, out_dir: str, table: str) -> Versions:
+    """Notes the ``number`` of the pass over its inputs that a table's query is making."""
+    return Versions(spark, f"{out_dir}/checkpoints/{table}/inputs")
 
 
 def for_each_load(
-    stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, Load], None]
+    stream: DataFrame, out_dir: str, table: str, apply: Callable[[DataFrame, Load], None]
 ) -> DataStreamWriter:
     """A writer that hands each batch to ``apply`` under a name that is the same on a retry."""
+    noted = passes_of(stream.sparkSession, out_dir, table).notes() or {"number": 1}
+    source = f"pass-{noted['number']}"
+    checkpoint = f"{out_dir}/checkpoints/{table}/{source}"
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda batch, number: apply(batch, Load("stream", number)))
+    return writer.foreachBatch(lambda batch, number: apply(batch, Load(source, number)))
+
+
+def live_table(
+    root: str, like: DataFrame, load: Load, part: Column | None = None
+) -> IncrementalTable:
+    """A table that a stream maintains. The first batch of a new pass replaces all that it held."""
+    return IncrementalTable(like.sparkSession, root, like.schema, part, load.source)
 
 
 def run(writers: Writers, every: str | None = None) -> None:

@@ -4,22 +4,19 @@ Each ``keep_`` function is a streaming job. Its ``stream_`` companion feeds it t
 and returns the resulting table, which does not depend on how they were cut into batches.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewind.functions.evaluation import evaluated_once
 from spokewind.functions.times import parse_epoch_millis
+from spokewind.operators.joins import measure
 from spokewind.operators.ranking import first_per, last_per
 from spokewind.plans.loads import LOAD_COUNT
-from spokewind.sources.incremental import (
-    IncrementalTable,
-    Load,
-    by_date,
-    by_month,
-    read_incremental,
-)
+from spokewind.sources.incremental import Load, by_date, by_month, read_incremental
 from spokewind.sources.scratch import output_folder
 from spokewind.stations.counts import FINEST_KEYS
 from spokewind.stations.formatting import repair_company
@@ -32,13 +29,32 @@ from spokewind.stations.readings import (
     names_station,
     polls_with_copies,
 )
-from spokewind.streaming.feeds import catch_up, snapshot_feed
-from spokewind.streaming.running import Writers, checkpoint_of, for_each_load
+from spokewind.streaming.feeds import follow
+from spokewind.streaming.running import Writers, for_each_load, live_table, run
 
 POLL_COLUMNS = ("_id", *STATION, "collect_time")
 READING_COLUMNS = (*POLL_COLUMNS, "status", "available_bikes", "bike_stands")
 BOARD_VALUES = ("name", "status", "bike_stands", "available_bikes", "available_bike_stands")
 
+# Update stamps can name any date, so their months are wrapped around to bound the number of parts.
+UPDATE_MONTHS = 24
+UPDATE_STATION_BUCKETS = 2
+
+
+def caught_up(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    table: str,
+    keep: Callable[[DataFrame, str], Writers],
+    loads: int,
+) -> DataFrame:
+    """The ``table`` that a streaming job maintains, once it has taken in all stored snapshots."""
+    out_dir = output_folder(spark, out_dir)
+    (snapshots,) = follow(spark, data_dir, ["station_snapshots"], out_dir, table, loads)
+    run(keep(snapshots, out_dir))
+    return read_incremental(spark, f"{out_dir}/{table}")
+
 
 def keep_counts(snapshots: DataFrame, out_dir: str) -> Writers:
     """Publish ``live_counts``, the finest table of the count ladder, after every batch.
@@ -48,10 +64,10 @@ def keep_counts(snapshots: DataFrame, out_dir: str) -> Writers:
     repaired = snapshots.withColumn("company", repair_company(F.col("company")))
     counts = repaired.groupBy(*FINEST_KEYS).count()
 
-    def publish(whole: DataFrame, _: Load) -> None:
-        IncrementalTable(whole.sparkSession, f"{out_dir}/live_counts", whole.schema).publish(whole)
+    def publish(whole: DataFrame, load: Load) -> None:
+        live_table(f"{out_dir}/live_counts", whole, load).publish(whole)
 
-    writer = for_each_load(counts, checkpoint_of(out_dir, "live_counts"), publish)
+    writer = for_each_load(counts, out_dir, "live_counts", publish)
     return [writer.outputMode("complete")]
 
 
@@ -59,10 +75,7 @@ def stream_station_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOAD_COUNT
 ) -> DataFrame:
     """Keep the count of snapshots per station description and status current over a stream."""
-    out_dir = output_folder(spark, out_dir)
-    feed = snapshot_feed(spark, data_dir, FINEST_KEYS, f"{out_dir}/inbox/live_counts", loads)
-    catch_up(keep_counts(feed.stream, out_dir), feed)
-    return read_incremental(spark, f"{out_dir}/live_counts")
+    return caught_up(spark, data_dir, out_dir, "live_counts", keep_counts, loads)
 
 
 def keep_board(snapshots: DataFrame, out_dir: str) -> Writers:
@@ -72,21 +85,16 @@ def keep_board(snapshots: DataFrame, out_dir: str) -> Writers:
     latest = partial(last_per, keys=STATION, order=POLL_ORDER)
 
     def upsert(batch: DataFrame, load: Load) -> None:
-        table = IncrementalTable(batch.sparkSession, f"{out_dir}/board", seen.schema)
-        table.merge(batch, latest, load)
+        live_table(f"{out_dir}/board", batch, load).merge(batch, latest, load)
 
-    return [for_each_load(seen, checkpoint_of(out_dir, "board"), upsert)]
+    return [for_each_load(seen, out_dir, "board", upsert)]
 
 
 def stream_station_board(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOAD_COUNT
 ) -> DataFrame:
     """Keep a live table of every station's latest state, as polled, implausible or not."""
-    out_dir = output_folder(spark, out_dir)
-    columns = (*POLL_COLUMNS, *BOARD_VALUES)
-    feed = snapshot_feed(spark, data_dir, columns, f"{out_dir}/inbox/board", loads)
-    catch_up(keep_board(feed.stream, out_dir), feed)
-    return read_incremental(spark, f"{out_dir}/board")
+    return caught_up(spark, data_dir, out_dir, "board", keep_board, loads)
 
 
 def keep_updates(snapshots: DataFrame, out_dir: str) -> Writers:
@@ -98,24 +106,30 @@ def keep_updates(snapshots: DataFrame, out_dir: str) -> Writers:
         .where(F.col("update_time").isNotNull())
         .select(*key, F.col("_id").alias("oid"), "status", "available_bikes")
     )
+    time = F.col("update_time")
+    month = (12 * F.year(time) + F.month(time)) % UPDATE_MONTHS
+    part = F.concat_ws("-", month, F.pmod(F.xxhash64(*STATION), F.lit(UPDATE_STATION_BUCKETS)))
 
     def append_unseen(batch: DataFrame, load: Load) -> None:
-        root = f"{out_dir}/updates"
-        table = IncrementalTable(batch.sparkSession, root, stamped.schema, by_date("update_time"))
-        table.append(table.unseen(first_per(batch, key, ["oid"]), key), load)
+        table = live_table(f"{out_dir}/updates", batch, load, part)
+        arrived = measure(first_per(batch, key, ["oid"]))
+        ends = (extreme(time).cast("string") for extreme in (F.min, F.max))
+        spans = arrived.rows.groupBy(part).agg(*ends).collect()
+        # A frozen counter thus reopens only the row groups around its own stamp.
+        limits = ([F.lit(end).cast("timestamp_ntz") for end in span[1:]] for span in spans)
+        in_span = (time.between(first, last) for first, last in limits)
+        nearby = table.read([span[0] for span in spans]).where(reduce(or_, in_span, F.lit(False)))
+        known = nearby.join(arrived.for_join(), key, "semi")
+        table.append(arrived.rows.join(known, key, "anti"), load)
 
-    return [for_each_load(stamped, checkpoint_of(out_dir, "updates"), append_unseen)]
+    return [for_each_load(stamped, out_dir, "updates", append_unseen)]
 
 
 def stream_update_dedup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOAD_COUNT
 ) -> DataFrame:
     """Thin the stream to one row per real station update, without copies and unchanged polls."""
-    out_dir = output_folder(spark, out_dir)
-    columns = ("_id", *STATION, "last_update", "status", "available_bikes")
-    feed = snapshot_feed(spark, data_dir, columns, f"{out_dir}/inbox/updates", loads)
-    catch_up(keep_updates(feed.stream, out_dir), feed)
-    return read_incremental(spark, f"{out_dir}/updates")
+    return caught_up(spark, data_dir, out_dir, "updates", keep_updates, loads)
 
 
 def keep_windows(snapshots: DataFrame, out_dir: str) -> Writers:
@@ -130,24 +144,19 @@ def keep_windows(snapshots: DataFrame, out_dir: str) -> Writers:
         return rows.groupBy(keys).agg(*(F.sum(name).alias(name) for name in sums))
 
     def revise(batch: DataFrame, load: Load) -> None:
-        spark, date = batch.sparkSession, by_date("timestamp")
-        counted = IncrementalTable(spark, f"{out_dir}/windows_counted", batch.schema, date)
+        counted = live_table(f"{out_dir}/windows_counted", batch, load, by_date("timestamp"))
         counted.append(counted.unseen(batch.distinct(), ["oid"]), load)
         fresh = counted.read_newest().select("*", F.window("timestamp", "2 hours", "1 hour"))
         added = add_up(fresh.withColumns({"window_start": F.col("window.start"), **sums}))
-        windows = IncrementalTable(spark, f"{out_dir}/windows", added.schema, by_month(keys[1]))
-        windows.merge(added, add_up, load)
+        live_table(f"{out_dir}/windows", added, load, by_month(keys[1])).merge(added, add_up, load)
 
     seen = polls_with_copies(snapshots.where(is_reading()), "available_bikes", "bike_stands")
-    return [for_each_load(seen.drop("number"), checkpoint_of(out_dir, "windows"), revise)]
+    return [for_each_load(seen.drop("number"), out_dir, "windows", revise)]
 
 
 def stream_contract_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOAD_COUNT
 ) -> DataFrame:
     """Monitor each contract's fill and empty stations in two-hour windows that start every hour."""
-    out_dir = output_folder(spark, out_dir)
-    feed = snapshot_feed(spark, data_dir, READING_COLUMNS, f"{out_dir}/inbox/windows", loads)
-    catch_up(keep_windows(feed.stream, out_dir), feed)
-    sums = read_incremental(spark, f"{out_dir}/windows")
+    sums = caught_up(spark, data_dir, out_dir, "windows", keep_windows, loads)
     return sums.withColumn("mean_fill", F.col("fill_sum") / F.col("reading_count")).drop("fill_sum")

@@ -1,31 +1,27 @@
 """Closings and reopenings of stations, kept right when polls arrive late.
 
 A late poll can create a change, withdraw one or move one's ``previous_time``, on its own date or
-on the next date on which the station was polled. Three tables keep that local:
+on the next date on which the station was polled. Four tables keep that local:
 
 * ``status_polls`` holds every poll; a batch reads only the dates it touches.
 * ``status_outline`` holds, per station and date, the first and last poll and the changes between.
-* ``status_changes`` is published from the outline, from the batch's earliest date on.
+* ``status_spells`` holds one row per station: where its unbroken runs of polled dates lie.
+  It tells the nearest polled date on either side without a search through history.
+* ``status_changes`` is revised from the outlines of the touched dates and those neighbours.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokewind.operators.joins import lookup_join, measure
 from spokewind.operators.sequences import timeline
 from spokewind.plans.loads import LOAD_COUNT
-from spokewind.sources.incremental import (
-    IncrementalTable,
-    Load,
-    by_date,
-    by_month,
-    month_of,
-    read_incremental,
-)
-from spokewind.sources.scratch import output_folder
+from spokewind.sources.incremental import Load, by_date
 from spokewind.stations.readings import POLL_ORDER, STATION, polls_with_copies
-from spokewind.streaming.feeds import catch_up, snapshot_feed
-from spokewind.streaming.running import Writers, checkpoint_of, for_each_load
-from spokewind.streaming.stations import POLL_COLUMNS
+from spokewind.streaming.running import Writers, for_each_load, live_table
+from spokewind.streaming.stations import caught_up
+
+_STATION_DAY = (*STATION, "date")
 
 
 def changes_in(outline: DataFrame) -> DataFrame:
@@ -45,32 +41,67 @@ def changes_in(outline: DataFrame) -> DataFrame:
 def keep_status_changes(snapshots: DataFrame, out_dir: str) -> Writers:
     """Maintain ``status_changes``, revising or withdrawing what late polls overturn."""
     known = polls_with_copies(snapshots.where(F.col("status").isin("OPEN", "CLOSED")), "status")
-    date, month = by_date("timestamp"), by_month("timestamp")
+    part, date = by_date("timestamp"), F.col("timestamp").cast("date")
 
     def revise(batch: DataFrame, load: Load) -> None:
-        spark = batch.sparkSession
-        history = IncrementalTable(spark, f"{out_dir}/status_polls", batch.schema, date)
+        history = live_table(f"{out_dir}/status_polls", batch, load, part)
         history.append(batch, load)
         dates = history.newest_parts()
 
         redrawn = timeline(history.read(dates), STATION, POLL_ORDER).outline("status")
-        outline = IncrementalTable(spark, f"{out_dir}/status_outline", redrawn.schema, date)
+        outline = live_table(f"{out_dir}/status_outline", redrawn, load, part)
         outline.replace(outline.by_part(redrawn), dates, load)
 
-        changes = changes_in(outline.read())
-        published = IncrementalTable(spark, f"{out_dir}/status_changes", changes.schema, month)
-        stale = {month_of(each) for each in outline.parts() if dates and each >= dates[0]}
-        published.replace(changes.where(month.isin(*stale)), stale, load)
+        touched = history.read_newest().select(*STATION, date.alias("date")).distinct()
+        day = F.array("date")
+        days = touched.select(*STATION, day.alias("firsts"), day.alias("lasts"))
+        spells = live_table(f"{out_dir}/status_spells", days, load)
+        spells.merge(days, _joined_spells, load)
+
+        around = measure(_with_neighbours(touched, spells.read()))
+        needed = dict(around.rows.groupBy(by_date("date")).agg(F.bool_or("is_stale")).collect())
+        stale_dates = [each for each, is_stale in needed.items() if is_stale]
+
+        def marked(rows: DataFrame, how: str) -> DataFrame:
+            return lookup_join(rows.withColumn("date", date), around, _STATION_DAY, how)
 
-    return [for_each_load(known, checkpoint_of(out_dir, "status_changes"), revise)]
+        columns = (*batch.columns, "previous_time")
+        fresh = changes_in(marked(outline.read(needed), "inner")).where("is_stale").select(*columns)
+        published = live_table(f"{out_dir}/status_changes", fresh, load, part)
+        stored = marked(published.read(stale_dates), "left")
+        kept = stored.where(~F.col("is_stale").eqNullSafe(True))
+        published.replace(published.by_part(fresh.union(kept.select(*columns))), stale_dates, load)
+
+    return [for_each_load(known, out_dir, "status_changes", revise)]
 
 
 def stream_status_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOAD_COUNT
 ) -> DataFrame:
     """Report each poll whose status differs from its station's poll before, over a stream."""
-    out_dir = output_folder(spark, out_dir)
-    columns = (*POLL_COLUMNS, "status")
-    feed = snapshot_feed(spark, data_dir, columns, f"{out_dir}/inbox/status_changes", loads)
-    catch_up(keep_status_changes(feed.stream, out_dir), feed)
-    return read_incremental(spark, f"{out_dir}/status_changes")
+    return caught_up(spark, data_dir, out_dir, "status_changes", keep_status_changes, loads)
+
+
+def _joined_spells(spells: DataFrame) -> DataFrame:
+    """With starts and ends each in order, a spell ends wherever the next start leaves a gap."""
+    starts, ends = (F.sort_array(F.flatten(F.collect_list(each))) for each in ("firsts", "lasts"))
+    firsts = F.filter("starts", lambda day, n: (n == 0) | (day - 1 > F.get("ends", n - 1)))
+    final = F.size("ends") - 1
+    lasts = F.filter("ends", lambda day, n: (n == final) | (day + 1 < F.get("starts", n + 1)))
+    in_order = spells.groupBy(*STATION).agg(starts.alias("starts"), ends.alias("ends"))
+    return in_order.select(*STATION, firsts.alias("firsts"), lasts.alias("lasts"))
+
+
+def _with_neighbours(touched: DataFrame, spells: DataFrame) -> DataFrame:
+    """Touched station days and the polled ones around them; ``is_stale`` unless only before one."""
+    date = F.col("date")
+    before = F.zip_with("firsts", "lasts", lambda a, z: F.when(a < date, F.least(z, date - 1)))
+    after = F.zip_with("firsts", "lasts", lambda a, z: F.when(z > date, F.greatest(a, date + 1)))
+    three = F.posexplode(F.array(F.array_max(before), date, F.array_min(after)))
+    return (
+        touched.join(spells, list(STATION))
+        .select(*STATION, three.alias("place", "date"))
+        .where(date.isNotNull())
+        .groupBy(*_STATION_DAY)
+        .agg((F.max("place") > 0).alias("is_stale"))
+    )

@@ -1,4 +1,8 @@
-"""Live tables over the stream of observation files, each of which arrives whole in one batch."""
+"""Live tables over the stream of observation files.
+
+A file is read by its header, so it must arrive whole in one batch, unless the job is given the
+``stored_lines`` in which to look up the headers of files that began earlier.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +20,8 @@ from spokewind.sources.incremental import (
 )
 from spokewind.sources.scratch import output_folder
 from spokewind.stations.readings import STATION, readings
-from spokewind.streaming.feeds import catch_up, snapshot_feed, whole_file_feed
-from spokewind.streaming.running import Writers, checkpoint_of, for_each_load
+from spokewind.streaming.feeds import follow, with_headers
+from spokewind.streaming.running import Writers, for_each_load, live_table, run
 from spokewind.streaming.stations import READING_COLUMNS
 from spokewind.study.sites import contract_sites
 from spokewind.threads import together
@@ -29,23 +33,23 @@ RAIN_PERIOD_MINUTES = 3 * 60
 _SITE_HOUR = ("numer_sta", "hour")
 
 
-def keep_daily_means(lines: DataFrame, out_dir: str) -> Writers:
+def keep_daily_means(
+    lines: DataFrame, out_dir: str, stored_lines: DataFrame | None = None
+) -> Writers:
     """Maintain ``live_daily_means`` from ``live_reports``, the last report per site and time.
 
     A correction cannot be taken out of a mean, so the months it reaches are averaged anew.
     """
 
     def revise(batch: DataFrame, load: Load) -> None:
-        spark, sent = batch.sparkSession, last_sent(usable_reports(batch))
-        reports = IncrementalTable(
-            spark, f"{out_dir}/live_reports", sent.schema, by_month("timestamp")
-        )
+        sent = last_sent(usable_reports(with_headers(batch, stored_lines)))
+        reports = live_table(f"{out_dir}/live_reports", sent, load, by_month("timestamp"))
         reports.merge(sent, last_sent, load)
-        means, month = daily_means(reports.read_newest()), by_month("date")
-        daily = IncrementalTable(spark, f"{out_dir}/live_daily_means", means.schema, month)
+        means = daily_means(reports.read_newest())
+        daily = live_table(f"{out_dir}/live_daily_means", means, load, by_month("date"))
         daily.replace(means, reports.newest_parts(), load)
 
-    return [for_each_load(lines, checkpoint_of(out_dir, "live_daily_means"), revise)]
+    return [for_each_load(lines, out_dir, "live_daily_means", revise)]
 
 
 def stream_weather_daily(
@@ -53,9 +57,8 @@ def stream_weather_daily(
 ) -> DataFrame:
     """Keep each site's daily means current as files arrive, with corrections replacing reports."""
     out_dir = output_folder(spark, out_dir)
-    lines = tables.weather_lines(spark, data_dir)
-    feed = whole_file_feed(lines, f"{out_dir}/inbox/live_daily_means", loads)
-    catch_up(keep_daily_means(feed.stream, out_dir), feed)
+    (lines,) = follow(spark, data_dir, ["weather_lines"], out_dir, "live_daily_means", loads)
+    run(keep_daily_means(lines, out_dir, tables.weather_lines(spark, data_dir)))
     return read_incremental(spark, f"{out_dir}/live_daily_means")
 
 
@@ -82,7 +85,11 @@ def readings_in_rain(sited: DataFrame, rain: DataFrame) -> DataFrame:
 
 
 def keep_rain_readings(
-    snapshots: DataFrame, lines: DataFrame, out_dir: str, sites: DataFrame
+    snapshots: DataFrame,
+    lines: DataFrame,
+    out_dir: str,
+    sites: DataFrame,
+    stored_lines: DataFrame | None = None,
 ) -> Writers:
     """Append to ``rain_readings`` as the two streams meet, whichever side comes first.
 
@@ -97,7 +104,7 @@ def keep_rain_readings(
         spark = batch.sparkSession
 
         def stored(name: str, rows: DataFrame) -> IncrementalTable:
-            table = IncrementalTable(spark, f"{out_dir}/{name}", rows.schema, by_date("hour"))
+            table = live_table(f"{out_dir}/{name}", rows, load, by_date("hour"))
             table.append(rows, load)
             return table
 
@@ -107,7 +114,7 @@ def keep_rain_readings(
         seen, rain = together(
             spark,
             lambda: stored("sited_readings", sited),
-            lambda: stored("rain_hours", rain_hours(files)),
+            lambda: stored("rain_hours", rain_hours(with_headers(files, stored_lines))),
         )
         for_new_readings, for_new_rain = together(
             spark,
@@ -115,10 +122,10 @@ def keep_rain_readings(
             lambda: readings_in_rain(seen.read(rain.newest_parts()), rain.read_newest()),
         )
         found, date = for_new_readings.unionByName(for_new_rain).distinct(), by_date("timestamp")
-        matches = IncrementalTable(spark, f"{out_dir}/rain_readings", found.schema, date)
+        matches = live_table(f"{out_dir}/rain_readings", found, load, date)
         matches.append(matches.unseen(found, ["oid", "report_time"]), load)
 
-    return [for_each_load(both, checkpoint_of(out_dir, "rain_readings"), match)]
+    return [for_each_load(both, out_dir, "rain_readings", match)]
 
 
 def stream_rain_readings(
@@ -129,8 +136,8 @@ def stream_rain_readings(
     A report of rain counts even if it is corrected later, so matches are only ever added.
     """
     out_dir = output_folder(spark, out_dir)
-    inbox, sites = f"{out_dir}/inbox/rain_readings", tables.weather_sites(spark, data_dir)
-    snapshots = snapshot_feed(spark, data_dir, READING_COLUMNS, f"{inbox}/snapshots", loads)
-    lines = whole_file_feed(tables.weather_lines(spark, data_dir), f"{inbox}/lines", loads)
-    catch_up(keep_rain_readings(snapshots.stream, lines.stream, out_dir, sites), snapshots, lines)
+    inputs = ["station_snapshots", "weather_lines"]
+    streams = follow(spark, data_dir, inputs, out_dir, "rain_readings", loads, ["weather_sites"])
+    sites, lines = tables.weather_sites(spark, data_dir), tables.weather_lines(spark, data_dir)
+    run(keep_rain_readings(*streams, out_dir, sites, lines))
     return read_incremental(spark, f"{out_dir}/rain_readings")

@@ -9,15 +9,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spokewind.sources import tables
-from spokewind.sources.incremental import read_incremental
+from spokewind.sources.incremental import IncrementalTable, read_incremental
 from spokewind.statements import statement_of
 from spokewind.streaming import stations, weather
-from spokewind.streaming.landing import keep_formatted
+from spokewind.streaming.landing import keep_formatted, stream_dump_format
 from spokewind.streaming.running import read_inbox, run
 from spokewind.streaming.status_changes import keep_status_changes, stream_status_changes
 from tests.awkward import awkward_tables
 from tests.comparing import ask, assert_same_rows, rows_of
-from tests.samples import REPORT_HEADER, arrow_table, at, lines_of, record, report, snapshot
+from tests.exports import current, written_parts
+from tests.samples import (
+    REPORT_HEADER,
+    arrow_table,
+    at,
+    lines_of,
+    record,
+    report,
+    snapshot,
+    write_tables,
+)
 from tests.stopping import stop_before_finishing
 
 
@@ -68,12 +78,12 @@ def after(spark, out_dir):
     ],
 )
 def test_a_stop_between_two_tables_loses_and_doubles_nothing(
-    spark, awkward_dir, out_dir, job, table
+    spark, awkward_dir, scattered_dir, out_dir, job, table
 ):
     with stop_before_finishing(table, occasion=2):
         with pytest.raises(StreamingQueryException, match="stopped in"):
-            job(spark, awkward_dir, out_dir)
-    assert_same_rows(job(spark, awkward_dir, out_dir), ask(awkward_dir, statement_of(job)))
+            job(spark, scattered_dir, out_dir)
+    assert_same_rows(job(spark, scattered_dir, out_dir), ask(awkward_dir, statement_of(job)))
 
 
 @pytest.mark.parametrize(
@@ -93,22 +103,80 @@ def test_a_growing_folder_is_streamed_in_place_in_any_order(
     assert not Path(out_dir, "inbox").exists()
 
 
-def test_a_later_run_takes_in_only_what_was_added(spark, data_with, out_dir):
-    rows, files = [], {}
-    for count in (1, 2, 2):
-        if len(rows) < count:
-            rows.append(snapshot())
-            files[f"{count}.csv"] = [REPORT_HEADER, report(f"2016-08-01 0{count}")]
-        data_dir = data_with(station_snapshots=rows, weather_lines=lines_of(files))
-        assert stations.stream_station_counts(spark, data_dir, out_dir, 1).first()["count"] == count
-        assert weather.stream_weather_daily(spark, data_dir, out_dir, 1).first()[2] == count
-        assert len(list(Path(out_dir).glob("inbox/*/*"))) == 2 * count
-
-
-def test_each_update_is_kept_once_and_whole(spark, awkward_dir, out_dir):
+@pytest.mark.parametrize(
+    "job, column, expected",
+    [
+        (stations.stream_station_counts, "count", [1, 2]),
+        (stations.stream_station_board, "status", ["CLOSED"]),
+        (stations.stream_update_dedup, "status", ["CLOSED", "OPEN"]),
+        (stations.stream_contract_windows, "reading_count", [1, 1]),
+        (stream_status_changes, "status", ["CLOSED"]),
+        (stream_dump_format, "status", ["CLOSED", "OPEN", "OPEN"]),
+        (weather.stream_weather_daily, "report_count", [3]),
+        (weather.stream_rain_readings, "number", [1, 1, 1]),
+    ],
+)
+def test_a_rewritten_file_gives_what_a_fresh_run_would(spark, tmp_path, job, column, expected):
+    lower_oid = snapshot("2016-08-24 11:00", status="CLOSED", last_update="5")
+    kept, withdrawn = snapshot("2016-08-24 10:00"), snapshot("2016-08-24 10:00", number=2)
+    for rows in ([kept, withdrawn], [kept, lower_oid, kept]):
+        reports = [report(f"2016-08-24 1{n}:00", rr3="1") for n in range(len(rows))]
+        data_dir = write_tables(
+            tmp_path,
+            station_snapshots=rows,
+            station_dump_lines=lines_of({"w1": map(record, rows)}),
+            weather_lines=lines_of({"08": [REPORT_HEADER, *reports]}),
+            weather_sites=[{"numer_sta": "07149", "city": "Paris"}],
+        )
+        result = job(spark, data_dir, f"{data_dir}/out")
+    assert rows_of(result.select(column)) == list(zip(expected))
+
+
+def test_a_later_run_takes_in_only_what_was_added(spark, tmp_path, lines, out_dir):
+    whole = lines_of({"08.csv": [REPORT_HEADER, report("2016-08-01"), report("2016-09-01")]})
+    for arrival, days in ((whole[:2], 1), (whole[2:], 2), (None, 2)):
+        if arrival:
+            lines.deliver(arrival)
+        assert weather.stream_weather_daily(spark, str(tmp_path / "data"), out_dir).count() == days
+        assert current(spark, f"{out_dir}/live_daily_means").endswith(str(days))
+    assert written_parts(spark, f"{out_dir}/live_daily_means") == ["part=2016-09"]
+
+
+def test_plain_text_files_are_streamed_too(spark, tmp_path):
+    (tmp_path / "station_dump_lines").mkdir()
+    (tmp_path / "station_dump_lines" / "w1.json").write_text(f"\r\n{record(snapshot())}\n")
+    formatted = stream_dump_format(spark, str(tmp_path))
+    assert rows_of(formatted.select("file_name", "line_no")) == [("w1.json", 2)]
+
+
+def test_a_batch_of_polls_reads_only_the_dates_around_it(spark, snapshots, out_dir, monkeypatch):
+    snapshots.deliver([snapshot(f"2016-08-{day:02d}") for day in (*range(1, 20), 25, 26)])
+    run(keep_status_changes(snapshots.stream, out_dir))
+    opened, read = set(), IncrementalTable.read
+
+    def noting(table: IncrementalTable, parts=None):
+        opened.update(table.parts() if parts is None else parts)
+        return read(table, parts)
+
+    monkeypatch.setattr(IncrementalTable, "read", noting)
+    snapshots.deliver([snapshot("2016-08-22", status="CLOSED")])
+    run(keep_status_changes(snapshots.stream, out_dir))
+    assert opened == {"all", "2016-08-19", "2016-08-22", "2016-08-25"}
+    changes = read_incremental(spark, f"{out_dir}/status_changes").select("timestamp")
+    assert rows_of(changes) == [(at("2016-08-22"),), (at("2016-08-25"),)]
+
+
+def test_scattered_update_stamps_make_a_bounded_number_of_parts(spark, snapshots, after, out_dir):
+    rows = [snapshot(last_update=str(n * 31_000_000_000), number=n) for n in range(300)]
+    assert len(after(snapshots, rows, stations.keep_updates, "updates", "oid")) == 300
+    most = stations.UPDATE_MONTHS * stations.UPDATE_STATION_BUCKETS
+    assert len(written_parts(spark, f"{out_dir}/updates")) <= most
+
+
+def test_each_update_is_kept_once_and_whole(spark, awkward_dir, scattered_dir, out_dir):
     with stop_before_finishing("updates", occasion=2), pytest.raises(StreamingQueryException):
-        stations.stream_update_dedup(spark, awkward_dir, out_dir)
-    kept = rows_of(stations.stream_update_dedup(spark, awkward_dir, out_dir))
+        stations.stream_update_dedup(spark, scattered_dir, out_dir)
+    kept = rows_of(stations.stream_update_dedup(spark, scattered_dir, out_dir))
 
     stamped = """-- uses: timed_snapshots
         SELECT contract_name, number, update_time, oid, status, available_bikes
@@ -188,5 +256,5 @@ def test_export_files_are_appended_once_across_restarts(spark, lines, out_dir):
         for _restart in range(2):
             run(keep_formatted(lines.stream, out_dir))
     for table, line_no in {"live_formatted": 1, "live_quarantine": 2}.items():
-        stored = spark.read.parquet(f"{out_dir}/{table}").select("file_name", "line_no")
+        stored = read_incremental(spark, f"{out_dir}/{table}").select("file_name", "line_no")
         assert rows_of(stored) == [("w1.json", line_no), ("w2.json", line_no)]
