@@ -1,8 +1,9 @@
 """The station flow in seven numbered steps, from the JSON export to every table and extract."""
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from spokewind import defaults
 from spokewind.sources import tables
-from spokewind.sources.outputs import PREVIEW_ROWS, Versions, report, write_counted
+from spokewind.sources.changes import fingerprint
+from spokewind.sources.outputs import PREVIEW_ROWS, Versions, report, version_name, write_counted
 from spokewind.sources.scratch import output_folder
 from spokewind.stations import counts, extracts, formatting, landing
 from spokewind.threads import together
@@ -18,85 +20,122 @@ from spokewind.threads import together
 DEFAULT_SUBSETS = ("between_dates", "contract")
 
 
+class Output(NamedTuple):
+    """An output after a run, and whether that run ``produced`` it anew."""
+
+    name: str
+    row_count: int
+    produced: bool
+
+
 @dataclass(frozen=True)
 class StationFlow:
     """The steps over one output folder. Each reads what earlier steps stored there.
 
-    A step returns the row count of each of its outputs. It keeps an output that is finished, and
-    redoes one that is not or that was cut with other settings.
+    Every output notes its basis: its settings, and the fingerprint of the export or the version of
+    the earlier output that it was made from. It is kept for as long as that basis is the same.
     """
 
     spark: SparkSession
-    data_dir: str
+    read_export: Callable[[], DataFrame]
     out_dir: str
-    subsets: Sequence[str]
-    contract: str
-    day: str
-    after: str
-    before: str
+    subsets: Sequence[str] = DEFAULT_SUBSETS
+    contract: str = defaults.CONTRACT
+    day: str = defaults.DAY
+    after: str = defaults.WEEK_AFTER
+    before: str = defaults.WEEK_BEFORE
+    redoing: bool = False
 
     def __post_init__(self) -> None:
         for option in self.subsets:
             self._condition(option)
 
-    def land(self) -> dict[str, int]:
+    def run(self, steps: Sequence[int], redo: Sequence[int] = ()) -> dict[int, list[Output]]:
+        """Run steps, each as soon as those it needs are done, and ``redo`` some in any case.
+
+        What was asked to be redone is noted first, so that the next run completes it after a stop.
+        """
+        if not steps or any(step not in STEPS for step in (*steps, *redo)):
+            known = ", ".join(f"{number} ({step.title})" for number, step in STEPS.items())
+            raise ValueError(f"cannot run steps {[*steps, *redo]}; known: {known}")
+        wanted, requests = {*steps, *redo}, Versions(self.spark, f"{self.out_dir}/steps_to_redo")
+        pending = {*redo, *(requests.notes() or {"steps": ()})["steps"]}
+        if redo:
+            requests.finish(requests.begin(), steps=sorted(pending))
+
+        def run_from(number: int) -> dict[int, list[Output]]:
+            flow = replace(self, redoing=number in pending)
+            outputs = {number: STEPS[number].run(flow)} if number in wanted else {}
+            following = (partial(run_from, n) for n, step in STEPS.items() if step.needs == number)
+            return reduce(or_, together(self.spark, *following), outputs)
+
+        outputs = run_from(1)
+        if pending & wanted:
+            requests.finish(requests.begin(), steps=sorted(pending - wanted))
+        return dict(sorted(outputs.items()))
+
+    def land(self) -> list[Output]:
         """Land the JSON export and quarantine its unreadable lines."""
+        lines = self.read_export()
 
         def write(folder: str) -> int:
-            lines = tables.station_dump_lines(self.spark, self.data_dir)
             return landing.land(lines, f"{folder}/table", f"{folder}/quarantine")
 
-        return self._produce("landed", write)
+        return [self._produce("landed", write, fingerprint(lines))]
 
-    def format(self) -> dict[str, int]:
+    def format(self) -> list[Output]:
         """Format the landed records."""
-        return self._produce("formatted", partial(formatting.store_formatted, self._landed()))
+        landed, basis = self._landed()
+        return [self._produce("formatted", partial(formatting.store_formatted, landed), basis)]
 
-    def count(self) -> dict[str, int]:
+    def count(self) -> list[Output]:
         """Export the nine count tables."""
+        (formatted, basis), ladder = self._formatted(), None
         names = {level: f"count_{level}" for level in counts.LEVELS}
-        ladder = None
-        if not all(map(self._is_finished, names.values())):
-            ladder = counts.count_ladder(self._formatted().groupBy(*counts.FINEST_KEYS).count())
-        return self._at_once(
-            partial(self._produce, name, partial(counts.write_level, ladder, level))
+        if not all(self._is_current(name, basis) for name in names.values()):
+            ladder = counts.count_ladder(formatted.groupBy(*counts.FINEST_KEYS).count())
+        producers = (
+            partial(self._produce, name, partial(counts.write_level, ladder, level), basis)
             for level, name in names.items()
         )
+        return together(self.spark, *producers)
 
-    def preview(self) -> dict[str, int]:
+    def preview(self) -> list[Output]:
         """Store ten landed rows and report their schema."""
-        rows = self._landed().limit(PREVIEW_ROWS)
+        landed, basis = self._landed()
 
         def write(folder: str) -> int:
-            row_count = write_counted(rows, folder)
-            report(self.spark, folder, schema=rows.schema.simpleString())
+            row_count = write_counted(landed.limit(PREVIEW_ROWS), folder)
+            report(self.spark, folder, schema=landed.schema.simpleString())
             return row_count
 
-        return self._produce("preview", write)
+        return [self._produce("preview", write, basis)]
 
-    def cut_subsets(self) -> dict[str, int]:
+    def cut_subsets(self) -> list[Output]:
         """Cut the chosen subsets: the contract as a table, days as delimited text."""
-        formatted = self._formatted()
+        formatted, basis = self._formatted()
 
         def write(option: str, folder: str) -> int:
             store = extracts.store_subset if option == "contract" else extracts.write_extract
             return store(formatted.where(self._condition(option)), folder)
 
-        return self._at_once(
-            partial(self._produce, option, partial(write, option), self._values(option))
+        producers = (
+            partial(self._produce, option, partial(write, option), basis, self._values(option))
             for option in dict.fromkeys(self.subsets)
         )
+        return together(self.spark, *producers)
 
-    def cut_week(self) -> dict[str, int]:
+    def cut_week(self) -> list[Output]:
         """Export the week from the contract's stored subset."""
-        subset = self._formatted("contract", [self.contract])
+        subset, basis = self._formatted("contract", [self.contract])
         week = partial(extracts.write_extract, subset.where(self._condition("between_dates")))
-        return self._produce("contract_week", week, [self.contract, self.after, self.before])
+        return [self._produce("contract_week", week, basis, [self.after, self.before])]
 
-    def locate(self) -> dict[str, int]:
+    def locate(self) -> list[Output]:
         """Export the station locations."""
-        rows = extracts.locations(self._landed())
-        return self._produce("locations", partial(extracts.write_extract, rows))
+        landed, basis = self._landed()
+        write = partial(extracts.write_extract, extracts.locations(landed))
+        return [self._produce("locations", write, basis)]
 
     def _values(self, option: str) -> list[str]:
         by_option = {"contract": [self.contract], "one_day": [self.day]}
@@ -108,53 +147,63 @@ class StationFlow:
     def _output(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.out_dir}/steps/{name}")
 
-    def _is_finished(self, name: str, settings: Sequence[str] = ()) -> bool:
-        notes = self._output(name).notes()
-        return notes is not None and notes["settings"] == list(settings)
+    def _is_current(self, name: str, basis: str, settings: Sequence[str] = ()) -> bool:
+        notes = self._output(name).notes() or {}
+        is_same = (notes.get("basis"), notes.get("settings")) == (basis, list(settings))
+        return is_same and not self.redoing
 
     def _produce(
-        self, name: str, write: Callable[[str], int], settings: Sequence[str] = ()
-    ) -> dict[str, int]:
+        self, name: str, write: Callable[[str], int], basis: str, settings: Sequence[str] = ()
+    ) -> Output:
         output = self._output(name)
-        if not self._is_finished(name, settings):
+        if produced := not self._is_current(name, basis, settings):
             folder = output.begin()
-            output.finish(folder, row_count=write(folder), settings=settings)
-        return {name: output.notes()["row_count"]}
-
-    def _at_once(self, producers: Iterable[Callable[[], dict[str, int]]]) -> dict[str, int]:
-        produced = together(self.spark, *producers)
-        return {name: rows for each in produced for name, rows in each.items()}
+            output.finish(folder, row_count=write(folder), basis=basis, settings=settings)
+        return Output(name, output.notes()["row_count"], produced)
 
     def _folder(self, name: str, settings: Sequence[str] = ()) -> str:
-        if not self._is_finished(name, settings):
+        if (self._output(name).notes() or {}).get("settings") != list(settings):
             raise FileNotFoundError(f"no finished {name!r} in {self.out_dir}; run its step first")
         return self._output(name).current()
 
-    def _landed(self) -> DataFrame:
-        return landing.read_landed(self.spark, f"{self._folder('landed')}/table")
+    def _landed(self) -> tuple[DataFrame, str]:
+        folder = self._folder("landed")
+        return landing.read_landed(self.spark, f"{folder}/table"), version_name(folder)
 
-    def _formatted(self, name: str = "formatted", settings: Sequence[str] = ()) -> DataFrame:
-        return formatting.read_formatted(self.spark, self._folder(name, settings))
+    def _formatted(
+        self, name: str = "formatted", settings: Sequence[str] = ()
+    ) -> tuple[DataFrame, str]:
+        folder = self._folder(name, settings)
+        return formatting.read_formatted(self.spark, folder), version_name(folder)
 
 
 class Step(NamedTuple):
-    """What a step is called and how it is run."""
+    """What a step is called, how it is run, and the step whose output it ``needs``."""
 
     title: str
-    run: Callable[[StationFlow], dict[str, int]]
+    run: Callable[[StationFlow], list[Output]]
+    needs: int | None
 
 
 STEPS = {
-    1: Step("land", StationFlow.land),
-    2: Step("format", StationFlow.format),
-    3: Step("count", StationFlow.count),
-    4: Step("preview", StationFlow.preview),
-    5: Step("subsets", StationFlow.cut_subsets),
-    6: Step("contract week", StationFlow.cut_week),
-    7: Step("locations", StationFlow.locate),
+    1: Step("land", StationFlow.land, None),
+    2: Step("format", StationFlow.format, 1),
+    3: Step("count", StationFlow.count, 2),
+    4: Step("preview", StationFlow.preview, 1),
+    5: Step("subsets", StationFlow.cut_subsets, 2),
+    6: Step("contract week", StationFlow.cut_week, 5),
+    7: Step("locations", StationFlow.locate, 1),
 }
 
 
+def summary_of(spark: SparkSession, outputs: dict[int, list[Output]]) -> DataFrame:
+    """One row for each output of a run."""
+    rows = [F.struct(*map(F.lit, (step, *each))) for step, own in outputs.items() for each in own]
+    fields = "step: int, output: string, row_count: bigint, produced: boolean"
+    typed = F.array(*(row.cast(f"struct<{fields}>") for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
+
+
 def station_steps_run(
     spark: SparkSession,
     data_dir: str,
@@ -165,21 +214,15 @@ def station_steps_run(
     day: str = defaults.DAY,
     after: str = defaults.WEEK_AFTER,
     before: str = defaults.WEEK_BEFORE,
+    redo: Sequence[int] = (),
 ) -> DataFrame:
     """Run the station steps, all or some by number, and give the row count of every output.
 
     The steps are 1 land, 2 format, 3 count, 4 preview, 5 subsets, 6 contract week and 7 locations.
-    Outputs go under ``steps``. Running again with the same ``out_dir`` resumes after a stop.
+    Outputs go under ``steps``. Running again with the same ``out_dir`` replaces those that are
+    unfinished, those whose input or settings have changed, and those of the steps to ``redo``.
     """
-    if not steps or any(step not in STEPS for step in steps):
-        known = ", ".join(f"{number} ({step.title})" for number, step in STEPS.items())
-        raise ValueError(f"cannot run steps {list(steps)}; known: {known}")
+    export = partial(tables.station_dump_lines, spark, data_dir)
     out_dir = output_folder(spark, out_dir)
-    flow = StationFlow(spark, data_dir, out_dir, subsets, contract, day, after, before)
-    summary = [
-        F.struct(F.lit(number), F.lit(name), F.lit(rows).cast("bigint"))
-        for number in sorted(set(steps))
-        for name, rows in STEPS[number].run(flow).items()
-    ]
-    typed = F.array(*summary).cast("array<struct<step: int, output: string, row_count: bigint>>")
-    return spark.range(1, numPartitions=1).select(F.inline(typed))
+    flow = StationFlow(spark, export, out_dir, subsets, contract, day, after, before)
+    return summary_of(spark, flow.run(steps, redo)).drop("produced")

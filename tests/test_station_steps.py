@@ -1,5 +1,7 @@
 """The numbered station steps, run singly, together and after a stop."""
 
+from pathlib import Path
+
 import pytest
 
 from spokewind.plans.station_steps import STEPS, station_steps_run
@@ -45,6 +47,27 @@ def test_a_resumed_run_redoes_only_what_was_unfinished(spark, data_dir, out_dir)
     assert [name for name, folder in folders.items() if not folder.endswith("1")] == ["count_5"]
 
 
+def test_a_rerun_follows_a_grown_export_and_otherwise_writes_nothing(
+    spark, data_dir, data_with, out_dir
+):
+    smaller = data_with(station_dump_lines=lines_of({"w0.json": [record(snapshot())]}))
+    station_steps_run(spark, smaller, out_dir)
+    assert rows_of(station_steps_run(spark, data_dir, out_dir)) == SUMMARY
+    written = set(Path(out_dir).rglob("*"))
+    assert rows_of(station_steps_run(spark, data_dir, out_dir)) == SUMMARY
+    assert set(Path(out_dir).rglob("*")) == written
+
+
+def test_a_redo_that_was_stopped_is_completed_by_the_next_run(spark, data_dir, out_dir):
+    station_steps_run(spark, data_dir, out_dir, [1, 7])
+    with stop_before_finishing("locations"), pytest.raises(Stop):
+        station_steps_run(spark, data_dir, out_dir, [1, 7], redo=[7])
+    for _ in range(2):
+        station_steps_run(spark, data_dir, out_dir, [1, 7])
+        assert current(spark, f"{out_dir}/steps/locations").endswith("3")
+    assert current(spark, f"{out_dir}/steps/landed").endswith("1")
+
+
 def test_a_subset_is_cut_anew_for_other_settings(spark, data_dir, out_dir):
     def one_day(day: str) -> tuple:
         run = station_steps_run(spark, data_dir, out_dir, [1, 2, 5], ["one_day"], day=day)
