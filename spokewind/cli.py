@@ -10,8 +10,10 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from spokewind.catalog import Job, jobs, summary
+from spokewind.plans.compaction import TARGET_BYTES, compact_formatted
 from spokewind.session import build_session
 from spokewind.sources import tables
+from spokewind.sources.incremental import by_date, open_incremental
 from spokewind.sources.outputs import Versions, write_table
 from spokewind.streaming.landing import keep_formatted
 from spokewind.streaming.running import read_inbox, run
@@ -43,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A command for each job, with an option for each of its parameters, and two for upkeep."""
+    """A command for each job, with an option for each of its parameters, and three for upkeep."""
     parser = argparse.ArgumentParser(prog="spokewind", description=__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
@@ -66,6 +68,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--out-dir", required=True)
     command.add_argument("--every", help="go on at an interval such as '1 minute'")
 
+    command = add("compact", compact_table, compact_table)
+    command.add_argument("table", help="the folder of an incremental table of formatted snapshots")
+    command.add_argument("--target-bytes", type=int, default=TARGET_BYTES)
+
     add("versions", list_versions, list_versions).add_argument("output")
     return parser
 
@@ -82,6 +88,11 @@ def watch(spark: SparkSession, table: str, inbox: str, out_dir: str, every: str
     run(keep(read_inbox(spark, inbox, schema), out_dir), every)
 
 
+def compact_table(spark: SparkSession, table: str, target_bytes: int) -> None:
+    """Merge the small files that loads have left in a formatted table, such as live_formatted."""
+    compact_formatted(open_incremental(spark, table, by_date("date")), target_bytes).show()
+
+
 def list_versions(spark: SparkSession, output: str) -> None:
     """Print the current folder of a replaceable output, and the older ones it no longer needs."""
     versions = Versions(spark, output.rstrip("/"))
