@@ -1,21 +1,23 @@
-"""Toxicity scores from the weight of lexicon matches per word.
+"""Toxicity scores from the weight of lexicon matches, normalised by the length of the text.
 
 Labelled documents extend a small starting lexicon with the words and stems that mark toxic texts,
-in any language, and calibrate the curve that turns weight per word into a probability.
+in any language, and calibrate the curve that turns the normalised weight into a probability.
 """
 
+import heapq
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewind.llm.lexicon import STEM_MARK, Lexicon, folded_words
-from spokewind.llm.rows import per_text, record_array, spare_name, stored, with_fields
+from spokewind.llm.rows import per_text, record_array, stored, with_fields
 from spokewind.llm.words import slices
 from spokewind.operators.ranking import first_per
 from spokewind.operators.skew import shuffle_partitions
@@ -65,8 +67,13 @@ LEAST_PRECISION = 0.6
 
 # Texts count as this much longer, so that one word does not decide on a very short one.
 PADDING_WORDS = 100
-# The curve is logarithmic above this weight per word.
-FAINT_DENSITY = 0.002
+# The curve is logarithmic above this weight in a very short text.
+FAINT_WEIGHT = 0.2
+# The powers of the length by which the weight may be divided. The labels choose among them.
+LENGTH_POWERS = (1.0, 0.75, 0.5)
+
+# Labelled texts are related if they share one of this many least shingle hashes.
+_SKETCH_HASHES = 4
 
 
 @dataclass(frozen=True)
@@ -76,6 +83,7 @@ class ToxicityModel:
     lexicon: Lexicon
     intercept: float = -4.0
     slope: float = 3.5
+    length_power: float = 1.0
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -83,11 +91,13 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts get the score of any text without a match.
     """
-    name = spare_name(docs, "matches")
-    matched = docs.withColumn(name, _matches(model.lexicon))
-    score = 1 / (1 + F.exp(-model.intercept - model.slope * F.col(name).signal))
-    record = F.struct(score.alias("score"), F.col(name).entries.alias("matched"))
-    return with_fields(matched, record).drop(name)
+
+    def judge(texts: pa.Array) -> pa.Array:
+        words, weight, matched = _weighed(texts, model.lexicon).flatten()
+        signal = _signal(words.to_numpy(), weight.to_numpy(), model.length_power)
+        return record_array(score=_logistic(model.intercept + model.slope * signal), matched=matched)
+
+    return with_fields(docs, per_text(judge, "score double, matched array<string>", "text"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -115,23 +125,28 @@ def fit_toxicity(
     if rate in (None, 0, 1):
         return ToxicityModel(Lexicon(start, exceptions))
     lexicon = Lexicon(_weights(examples, rate, start, max_entries), exceptions)
-    signals = examples.select("toxic", F.round(_matches(lexicon).signal, 3).alias("signal"))
-    seen = signals.groupBy("toxic", "signal").count().collect()
-    return ToxicityModel(lexicon, *_calibrated(*np.array(sorted(seen)).T))
+    returns = "words bigint, weight double, matched array<string>"
+    weighed = with_fields(examples, per_text(partial(_weighed, lexicon=lexicon), returns, "text"))
+    toxic, words, weight = np.array(sorted(weighed.select("toxic", "words", "weight").collect())).T
+    fits = [(*_fitted_curve(toxic, _signal(words, weight, p)), p) for p in LENGTH_POWERS]
+    return ToxicityModel(lexicon, *min(fits, key=lambda fit: fit[0])[1:])
+
 
+def _weighed(texts: pa.Array, lexicon: Lexicon) -> pa.StructArray:
+    fields = {"words": pa.int64(), "weight": pa.float64(), "matched": pa.list_(pa.string())}
+    return pa.array([lexicon.weigh(text) for text in texts.to_pylist()], pa.struct(fields))
 
-def _matches(lexicon: Lexicon) -> Column:
-    def weigh(texts: pa.Array) -> pa.Array:
-        found = [lexicon.weigh(text) for text in texts.to_pylist()]
-        density = np.array([weight / (words + PADDING_WORDS) for words, weight, _ in found])
-        entries = pa.array([entries for *_, entries in found], pa.list_(pa.string()))
-        return record_array(signal=np.log1p(density / FAINT_DENSITY), entries=entries)
 
-    return per_text(weigh, "signal double, entries array<string>", "text")
+def _signal(words: np.ndarray, weight: np.ndarray, length_power: float) -> np.ndarray:
+    return np.log1p(weight / FAINT_WEIGHT / (1 + words / PADDING_WORDS) ** length_power)
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-values))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Labelled texts, one per family of near copies, which would make all their words suspect."""
+    """Labelled texts without their near copies, which would make all their words suspect."""
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
         .groupBy("doc_id")
@@ -140,19 +155,26 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .limit(max_examples)
     )
 
-    def families(texts: pa.Array) -> pa.Array:
-        return pa.array([_least_shingle(text.split()) for text in texts.to_pylist()], pa.int64())
+    def sketches(texts: pa.Array) -> pa.Array:
+        return pa.array([_sketch(text.split()) for text in texts.to_pylist()], pa.list_(pa.int64()))
 
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    related = labelled.select("toxic", text, per_text(families, "bigint", "text").alias("family"))
-    distinct = first_per(related, ["family", "toxic"], ["text"])
-    return stored(distinct.repartition(shuffle_partitions(docs), "family").drop("family"))
+    labelled = docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id")
+    spread = first_per(labelled, ["doc_id"], ["text"]).repartition(shuffle_partitions(docs), "doc_id")
+    sketched = stored(spread.withColumn("sketch", per_text(sketches, "array<bigint>", "text")))
+    related = Window.partitionBy("toxic", "hash").orderBy("doc_id")
+    later_copies = (
+        sketched.select("doc_id", "toxic", F.explode("sketch").alias("hash"))
+        .withColumn("place", F.row_number().over(related))
+        .where(F.col("place") > 1)
+    )
+    return stored(sketched.join(F.broadcast(later_copies), "doc_id", "anti").select("toxic", "text"))
 
 
-def _least_shingle(words: list[str]) -> int:
+def _sketch(words: list[str]) -> list[int]:
     shingles = zip(*(words[skip:] for skip in range(min(5, len(words)))))
-    return min(map(xxhash.xxh3_64_intdigest, map(" ".join, shingles)), default=0) >> 1
+    hashes = set(map(xxhash.xxh3_64_intdigest, map(" ".join, shingles)))
+    return [least >> 1 for least in heapq.nsmallest(_SKETCH_HASHES, hashes)]
 
 
 def _weights(
@@ -170,11 +192,18 @@ def _weights(
         for part, expected in ((toxic, rate), (clean, 1 - rate))
     )
     telling = (evidence >= LEAST_EVIDENCE) & (toxic > max(LEAST_PRECISION, rate) * F.col("texts"))
-    learnt = counts.where(telling).orderBy(evidence.desc(), "entry").limit(max_entries)
+    best = counts.where(telling).orderBy(evidence.desc(), "entry").limit(max_entries).collect()
+
+    # A stem that owes most of its evidence to one word would only catch innocent relatives.
+    by_one_word = Counter()
+    for row in (row for row in best if not row.entry.endswith(STEM_MARK)):
+        for stem in (row.entry[:length] + STEM_MARK for length in STEM_LENGTHS):
+            by_one_word[stem] = max(by_one_word[stem], row.toxic)
+    learnt = [row for row in best if 4 * by_one_word[row.entry] < 3 * row.toxic]
 
     written = {" ".join(folded_words(e)) + STEM_MARK * e.endswith(STEM_MARK): e for e in start}
     weights = dict(start)
-    for row in learnt.collect() + counts.where(F.col("entry").isin(list(written))).collect():
+    for row in learnt + counts.where(F.col("entry").isin(list(written))).collect():
         entry = written.get(row.entry, row.entry)
         weights[entry] = (row.toxic + 2 * start.get(entry, rate)) / (row.texts + 2)
     return weights
@@ -200,14 +229,15 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
-def _calibrated(toxic: np.ndarray, signal: np.ndarray, count: np.ndarray) -> tuple[float, float]:
-    """Logistic regression by damped Newton steps, with a unit normal prior on the default curve."""
+def _fitted_curve(toxic: np.ndarray, signal: np.ndarray) -> tuple[float, float, float]:
+    """Loss, intercept and slope by damped Newton steps, under a unit normal prior on the default."""
     prior = np.array([ToxicityModel.intercept, ToxicityModel.slope])
     features, curve = np.column_stack([np.ones_like(signal), signal]), prior
     for _ in range(100):
-        chance = 1 / (1 + np.exp(-features @ curve))
-        gradient = features.T @ (count * (chance - toxic)) + curve - prior
-        curvature = (features.T * count * chance * (1 - chance)) @ features + np.eye(2)
+        chance = _logistic(features @ curve)
+        gradient = features.T @ (chance - toxic) + curve - prior
+        curvature = (features.T * chance * (1 - chance)) @ features + np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         curve = curve - step / max(1.0, 2 * np.linalg.norm(step))
-    return float(curve[0]), float(curve[1])
+    loss = np.logaddexp(0, (1 - 2 * toxic) * (features @ curve)).sum()
+    return float(loss), float(curve[0]), float(curve[1])
