@@ -3,10 +3,11 @@
 Parser events are cut into lines, one per block of the page, so minified and indented markup read
 alike. A line's ratio is its characters per tag; text in links, or in elements that declare
 themselves page furniture, counts as none. Ratios are smoothed with a Gaussian and clustered into a
-high and a low group. The high lines mark the content regions, which are then completed with the
-headings and short paragraphs that belong to them.
+high and a low group. The high lines mark content regions. The weightiest is taken whole, with the
+headings and short paragraphs that belong to it.
 """
 
+import itertools
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -20,6 +21,9 @@ from spokewind.llm.rows import per_text
 
 SIGMA_LINES = 1.0
 
+# A region's dense text counts this many times more if it is an article, and again with a headline.
+STORY_SIGN_FACTOR = 8
+
 # Elements by what they mean for the text: no end tag, a line of their own, not shown, furniture.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -77,8 +81,8 @@ def main_text(page: str, sigma: float = SIGMA_LINES) -> str:
     if not ratios.any():
         return ""
     smooth = smoothed(np.log1p(ratios), sigma) * (ratios > 0)
-    chosen = _regions(lines, np.flatnonzero(smooth >= threshold(smooth)).tolist())
-    return "\n".join(line.text for line, keep in zip(lines, chosen) if keep and line.text)
+    chosen = _content(lines, np.flatnonzero(smooth >= threshold(smooth)).tolist())
+    return "\n".join(lines[at].text for at in sorted(chosen) if lines[at].text)
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -100,25 +104,31 @@ def threshold(values: np.ndarray) -> float:
     return ordered[1 + explained.argmax()]
 
 
-@dataclass
+@dataclass(eq=False)
 class _Region:
-    """The lines of a container, from ``first`` to before ``end``."""
+    """The lines of a container, from ``first`` to before ``end``. The page has no ``parent``."""
 
-    first: int
-    is_article: bool
+    first: int = 0
     end: int = 0
+    tag: str = ""
+    classes: str | None = None
+    parent: "_Region | None" = None
+
+    @property
+    def is_article(self) -> bool:
+        return self.tag == "article"
 
 
 @dataclass
 class _Element:
     """An open element, with what it inherits from those around it."""
 
+    region: _Region
     tag: str = ""
     block: str = ""
     unseen: bool = False
     furniture: bool = False
     link: bool = False
-    region: _Region | None = None
 
 
 @dataclass
@@ -128,41 +138,54 @@ class _Line:
     text: str
     ratio: float
     mostly_links: bool
-    in_list: bool
-    region: _Region | None
-
-
-def _regions(lines: list[_Line], dense: list[int]) -> list[bool]:
-    """Choose the containers of the dense lines or, where there is none, the prose around them."""
-    chosen, taken = [False] * len(lines), set()
-    for at in dense:
-        region = lines[at].region
-        if region is None:
-            for step in (-1, 1):
-                near = at + step
-                while 0 <= near < len(lines) and not chosen[near] and _is_loose_prose(lines[near]):
-                    chosen[near] = True
-                    near += step
-        elif id(region) not in taken:
-            taken.add(id(region))
-            for inner in range(region.first, region.end):
-                line = lines[inner]
-                chosen[inner] |= not line.mostly_links or region.is_article and not line.in_list
-        chosen[at] = True
+    block: str
+    region: _Region
+
+
+def _content(lines: list[_Line], dense: list[int]) -> set[int]:
+    """The region with the most dense text, the other parts of its story, and their headline."""
+    titles = [at for at, line in enumerate(lines) if line.block == "h1" and line.text]
+    titled, weights = {lines[at].region for at in titles}, Counter()
+    for line in (lines[at] for at in dense):
+        signs = line.region.is_article + (line.region in titled)
+        weights[line.region] += len(line.text) * STORY_SIGN_FACTOR**signs
+    main = max(weights, key=weights.get)
+    if main.parent is None:
+        return _prose_around(lines, [at for at in dense if lines[at].region is main])
+
+    kind = main.parent, main.tag, main.classes
+    alike = [region for region in weights if (region.parent, region.tag, region.classes) == kind]
+    parts = [main] if main in titled else alike
+    chosen = {at for part in parts for at in range(part.first, part.end)}
+    first, last = min(chosen), max(chosen)
+    chosen.update(at for at in range(first, last) if lines[at].region is main.parent)
+    if chosen.isdisjoint(titles):
+        lead = range(max((at for at in titles if at < first), default=first), first)
+        if not any(lines[at].mostly_links and lines[at].block == "li" for at in lead):
+            chosen.update(lead)
+    links = (at for at in chosen if lines[at].mostly_links)
+    # An article may hold a linked headline or source; only its lists of links are menus.
+    return chosen - {at for at in links if lines[at].block == "li" or not main.is_article}
+
+
+def _prose_around(lines: list[_Line], seeds: list[int]) -> set[int]:
+    """On a page without containers, the story reaches as far as the next links on either side."""
+    chosen = set(seeds)
+    for seed, step in itertools.product(seeds, (-1, 1)):
+        at = seed + step
+        while 0 <= at < len(lines) and at not in chosen and not lines[at].mostly_links:
+            chosen.add(at)
+            at += step
     return chosen
 
 
-def _is_loose_prose(line: _Line) -> bool:
-    return not line.text or line.region is None and not line.mostly_links
-
-
 class _LineReader(HTMLParser):
     """Turns parser events into lines, holding only the open elements and no tree."""
 
     def __init__(self):
         super().__init__()
         self.lines: list[_Line] = []
-        self.open, self.open_tags = [_Element()], Counter()
+        self.open, self.open_tags = [_Element(_Region())], Counter()
         self.pieces, self.link_chars, self.tags, self.has_furniture = [], 0, 0, False
 
     def read(self, page: str) -> list[_Line]:
@@ -202,21 +225,23 @@ class _LineReader(HTMLParser):
 
     def _element(self, tag: str, attributes: dict) -> _Element:
         outer = self.open[-1]
-        in_article = outer.region is not None and outer.region.is_article
+        in_article = outer.region.is_article
         words = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
         is_header = not in_article and (tag == "header" or "header" in words)
         is_furniture = tag in FURNITURE or is_header or not FURNITURE_WORDS.isdisjoint(words)
         is_main = tag == "main" or attributes.get("role") == "main"
         style = (attributes.get("style") or "").replace(" ", "")
         is_hidden = "hidden" in attributes or "display:none" in style
-        opens_region = tag in CONTAINERS and not in_article
+        region = outer.region
+        if tag in CONTAINERS and not in_article:
+            region = _Region(len(self.lines), 0, tag, attributes.get("class"), parent=region)
         return _Element(
+            region,
             tag,
             block=tag if tag in BLOCKS else outer.block,
             unseen=outer.unseen or tag in UNSEEN or is_hidden,
             furniture=not is_main and (outer.furniture or is_furniture),
             link=outer.link or tag == "a" and "href" in attributes,
-            region=_Region(len(self.lines), tag == "article") if opens_region else outer.region,
         )
 
     def _close(self, tag: str) -> None:
@@ -243,8 +268,7 @@ class _LineReader(HTMLParser):
         if text or self.has_furniture:
             element, mostly_links = self.open[-1], 2 * self.link_chars > len(text)
             ratio = 0.0 if mostly_links else (len(text) - self.link_chars) / max(self.tags, 1)
-            in_list = element.block == "li"
-            self.lines.append(_Line(text, ratio, mostly_links, in_list, element.region))
+            self.lines.append(_Line(text, ratio, mostly_links, element.block, element.region))
         self.pieces, self.link_chars, self.tags, self.has_furniture = [], 0, 0, False
 
 
