@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokewind.functions.evaluation import evaluated_once
 from spokewind.llm.rows import row_key, spare_name, stored, with_findings
 
 REACH_CHARS = 200
@@ -128,7 +129,7 @@ def _parts(docs: DataFrame) -> DataFrame:
     """Every candidate with the number of its ``kind`` and ``scope``, its ``start`` and ``end``.
 
     No function lists the places of matches, so they are summed from the lengths of the matches and
-    of the gaps between them. Only those lengths are shuffled, never the texts.
+    of the gaps between them. Only those are shuffled, and only if a secret may be among them.
     """
     text = F.col("text").cast("string")
     may_have_parts = (
@@ -138,8 +139,14 @@ def _parts(docs: DataFrame) -> DataFrame:
         | text.rlike("(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{24}")
     )
     matches = F.concat(*(_matches(text, number) for number in range(len(_KINDS))))
-    lengths = docs.where(may_have_parts).select(row_key().alias("key"), matches.alias("matches"))
-    once = lengths.repartition("key").dropDuplicates(["key"]).select("key", F.inline("matches"))
+    telling = [n for n, kind in enumerate(_KINDS) if kind in STRONG_KINDS or kind.role == "secret"]
+    once = (
+        docs.where(may_have_parts)
+        .select(row_key().alias("key"), evaluated_once(matches).alias("matches"))
+        .where(F.exists("matches", lambda match: match.kind.isin(telling)))
+        .dropDuplicates(["key"])
+        .select("key", F.inline("matches"))
+    )
 
     end = F.sum("advance").over(Window.partitionBy("key", "kind").orderBy("ordinal")).cast("int")
     shortest = F.array(*(F.lit(kind.shortest) for kind in _KINDS))[F.col("kind")]
