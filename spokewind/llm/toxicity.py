@@ -95,7 +95,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def judge(texts: pa.Array) -> pa.Array:
         words, weight, matched = _weighed(texts, model.lexicon).flatten()
         signal = _signal(words.to_numpy(), weight.to_numpy(), model.length_power)
-        return record_array(score=_logistic(model.intercept + model.slope * signal), matched=matched)
+        score = _logistic(model.intercept + model.slope * signal)
+        return record_array(score=score, matched=matched)
 
     return with_fields(docs, per_text(judge, "score double, matched array<string>", "text"))
 
@@ -160,7 +161,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     labelled = docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id")
-    spread = first_per(labelled, ["doc_id"], ["text"]).repartition(shuffle_partitions(docs), "doc_id")
+    once = first_per(labelled, ["doc_id"], ["text"])
+    spread = once.repartition(shuffle_partitions(docs), "doc_id")
     sketched = stored(spread.withColumn("sketch", per_text(sketches, "array<bigint>", "text")))
     related = Window.partitionBy("toxic", "hash").orderBy("doc_id")
     later_copies = (
@@ -168,7 +170,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .withColumn("place", F.row_number().over(related))
         .where(F.col("place") > 1)
     )
-    return stored(sketched.join(F.broadcast(later_copies), "doc_id", "anti").select("toxic", "text"))
+    firsts = sketched.join(F.broadcast(later_copies), "doc_id", "anti")
+    return stored(firsts.select("toxic", "text"))
 
 
 def _sketch(words: list[str]) -> list[int]:
@@ -230,7 +233,7 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _fitted_curve(toxic: np.ndarray, signal: np.ndarray) -> tuple[float, float, float]:
-    """Loss, intercept and slope by damped Newton steps, under a unit normal prior on the default."""
+    """Loss, intercept and slope by damped Newton steps, with a normal prior on the defaults."""
     prior = np.array([ToxicityModel.intercept, ToxicityModel.slope])
     features, curve = np.column_stack([np.ones_like(signal), signal]), prior
     for _ in range(100):
