@@ -23,6 +23,10 @@ TRIP_SCHEMA = """
     trip_id bigint, contract_name string, origin_number bigint, destination_number bigint,
     started_at timestamp_ntz, ended_at timestamp_ntz
 """
+TRUCK_SCHEMA = """
+    truck_id bigint, contract_name string, depot_name string, lat double, lng double,
+    capacity bigint, shift_minutes bigint
+"""
 
 SCHEMAS = {
     "station_snapshots": SNAPSHOT_SCHEMA,
@@ -32,6 +36,7 @@ SCHEMAS = {
     "calendar_lines": SITE_LINE_SCHEMA,
     "calendar_pages": PAGE_SCHEMA,
     "station_trips": TRIP_SCHEMA,
+    "depot_trucks": TRUCK_SCHEMA,
 }
 
 # Spark does not cut a file into splits smaller than this.
@@ -64,6 +69,11 @@ def station_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "station_trips")
 
 
+def depot_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register of trucks that move bikes at night."""
+    return _read(spark, data_dir, "depot_trucks")
+
+
 def weather_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of weather observation sites."""
     return _read(spark, data_dir, "weather_sites")

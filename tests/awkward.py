@@ -76,6 +76,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "calendar_lines": _calendar_lines(chance),
         "calendar_pages": _calendar_pages(chance),
         "station_trips": _trips(chance),
+        "depot_trucks": [],
     }
 
 

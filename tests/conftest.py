@@ -11,8 +11,13 @@ from tests.awkward import awkward_tables
 from tests.samples import write_table_folders, write_tables
 
 # The tests' time goes into compiling plans, so compile cheaply and share the code between sessions.
+# Much of the rest goes into the process that Hadoop starts for every local file and its checksum.
 FOR_MANY_SMALL_PLANS = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+        " -Djdk.lang.Process.launchMechanism=vfork"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.codegen.cache.maxEntries": "10000",
     "spark.sql.artifact.isolation.enabled": "false",
 }

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewind.geography.rebalancing import station_rebalancing_plan
-from spokewind.sources.tables import table_path
+from spokewind.geography.roster import assign_tours
+from spokewind.sources.tables import TRUCK_SCHEMA, table_path
 from tests.comparing import ask, assert_same_rows, rows_of
 from tests.samples import snapshot
 
@@ -68,3 +69,24 @@ def test_scarce_bikes_go_to_the_emptiest_station(spark, data_with):
 def test_a_truck_must_hold_a_bike(spark, empty_dir):
     with pytest.raises(ValueError, match="at least one bike"):
         station_rebalancing_plan(spark, empty_dir, truck_bikes=0)
+
+
+def test_tours_go_in_turn_to_the_trucks_that_can_drive_them(spark):
+    calls = [(1, "collect", 0.0), (2, "deliver", 1200.0)]
+    tours = [("Paris", 1), ("Paris", 2), ("Paris", 3), ("Lyon", 1)]
+    stops = spark.createDataFrame(
+        [(*tour, "night", *call, 10, 48.0, 2.0) for tour in tours for call in calls],
+        "contract_name tour night stop action leg_m bikes lat lng".split(),
+    )
+    fleet = [(1, 48.0, 20, 39), (2, 48.0, 19, 480), (3, None, 20, 480), (4, 48.027, 30, 480)]
+    trucks = [(truck, "Paris", "", lat, 2.0, *limits) for truck, lat, *limits in fleet]
+    roster = assign_tours(stops, spark.createDataFrame(trucks, TRUCK_SCHEMA), 20)
+
+    # A tour has 4 minutes of driving, 6 of parking and 10 of loading. Truck 4 comes from 3 km off.
+    times = roster.selectExpr("truck_id", "start_minute", "round(minutes)", "fits_shift")
+    assert rows_of(times) == [
+        (1, 0, 20, True),
+        (1, 20, 20, False),
+        (4, 0, 40, True),
+        (None, None, None, False),
+    ]
