@@ -42,11 +42,11 @@ UPDATE_STATION_BUCKETS = 2
 
 
 def caught_up(
+    table: str,
+    keep: Callable[[DataFrame, str], Writers],
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None,
-    table: str,
-    keep: Callable[[DataFrame, str], Writers],
     loads: int,
 ) -> DataFrame:
     """The ``table`` that a streaming job maintains, once it has taken in all stored snapshots."""
@@ -75,7 +75,7 @@ def stream_station_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOAD_COUNT
 ) -> DataFrame:
     """Keep the count of snapshots per station description and status current over a stream."""
-    return caught_up(spark, data_dir, out_dir, "live_counts", keep_counts, loads)
+    return caught_up("live_counts", keep_counts, spark, data_dir, out_dir, loads)
 
 
 def keep_board(snapshots: DataFrame, out_dir: str) -> Writers:
@@ -94,7 +94,7 @@ def stream_station_board(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOAD_COUNT
 ) -> DataFrame:
     """Keep a live table of every station's latest state, as polled, implausible or not."""
-    return caught_up(spark, data_dir, out_dir, "board", keep_board, loads)
+    return caught_up("board", keep_board, spark, data_dir, out_dir, loads)
 
 
 def keep_updates(snapshots: DataFrame, out_dir: str) -> Writers:
@@ -129,7 +129,7 @@ def stream_update_dedup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOAD_COUNT
 ) -> DataFrame:
     """Thin the stream to one row per real station update, without copies and unchanged polls."""
-    return caught_up(spark, data_dir, out_dir, "updates", keep_updates, loads)
+    return caught_up("updates", keep_updates, spark, data_dir, out_dir, loads)
 
 
 def keep_windows(snapshots: DataFrame, out_dir: str) -> Writers:
@@ -158,5 +158,5 @@ def stream_contract_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOAD_COUNT
 ) -> DataFrame:
     """Monitor each contract's fill and empty stations in two-hour windows that start every hour."""
-    sums = caught_up(spark, data_dir, out_dir, "windows", keep_windows, loads)
+    sums = caught_up("windows", keep_windows, spark, data_dir, out_dir, loads)
     return sums.withColumn("mean_fill", F.col("fill_sum") / F.col("reading_count")).drop("fill_sum")

@@ -79,7 +79,7 @@ def stream_status_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOAD_COUNT
 ) -> DataFrame:
     """Report each poll whose status differs from its station's poll before, over a stream."""
-    return caught_up(spark, data_dir, out_dir, "status_changes", keep_status_changes, loads)
+    return caught_up("status_changes", keep_status_changes, spark, data_dir, out_dir, loads)
 
 
 def _joined_spells(spells: DataFrame) -> DataFrame:
