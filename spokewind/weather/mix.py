@@ -25,12 +25,12 @@ def mix_summaries(summaries: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def daily_weather(
-    spark: SparkSession, data_dir: str, site: str | None = None, calendar: str | None = None
+    spark: SparkSession, inputs: str, site: str | None = None, calendar: str | None = None
 ) -> DataFrame:
     """One row per site and date that either source knows; ``sources`` says which do."""
-    reports = usable_reports(tables.weather_lines(spark, data_dir), site)
+    reports = usable_reports(tables.weather_lines(spark, inputs), site)
     observed = daily_means(reports, AIR_MEASURES)
-    entries = calendar_entries(spark, data_dir, site, calendar)
+    entries = calendar_entries(spark, inputs, site, calendar)
     listed = final_entries(entries).withColumn("listed", F.lit(True))
     sources = (
         F.when(F.col("listed").isNull(), "reports")
