@@ -73,9 +73,7 @@ def with_unigram_score(
 
 
 def _scored_but_for_rare_words(docs: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
-    short = vocabulary.counts.rows.where(F.length("word") <= COMMON_WORD_BYTES)
-    common = short.orderBy(F.desc("count"), "word").limit(limit).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(*common.to_pydict().values())))
+    shared = docs.sparkSession.sparkContext.broadcast(_common_words(vocabulary, limit))
 
     def score(texts: pa.Array) -> pa.Array:
         words, count_of = split_words(texts, lower=True), shared.value.get
@@ -93,3 +91,12 @@ def _scored_but_for_rare_words(docs: DataFrame, vocabulary: Vocabulary, limit: i
     returns = "words bigint, known bigint, logs double, rare array<binary>"
     scored = docs.select(row_key().alias("key"), per_text(score, returns, "text").alias("sums"))
     return scored.select("key", "sums.*")
+
+
+def _common_words(vocabulary: Vocabulary, limit: int) -> dict[bytes, int]:
+    """At most ``limit`` short words with their counts: those from some power of two upwards."""
+    short = vocabulary.counts.rows.where(F.length("word") <= COMMON_WORD_BYTES)
+    power = F.length(F.bin("count"))
+    sizes = dict(short.groupBy(power).count().collect())
+    fitting = [own for own in sizes if sum(sizes[p] for p in sizes if p >= own) <= limit]
+    return dict(zip(*short.where(power.isin(fitting)).toArrow().to_pydict().values()))
