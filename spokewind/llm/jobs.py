@@ -11,6 +11,7 @@ from spokewind.llm.credentials import STRONG_KINDS, with_secrets
 from spokewind.llm.language_model import fit_ngram_model, with_log_probability
 from spokewind.llm.main_text import with_main_text
 from spokewind.llm.mixing import mix_sources, tempered_weights
+from spokewind.llm.rows import row_key
 from spokewind.llm.simhash import with_near_duplicate_groups
 from spokewind.llm.substrings import remove_repeated_passages
 from spokewind.llm.tokens import with_token_counts
@@ -64,10 +65,14 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability beside the unigram baseline, with a seventh ``held_out``."""
-    docs = tables.documents(spark, data_dir).withColumn("held_out", _in_fold(2, of=7))
+    held_out = _in_fold(2, of=7).alias("held_out")
+    docs = tables.documents(spark, data_dir).select("doc_id", "text", held_out)
     training = docs.where(~F.col("held_out"))
-    vocabulary, model = count_words(training), fit_ngram_model(training)
-    return with_unigram_score(with_log_probability(docs, model), vocabulary).select(
+    # The two scores are made side by side, so that no join has to carry the texts for a later one.
+    keyed = docs.withColumn("row", row_key())
+    baseline = with_unigram_score(keyed, count_words(training))
+    scores = with_log_probability(keyed, fit_ngram_model(training))
+    return baseline.join(scores.groupBy("row").agg(F.min("score").alias("score")), "row").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
