@@ -64,6 +64,8 @@ LONGEST_WORD = 40
 # A learnt entry needs this log-likelihood ratio against the base rate, and this toxic share.
 LEAST_EVIDENCE = 10.0
 LEAST_PRECISION = 0.6
+# Several words of one rare stem seldom meet in a text by chance, so each such toxic text adds this.
+VARIED_STEM_EVIDENCE = 2.0
 
 # Texts count as this much longer, so that one word does not decide on a very short one.
 PADDING_WORDS = 100
@@ -185,12 +187,12 @@ def _weights(
 ) -> dict[str, float]:
     """Each entry's share of toxic texts. Its starting weight, or the base rate, counts as two."""
     counts = stored(
-        examples.mapInArrow(_count_entries, "entry string, toxic bigint, texts bigint")
+        examples.mapInArrow(_count_entries, "entry string, texts long, toxic long, varied long")
         .groupBy("entry")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
+        .agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "varied")))
     )
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
-    evidence = sum(
+    evidence = VARIED_STEM_EVIDENCE * F.greatest(F.col("varied") - clean, F.lit(0)) + sum(
         F.when(part > 0, part * F.log(part / F.col("texts") / expected)).otherwise(0)
         for part, expected in ((toxic, rate), (clean, 1 - rate))
     )
@@ -215,21 +217,18 @@ def _weights(
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"], 4 << 20):
-            texts, toxic = Counter(), Counter()
+            texts, toxic, varied = Counter(), Counter(), Counter()
             for row in batch[part].to_pylist():
                 words = {w for w in set(folded_words(row["text"])) if len(w) <= LONGEST_WORD}
-                entries = words.union(
-                    *({w[:n] + STEM_MARK for w in words if len(w) >= n} for n in STEM_LENGTHS)
-                )
-                texts.update(entries)
-                toxic.update(entries if row["toxic"] else ())
-            yield pa.record_batch(
-                {
-                    "entry": pa.array(list(texts), pa.string()),
-                    "toxic": pa.array([toxic.get(entry, 0) for entry in texts], pa.int64()),
-                    "texts": pa.array(list(texts.values()), pa.int64()),
-                }
-            )
+                stems = [w[:n] + STEM_MARK for n in STEM_LENGTHS for w in words if len(w) >= n]
+                texts.update(entries := words.union(stems))
+                if row["toxic"]:
+                    toxic.update(entries)
+                    varied.update(stem for stem, count in Counter(stems).items() if count > 1)
+            columns = {"entry": pa.array(list(texts), pa.string())}
+            for name, counts in {"texts": texts, "toxic": toxic, "varied": varied}.items():
+                columns[name] = pa.array([counts.get(entry, 0) for entry in texts], pa.int64())
+            yield pa.record_batch(columns)
 
 
 def _fitted_curve(toxic: np.ndarray, signal: np.ndarray) -> tuple[float, float, float]:
