@@ -67,8 +67,8 @@ def fit_ngram_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].fill_null("")
-            for block in (texts[part] for part in slices(texts, TEXT_BYTES_PER_BLOCK)):
+            for part in slices(batch["text"], TEXT_BYTES_PER_BLOCK):
+                block = batch["text"][part].fill_null("")
                 keys, counts = np.unique(_all_keys(block, order), return_counts=True)
                 yield _by_shard(shards, keys, counts=counts.astype(np.uint32))
 
@@ -142,6 +142,8 @@ def _score_by_broadcast(model: NgramModel, probability: _Interpolation) -> Colum
     shared = model.table.sparkSession.sparkContext.broadcast((cells, starts, sizes))
 
     def score(texts: pa.Array) -> pa.Array:
+        # Workers are reused, and what Arrow kept from earlier steps must make room for the filter.
+        pa.default_memory_pool().release_unused()
         return probability.scores(texts, LogFrequencyFilter(*shared.value).levels)
 
     return per_text(score, "double", "text")

@@ -84,7 +84,7 @@ def per_text(
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         texts, *others = columns
-        texts = texts.fill_null("")
+        texts = texts.fill_null("") if texts.null_count else texts
         return pa.concat_arrays(
             [compute(texts[part], *(other[part] for other in others)) for part in slices(texts)]
         )

@@ -15,6 +15,9 @@ from spokewind.operators.joins import Measured, lookup_join
 COMMON_WORDS = 200_000
 COMMON_WORD_BYTES = 32
 
+# How much text a task counts at a time.
+_BLOCK_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -30,10 +33,11 @@ def count_words(docs: DataFrame) -> Vocabulary:
 
     def count(batches):
         for batch in batches:
-            texts = batch["text"].fill_null("")
-            words = [split_words(texts[part], lower=True).strings() for part in slices(texts)]
-            counted = pa.chunked_array(words).value_counts()
-            yield pa.record_batch(counted.flatten(), ["word", "count"])
+            for block in slices(batch["text"], _BLOCK_BYTES):
+                texts = batch["text"][block].fill_null("")
+                words = [split_words(texts[part], lower=True).strings() for part in slices(texts)]
+                counted = pa.chunked_array(words).value_counts()
+                yield pa.record_batch(counted.flatten(), ["word", "count"])
 
     texts = docs.select(F.col("text").cast("string"))
     partial = texts.mapInArrow(count, "word binary, count bigint")
