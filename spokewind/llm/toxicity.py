@@ -1,12 +1,13 @@
 """Toxicity scores from the weight of lexicon matches, normalised by the length of the text.
 
 Labelled documents extend a small starting lexicon with the words and stems that mark toxic texts,
-in any language, and calibrate the curve that turns the normalised weight into a probability.
+in any language, and with exceptions for the harmless words that share such a stem. They also
+calibrate the curve that turns the normalised weight into a probability.
 """
 
 import heapq
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -66,6 +67,8 @@ LEAST_EVIDENCE = 10.0
 LEAST_PRECISION = 0.6
 # Several words of one rare stem seldom meet in a text by chance, so each such toxic text adds this.
 VARIED_STEM_EVIDENCE = 2.0
+# A word is harmless if this many clean texts hold it and its toxic share is near the base rate.
+HARMLESS_TEXTS = 8
 
 # Texts count as this much longer, so that one word does not decide on a very short one.
 PADDING_WORDS = 100
@@ -120,14 +123,15 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
     At most ``max_examples`` are used, chosen by a hash of their ids, and the ``max_entries``
-    best supported words and stems are added. Null ids and labels are ignored, and an id with both
-    labels is toxic. Without examples of both kinds the starting lexicon is used as it is.
+    best supported words and stems are added, and at most as many exceptions. Null ids and labels
+    are ignored, and an id with both labels is toxic. Without examples of both kinds the starting
+    lexicon is used as it is.
     """
     examples = _examples(docs, labels, max_examples)
     rate = examples.agg(F.avg("toxic")).first()[0]
     if rate in (None, 0, 1):
         return ToxicityModel(Lexicon(start, exceptions))
-    lexicon = Lexicon(_weights(examples, rate, start, max_entries), exceptions)
+    lexicon = _extended(Lexicon(start, exceptions), examples, rate, max_entries)
     returns = "words bigint, weight double, matched array<string>"
     weighed = with_fields(examples, per_text(partial(_weighed, lexicon=lexicon), returns, "text"))
     toxic, words, weight = np.array(sorted(weighed.select("toxic", "words", "weight").collect())).T
@@ -182,15 +186,25 @@ def _sketch(words: list[str]) -> list[int]:
     return [least >> 1 for least in heapq.nsmallest(_SKETCH_HASHES, hashes)]
 
 
+def _extended(start: Lexicon, examples: DataFrame, rate: float, max_entries: int) -> Lexicon:
+    """Stems are judged without their harmless words, which become exceptions to those learnt."""
+    words = _entry_counts(examples, list)
+    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
+    ordinary = (clean >= HARMLESS_TEXTS) & (toxic < (rate + LEAST_PRECISION) / 2 * F.col("texts"))
+    commonest = words.where(ordinary).orderBy(clean.desc(), "entry").limit(max_entries)
+    harmless = {row.entry for row in commonest.collect()}
+
+    stems = _entry_counts(examples, lambda own: _stems(own - harmless))
+    weights = _weights(words.union(stems), rate, start.weights, max_entries)
+    prefixes = tuple(" ".join(folded_words(e)) for e in weights if e.endswith(STEM_MARK))
+    excepted = sorted(word for word in harmless if word.startswith(prefixes))
+    return Lexicon(weights, [*start.exceptions, *excepted])
+
+
 def _weights(
-    examples: DataFrame, rate: float, start: Mapping[str, float], max_entries: int
+    counts: DataFrame, rate: float, start: Mapping[str, float], max_entries: int
 ) -> dict[str, float]:
     """Each entry's share of toxic texts. Its starting weight, or the base rate, counts as two."""
-    counts = stored(
-        examples.mapInArrow(_count_entries, "entry string, texts long, toxic long, varied long")
-        .groupBy("entry")
-        .agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "varied")))
-    )
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     evidence = VARIED_STEM_EVIDENCE * F.greatest(F.col("varied") - clean, F.lit(0)) + sum(
         F.when(part > 0, part * F.log(part / F.col("texts") / expected)).otherwise(0)
@@ -202,7 +216,7 @@ def _weights(
     # A stem that owes most of its evidence to one word would only catch innocent relatives.
     by_one_word = Counter()
     for row in (row for row in best if not row.entry.endswith(STEM_MARK)):
-        for stem in (row.entry[:length] + STEM_MARK for length in STEM_LENGTHS):
+        for stem in _stems([row.entry]):
             by_one_word[stem] = max(by_one_word[stem], row.toxic)
     learnt = [row for row in best if 4 * by_one_word[row.entry] < 3 * row.toxic]
 
@@ -214,22 +228,34 @@ def _weights(
     return weights
 
 
-def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch["text"], 4 << 20):
+def _stems(words: Iterable[str]) -> list[str]:
+    return [word[:n] + STEM_MARK for word in words for n in STEM_LENGTHS if len(word) >= n]
+
+
+def _entry_counts(examples: DataFrame, entries_of: Callable[[set[str]], list[str]]) -> DataFrame:
+    """How many ``texts`` and ``toxic`` ones have each entry; ``varied`` ones by several words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], 4 << 20)):
             texts, toxic, varied = Counter(), Counter(), Counter()
-            for row in batch[part].to_pylist():
+            for row in rows.to_pylist():
                 words = {w for w in set(folded_words(row["text"])) if len(w) <= LONGEST_WORD}
-                stems = [w[:n] + STEM_MARK for n in STEM_LENGTHS for w in words if len(w) >= n]
-                texts.update(entries := words.union(stems))
+                entries = Counter(entries_of(words))
+                texts.update(entries.keys())
                 if row["toxic"]:
-                    toxic.update(entries)
-                    varied.update(stem for stem, count in Counter(stems).items() if count > 1)
+                    toxic.update(entries.keys())
+                    varied.update(entry for entry, times in entries.items() if times > 1)
             columns = {"entry": pa.array(list(texts), pa.string())}
             for name, counts in {"texts": texts, "toxic": toxic, "varied": varied}.items():
                 columns[name] = pa.array([counts.get(entry, 0) for entry in texts], pa.int64())
             yield pa.record_batch(columns)
 
+    return stored(
+        examples.mapInArrow(count, "entry string, texts long, toxic long, varied long")
+        .groupBy("entry")
+        .agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "varied")))
+    )
+
 
 def _fitted_curve(toxic: np.ndarray, signal: np.ndarray) -> tuple[float, float, float]:
     """Loss, intercept and slope by damped Newton steps, with a normal prior on the defaults."""
