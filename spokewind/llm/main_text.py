@@ -10,6 +10,7 @@ headings and short paragraphs that belong to it.
 import itertools
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -76,7 +77,7 @@ def with_main_text(pages: DataFrame, html: str = "html", sigma: float = SIGMA_LI
 
 def main_text(page: str, sigma: float = SIGMA_LINES) -> str:
     """The main text of one page."""
-    lines = _LineReader().read(page)
+    lines = _lines_of(page)
     ratios = np.array([line.ratio for line in lines])
     if not ratios.any():
         return ""
@@ -129,6 +130,8 @@ class _Element:
     unseen: bool = False
     furniture: bool = False
     link: bool = False
+    # Only for furniture that may wrap the story: the reader's tally when it was opened.
+    tally_before: Counter | None = None
 
 
 @dataclass
@@ -142,6 +145,20 @@ class _Line:
     region: _Region
 
 
+def _lines_of(page: str) -> list[_Line]:
+    """A page's lines. If its story lies inside supposed furniture, that is read as content.
+
+    Some sites put the whole page in a form, or in an element such as "content-sidebar-wrap". It
+    gives itself away by holding a headline, most of the text, and an article or other furniture.
+    """
+    reader = _LineReader()
+    lines = reader.read(page)
+    if any(line.text and (line.block == "h1" or line.region.is_article) for line in lines):
+        return lines
+    wrappers = {n for n, chars in reader.enclosing.items() if 2 * chars > reader.tally["chars"]}
+    return _LineReader(wrappers).read(page) if wrappers else lines
+
+
 def _content(lines: list[_Line], dense: list[int]) -> set[int]:
     """The region with the most dense text, the other parts of its story, and their headline."""
     titles = [at for at, line in enumerate(lines) if line.block == "h1" and line.text]
@@ -180,10 +197,15 @@ def _prose_around(lines: list[_Line], seeds: list[int]) -> set[int]:
 
 
 class _LineReader(HTMLParser):
-    """Turns parser events into lines, holding only the open elements and no tree."""
+    """Turns parser events into lines, holding only the open elements and no tree.
+
+    Furniture elements are numbered as they open. The ``wrappers`` among them are read as content.
+    """
 
-    def __init__(self):
+    def __init__(self, wrappers: Collection[int] = ()):
         super().__init__()
+        self.wrappers, self.tally = wrappers, Counter()
+        self.enclosing: dict[int, int] = {}
         self.lines: list[_Line] = []
         self.open, self.open_tags = [_Element(_Region())], Counter()
         self.pieces, self.link_chars, self.tags, self.has_furniture = [], 0, 0, False
@@ -217,6 +239,7 @@ class _LineReader(HTMLParser):
         element = self.open[-1]
         if element.unseen:
             return
+        self.tally["chars"] += 0 if element.link else len(data.strip())
         if element.furniture:
             self.has_furniture |= not data.isspace()
         else:
@@ -229,6 +252,12 @@ class _LineReader(HTMLParser):
         words = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
         is_header = not in_article and (tag == "header" or "header" in words)
         is_furniture = tag in FURNITURE or is_header or not FURNITURE_WORDS.isdisjoint(words)
+        self.tally["furniture"] += is_furniture
+        is_furniture &= self.tally["furniture"] not in self.wrappers
+        may_wrap = is_furniture and (tag == "form" or tag in CONTAINERS)
+        tally_before = self.tally.copy() if may_wrap else None
+        if tag in ("h1", "article"):
+            self.tally[tag] += 1
         is_main = tag == "main" or attributes.get("role") == "main"
         style = (attributes.get("style") or "").replace(" ", "")
         is_hidden = "hidden" in attributes or "display:none" in style
@@ -242,6 +271,7 @@ class _LineReader(HTMLParser):
             unseen=outer.unseen or tag in UNSEEN or is_hidden,
             furniture=not is_main and (outer.furniture or is_furniture),
             link=outer.link or tag == "a" and "href" in attributes,
+            tally_before=tally_before,
         )
 
     def _close(self, tag: str) -> None:
@@ -254,6 +284,10 @@ class _LineReader(HTMLParser):
             self.open_tags[element.tag] -= 1
             if element.region is not self.open[-1].region:
                 self._end_region(element.region)
+            if (before := element.tally_before) is not None:
+                held = self.tally - before
+                if held["h1"] and (held["article"] or held["furniture"]):
+                    self.enclosing[before["furniture"]] = held["chars"]
             if element.tag == tag:
                 return
 
