@@ -37,6 +37,11 @@ def fingerprint(rows: DataFrame) -> str:
     return rows.agg(checksum(rows.columns)).first()[0]
 
 
+def file_marks(lines: DataFrame) -> DataFrame:
+    """Each ``file_name`` with a ``mark`` that changes with any of its lines. None is parsed."""
+    return lines.groupBy("file_name").agg(checksum(lines.columns).alias("mark"))
+
+
 def checksum(columns: list[str], counts: Column | None = None) -> Column:
     """The aggregate behind :func:`fingerprint`. The hash skips nulls, so they are hashed apart."""
     hashed = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38, 0)")

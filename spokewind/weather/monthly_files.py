@@ -11,6 +11,7 @@ from spokewind import defaults
 from spokewind.functions.text import folder_name
 from spokewind.operators.joins import lookup_join
 from spokewind.sources import tables
+from spokewind.sources.changes import file_marks
 from spokewind.sources.outputs import (
     Versions,
     ensure_table,
@@ -25,11 +26,11 @@ from spokewind.weather.observations import MEASURES, RAIN_FIELDS, means, typed_r
 # How many files are loaded and recorded as finished together; a stop loses at most their work.
 FILES_PER_COMMIT = 10_000
 
-# A file that has grown is loaded again, and its editions are told apart by their number of lines.
-_EDITION = "line_count"
+# A file that has changed is loaded again. Its editions are numbered by the commits that hold them.
+_EDITION = "edition"
 
 _SCHEMAS = {
-    "files": ["file_name string"],
+    "files": ["file_name string", "mark string"],
     "detail": [
         "file_name string",
         "date date",
@@ -53,31 +54,30 @@ class SiteArchive:
         self._commits = Versions(spark, f"{self._root}/files")
 
     def load(self, lines: DataFrame) -> None:
-        """Load the files that no earlier run has finished or that have grown, many at a time."""
-        present = lines.groupBy("file_name").agg(F.count("*").alias(_EDITION))
+        """Load the files that no earlier run has finished or that have changed, many at a time."""
+        present = file_marks(lines)
         while True:
-            loaded = self.files().withColumnRenamed(_EDITION, "loaded")
-            unfinished = (
-                present.join(loaded, "file_name", "left")
-                .where(F.col(_EDITION) > F.coalesce("loaded", F.lit(0)))
-                .drop("loaded")
-            )
+            earlier = [version_name(commit) for commit in self._commits.finished()]
+            unfinished = present.join(self.files(), present.columns, "anti").orderBy("file_name")
+            edition = F.lit(len(earlier) + 1).cast("bigint")
             chosen, found = materialize_observing(
-                unfinished.orderBy("file_name").limit(FILES_PER_COMMIT),
+                unfinished.limit(FILES_PER_COMMIT).withColumn(_EDITION, edition),
                 count=F.count("*"),
                 first=F.min("file_name"),
                 last=F.max("file_name"),
             )
             if found["count"]:
                 in_range = lines.where(F.col("file_name").between(found["first"], found["last"]))
-                earlier = [version_name(commit) for commit in self._commits.finished()]
                 self._commits.replace(partial(self._write, in_range, chosen), builds_on=earlier)
             if found["count"] < FILES_PER_COMMIT:
                 return
+            # More commits follow, and they should not each read all lines again.
+            present = materialize(present)
 
     def files(self) -> DataFrame:
-        """The finished files and their line counts, also those without a report of the site."""
-        return self._read("files").groupBy("file_name").agg(F.max(_EDITION).alias(_EDITION))
+        """The latest edition of each finished file, also of those without a report of the site."""
+        latest = F.max_by("mark", _EDITION).alias("mark"), F.max(_EDITION).alias(_EDITION)
+        return self._read("files").groupBy("file_name").agg(*latest)
 
     def detail(self) -> DataFrame:
         """The stored reports."""
@@ -135,7 +135,7 @@ def weather_monthly_load(
     """Load one site's reports from the monthly files, in °C and with humidity as a fraction.
 
     Stores the reports and their daily means per input file under ``monthly``. Run again, it loads
-    only the files that are new, grown or unfinished. With ``strict``, a report without a readable
+    only the files that are new, changed or unfinished. With ``strict``, a report without a readable
     time fails the load instead of staying undated.
     """
     archive = SiteArchive(spark, output_folder(spark, out_dir), site, strict)

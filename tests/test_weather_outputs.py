@@ -50,10 +50,20 @@ def test_only_unfinished_files_are_loaded_after_a_stop(spark, data_with, out_dir
     with stop_before_finishing("files", occasion=2), pytest.raises(Stop):
         weather_monthly_load(spark, data_with(weather_lines=lines_of(FILES)), out_dir)
 
-    # If the finished August were read again, its reports would be gone.
-    emptied = lines_of(FILES | {"net/08.csv": [REPORT_HEADER]})
-    detail = weather_monthly_load(spark, data_with(weather_lines=emptied), out_dir)
+    detail = weather_monthly_load(spark, data_with(weather_lines=lines_of(FILES)), out_dir)
     assert rows_of(detail.groupBy("file_name").count()) == [("net/08.csv", 2), ("net/09.csv", 2)]
+    # August was finished and is written once; September was cut off and is written again.
+    written = Path(out_dir).glob("monthly/07149/files/*/detail/file=*")
+    names = sorted(spark.read.parquet(str(folder)).first().file_name for folder in written)
+    assert names == ["net/08.csv", "net/09.csv", "net/09.csv"]
+
+
+def test_a_file_corrected_in_place_shortened_or_put_back_is_loaded_again(spark, data_with, out_dir):
+    for humidities in (["25", "50"], ["25", "75"], [], ["25", "50"]):
+        lines = [REPORT_HEADER, *(report("2016-08-31", u=u) for u in humidities)]
+        data_dir = data_with(weather_lines=lines_of({"08.csv": lines}))
+        detail = weather_monthly_load(spark, data_dir, out_dir)
+        assert rows_of(detail.select("humidite")) == [(int(u) / 100,) for u in humidities]
 
 
 def test_the_mix_multiplies_repeated_dates_and_drops_lone_ones(spark, tmp_path):
