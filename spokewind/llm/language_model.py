@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,18 +164,6 @@ def _scores_by_shuffle(
         asked = _by_shard(shards, _distinct_keys(block["text"].combine_chunks(), order))
         return pa.table(asked).append_column("block", pa.repeat(block["block"][0], len(asked)))
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_shard, held = None, None
-        for batch in batches:
-            answers = []
-            for shard, packed, block in zip(*batch.to_pydict().values()):
-                values = np.frombuffer(packed, np.uint64)
-                if block is None:
-                    held_shard, held = shard, LogFrequencyFilter.of_one_shard(values)
-                asks_held = block is not None and shard == held_shard
-                answers.append(held.levels(values).tobytes() if asks_held else bytes(len(values)))
-            yield batch.set_column(1, "levels", pa.array(answers, pa.binary())).drop_null()
-
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         own = block["text"].combine_chunks()
         asked = _distinct_keys(own, order)
@@ -182,18 +171,36 @@ def _scores_by_shuffle(
         scores = probability.scores(own, lambda keys: levels[np.searchsorted(asked, keys)])
         return pa.table({"key": block["key"], "score": scores})
 
-    # A shard's cells come first, as a row without block, and the questions stream past them.
     answered = (
         texts.applyInArrow(ask, "shard bigint, keys binary, block bigint")
         .union(model.table.withColumn("block", F.lit(None)))
         .repartition("shard")
         .sortWithinPartitions("shard", "block")
-        .mapInArrow(answer, "shard bigint, levels binary, block bigint")
+        .mapInArrow(_answers, "shard bigint, levels binary, block bigint")
     )
     scored = texts.cogroup(stored(answered).groupBy("block"))
     return scored.applyInArrow(score, "key binary, score double").dropDuplicates(["key"])
 
 
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's cells come first, as a row without block, and the questions stream past them.
+
+    The larger the corpus, the fewer keys a block has for each shard. So all questions that a batch
+    holds for a shard are probed together, and the cost follows the keys, not the rows.
+    """
+    held_shard, held = None, None
+    for batch in batches:
+        shards, firsts, sizes = np.unique(batch["shard"], return_index=True, return_counts=True)
+        for shard, rows in zip(shards, map(batch.slice, firsts, sizes)):
+            if not rows["block"][0].is_valid:
+                cells, rows = _unpacked(rows["keys"][:1]), rows[1:]
+                held_shard, held = shard, LogFrequencyFilter.of_one_shard(cells)
+            keys = _unpacked(rows["keys"])
+            levels = held.levels(keys) if shard == held_shard else np.zeros(len(keys), np.uint8)
+            asked = pc.binary_length(rows["keys"]).to_numpy() // keys.itemsize
+            yield rows.set_column(1, "levels", _packed(levels, asked))
+
+
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Each token's text and place, and for each order the key of the n-gram that ends with it."""
     words = split_words(texts, lower=True)
@@ -223,13 +230,14 @@ def _distinct_keys(texts: pa.Array, order: int) -> np.ndarray:
 def _by_shard(shards: int, keys: np.ndarray, **beside: np.ndarray) -> pa.RecordBatch:
     """One row per shard, with its run of the sorted keys and of the arrays beside them."""
     shard, sizes = np.unique(shard_of(keys, shards), return_counts=True)
+    arrays = {name: _packed(values, sizes) for name, values in {"keys": keys, **beside}.items()}
+    return pa.record_batch({"shard": shard} | arrays)
 
-    def packed(values: np.ndarray) -> pa.Array:
-        edges = pa.py_buffer((starts_of(sizes) * values.itemsize).astype(np.int32))
-        return pa.Array.from_buffers(pa.binary(), len(shard), [None, edges, pa.py_buffer(values)])
 
-    arrays = {name: packed(values) for name, values in {"keys": keys, **beside}.items()}
-    return pa.record_batch({"shard": shard} | arrays)
+def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of these sizes, each as one binary value."""
+    edges = pa.py_buffer((starts_of(sizes) * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, edges, pa.py_buffer(values)])
 
 
 def _unpacked(runs: pa.Array, kind: type = np.uint64) -> np.ndarray:
