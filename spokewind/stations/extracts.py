@@ -11,6 +11,7 @@ from spokewind import defaults
 from spokewind.sources import tables
 from spokewind.sources.outputs import (
     Versions,
+    clustered,
     preview,
     read_delimited,
     report,
@@ -65,9 +66,14 @@ def locations(landed: DataFrame) -> DataFrame:
     return landed.select(*LOCATION_COLUMNS).distinct()
 
 
-def store_subset(rows: DataFrame, path: str) -> int:
-    """Write formatted rows as a new Parquet table, and report their number and a preview."""
+def store_subset(rows: DataFrame, path: str, unordered: bool = False) -> int:
+    """Write formatted rows as a new Parquet table, and report their number and a preview.
+
+    Rows that are ``unordered`` in time are shuffled by date first, so each date gets few files.
+    """
     spark = rows.sparkSession
+    if unordered:
+        rows = clustered(rows, ["date"])
     row_count = write_counted(rows, path, partition_by=["date"])
     report(spark, path, row_count=row_count, preview=preview(read_formatted(spark, path)))
     return row_count
@@ -105,14 +111,16 @@ def station_subset_contract(
     data_dir: str,
     out_dir: str | None = None,
     contract: str = defaults.CONTRACT,
+    unordered: bool = False,
 ) -> DataFrame:
     """Store one contract's formatted snapshots as a table of their own.
 
-    Writes ``contract`` and refuses to overwrite it.
+    Writes ``contract`` and refuses to overwrite it. Say ``unordered`` if the snapshots are not
+    stored in order of arrival.
     """
     rows = format_snapshots(tables.station_snapshots(spark, data_dir)).where(of_contract(contract))
     path = f"{output_folder(spark, out_dir)}/contract"
-    store_subset(rows, path)
+    store_subset(rows, path, unordered)
     return read_formatted(spark, path)
 
 
@@ -145,16 +153,21 @@ def station_contract_week(
     contract: str = defaults.CONTRACT,
     after: str = defaults.WEEK_AFTER,
     before: str = defaults.WEEK_BEFORE,
+    refresh: bool = False,
+    unordered: bool = False,
 ) -> DataFrame:
     """Export one contract's snapshots between two days, both excluded, to ``contract_week``.
 
     The days are cut from the contract's own table ``contract_subset``, which the first run stores,
-    so further weeks of that contract do not read the other contracts again.
+    so further weeks of that contract do not read the other contracts again. Snapshots that have
+    arrived since are seen only with ``refresh``, which stores the table anew.
     """
     out_dir = output_folder(spark, out_dir)
     rows = format_snapshots(tables.station_snapshots(spark, data_dir)).where(of_contract(contract))
     subset = Versions(spark, f"{out_dir}/contract_subset")
-    stored = read_formatted(spark, subset.ensure(partial(store_subset, rows), contract=contract))
+    store = subset.replace if refresh else subset.ensure
+    folder = store(partial(store_subset, rows, unordered=unordered), contract=contract)
+    stored = read_formatted(spark, folder)
     return _export(stored.where(between_days(after, before)), out_dir, "contract_week")
 
 

@@ -142,6 +142,13 @@ def test_further_weeks_come_from_the_stored_subset(spark, around_the_week, empty
     assert [row.number for row in elsewhere.collect()] == [5]
 
 
+def test_a_refreshed_subset_holds_new_snapshots(spark, around_the_week, empty_dir, out_dir):
+    week = extracts.station_contract_week
+    assert week(spark, empty_dir, out_dir).isEmpty()
+    refreshed = week(spark, around_the_week, out_dir, refresh=True, unordered=True)
+    assert sorted(row.number for row in refreshed.collect()) == [1, 2]
+
+
 def test_a_station_that_changed_has_two_locations(spark, data_with, out_dir):
     rows = [snapshot(), snapshot(available_bikes=9), snapshot(bonus=True, lat=None)]
     extracts.station_locations(spark, data_with(station_snapshots=rows), out_dir)
