@@ -74,8 +74,8 @@ def with_secrets(docs: DataFrame, reach: int = REACH_CHARS) -> DataFrame:
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and as ``partners``
     the kinds of the complementary parts at most ``reach`` characters away. Of an assignment it
-    covers the value. Matches of one kind are leftmost and do not overlap; kinds may overlap, but a
-    weak part inside a strong one is not reported again.
+    covers the value, and ``match_start`` is where the name begins. Matches of one kind are leftmost
+    and do not overlap; kinds may overlap, but a weak part inside a strong one is left out.
     """
     found = with_findings(docs, _secrets(docs, reach))
     return found.withColumn("secrets", F.coalesce("secrets", F.array()))
@@ -112,7 +112,8 @@ def _secrets(docs: DataFrame, reach: int) -> DataFrame:
     parts = stored(_parts(docs))
     reported = _with_partners(parts, reach).where(_is_strong() | (F.size("partners") > 0))
     names = F.array(*(F.lit(kind.name) for kind in _KINDS))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "kind", "end", "partners")))
+    fields = ("start", "kind", "end", "partners", "match_start")
+    in_order = F.sort_array(F.collect_list(F.struct(*fields)))
     named = F.transform(
         in_order,
         lambda span: F.struct(
@@ -120,6 +121,7 @@ def _secrets(docs: DataFrame, reach: int) -> DataFrame:
             span.start.alias("start"),
             span.end.alias("end"),
             F.transform(span.partners, lambda kind: names[kind]).alias("partners"),
+            span.match_start.alias("match_start"),
         ),
     )
     return reported.groupBy("key").agg(named.alias("secrets"))
@@ -159,12 +161,13 @@ def _parts(docs: DataFrame) -> DataFrame:
         .withColumn("scope", F.sum(is_break.cast("int")).over(so_far))
         .withColumn("strong_until", F.max(F.when(_is_strong(), F.col("end"))).over(so_far))
         .where(_is_strong() | ~is_break & (F.col("end") > F.coalesce("strong_until", F.lit(0))))
-        .select("key", "scope", "kind", "start", "end")
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
+        .select("key", "scope", "kind", "start", "end", "match_start")
     )
 
 
 def _matches(text: Column, number: int) -> Column:
-    """For each match of a kind, how far it ends past the one before, and the length of its span."""
+    """Per match of a kind, how far it ends past the one before, and its and its span's length."""
     pattern = _KINDS[number].pattern
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -178,6 +181,7 @@ def _matches(text: Column, number: int) -> Column:
             ordinal.alias("ordinal"),
             (F.length(piece.gap) + F.length(piece.match)).alias("advance"),
             F.length(piece.span).alias("length"),
+            F.length(piece.match).alias("match_length"),
         ),
     )
     return F.when(text.rlike(pattern), measured).otherwise(F.array())
@@ -202,7 +206,7 @@ def _with_partners(parts: DataFrame, reach: int) -> DataFrame:
     return (
         in_cells(reach).alias("own")
         .join(in_cells(0).hint("merge").alias("other"), linked, "left")
-        .groupBy("own.key", "own.kind", "own.start", "own.end")
+        .groupBy("own.key", "own.kind", "own.start", "own.end", "own.match_start")
         .agg(F.sort_array(F.collect_set("other.kind")).alias("partners"))
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewind.llm import tables
 from spokewind.llm.contamination import with_contamination
-from spokewind.llm.credentials import STRONG_KINDS, with_secrets
+from spokewind.llm.credentials import STRONG_KINDS, WEAK_KINDS, with_secrets
 from spokewind.llm.language_model import fit_ngram_model, with_log_probability
 from spokewind.llm.main_text import with_main_text
 from spokewind.llm.mixing import mix_sources, tempered_weights
@@ -31,13 +31,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets of each document: the strong kinds counted and digested, and all ``spans``."""
+    """The secrets of each document: the strong kinds counted and digested, and all ``spans``.
+
+    A strong span is its whole match, so that of an assignment includes the name.
+    """
     names = [kind.name for kind in STRONG_KINDS]
+    kind_order = F.lit([kind.name for kind in (*STRONG_KINDS, *WEAK_KINDS)])
+
+    def placed(span: Column) -> Column:
+        return F.struct(
+            F.when(span.kind.isin(names), span.match_start).otherwise(span.start).alias("start"),
+            F.array_position(kind_order, span.kind).alias("rank"),
+            span.end.alias("end"),
+            span.kind.alias("kind"),
+        )
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: str | Column) -> Column:
+        spans = F.sort_array(F.transform(spans, placed))
         written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(written, ",")
 
