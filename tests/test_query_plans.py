@@ -1,13 +1,16 @@
 """Properties of the physical plans that decide how jobs behave on large tables."""
 
 import re
+import threading
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spokewind.geography import walking
 from spokewind.operators import margins
 from spokewind.operators.graph import cheapest_paths
 from spokewind.operators.joins import measure
+from spokewind.plans.station_upkeep import SnapshotStore
 from spokewind.sources import tables
 from spokewind.stations import extracts, history, usage
 from spokewind.stations.counts import FINEST_KEYS, count_landed
@@ -18,8 +21,8 @@ from spokewind.stations.readings import placed_stations
 from spokewind.study.enrichment import snapshot_weather_asof
 from spokewind.weather.calendar_pages import page_days, pages_of_period, parse_pages
 from spokewind.weather.observations import usable_reports
-from tests.comparing import plan_of
-from tests.samples import snapshot
+from tests.comparing import plan_of, rows_of
+from tests.samples import lines_of, record, snapshot
 
 
 def listed(plan: str, heading: str) -> str:
@@ -34,6 +37,20 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"\bExchange (.*)", plan)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The plan of the rows of each Parquet folder that gets written."""
+    plans, write, printing = {}, DataFrameWriter.parquet, threading.Lock()
+
+    def noting(writer, path, *rest, **options):
+        with printing:
+            plans[path] = plan_of(writer._df)
+        write(writer, path, *rest, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 def test_landing_and_formatting_parse_once_and_do_not_shuffle(spark, small_dir):
     plan = plan_of(format_snapshots(parse_records(tables.station_dump_lines(spark, small_dir))))
     assert plan.count("from_json") == 1
@@ -125,3 +142,21 @@ def test_a_crowd_without_terminal_gets_no_walking_links(spark, data_with, monkey
     crowd = [snapshot(number=n, lat=48.85 + n / 1e5, banking=False) for n in range(300)]
     walks = walking.station_walk_to_banking(spark, data_with(station_snapshots=crowd))
     assert walks.where("hops IS NULL").count() == 300 and link_counts == [0]
+
+
+def test_stored_rows_without_a_rival_are_not_shuffled(
+    unbroadcast, data_with, out_dir, written_plans
+):
+    landed = [snapshot(number=n) for n in range(50)]
+    lines = [record(landed[0] | {"available_bikes": 9}), record(snapshot(number=50))]
+    data_dir = data_with(station_snapshots=landed, station_dump_lines=lines_of({"w1": lines}))
+    store = SnapshotStore(unbroadcast, out_dir)
+    store.add_landed(data_dir)
+    store.merge_export(tables.station_dump_lines(unbroadcast, data_dir))
+
+    assert not shuffles(written_plans[f"{out_dir}/snapshots/v000002"].partition("FileScan")[0])
+    assert rows_of(store.table.read().select("number", "available_bikes", "origin")) == [
+        (0, 9, "replaced"),
+        *((n, 5, "kept") for n in range(1, 50)),
+        (50, 5, "inserted"),
+    ]
