@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from spokewind.geography import walking
 from spokewind.operators import margins
+from spokewind.operators.copies import without_copies
 from spokewind.operators.graph import cheapest_paths
 from spokewind.operators.joins import measure
 from spokewind.plans.station_upkeep import SnapshotStore
@@ -160,3 +161,11 @@ def test_stored_rows_without_a_rival_are_not_shuffled(
         *((n, 5, "kept") for n in range(1, 50)),
         (50, 5, "inserted"),
     ]
+
+
+def test_rows_without_a_copy_are_not_shuffled(unbroadcast, data_with):
+    landed = [snapshot(number=n) for n in range(50)]
+    data_dir = data_with(station_snapshots=landed + landed[:5])
+    once = without_copies(tables.station_snapshots(unbroadcast, data_dir), "_id")
+    assert not shuffles(plan_of(once).partition("FileScan")[0])
+    assert sorted(row.number for row in once.collect()) == list(range(50))
