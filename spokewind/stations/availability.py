@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewind.functions.times import floor_time, is_weekend, weekday_name
-from spokewind.operators.joins import lookup_join, measure
+from spokewind.operators.joins import lookup_join
 from spokewind.operators.ranking import last_per
+from spokewind.operators.skew import even_tasks
 from spokewind.operators.statistics import with_median
 from spokewind.sources import tables
+from spokewind.sources.scratch import materialize
 from spokewind.stations.readings import (
     POLL_ORDER,
     STATION,
@@ -101,7 +103,8 @@ def station_level_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag readings far from what is usual for that station, hour and kind of day.
 
     ``usual_bikes`` is the median and ``spread`` the median distance from it, so that the outliers
-    do not move the yardstick they are measured by. Both come exactly from a histogram of levels.
+    do not move the yardstick they are measured by. Both are exact. One shuffle by group drops the
+    copies and gives both; only if a group would overload its task do they come from a histogram.
     """
     time, bikes = F.col("timestamp"), F.col("available_bikes")
     group = [*STATION, "hour", "weekend"]
@@ -109,21 +112,26 @@ def station_level_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = polls_with_copies(snapshots, "available_bikes")
     slots = {"hour": F.hour(time), "weekend": is_weekend(time)}
 
-    levels = seen.distinct().withColumns(slots).groupBy(*group, bikes).count()
-    levels = levels.withColumn("readings", F.sum("count").over(Window.partitionBy(group)))
+    # A readable time has its hour at a fixed place, so skew can be judged without parsing any.
+    if tasks := even_tasks(snapshots, *STATION, F.substring("collect_time", 12, 2)):
+        once = seen.withColumns(slots).repartition(tasks, *group).distinct()
+        flagged = _unusual(once.withColumn("count", F.lit(1)), group)
+    else:
+        once = materialize(seen.distinct()).withColumns(slots)
+        levels = _unusual(once.groupBy(*group, bikes).count(), group)
+        flagged = lookup_join(once, levels, [*group, "available_bikes"])
+    return flagged.select("oid", *STATION, "timestamp", "available_bikes", "usual_bikes", "spread")
+
+
+def _unusual(levels: DataFrame, group: list[str]) -> DataFrame:
+    """The rows far from the median of their group. Each row stands for ``count`` readings."""
+    bikes = F.col("available_bikes")
     distance = F.abs(bikes - F.col("usual_bikes"))
-    levels = levels.where(F.col("readings") >= ANOMALY_LEAST_READINGS)
     levels = with_median(levels, group, bikes, "usual_bikes")
+    levels = levels.withColumn("readings", F.sum("count").over(Window.partitionBy(group)))
+    levels = levels.where(F.col("readings") >= ANOMALY_LEAST_READINGS)
     levels = with_median(levels, group, distance, "spread")
-    unusual = measure(levels.where(distance > ANOMALY_SPREADS * F.greatest("spread", F.lit(1))))
-
-    # Copies need dropping first only if the readings have to be shuffled to meet their level.
-    candidates = seen if unusual.fits_broadcast else seen.distinct()
-    return (
-        lookup_join(candidates.withColumns(slots), unusual, [*group, "available_bikes"])
-        .select("oid", *STATION, "timestamp", "available_bikes", "usual_bikes", "spread")
-        .distinct()
-    )
+    return levels.where(distance > ANOMALY_SPREADS * F.greatest("spread", F.lit(1)))
 
 
 def _share(condition: Column) -> Column:

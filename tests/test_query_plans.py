@@ -13,7 +13,8 @@ from spokewind.operators.graph import cheapest_paths
 from spokewind.operators.joins import measure
 from spokewind.plans.station_upkeep import SnapshotStore
 from spokewind.sources import tables
-from spokewind.stations import extracts, history, usage
+from spokewind.statements import statement_of
+from spokewind.stations import availability, extracts, history, usage
 from spokewind.stations.counts import FINEST_KEYS, count_landed
 from spokewind.stations.formatting import format_snapshots
 from spokewind.stations.landing import parse_records
@@ -22,7 +23,7 @@ from spokewind.stations.readings import placed_stations
 from spokewind.study.enrichment import snapshot_weather_asof
 from spokewind.weather.calendar_pages import page_days, pages_of_period, parse_pages
 from spokewind.weather.observations import usable_reports
-from tests.comparing import plan_of, rows_of
+from tests.comparing import ask, assert_same_rows, plan_of, rows_of
 from tests.samples import lines_of, record, snapshot
 
 
@@ -169,3 +170,12 @@ def test_rows_without_a_copy_are_not_shuffled(unbroadcast, data_with):
     once = without_copies(tables.station_snapshots(unbroadcast, data_dir), "_id")
     assert not shuffles(plan_of(once).partition("FileScan")[0])
     assert sorted(row.number for row in once.collect()) == list(range(50))
+
+
+def test_anomalies_take_one_shuffle_unless_a_group_is_hot(unbroadcast, awkward_dir, monkeypatch):
+    job = availability.station_level_anomalies
+    expected, flagged = ask(awkward_dir, statement_of(job)), job(unbroadcast, awkward_dir)
+    assert len(shuffles(plan_of(flagged))) == 1
+    assert_same_rows(flagged, expected)
+    monkeypatch.setattr(availability, "even_tasks", lambda *key: None)
+    assert_same_rows(job(unbroadcast, awkward_dir), expected)
