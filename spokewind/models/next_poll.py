@@ -11,15 +11,16 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewind import defaults
 from spokewind.functions.times import in_seconds, is_weekend
 from spokewind.operators.joins import lookup_join
+from spokewind.operators.skew import even_tasks
 from spokewind.sources import tables
-from spokewind.sources.scratch import materialize_observing
-from spokewind.stations.readings import STATION, is_empty, pairs
+from spokewind.sources.scratch import materialize, materialize_observing
+from spokewind.stations.readings import STATION, is_empty, names_station, pairs
 
 # Habits start from this many imagined hours without change.
 PRIOR_HOURS = 2.0
@@ -27,11 +28,11 @@ PRIOR_HOURS = 2.0
 RIDGE_PENALTY = 1e-4
 
 
-def examples(snapshots: DataFrame, holdout_start: str) -> DataFrame:
+def examples(snapshots: DataFrame, holdout_start: str, tasks: int | None = None) -> DataFrame:
     """One row per pair: what was known at the earlier poll, the outcome, and ``is_training``."""
     previous = F.col("previous")
     wait = F.col("timestamp") - previous.timestamp
-    return pairs(snapshots, "bike_stands").select(
+    return pairs(snapshots, "bike_stands", tasks=tasks).select(
         "oid",
         *STATION,
         "timestamp",
@@ -45,12 +46,15 @@ def examples(snapshots: DataFrame, holdout_start: str) -> DataFrame:
     )
 
 
-def with_habits(rows: DataFrame) -> DataFrame:
+def with_habits(rows: DataFrame, by_station: bool = False) -> DataFrame:
     """Add what the station usually does over such a wait.
 
     That is its ``drift`` in bikes, the ``pull`` towards its usual level, the ``noise`` around both
     and its ``empty_rate``. A training row is left out of its own habits, or the second layer would
     learn to trust them more than new days deserve.
+
+    Rows that lie together ``by_station`` are summed where they are. Others are joined to their
+    sums, which holds up under a hot station.
     """
     slot = [*STATION, "weekend", "hour"]
     bikes, hours = F.col("previous_bikes"), F.col("hours")
@@ -63,8 +67,14 @@ def with_habits(rows: DataFrame) -> DataFrame:
         "squares": change * change,
         "empties": is_empty().cast("int"),
     }
-    sums = (F.sum(term).alias(f"sum_{name}") for name, term in terms.items())
-    habits = rows.where("is_training").groupBy(slot).agg(*sums)
+    if by_station:
+        in_slot = Window.partitionBy(slot)
+        learnt = {f"sum_{name}": F.when(F.col("is_training"), term) for name, term in terms.items()}
+        summed = rows.withColumns({name: F.sum(own).over(in_slot) for name, own in learnt.items()})
+    else:
+        rows = materialize(rows)
+        sums = (F.sum(term).alias(f"sum_{name}") for name, term in terms.items())
+        summed = lookup_join(rows, rows.where("is_training").groupBy(slot).agg(*sums), slot, "left")
 
     def others(name: str) -> Column:
         own = F.when(F.col("is_training"), terms[name]).otherwise(0)
@@ -72,7 +82,7 @@ def with_habits(rows: DataFrame) -> DataFrame:
 
     exposure = hours / (others("hours") + PRIOR_HOURS)
     evidence = others("pairs") + PRIOR_HOURS
-    return lookup_join(rows, habits, slot, "left").select(
+    return summed.select(
         *rows.columns,
         (others("change") * exposure).alias("drift"),
         ((others("bikes") - others("pairs") * bikes) / evidence * hours).alias("pull"),
@@ -89,11 +99,11 @@ def availability_forecast(
     A ridge regression of the change on the station's habits, fitted on the earlier days only.
     """
     bikes, stands, drift = F.col("previous_bikes"), F.col("stands"), F.col("drift")
+    snapshots = tables.station_snapshots(spark, data_dir)
     rows, found = materialize_observing(
-        examples(tables.station_snapshots(spark, data_dir), holdout_start),
+        _model_rows(snapshots, holdout_start, ["stands", "drift", "pull"]),
         changes=F.count_if(F.col("is_training") & (F.col("available_bikes") != bikes)),
     )
-    rows = with_habits(rows)
     # Returns need free stands and pickups need bikes.
     room = F.when(drift > 0, stands - bikes).otherwise(bikes) / stands
     features = [drift, drift * room, F.col("pull")]
@@ -141,6 +151,25 @@ def empty_station_risk(
     )
 
 
+def _model_rows(
+    snapshots: DataFrame, holdout_start: str, inputs: Sequence[str], least_bikes: int = 0
+) -> DataFrame:
+    """The examples that start with ``least_bikes`` or more, and a model's ``inputs`` for each.
+
+    They take one shuffle unless a station is hot. Only rows to be predicted keep their identity.
+    """
+    tasks = even_tasks(snapshots.where(names_station()), *STATION)
+    rows = examples(snapshots, holdout_start, tasks).where(F.col("previous_bikes") >= least_bikes)
+    held_out = ~F.col("is_training")
+    return with_habits(rows, by_station=tasks is not None).select(
+        *(F.when(held_out, F.col(name)).alias(name) for name in ("oid", *STATION, "timestamp")),
+        "is_training",
+        "previous_bikes",
+        "available_bikes",
+        *inputs,
+    )
+
+
 def _training_set(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
     return rows.where("is_training").select(
         array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label")

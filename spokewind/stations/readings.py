@@ -77,17 +77,25 @@ def poll_timeline(snapshots: DataFrame, *columns: str | Column) -> Timeline:
     return timeline(polls_with_copies(snapshots, *columns), STATION, POLL_ORDER, station_days)
 
 
-def pairs(snapshots: DataFrame, *columns: str) -> DataFrame:
+def pairs(snapshots: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
     """The later reading of each pair, with the earlier one as the struct ``previous``.
 
     ``date`` is the later reading's and ``change`` is in docked bikes. The feed records no trips,
     so a fall counts as ``pickups`` and a rise as ``returns``.
+
+    A caller that has found no station to be hot may have whole stations dealt over ``tasks``. Its
+    own steps per station then need no further shuffle.
     """
     compared = ("available_bikes", *columns)
     change = F.col("available_bikes") - F.col("previous.available_bikes")
+    sound = snapshots.where(is_reading())
+    if tasks:
+        dealt = polls_with_copies(sound, *compared).repartition(tasks, *STATION)
+        in_order = Timeline.of_days(dealt, STATION, POLL_ORDER)
+    else:
+        in_order = poll_timeline(sound, *compared)
     return (
-        poll_timeline(snapshots.where(is_reading()), *compared)
-        .with_previous(FRESH_MINUTES, *compared)
+        in_order.with_previous(FRESH_MINUTES, *compared)
         .where(F.col("previous").isNotNull())
         .withColumns(
             {
