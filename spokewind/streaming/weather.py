@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewind.functions.times import floor_time, minutes
+from spokewind.operators.copies import without_copies
 from spokewind.operators.joins import lookup_join, measure
+from spokewind.operators.key_filter import split_by_keys
 from spokewind.plans.loads import LOAD_COUNT
 from spokewind.sources import tables
 from spokewind.sources.incremental import (
@@ -19,7 +21,7 @@ from spokewind.sources.incremental import (
     read_incremental,
 )
 from spokewind.sources.scratch import output_folder
-from spokewind.stations.readings import STATION, readings
+from spokewind.stations.readings import STATION, is_reading, polls_with_copies
 from spokewind.streaming.feeds import follow, with_headers
 from spokewind.streaming.running import Writers, for_each_load, live_table, run
 from spokewind.streaming.stations import READING_COLUMNS
@@ -79,7 +81,13 @@ def readings_in_rain(sited: DataFrame, rain: DataFrame) -> DataFrame:
     """Each reading with every rain period of its site that covers it, the start excluded."""
     time, end = F.col("timestamp"), F.col("report_time")
     covered = (time > end - minutes(RAIN_PERIOD_MINUTES)) & (time <= end)
-    return lookup_join(sited, rain, _SITE_HOUR, condition=covered).select(
+    sites = sited.select("numer_sta").distinct()
+    periods = measure(lookup_join(rain, sites, ["numer_sta"], "semi"))
+    if not periods.fits_broadcast:
+        # Most hours are dry, and their readings need not be shuffled.
+        wet_hours = measure(periods.rows.select(*_SITE_HOUR))
+        sited, _ = split_by_keys(sited, wet_hours, *_SITE_HOUR)
+    return lookup_join(sited, periods, _SITE_HOUR, condition=covered).select(
         "oid", "report_time", "numer_sta", *STATION, "timestamp", "available_bikes"
     )
 
@@ -94,8 +102,8 @@ def keep_rain_readings(
     """Append to ``rain_readings`` as the two streams meet, whichever side comes first.
 
     Both sides are stored by date. A batch joins its readings to all rain of their dates and its
-    rain to all readings of its dates. A stream-stream join would have to hold both sides in the
-    state store for ever, since either may be late by any amount.
+    rain to the earlier readings of its dates. A stream-stream join would have to hold both sides in
+    the state store for ever, since either may be late by any amount.
     """
     site_of = measure(contract_sites(sites))
     both = snapshots.select(*READING_COLUMNS).unionByName(lines, allowMissingColumns=True)
@@ -103,23 +111,24 @@ def keep_rain_readings(
     def match(batch: DataFrame, load: Load) -> None:
         spark = batch.sparkSession
 
-        def stored(name: str, rows: DataFrame) -> IncrementalTable:
+        def stored(name: str, rows: DataFrame, in_order: bool = False) -> IncrementalTable:
             table = live_table(f"{out_dir}/{name}", rows, load, by_date("hour"))
-            table.append(rows, load)
+            table.append(rows, load, in_order)
             return table
 
-        sited = lookup_join(readings(batch), site_of, ["contract_name"])
+        sound = without_copies(batch.where(is_reading()).select(*READING_COLUMNS), "_id")
+        sited = lookup_join(polls_with_copies(sound, "available_bikes"), site_of, ["contract_name"])
         sited = sited.withColumn("hour", floor_time(F.col("timestamp"), 60))
         files = batch.select(*lines.columns).where(F.col("file_name").isNotNull())
         seen, rain = together(
             spark,
-            lambda: stored("sited_readings", sited),
+            lambda: stored("sited_readings", sited, in_order=True),
             lambda: stored("rain_hours", rain_hours(with_headers(files, stored_lines))),
         )
         for_new_readings, for_new_rain = together(
             spark,
             lambda: readings_in_rain(seen.read_newest(), rain.read(seen.newest_parts())),
-            lambda: readings_in_rain(seen.read(rain.newest_parts()), rain.read_newest()),
+            lambda: readings_in_rain(seen.read_earlier(rain.newest_parts()), rain.read_newest()),
         )
         found, date = for_new_readings.unionByName(for_new_rain).distinct(), by_date("timestamp")
         matches = live_table(f"{out_dir}/rain_readings", found, load, date)

@@ -20,11 +20,12 @@ from spokewind.stations.formatting import format_snapshots
 from spokewind.stations.landing import parse_records
 from spokewind.stations.quality import station_column_profile
 from spokewind.stations.readings import placed_stations
+from spokewind.streaming.weather import stream_rain_readings
 from spokewind.study.enrichment import snapshot_weather_asof
 from spokewind.weather.calendar_pages import page_days, pages_of_period, parse_pages
 from spokewind.weather.observations import usable_reports
 from tests.comparing import ask, assert_same_rows, plan_of, rows_of
-from tests.samples import lines_of, record, snapshot
+from tests.samples import REPORT_HEADER, lines_of, record, report, snapshot
 
 
 def listed(plan: str, heading: str) -> str:
@@ -179,3 +180,15 @@ def test_anomalies_take_one_shuffle_unless_a_group_is_hot(unbroadcast, awkward_d
     assert_same_rows(flagged, expected)
     monkeypatch.setattr(availability, "even_tasks", lambda *key: None)
     assert_same_rows(job(unbroadcast, awkward_dir), expected)
+
+
+def test_streamed_readings_are_stored_without_a_shuffle(spark, data_with, out_dir, written_plans):
+    wet, dry = snapshot("2016-08-24 10:00"), snapshot("2016-08-24 13:00")
+    data_dir = data_with(
+        station_snapshots=[wet, wet, dry],
+        weather_lines=lines_of({"08": [REPORT_HEADER, report("2016-08-24 12:00", rr3="1")]}),
+        weather_sites=[{"numer_sta": "07149", "city": "Paris"}],
+    )
+    assert rows_of(stream_rain_readings(spark, data_dir, out_dir).select("oid")) == [(wet["_id"],)]
+    plan = written_plans[f"{out_dir}/sited_readings/v000001"]
+    assert not shuffles(plan.partition("Scan")[0])
