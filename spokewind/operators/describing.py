@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegralType, StringType, StructType
 
+from spokewind.operators import skew
+
 
 def schema_rows(schema: StructType) -> Column:
     """An array of the ``ordinal`` (from 1), ``column_name`` and ``data_type`` of each column."""
@@ -47,9 +49,10 @@ def roll_up_counts(counts: DataFrame, levels: Sequence[Sequence[str]]) -> DataFr
 def profile_columns(rows: DataFrame, related: Sequence[Sequence[str]] = ()) -> DataFrame:
     """Exact counts of rows, nulls, distinct values and the commonest value of every column.
 
-    ``top_text`` is the commonest value of a text column, the least one on ties. Every column is
-    read once and its values are counted before the shuffle. Each list of ``related`` columns is
-    counted in combination first, which is cheaper where they have few combinations.
+    ``top_text`` is the commonest value of a text column, the least one on ties. Values are counted
+    before the shuffle, unless a first look finds more of them than a task should hold; those are
+    dealt over enough tasks and counted there. Each list of ``related`` columns is counted in
+    combination first, which is cheaper where they have few combinations.
     """
     slots = {"text": "string", "whole": "bigint", "real": "double", "other": "string"}
     vacant = {slot: F.lit(None).cast(kind).alias(slot) for slot, kind in slots.items()}
@@ -59,12 +62,17 @@ def profile_columns(rows: DataFrame, related: Sequence[Sequence[str]] = ()) -> D
         values = vacant | {slot: F.col(name).cast(slots[slot]).alias(slot)}
         return F.struct(F.lit(rows.columns.index(name)).alias("place"), *values.values())
 
+    alone = [[name] for name in rows.columns if not any(name in names for names in related)]
+    varied = _varied_columns(rows, [name for (name,) in alone])
+
     def frequencies_of(names: Sequence[str]) -> DataFrame:
-        cells = rows.groupBy(*names).agg(F.count("*").alias("_count"))
+        values = rows.select(*names)
+        if varied.issuperset(names) and (tasks := skew.even_tasks(values, *names, collapsing=True)):
+            values = values.repartition(tasks, *names)
+        cells = values.groupBy(*names).agg(F.count("*").alias("_count"))
         cells = cells.select(F.inline(F.array(*map(cell, names))), F.col("_count").alias("count"))
         return sum_counts(cells) if len(names) > 1 else cells
 
-    alone = ([name] for name in rows.columns if not any(name in names for names in related))
     frequencies = reduce(lambda a, b: a.unionByName(b), map(frequencies_of, [*related, *alone]))
     # A row of no weight for each column gives an empty table a profile as well.
     every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).select(
@@ -86,6 +94,12 @@ def profile_columns(rows: DataFrame, related: Sequence[Sequence[str]] = ()) -> D
     )
 
 
+def _varied_columns(rows: DataFrame, names: Sequence[str]) -> set[str]:
+    """Those of the columns estimated to have more distinct values than one task should hold."""
+    estimates = rows.agg(*map(F.approx_count_distinct, names)).first() if names else ()
+    return {name for name, count in zip(names, estimates) if count > skew.ROWS_PER_TASK}
+
+
 def _slot(data_type) -> str:
     """Numbers keep their type, which is cheaper to compare than their text."""
     if isinstance(data_type, StringType):

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from spokewind.geography import walking
-from spokewind.operators import margins
+from spokewind.operators import margins, skew
 from spokewind.operators.copies import without_copies
+from spokewind.operators.describing import profile_columns
 from spokewind.operators.graph import cheapest_paths
 from spokewind.operators.joins import measure
 from spokewind.plans.station_upkeep import SnapshotStore
@@ -192,3 +193,16 @@ def test_streamed_readings_are_stored_without_a_shuffle(spark, data_with, out_di
     assert rows_of(stream_rain_readings(spark, data_dir, out_dir).select("oid")) == [(wet["_id"],)]
     plan = written_plans[f"{out_dir}/sited_readings/v000001"]
     assert not shuffles(plan.partition("Scan")[0])
+
+
+def test_a_column_of_many_values_is_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    count = 10 * tasks
+    profile = profile_columns(spark.range(count).selectExpr("id * 3 AS many", "id % 2 AS few"))
+    (dealing,) = (each for each in shuffles(plan_of(profile)) if "REPARTITION_BY_NUM" in each)
+    assert re.match(rf"hashpartitioning\(many#\w+, {tasks}\)", dealing)
+    assert rows_of(profile) == [
+        ("few", count, 0, 2, count // 2, None),
+        ("many", count, 0, count, 1, None),
+    ]
