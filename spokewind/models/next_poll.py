@@ -131,12 +131,13 @@ def empty_station_risk(
     station's usual noise separate its expected level from zero.
     """
     bikes, is_training = F.col("previous_bikes"), F.col("is_training")
+    snapshots = tables.station_snapshots(spark, data_dir)
+    inputs = ["drift", "pull", "noise", "empty_rate"]
     rows, found = materialize_observing(
-        examples(tables.station_snapshots(spark, data_dir), holdout_start).where(bikes > 0),
+        _model_rows(snapshots, holdout_start, inputs, least_bikes=1),
         pairs=F.count_if(is_training),
         empties=F.count_if(is_training & is_empty()),
     )
-    rows = with_habits(rows)
     margin = F.asinh((bikes + F.col("drift")) / F.col("noise"))
     features = [margin, F.log(bikes), F.log("noise"), F.sqrt("empty_rate"), F.asinh("pull")]
 
