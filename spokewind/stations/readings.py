@@ -16,6 +16,7 @@ from spokewind.functions.geo import is_usable_position
 from spokewind.functions.times import parse_fractional_time
 from spokewind.operators.ranking import last_per
 from spokewind.operators.sequences import Timeline, timeline
+from spokewind.operators.skew import even_tasks
 
 STATION = ("contract_name", "number")
 POLL_ORDER = ("timestamp", "oid")
@@ -61,8 +62,14 @@ def polls_with_copies(snapshots: DataFrame, *columns: str | Column) -> DataFrame
 
 
 def polls(snapshots: DataFrame, *columns: str | Column) -> DataFrame:
-    """Each poll once. A task drops the copies it reads before anything is shuffled."""
-    return polls_with_copies(snapshots, *columns).distinct()
+    """Each poll once.
+
+    Copies are rare as a rule, so they are dropped after the shuffle, in tasks of bounded size. Only
+    if one poll has very many does a task hold all that it reads to drop them beforehand.
+    """
+    seen = polls_with_copies(snapshots, *columns)
+    tasks = even_tasks(snapshots, "_id", collapsing=True)
+    return (seen.repartition(tasks, "oid") if tasks else seen).distinct()
 
 
 def readings(snapshots: DataFrame, *columns: str | Column) -> DataFrame:

@@ -17,6 +17,7 @@ from spokewind.sources import tables
 from spokewind.statements import statement_of
 from spokewind.stations import availability, extracts, history, usage
 from spokewind.stations.counts import FINEST_KEYS, count_landed
+from spokewind.stations.estimates import approx_fill_quantiles
 from spokewind.stations.formatting import format_snapshots
 from spokewind.stations.landing import parse_records
 from spokewind.stations.quality import station_column_profile
@@ -206,3 +207,19 @@ def test_a_column_of_many_values_is_counted_in_tasks_of_bounded_size(spark, monk
         ("few", count, 0, 2, count // 2, None),
         ("many", count, 0, count, 1, None),
     ]
+
+
+def test_copies_of_readings_are_dropped_in_tasks_of_bounded_size(spark, data_with, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2)
+    landed = [snapshot() for _ in range(spark.sparkContext.defaultParallelism + 3)]
+    quantiles = approx_fill_quantiles(spark, data_with(station_snapshots=landed * 2))
+    before_shuffle = plan_of(quantiles).rpartition("Exchange")[2]
+    assert f", {len(landed)}), REPARTITION_BY_NUM" in before_shuffle
+    assert "Aggregate" not in before_shuffle
+    assert rows_of(quantiles) == [("Paris", 10, len(landed), 0.25, 0.25, 0.25)]
+
+
+def test_a_flood_of_copies_is_dropped_before_the_shuffle(spark, data_with, monkeypatch):
+    monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 10)
+    quantiles = approx_fill_quantiles(spark, data_with(station_snapshots=[snapshot()] * 100))
+    assert "Aggregate" in plan_of(quantiles).rpartition("Exchange")[2]
