@@ -18,7 +18,7 @@ from spokewind.statements import statement_of
 from spokewind.stations import availability, extracts, history, usage
 from spokewind.stations.counts import FINEST_KEYS, count_landed
 from spokewind.stations.estimates import approx_fill_quantiles
-from spokewind.stations.formatting import format_snapshots
+from spokewind.stations.formatting import format_snapshots, station_format
 from spokewind.stations.landing import parse_records
 from spokewind.stations.quality import station_column_profile
 from spokewind.stations.readings import placed_stations
@@ -223,3 +223,19 @@ def test_a_flood_of_copies_is_dropped_before_the_shuffle(spark, data_with, monke
     monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 10)
     quantiles = approx_fill_quantiles(spark, data_with(station_snapshots=[snapshot()] * 100))
     assert "Aggregate" in plan_of(quantiles).rpartition("Exchange")[2]
+
+
+def test_dates_are_written_side_by_side_and_the_session_is_left_as_it_was(
+    spark, data_with, monkeypatch
+):
+    setting, write, limits = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def noting(*arguments):
+        limits.append(int(spark.conf.get(setting)))
+        write(*arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    landed = [snapshot(f"2016-08-0{1 + n % 3}", number=n) for n in range(9)]
+    formatted = station_format(spark, data_with(station_snapshots=landed))
+    assert rows_of(formatted.select("number", "day_dig")) == [(n, n % 3) for n in range(9)]
+    assert min(limits) > 3 and spark.conf.get(setting) == "0"
