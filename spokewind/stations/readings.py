@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from spokewind.functions.evaluation import evaluated_once
 from spokewind.functions.geo import is_usable_position
 from spokewind.functions.times import parse_fractional_time
+from spokewind.operators.joins import measure
+from spokewind.operators.key_filter import split_by_keys
 from spokewind.operators.ranking import last_per
 from spokewind.operators.sequences import Timeline, timeline
 from spokewind.operators.skew import even_tasks
@@ -116,6 +118,12 @@ def pairs(snapshots: DataFrame, *columns: str, tasks: int | None = None) -> Data
 
 
 def placed_stations(snapshots: DataFrame, *columns: str) -> DataFrame:
-    """Each station's ``lat``, ``lng`` and ``columns`` at its last poll with a usable position."""
+    """Each station's ``lat``, ``lng`` and ``columns`` at its last poll with a usable position.
+
+    Choosing whole rows sorts them, so the last times are found first, which takes one number per
+    station. Only the polls that may be of such a time are sorted.
+    """
     placed = polls_with_copies(snapshots.where(is_placed()), "lat", "lng", *columns)
-    return last_per(placed, STATION, POLL_ORDER).drop(*POLL_ORDER)
+    last_times = measure(placed.groupBy(*STATION).agg(F.max("timestamp").alias("timestamp")))
+    candidates, _ = split_by_keys(placed, last_times, *STATION, "timestamp")
+    return last_per(candidates, STATION, POLL_ORDER).drop(*POLL_ORDER)

@@ -12,10 +12,11 @@ from spokewind.operators.copies import without_copies
 from spokewind.operators.describing import profile_columns
 from spokewind.operators.graph import cheapest_paths
 from spokewind.operators.joins import measure
+from spokewind.operators.ranking import last_per
 from spokewind.plans.station_upkeep import SnapshotStore
 from spokewind.sources import tables
 from spokewind.statements import statement_of
-from spokewind.stations import availability, extracts, history, usage
+from spokewind.stations import availability, extracts, history, readings, usage
 from spokewind.stations.counts import FINEST_KEYS, count_landed
 from spokewind.stations.estimates import approx_fill_quantiles
 from spokewind.stations.formatting import format_snapshots, station_format
@@ -239,3 +240,18 @@ def test_dates_are_written_side_by_side_and_the_session_is_left_as_it_was(
     formatted = station_format(spark, data_with(station_snapshots=landed))
     assert rows_of(formatted.select("number", "day_dig")) == [(n, n % 3) for n in range(9)]
     assert min(limits) > 3 and spark.conf.get(setting) == "0"
+
+
+def test_only_the_last_polls_are_sorted_to_place_a_station(spark, data_with, monkeypatch):
+    sorted_counts = []
+
+    def counting(rows, *rest):
+        sorted_counts.append(rows.count())
+        return last_per(rows, *rest)
+
+    monkeypatch.setattr(readings, "last_per", counting)
+    tied = [snapshot("2016-08-25", lat=lat) for lat in (2.0, 1.0)]
+    earlier = [snapshot(f"2016-08-24 10:{minute:02}") for minute in range(60)]
+    data_dir = data_with(station_snapshots=[*tied, *earlier, snapshot("2016-08-26", lat=None)])
+    placed = placed_stations(tables.station_snapshots(spark, data_dir))
+    assert rows_of(placed) == [("Paris", 1, 1.0, 2.35)] and sorted_counts == [2]
