@@ -51,7 +51,7 @@ def compact(table: IncrementalTable, target_bytes: int = TARGET_BYTES) -> list[s
 
     New files replace the old only once they are found to hold as many rows, so a stop loses none.
     Merged rows compress better than their old size suggests; a part that still misses the target
-    is rewritten again by its new size.
+    is rewritten again by its new size. Only parts that need several files are shuffled.
     """
     tried = set()
     while True:
@@ -61,7 +61,10 @@ def compact(table: IncrementalTable, target_bytes: int = TARGET_BYTES) -> list[s
         file_counts = dict(wanted - tried)
         if not file_counts:
             return sorted(dict(tried))
-        table.rearrange(_dealt_into_files(table, file_counts), file_counts)
+        if single := sorted(part for part, count in file_counts.items() if count == 1):
+            table.merge_files(single)
+        if several := {part: count for part, count in file_counts.items() if count > 1}:
+            table.rearrange(_dealt_into_files(table, several), several)
         tried |= wanted
 
 

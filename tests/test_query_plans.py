@@ -13,8 +13,10 @@ from spokewind.operators.describing import profile_columns
 from spokewind.operators.graph import cheapest_paths
 from spokewind.operators.joins import measure
 from spokewind.operators.ranking import last_per
+from spokewind.plans.compaction import compact, files_by_part, formatted_table
 from spokewind.plans.station_upkeep import SnapshotStore
 from spokewind.sources import tables
+from spokewind.sources.incremental import Load
 from spokewind.statements import statement_of
 from spokewind.stations import availability, extracts, history, readings, usage
 from spokewind.stations.counts import FINEST_KEYS, count_landed
@@ -255,3 +257,17 @@ def test_only_the_last_polls_are_sorted_to_place_a_station(spark, data_with, mon
     data_dir = data_with(station_snapshots=[*tied, *earlier, snapshot("2016-08-26", lat=None)])
     placed = placed_stations(tables.station_snapshots(spark, data_dir))
     assert rows_of(placed) == [("Paris", 1, 1.0, 2.35)] and sorted_counts == [2]
+
+
+def test_small_dates_are_appended_and_compacted_without_a_shuffle(
+    spark, data_with, out_dir, written_plans
+):
+    data_dir = data_with(station_snapshots=[snapshot("2016-08-01"), snapshot("2016-08-02")])
+    rows = format_snapshots(tables.station_snapshots(spark, data_dir))
+    table = formatted_table(spark, out_dir)
+    for number in range(2):
+        table.append(rows, Load("feed", number), in_order=True)
+    assert compact(table) == ["2016-08-01", "2016-08-02"]
+    assert [part.files for part in files_by_part(table).values()] == [1, 1]
+    assert rows_of(table.read()) == rows_of(rows.union(rows))
+    assert not shuffles("".join(written_plans.values()))
