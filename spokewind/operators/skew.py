@@ -43,8 +43,11 @@ def even_tasks(rows: DataFrame, *key: str | Column, collapsing: bool = False) ->
 
     Spark sizes tasks by compressed bytes, which says little about the memory that such rows take.
     Groups that are ``collapsing`` into one row take no memory, so they may fill a core's share.
+    They also give None if one task could hold all rows, since dealing then gains nothing.
     """
     row_count, largest_group = _gauge(rows, *key)
+    if collapsing and row_count <= ROWS_PER_TASK:
+        return None
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(row_count / ROWS_PER_TASK), cores)
     share = row_count / max(cores if collapsing else tasks, _FEWEST_SHARES)

@@ -67,7 +67,7 @@ def polls(snapshots: DataFrame, *columns: str | Column) -> DataFrame:
     """Each poll once.
 
     Copies are rare as a rule, so they are dropped after the shuffle, in tasks of bounded size. Only
-    if one poll has very many does a task hold all that it reads to drop them beforehand.
+    in a small table, or if one poll has very many, does a task drop those it reads beforehand.
     """
     seen = polls_with_copies(snapshots, *columns)
     tasks = even_tasks(snapshots, "_id", collapsing=True)

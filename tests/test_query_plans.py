@@ -224,6 +224,7 @@ def test_copies_of_readings_are_dropped_in_tasks_of_bounded_size(spark, data_wit
 
 def test_a_flood_of_copies_is_dropped_before_the_shuffle(spark, data_with, monkeypatch):
     monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 10)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
     quantiles = approx_fill_quantiles(spark, data_with(station_snapshots=[snapshot()] * 100))
     assert "Aggregate" in plan_of(quantiles).rpartition("Exchange")[2]
 
