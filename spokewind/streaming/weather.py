@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewind.functions.times import floor_time, minutes
 from spokewind.operators.copies import without_copies
-from spokewind.operators.joins import lookup_join, measure
+from spokewind.operators.joins import Measured, lookup_join, measure
 from spokewind.operators.key_filter import split_by_keys
 from spokewind.plans.loads import LOAD_COUNT
 from spokewind.sources import tables
@@ -20,7 +20,7 @@ from spokewind.sources.incremental import (
     by_month,
     read_incremental,
 )
-from spokewind.sources.scratch import output_folder
+from spokewind.sources.scratch import materialize, output_folder
 from spokewind.stations.readings import STATION, is_reading, polls_with_copies
 from spokewind.streaming.feeds import follow, with_headers
 from spokewind.streaming.running import Writers, for_each_load, live_table, run
@@ -32,7 +32,7 @@ from spokewind.weather.observations import daily_means, last_sent, usable_report
 # The field rr3 is the rain of the three hours up to its report.
 RAIN_PERIOD_MINUTES = 3 * 60
 
-_SITE_HOUR = ("numer_sta", "hour")
+_CONTRACT_HOUR = ("contract_name", "hour")
 
 
 def keep_daily_means(
@@ -77,17 +77,43 @@ def rain_hours(lines: DataFrame) -> DataFrame:
     )
 
 
-def readings_in_rain(sited: DataFrame, rain: DataFrame) -> DataFrame:
-    """Each reading with every rain period of its site that covers it, the start excluded."""
+def near_rain(
+    seen: IncrementalTable, rain: IncrementalTable, site_of: Measured
+) -> tuple[DataFrame, Measured]:
+    """The readings that the last load may have put in the rain, and their contracts' rain hours.
+
+    Rain is brought to the contracts, not readings to the sites. Most hours are dry, and their
+    readings are thus left behind without a shuffle, however many sites there are.
+    """
+    new, earlier = seen.read_newest(), seen.read_earlier(rain.newest_parts())
+    polled = new.unionByName(earlier).select("contract_name").distinct()
+    sites = polled.join(site_of.for_join(), "contract_name")
+    new_rain = rain.read_newest().withColumn("is_new", F.lit(True))
+    earlier_rain = rain.read_earlier(seen.newest_parts()).withColumn("is_new", F.lit(False))
+    periods = measure(
+        lookup_join(new_rain.unionByName(earlier_rain), sites, ["numer_sta"])
+        .groupBy(*_CONTRACT_HOUR, "numer_sta", "report_time")
+        .agg(F.bool_or("is_new").alias("is_new"))
+    )
+
+    def during(readings: DataFrame, hours: DataFrame) -> DataFrame:
+        wet, _ = split_by_keys(readings, measure(hours.select(*_CONTRACT_HOUR)), *_CONTRACT_HOUR)
+        return wet
+
+    wet = during(new, periods.rows).unionByName(during(earlier, periods.rows.where("is_new")))
+    return wet, periods
+
+
+def readings_in_rain(wet: DataFrame, periods: Measured) -> DataFrame:
+    """Each reading with every rain period of its contract that covers it, the start excluded.
+
+    Dropping copies takes several passes, so it is done here, on what :func:`near_rain` has left.
+    """
     time, end = F.col("timestamp"), F.col("report_time")
     covered = (time > end - minutes(RAIN_PERIOD_MINUTES)) & (time <= end)
-    sites = sited.select("numer_sta").distinct()
-    periods = measure(lookup_join(rain, sites, ["numer_sta"], "semi"))
-    if not periods.fits_broadcast:
-        # Most hours are dry, and their readings need not be shuffled.
-        wet_hours = measure(periods.rows.select(*_SITE_HOUR))
-        sited, _ = split_by_keys(sited, wet_hours, *_SITE_HOUR)
-    return lookup_join(sited, periods, _SITE_HOUR, condition=covered).select(
+    wet = materialize(wet)
+    once, counts = without_copies(wet, "oid"), wet.groupBy(*_CONTRACT_HOUR).count()
+    return lookup_join(once, periods, _CONTRACT_HOUR, condition=covered, key_counts=counts).select(
         "oid", "report_time", "numer_sta", *STATION, "timestamp", "available_bikes"
     )
 
@@ -106,6 +132,7 @@ def keep_rain_readings(
     the state store for ever, since either may be late by any amount.
     """
     site_of = measure(contract_sites(sites))
+    with_site = measure(site_of.rows.select("contract_name"))
     both = snapshots.select(*READING_COLUMNS).unionByName(lines, allowMissingColumns=True)
 
     def match(batch: DataFrame, load: Load) -> None:
@@ -116,21 +143,17 @@ def keep_rain_readings(
             table.append(rows, load, in_order)
             return table
 
-        sound = without_copies(batch.where(is_reading()).select(*READING_COLUMNS), "_id")
-        sited = lookup_join(polls_with_copies(sound, "available_bikes"), site_of, ["contract_name"])
+        sound = polls_with_copies(batch.where(is_reading()), "available_bikes")
+        sited, _ = split_by_keys(sound, with_site, "contract_name")
         sited = sited.withColumn("hour", floor_time(F.col("timestamp"), 60))
-        files = batch.select(*lines.columns).where(F.col("file_name").isNotNull())
+        # Any pass over a batch reads both inputs whole, and parsing the lines takes three.
+        files = materialize(batch.select(*lines.columns).where(F.col("file_name").isNotNull()))
         seen, rain = together(
             spark,
             lambda: stored("sited_readings", sited, in_order=True),
             lambda: stored("rain_hours", rain_hours(with_headers(files, stored_lines))),
         )
-        for_new_readings, for_new_rain = together(
-            spark,
-            lambda: readings_in_rain(seen.read_newest(), rain.read(seen.newest_parts())),
-            lambda: readings_in_rain(seen.read_earlier(rain.newest_parts()), rain.read_newest()),
-        )
-        found, date = for_new_readings.unionByName(for_new_rain).distinct(), by_date("timestamp")
+        found, date = readings_in_rain(*near_rain(seen, rain, site_of)), by_date("timestamp")
         matches = live_table(f"{out_dir}/rain_readings", found, load, date)
         matches.append(matches.unseen(found, ["oid", "report_time"]), load)
 

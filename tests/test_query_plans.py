@@ -187,7 +187,11 @@ def test_anomalies_take_one_shuffle_unless_a_group_is_hot(unbroadcast, awkward_d
     assert_same_rows(job(unbroadcast, awkward_dir), expected)
 
 
-def test_streamed_readings_are_stored_without_a_shuffle(spark, data_with, out_dir, written_plans):
+@pytest.mark.parametrize("session", ["spark", "unbroadcast"])
+def test_streamed_readings_are_stored_without_a_shuffle(
+    request, session, data_with, out_dir, written_plans
+):
+    spark = request.getfixturevalue(session)
     wet, dry = snapshot("2016-08-24 10:00"), snapshot("2016-08-24 13:00")
     data_dir = data_with(
         station_snapshots=[wet, wet, dry],
