@@ -5,6 +5,7 @@ on the next date on which the station was polled. Four tables keep that local:
 
 * ``status_polls`` holds every poll; a batch reads only the dates it touches.
 * ``status_outline`` holds, per station and date, the first and last poll and the changes between.
+  Of a day with one status it holds only the two times; an oid is looked up if a change needs it.
 * ``status_spells`` holds one row per station: where its unbroken runs of polled dates lie.
   It tells the nearest polled date on either side without a search through history.
 * ``status_changes`` is revised from the outlines of the touched dates and those neighbours.
@@ -14,14 +15,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewind.operators.joins import lookup_join, measure
+from spokewind.operators.key_filter import split_by_keys
+from spokewind.operators.ranking import first_per
 from spokewind.operators.sequences import timeline
 from spokewind.plans.loads import LOAD_COUNT
 from spokewind.sources.incremental import Load, by_date
+from spokewind.sources.scratch import materialize
 from spokewind.stations.readings import POLL_ORDER, STATION, polls_with_copies
 from spokewind.streaming.running import Writers, for_each_load, live_table
 from spokewind.streaming.stations import caught_up
 
 _STATION_DAY = (*STATION, "date")
+_STATION_TIME = (*STATION, "timestamp")
 
 
 def changes_in(outline: DataFrame) -> DataFrame:
@@ -45,14 +50,15 @@ def keep_status_changes(snapshots: DataFrame, out_dir: str) -> Writers:
 
     def revise(batch: DataFrame, load: Load) -> None:
         history = live_table(f"{out_dir}/status_polls", batch, load, part)
-        history.append(batch, load)
+        history.append(batch, load, in_order=True)
         dates = history.newest_parts()
 
-        redrawn = timeline(history.read(dates), STATION, POLL_ORDER).outline("status")
+        polled = materialize(_station_days(history.read_newest(), history.read_earlier(dates)))
+        redrawn = _outline(history.read(dates), polled)
         outline = live_table(f"{out_dir}/status_outline", redrawn, load, part)
         outline.replace(outline.by_part(redrawn), dates, load)
 
-        touched = history.read_newest().select(*STATION, date.alias("date")).distinct()
+        touched = polled.where("is_touched").select(*_STATION_DAY)
         day = F.array("date")
         days = touched.select(*STATION, day.alias("firsts"), day.alias("lasts"))
         spells = live_table(f"{out_dir}/status_spells", days, load)
@@ -66,7 +72,8 @@ def keep_status_changes(snapshots: DataFrame, out_dir: str) -> Writers:
             return lookup_join(rows.withColumn("date", date), around, _STATION_DAY, how)
 
         columns = (*batch.columns, "previous_time")
-        fresh = changes_in(marked(outline.read(needed), "inner")).where("is_stale").select(*columns)
+        changes = marked(materialize(changes_in(outline.read(needed))), "inner").where("is_stale")
+        fresh = _with_oids(changes, history.read(stale_dates)).select(*columns)
         published = live_table(f"{out_dir}/status_changes", fresh, load, part)
         stored = marked(published.read(stale_dates), "left")
         kept = stored.where(~F.col("is_stale").eqNullSafe(True))
@@ -82,6 +89,44 @@ def stream_status_changes(
     return caught_up("status_changes", keep_status_changes, spark, data_dir, out_dir, loads)
 
 
+def _station_days(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each station day's first and last time as ``edges``, and its ``status`` if it has only one.
+
+    A day ``is_touched`` if one of its polls is ``new``. All that is aggregated has a fixed width,
+    so tasks combine their polls without sorting them.
+    """
+    time, is_open = F.col("timestamp"), F.col("status") == "OPEN"
+    status = F.when(F.bool_and(is_open), "OPEN").when(~F.bool_or(is_open), "CLOSED")
+    edges = F.array_distinct(F.array(F.min(time), F.max(time)))
+    return (
+        new.withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        .groupBy(*STATION, time.cast("date").alias("date"))
+        .agg(edges.alias("edges"), status.alias("status"), F.bool_or("is_new").alias("is_touched"))
+    )
+
+
+def _outline(polls: DataFrame, days: DataFrame) -> DataFrame:
+    """The outline of the polls. Only those of ``days`` that may have two statuses are shuffled."""
+    mixed = measure(days.where(F.isnull("status")).select(*_STATION_DAY))
+    # Polls and days go through the same filter, so each day is outlined in exactly one way.
+    to_order, _ = split_by_keys(polls, mixed, *STATION, F.col("timestamp").cast("date"))
+    _, steady = split_by_keys(days, mixed, *_STATION_DAY)
+    ordered = timeline(materialize(to_order), STATION, POLL_ORDER).outline("status")
+    edges = steady.select(*STATION, F.explode("edges").alias("timestamp"), "status")
+    return ordered.unionByName(edges.withColumn("at_edge", F.lit(True)), allowMissingColumns=True)
+
+
+def _with_oids(changes: DataFrame, polls: DataFrame) -> DataFrame:
+    """Give each change that has no oid that of its station's first poll at its time."""
+    changes = materialize(changes)
+    unnamed = measure(changes.where(F.isnull("oid")).select(*_STATION_TIME))
+    likely, _ = split_by_keys(polls.select(*_STATION_TIME, "oid"), unnamed, *_STATION_TIME)
+    firsts = first_per(likely, _STATION_TIME, ["oid"]).withColumnRenamed("oid", "first_oid")
+    named = changes.join(firsts, list(_STATION_TIME), "left")
+    return named.withColumn("oid", F.coalesce("oid", "first_oid")).drop("first_oid")
+
+
 def _joined_spells(spells: DataFrame) -> DataFrame:
     """With starts and ends each in order, a spell ends wherever the next start leaves a gap."""
     starts, ends = (F.sort_array(F.flatten(F.collect_list(each))) for each in ("firsts", "lasts"))
